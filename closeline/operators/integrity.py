@@ -69,13 +69,16 @@ def subscription_orphans(books: Books) -> DataFrame:
     return lookup(ids, books.customers.select("customer_id"), "customer_id", "left_anti")
 
 
-def with_broken_column(rows: DataFrame, links: Iterable[str], parents: Books) -> DataFrame:
+def with_broken_column(rows: DataFrame, links: Iterable[str], parents: Books, required: bool = False) -> DataFrame:
     """Add `broken_column`: the first of the columns `links` whose id `parents` lack, or null.
 
-    As in `violations`, a dimension too large to broadcast is replaced by the ids that it is missing.
+    A null id is broken only if the links are `required`. As in `violations`, a dimension too large
+    to broadcast is replaced by the ids that it is missing.
     """
     flagged, cases = rows, []
     for column in links:
+        if required:
+            cases.append(f"WHEN {column} IS NULL THEN {literal(column)}")
         parent = schema.DIMENSION_BY_KEY[column]
         keys = (parents.code_table(parent) if parent.is_code_table else parents.table(parent)).select(column)
         mark = f"_{column}_matched"

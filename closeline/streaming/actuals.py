@@ -45,7 +45,7 @@ def running_actuals(postings: DataFrame, books: Books, output: str) -> DataStrea
                 )
                 totals.replace(updated, progress=batch_id)
 
-    entries = integrity.with_broken_column(postings.dropDuplicates(["entry_id"]), CODES, books)
+    entries = integrity.with_broken_column(postings.dropDuplicates(["entry_id"]), CODES, books, required=True)
     return entries.writeStream.foreachBatch(apply)
 
 
