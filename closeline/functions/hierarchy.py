@@ -1,6 +1,7 @@
 """Follow parent links to their end, at any depth and through circles, by pointer jumping."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closeline.functions.frames import stack
 from closeline.functions.joins import fits_broadcast, lookup
@@ -38,19 +39,27 @@ def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
         paths = stack([*finished, climbing]).selectExpr(
             "node AS next", "struct(reached, lowest, next, depth, circular) AS ahead"
         )
-        for _ in range(JUMPS_PER_BROADCAST if fits_broadcast(paths) else 1):
-            climbing = _jump(climbing, paths)
-        climbing = materialize(climbing)
+        climbing = materialize(_advance(climbing, paths))
     return stack(finished).selectExpr(
         f"node AS {key}", "reached AS root", "IF(circular, NULL, depth) AS depth", "circular"
     )
 
 
-def _jump(climbing: DataFrame, paths: DataFrame) -> DataFrame:
+def _advance(climbing: DataFrame, paths: DataFrame) -> DataFrame:
+    if not fits_broadcast(climbing):
+        return _jump(lookup(climbing, paths, "next", "left"))
+    # Every jump lands on a node that some unfinished path points to now: at most one for each of them.
+    landings = F.broadcast(lookup(paths, climbing.select("next"), "next", "left_semi"))
+    for _ in range(JUMPS_PER_BROADCAST):
+        climbing = _jump(climbing.join(landings, "next", "left"))
+    return climbing
+
+
+def _jump(with_path_ahead: DataFrame) -> DataFrame:
     # If a path and its continuation share their lowest node, the walk has passed that node twice.
     # It has then been all around a circle, and no node on the circle is lower.
     closes_circle = "lowest <=> ahead.lowest"
-    return lookup(climbing, paths, "next", "left").selectExpr(
+    return with_path_ahead.selectExpr(
         "node",
         f"IF({closes_circle}, lowest, coalesce(ahead.reached, reached)) AS reached",
         "least(lowest, ahead.lowest) AS lowest",

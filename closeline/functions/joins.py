@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Keys above this share of a sample of the rows are salted. AQE splits whatever skew is left below it.
 HOT_KEY_SHARE = 0.005
+SAMPLED_SHARE = 0.02
+
+# Salts are hashed to partitions and collide there; several per partition even that out.
+SALTS_PER_PARTITION = 4
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -23,12 +28,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     """Join `rows` to a `table` with one row per key; `how` is inner, left, left_semi or left_anti.
 
     A table that fits the broadcast limit is broadcast. Otherwise both sides are shuffled, and
-    the rows of frequent keys, null among them, are spread over all partitions.
+    the rows of frequent keys, null among them, are spread over all partitions. Finding those keys
+    takes a pass over the key columns, which runs at once. It affects only where rows go.
     """
     key = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = _is_frequent(rows, F.xxhash64(*key))
     # The input partition makes a better salt than a hash of the row, which keeps copies together,
     # or a random number, which sends a row elsewhere when its task is retried.
@@ -38,6 +44,6 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
 
 
 def _is_frequent(rows: DataFrame, key_hash: Column) -> Column:
-    """True for every key above HOT_KEY_SHARE of the rows, and for at most 1 / HOT_KEY_SHARE keys."""
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    return key_hash.isin(frequent)
+    """A test for the frequent keys, of which at most 1 / HOT_KEY_SHARE are collected."""
+    sampled = rows.select(key_hash.alias("key")).sample(SAMPLED_SHARE, seed=0)
+    return key_hash.isin(sampled.freqItems(["key"], HOT_KEY_SHARE).first()[0])

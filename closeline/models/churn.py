@@ -3,15 +3,15 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeline.functions.expressions import literal, month_number, months_apart, one_of
+from closeline.functions.expressions import literal, months_apart, one_of
 from closeline.functions.frames import shaped
 from closeline.functions.money import MONTHS_PER_YEAR
 from closeline.models import logistic
 from closeline.operators.subscriptions import current_versions
-from closeline.periods import Close, add_months
+from closeline.periods import Close, Period, add_months
 from closeline.sources.books import Books
 from closeline.workspace import concurrently, materialize
 
@@ -21,7 +21,7 @@ MONTHS_BETWEEN_EXAMPLES = 6
 FEATURES = {
     **logistic.CUSTOMER_TRAITS,
     "size": "ln(double(balance))",
-    "tenure": "ln(1 + tenure_months)",
+    "tenure": f"ln(1 + {months_apart('joined', 'as_of_month')})",
     "recent_contractions": "contractions",
     "recent_expansions": "expansions",
     "has_left_before": "lapses > 0",
@@ -36,15 +36,16 @@ def risk_scores(books: Books, close: Close) -> DataFrame:
     The earlier scores are a backtest. Each of the two dates has its own model, which learns from
     older snapshots of the customer base whose outcomes were known by that date.
     """
-    lessons = {as_of: training_months(close, as_of) for as_of in (add_months(close.month, -HORIZON_MONTHS), close.month)}
-    snapshots = materialize(_snapshots(books, close, set(lessons).union(*lessons.values())))
+    scored_months = (add_months(close.month, -HORIZON_MONTHS), close.month)
+    lessons = {as_of: training_months(close, as_of) for as_of in scored_months}
+    snapshots = materialize(_snapshots(books, close, sorted(set(scored_months).union(*lessons.values()))))
 
     def log_odds(as_of: date) -> str:
         model = logistic.fit(snapshots.where(one_of("as_of_month", *lessons[as_of])), FEATURES, "churned")
         return f"WHEN {literal(as_of)} THEN {model.log_odds()}"
 
-    by_month = f"CASE as_of_month {' '.join(concurrently(books.spark, log_odds, lessons))} END"
-    scores = snapshots.where(one_of("as_of_month", *lessons)).selectExpr(
+    by_month = f"CASE as_of_month {' '.join(concurrently(books.spark, log_odds, scored_months))} END"
+    scores = snapshots.where(one_of("as_of_month", *scored_months)).selectExpr(
         "*", f"balance * {MONTHS_PER_YEAR} AS arr_usd", f"{logistic.probability(by_month)} AS churn_probability"
     )
     return shaped(scores, SCORES)
@@ -62,31 +63,24 @@ def _snapshots(books: Books, close: Close, months: Collection[date]) -> DataFram
     """The paying customers of each month, with their history up to it and their outcome where it is known."""
     movements = ("ending_mrr_usd", "expansion_mrr_usd", "contraction_mrr_usd", "churn_mrr_usd")
     rows = current_versions(books.subscriptions.where(f"month_start <= {literal(close.month)}"), *movements)
-    timeline = Window.partitionBy("customer_id").orderBy(F.expr(month_number("month_start")))
-    past_year = timeline.rangeBetween(-11, 0)
-    history = {
-        "first_seen": F.min("month_start").over(timeline),
-        "lapses": F.expr("count_if(churn_mrr_usd > 0)").over(timeline),
-        "contractions": F.expr("count_if(contraction_mrr_usd > 0)").over(past_year),
-        "expansions": F.expr("count_if(expansion_mrr_usd > 0)").over(past_year),
-        "later_balance": F.max("ending_mrr_usd").over(timeline.rangeBetween(HORIZON_MONTHS, HORIZON_MONTHS)),
-    }
-    is_known = f"month_start <= {literal(add_months(close.month, -HORIZON_MONTHS))}"
+
+    def snapshot(month: date) -> str:
+        later = add_months(month, HORIZON_MONTHS)
+        past_year = Period(add_months(month, -11), month).covers()
+        still_paying = f"bool_or({one_of('month_start', later)} AND (ending_mrr_usd > 0) IS TRUE)"
+        return f"""struct(
+            {literal(month)} AS as_of_month,
+            max(ending_mrr_usd) FILTER (WHERE {one_of("month_start", month)}) AS balance,
+            count_if(contraction_mrr_usd > 0 AND {past_year}) AS contractions,
+            count_if(expansion_mrr_usd > 0 AND {past_year}) AS expansions,
+            count_if(churn_mrr_usd > 0 AND month_start <= {literal(month)}) AS lapses,
+            NOT {still_paying if later <= close.month else "NULL"} AS churned)"""
+
+    traits = ("credit_risk_tier", "segment", "billing_cadence")
     return (
-        rows.withColumns(history)
-        .where(f"ending_mrr_usd > 0 AND {one_of('month_start', *sorted(months))}")
+        rows.groupBy("customer_id")
+        .agg(F.expr("min(month_start) AS first_seen"), F.expr(f"array({', '.join(map(snapshot, months))}) AS snapshots"))
         .join(books.customers, "customer_id", "left")
-        .selectExpr(
-            "month_start AS as_of_month",
-            "customer_id",
-            "ending_mrr_usd AS balance",
-            "credit_risk_tier",
-            "segment",
-            "billing_cadence",
-            f"{months_apart('least(contract_start_month, first_seen)', 'month_start')} AS tenure_months",
-            "contractions",
-            "expansions",
-            "lapses",
-            f"IF({is_known}, coalesce(later_balance, 0) <= 0, NULL) AS churned",
-        )
+        .selectExpr("customer_id", *traits, "least(contract_start_month, first_seen) AS joined", "inline(snapshots)")
+        .where("balance > 0")
     )

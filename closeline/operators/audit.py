@@ -1,6 +1,7 @@
 """Profiles of the source tables: what is declared, and what the rows as delivered really hold."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from closeline.sources.schema import TABLES, Table
 
 NULL_KEY = "<null>"
 
+PROFILE = """table_name string, column_order int, column_name string, data_type string, is_required boolean,
+    primary_key_order int, null_count bigint"""
+
 COVERAGE = """source_name string, first_month date, last_month date, months_present int, months_missing int,
     undated_rows bigint"""
 
@@ -38,6 +42,14 @@ def key_text(table: Table) -> str:
     return f"concat_ws('|', {parts})"
 
 
+def per_column(
+    rows: DataFrame, table: Table, aggregates: Callable[[str], str], columns: Iterable[str] | None = None
+) -> DataFrame:
+    """One row per column, by default all, with the SQL `aggregates` for that column, in a single pass."""
+    results = [f"struct({literal(name)} AS column_name, {aggregates(name)})" for name in columns or table.columns]
+    return rows.selectExpr(_name(table), f"inline(array({', '.join(results)}))")
+
+
 def table_inventory(books: Books, tables: Sequence[Table] = TABLES) -> DataFrame:
     """The exact number of rows of each table."""
     return stack(books.table(table).selectExpr(_name(table), "count(*) AS row_count") for table in tables)
@@ -46,17 +58,27 @@ def table_inventory(books: Books, tables: Sequence[Table] = TABLES) -> DataFrame
 def column_profile(books: Books, tables: Sequence[Table] = TABLES) -> DataFrame:
     """Each column's declared position, type, required flag and key position, with its nulls. One scan per table."""
 
-    def profile(table: Table) -> DataFrame:
-        columns = [
-            f"""struct({position} AS column_order, {literal(column)} AS column_name, {literal(kind)} AS data_type,
-                {table.is_required(column)} AS is_required,
-                {table.key.index(column) + 1 if column in table.key else 0} AS primary_key_order,
-                count(*) - count({column}) AS null_count)"""
-            for position, (column, kind) in enumerate(table.columns.items())
-        ]
-        return books.table(table).selectExpr(_name(table), f"inline(array({', '.join(columns)}))")
+    def describe(table: Table, column: str) -> str:
+        return f"""{list(table.columns).index(column)} AS column_order,
+            {literal(table.columns[column])} AS data_type,
+            {literal(table.is_required(column))} AS is_required,
+            {table.key.index(column) + 1 if column in table.key else 0} AS primary_key_order,
+            count(*) - count({column}) AS null_count"""
+
+    return shaped(stack(per_column(books.table(table), table, partial(describe, table)) for table in tables), PROFILE)
+
+
+def control_totals(books: Books, tables: Sequence[Table] = TABLES) -> DataFrame:
+    """Per column, the rows, the nulls and a total that the sender and the receiver of a delivery can compare.
+
+    The total adds numbers as they are, text by its length, and dates and times as days since 1970.
+    """
+
+    def totals(table: Table, column: str) -> str:
+        return f"""count(*) AS row_count, count(*) - count({column}) AS null_count,
+            CAST(coalesce(sum({_as_number(column, table.columns[column])}), 0) AS decimal(38,4)) AS control_total"""
 
-    return stack(map(profile, tables))
+    return stack(per_column(books.table(table), table, partial(totals, table)) for table in tables)
 
 
 def sample_rows(books: Books, tables: Sequence[Table] = TABLES, size: int = 5) -> DataFrame:
@@ -133,18 +155,26 @@ def null_policy(books: Books) -> DataFrame:
     churn = books.subscriptions.groupBy("customer_id").agg(
         F.expr("max(month_start) = max(month_start) FILTER (WHERE churn_mrr_usd > 0) AS has_churned")
     )
+    rows = {table: books.table(table) for table in MEANINGFUL_NULLS}
+    rows[schema.CUSTOMERS] = books.customers.join(churn, "customer_id", "left")
+
+    def count_nulls(rules: dict[str, str], column: str) -> str:
+        return f"""count_if({column} IS NULL AND ({rules[column]}) IS TRUE) AS expected_nulls,
+            count_if({column} IS NULL AND ({rules[column]}) IS NOT TRUE) AS unexpected_nulls"""
+
+    return stack(
+        per_column(rows[table], table, partial(count_nulls, rules), columns=rules)
+        for table, rules in MEANINGFUL_NULLS.items()
+    )
+
 
-    def count_nulls(table: Table) -> DataFrame:
-        rows = books.customers.join(churn, "customer_id", "left") if table is schema.CUSTOMERS else books.table(table)
-        counts = [
-            f"""struct({literal(column)} AS column_name,
-                count_if({column} IS NULL AND ({rule}) IS TRUE) AS expected_nulls,
-                count_if({column} IS NULL AND ({rule}) IS NOT TRUE) AS unexpected_nulls)"""
-            for column, rule in MEANINGFUL_NULLS[table].items()
-        ]
-        return rows.selectExpr(_name(table), f"inline(array({', '.join(counts)}))")
-
-    return stack(map(count_nulls, MEANINGFUL_NULLS))
+def _as_number(column: str, kind: str) -> str:
+    if kind == schema.TEXT:
+        return f"length({column})"
+    if kind in (schema.DATE, schema.MOMENT):
+        return f"unix_date(CAST({column} AS date))"
+    # The ids of a large ledger add up to more than 64 bits.
+    return f"CAST({column} AS decimal(28,0))" if kind == "bigint" else column
 
 
 def _name(table: Table) -> str:

@@ -41,7 +41,7 @@ class Check(IntEnum):
 
 @dataclass(frozen=True)
 class Control:
-    """A difference that is the sum of one aggregate per table; the key None stands for the missing ids."""
+    """A difference that is the sum of one aggregate per table; the key None stands for the broken links."""
 
     name: str
     fix_location: str
@@ -49,20 +49,25 @@ class Control:
     tolerance: Decimal = Decimal(0)
 
 
-def grade(books: Books, checks: Collection[Check] = tuple(Check)) -> DataFrame:
+def grade(books: Books, checks: Collection[Check] = tuple(Check), violations: DataFrame | None = None) -> DataFrame:
     """The difference and PASS or FAIL per control, in order. Controls on one table share a scan.
 
     A side with nothing to add gives a null difference and fails, so a missing feed cannot pass as zero.
+    If the books' `integrity.violations` are already stored, passing them saves looking for them again.
     """
+
+    def rows_of(table: Table | None) -> DataFrame:
+        if table:
+            return books.table(table)
+        return integrity.missing_ids(books) if violations is None else violations.selectExpr("1 AS orphan_rows")
+
     controls = {int(check): control for check, control in _controls(books).items() if check in checks}
     terms_by_table = defaultdict(list)
     for order, control in controls.items():
         for table, term in control.terms.items():
             terms_by_table[table] += [F.lit(order), term.cast(MONEY)]
     terms = stack(
-        (books.table(table) if table else integrity.missing_ids(books))
-        .agg(F.create_map(*pairs).alias("terms"))
-        .selectExpr("explode(terms) AS (check_order, term)")
+        rows_of(table).agg(F.create_map(*pairs).alias("terms")).selectExpr("explode(terms) AS (check_order, term)")
         for table, pairs in terms_by_table.items()
     )
     labels = literal_rows(

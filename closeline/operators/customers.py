@@ -37,28 +37,28 @@ def monthly_revenue(books: Books, match_region: bool = False) -> DataFrame:
     thus appears in full under both. With `match_region`, a region shows only what was booked in it.
     """
     key = ["customer_id", "month_start", *(["region_id"] if match_region else [])]
-    region_names = books.regions.select("region_id", "region_name")
-    # The lists hold one element per region code, however many rows the customer has.
+    subscribed = books.subscriptions.withColumn("is_subscription", F.lit(True))
+    served = books.project_financials.groupBy("customer_id", "month_start", "region_id").agg(
+        total("revenue_usd").alias("services"), F.lit(False).alias("is_subscription")
+    )
+    # Both lists hold at most one element per region code, however many rows the customer has.
     activity = (
-        _regional_activity(books)
-        .join(region_names, "region_id", "left")
+        stack([subscribed, served])
+        .join(books.regions, "region_id", "left")
         .groupBy(*key)
         .agg(
-            F.expr("collect_list(region_name) AS regions"),
-            F.expr("collect_list(services) FILTER (WHERE project_rows > 0) AS services_totals"),
-            F.expr("sum(subscription_rows) > 0 AS subscribed"),
+            F.expr("collect_set(region_name) AS regions"),
+            F.expr("collect_list(services) AS services_totals"),
+            F.expr("bool_or(is_subscription) AS has_subscription"),
         )
         .join(books.customers.select("customer_id", "customer_name", "segment", "industry"), "customer_id")
     )
-    # A placeholder for months with services only keeps this an inner join, which AQE can split.
-    lines = stack(
-        [
-            books.subscriptions.selectExpr(*key, "true AS subscribed", "recognized_revenue_usd", "ending_mrr_usd"),
-            books.project_financials.selectExpr(*key, "false AS subscribed").distinct(),
-        ]
-    )
+    # A placeholder for months with services only keeps this an inner join, in which AQE can split
+    # the rows of one customer month over many tasks.
+    lines = stack([subscribed, served.select(*key, "is_subscription").distinct()])
     rows = (
-        lines.join(activity, [*key, "subscribed"])
+        lines.join(activity, key)
+        .where("is_subscription OR NOT has_subscription")
         .selectExpr("*", "explode(regions) AS region_name")
         .selectExpr("*", "explode_outer(services_totals) AS services")
         .selectExpr(

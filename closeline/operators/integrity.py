@@ -20,9 +20,11 @@ from closeline.sources.schema import Table
 from closeline.workspace import materialize
 
 LINK = ["child_table", "child_column"]
-ID = ["child_column", "missing_value"]
 CHILDREN = tuple(table for table in schema.TABLES if table.links)
 
+# Ids of all kinds share one column, next to the position of their dimension in schema.DIMENSIONS.
+ID = ["dimension", "id"]
+
 
 def declared_links(spark: SparkSession) -> DataFrame:
     """Every link of the model, from a child table's column to the key of a dimension."""
@@ -33,9 +35,11 @@ def declared_links(spark: SparkSession) -> DataFrame:
 
 
 def missing_ids(books: Books) -> DataFrame:
-    """Per link, each `missing_value` with the number of `orphan_rows` that hold it. One scan per table."""
-    used = _ids_in_use(books).groupBy("child_table", *ID).agg(F.expr("count(*) AS orphan_rows"))
-    return used.join(_known_ids(books), ID, "left_anti")
+    """Per link, each `id` that its dimension lacks, with the `orphan_rows` that hold it. One scan per table."""
+    used = stack(
+        _ids_in(books, child).groupBy("child_table", *ID).agg(F.expr("count(*) AS orphan_rows")) for child in CHILDREN
+    )
+    return _with_link_names(used.join(_known_ids(books), ID, "left_anti"))
 
 
 def link_summary(books: Books) -> DataFrame:
@@ -54,13 +58,14 @@ def violations(books: Books) -> DataFrame:
     Dimensions that fit are broadcast. Otherwise a first pass finds the missing ids, which are
     normally few, and a second picks out their rows, so that the facts are still not shuffled.
     """
-    known = _known_ids(books)
+    used, known = stack(_ids_in(books, child) for child in CHILDREN), _known_ids(books)
     if fits_broadcast(known):
-        broken = lookup(_ids_in_use(books), known, ID, "left_anti")
+        broken = lookup(used, known, ID, "left_anti")
     else:
-        missing = materialize(missing_ids(books).select(*ID).distinct())
-        broken = lookup(_ids_in_use(books), missing, ID, "left_semi")
-    return broken.select("child_table", "row_key", "child_column", "parent_table", "missing_value")
+        broken = lookup(used, materialize(missing_ids(books).select(*ID).distinct()), ID, "left_semi")
+    return _with_link_names(broken).selectExpr(
+        "child_table", "row_key", "child_column", "parent_table", "id AS missing_value"
+    )
 
 
 def subscription_orphans(books: Books) -> DataFrame:
@@ -92,22 +97,24 @@ def with_broken_column(rows: DataFrame, links: Iterable[str], parents: Books, re
     return flagged.selectExpr(*rows.columns, f"CASE {' '.join(cases)} END AS broken_column")
 
 
-def _ids_in_use(books: Books) -> DataFrame:
-    def ids(child: Table) -> DataFrame:
-        cells = ", ".join(
-            f"{literal(column)}, {literal(parent.name)}, {column}" for column, parent in child.links.items()
-        )
-        return books.table(child).selectExpr(
-            f"{literal(child.name)} AS child_table",
-            f"{key_text(child)} AS row_key",
-            f"stack({len(child.links)}, {cells}) AS (child_column, parent_table, missing_value)",
-        )
-
-    return stack(map(ids, CHILDREN)).where("missing_value IS NOT NULL")
+def _ids_in(books: Books, child: Table) -> DataFrame:
+    ids = ", ".join(key if key in child.links else "NULL" for key in schema.DIMENSION_BY_KEY)
+    return (
+        books.table(child)
+        .selectExpr("*", f"posexplode(array({ids})) AS (dimension, id)")
+        .where("id IS NOT NULL")
+        .selectExpr(f"{literal(child.name)} AS child_table", f"{key_text(child)} AS row_key", *ID)
+    )
 
 
 def _known_ids(books: Books) -> DataFrame:
     return stack(
-        books.table(parent).selectExpr(f"{literal(key)} AS child_column", f"{key} AS missing_value")
-        for key, parent in schema.DIMENSION_BY_KEY.items()
+        books.table(parent).selectExpr(f"{position} AS dimension", f"{key} AS id")
+        for position, (key, parent) in enumerate(schema.DIMENSION_BY_KEY.items())
     )
+
+
+def _with_link_names(ids: DataFrame) -> DataFrame:
+    keys = ", ".join(map(literal, schema.DIMENSION_BY_KEY))
+    names = ", ".join(literal(parent.name) for parent in schema.DIMENSIONS)
+    return ids.selectExpr("*", f"array({keys})[dimension] AS child_column", f"array({names})[dimension] AS parent_table")

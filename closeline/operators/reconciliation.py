@@ -12,7 +12,6 @@ from closeline.functions.frames import shaped, stack
 from closeline.functions.money import total
 from closeline.operators.audit import NULL_KEY
 from closeline.operators.receivables import current_invoices
-from closeline.operators.subscriptions import current_versions
 from closeline.sources import schema
 from closeline.sources.books import Books
 from closeline.sources.schema import Table
@@ -69,23 +68,18 @@ def subledger_breaks(books: Books, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """
     ties = tie_outs(books.chart)
 
-    def side(tie: TieOut, amount: str) -> str:
-        item = f"coalesce({tie.item}, {literal(NULL_KEY)})"
-        return f"struct({literal(tie.name)} AS control, month_start, {item} AS item_id, {amount} AS amount)"
+    def line(tie: TieOut, amount: str, in_ledger: bool) -> str:
+        return f"""struct({literal(tie.name)} AS control, month_start, {amount} AS amount,
+            coalesce({tie.item}, {literal(NULL_KEY)}) AS item_id, {literal(in_ledger)} AS in_ledger)"""
 
-    posting = " ".join(f"WHEN {tie.in_accounts} THEN {side(tie, 'amount_usd')}" for tie in ties)
+    by_account = " ".join(f"WHEN {tie.in_accounts} THEN {line(tie, 'amount_usd', True)}" for tie in ties)
     postings = books.ledger.where(" OR ".join(tie.in_accounts for tie in ties))
-    both_sides = stack(
-        [
-            postings.selectExpr(f"CASE {posting} END AS line", "true AS in_ledger"),
-            *(
-                books.table(tie.table).where(tie.where).selectExpr(f"{side(tie, tie.amount)} AS line", "false AS in_ledger")
-                for tie in ties
-            ),
-        ]
-    )
+    sides = [postings.selectExpr(f"CASE {by_account} END AS line")] + [
+        books.table(tie.table).where(tie.where).selectExpr(f"{line(tie, tie.amount, False)} AS line") for tie in ties
+    ]
     breaks = (
-        both_sides.select("line.*", "in_ledger")
+        stack(sides)
+        .select("line.*")
         .groupBy("control", "month_start", "item_id")
         .agg(
             total("amount", "NOT in_ledger").alias("subledger_usd"),
@@ -108,31 +102,25 @@ def billed_versus_recognized(books: Books) -> DataFrame:
     Billing ahead of revenue is deferred revenue; revenue ahead of billing is unbilled. Invoices and
     subscription months count once, in their latest version; project rows count as delivered.
     """
-    billings = current_invoices(books.invoices, "customer_id", "invoice_type", "issue_date", "invoice_amount_usd")
+    invoices = current_invoices(books.invoices, "customer_id", "invoice_type", "issue_date", "invoice_amount_usd")
+    billings = invoices.where(one_of("invoice_type", SUBSCRIPTION_STREAM, SERVICES_STREAM))
     lines = stack(
         [
-            billings.where(one_of("invoice_type", SUBSCRIPTION_STREAM, SERVICES_STREAM)).selectExpr(
-                "customer_id",
-                "invoice_type AS stream",
-                "trunc(issue_date, 'month') AS month_start",
-                "invoice_amount_usd AS billed",
-            ),
-            current_versions(books.subscriptions, "recognized_revenue_usd").selectExpr(
-                "customer_id",
-                f"{literal(SUBSCRIPTION_STREAM)} AS stream",
-                "month_start",
-                "recognized_revenue_usd AS recognized",
-            ),
-            books.project_financials.selectExpr(
-                "customer_id", f"{literal(SERVICES_STREAM)} AS stream", "month_start", "revenue_usd AS recognized"
-            ),
+            billings.selectExpr("*", "invoice_type AS stream", "trunc(issue_date, 'month') AS month_start"),
+            books.subscriptions.withColumn("stream", F.lit(SUBSCRIPTION_STREAM)),
+            books.project_financials.withColumn("stream", F.lit(SERVICES_STREAM)),
         ]
     )
+    # The grouping is that of a subscription's versions, so the latest is picked without another shuffle.
+    last_loaded = F.expr("coalesce(max_by(recognized_revenue_usd, loaded_at), 0)")
     contract = Window.partitionBy("customer_id", "stream").orderBy("month_start")
     positions = (
-        lines.dropna(subset=["customer_id", "month_start"])
+        lines.where("customer_id IS NOT NULL AND month_start IS NOT NULL")
         .groupBy("customer_id", "stream", "month_start")
-        .agg(total("billed").alias("billed_usd"), total("recognized").alias("recognized_usd"))
+        .agg(
+            total("invoice_amount_usd").alias("billed_usd"),
+            (last_loaded + total("revenue_usd")).alias("recognized_usd"),
+        )
         .withColumn("ahead", F.expr("sum(billed_usd - recognized_usd)").over(contract))
         .selectExpr("*", "greatest(ahead, 0) AS deferred_usd", "greatest(-ahead, 0) AS unbilled_usd")
     )

@@ -9,6 +9,7 @@ from closeline import chart
 from closeline.functions.expressions import literal
 from closeline.functions.frames import stack
 from closeline.operators import pnl
+from closeline.operators.audit import per_column
 from closeline.periods import Period, add_months
 from closeline.sources.books import Books
 from closeline.sources.schema import FACTS, Table
@@ -21,12 +22,9 @@ def column_cardinality(books: Books, tables: Sequence[Table] = FACTS) -> DataFra
     """Per column, the rows that have a value and an estimate of the distinct values. One scan per table."""
 
     def sketches(table: Table) -> DataFrame:
-        columns = [
-            f"struct({literal(column)} AS column_name, count({column}) AS filled_rows, {_sketch(column)} AS sketch)"
-            for column in table.columns
-        ]
-        return books.table(table).selectExpr(
-            f"{literal(table.name)} AS table_name", f"inline(array({', '.join(columns)}))"
+        hashed = books.table(table).selectExpr(*map(_hashed, table.columns))
+        return per_column(
+            hashed, table, lambda column: f"count({column}) AS filled_rows, {_sketch(column)} AS sketch"
         )
 
     return stack(map(sketches, tables)).selectExpr(
@@ -47,6 +45,7 @@ def trailing_customers(books: Books, period: Period, months: int = 12) -> DataFr
         books.ledger.where(f"{posted.covers()} AND customer_id IS NOT NULL AND amount_usd > 0")
         .join(books.accounts.where(pnl.IS_REVENUE), "account_id", "left_semi")
         .join(books.regions, "region_id", "left_semi")
+        .selectExpr("month_start", "region_id", _hashed("customer_id"))
         .groupBy("month_start", "region_id")
         .agg(F.expr("count(*) AS postings"), F.expr(f"{_sketch('customer_id')} AS sketch"))
     )
@@ -63,6 +62,11 @@ def trailing_customers(books: Books, period: Period, months: int = 12) -> DataFr
     )
 
 
-def _sketch(column: str) -> str:
-    # Sketches take few types and skip empty strings, so they are fed a hash of the value.
-    return f"hll_sketch_agg(xxhash64({column}), {SKETCH_BITS}) FILTER (WHERE {column} IS NOT NULL)"
+def _hashed(column: str) -> str:
+    # Sketches take few types and skip empty strings, so they are fed a hash of the value. Hashing in a
+    # projection of its own keeps it in generated code, which the sketch aggregate is not.
+    return f"IF({column} IS NULL, NULL, xxhash64({column})) AS {column}"
+
+
+def _sketch(hashes: str) -> str:
+    return f"hll_sketch_agg({hashes}, {SKETCH_BITS})"

@@ -34,11 +34,16 @@ def build_budget(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    year: int = DEFAULT_CLOSE.day.year,
+    close: Close = DEFAULT_CLOSE,
+    year: int | None = None,
     version: str | None = None,
     growth: Rates = planning.BUDGET_GROWTH,
 ) -> DataFrame:
-    """Store and return a version of the budget, by default 'FY<year> Budget', in the table `budgets`."""
+    """Store and return a version of the budget in the table `budgets`.
+
+    The year defaults to that of the close and the version to 'FY<year> Budget'.
+    """
+    year = year or close.day.year
     version = version or f"FY{year} Budget"
     return _store_version(planning.budget(Books.open(spark, source), year, version, growth), version, output, "budgets")
 

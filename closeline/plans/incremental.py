@@ -4,7 +4,7 @@ Each `merge_...` function applies one load and can be repeated without effect. E
 source table into its loads and applies those that are new, or have grown, since the last commit.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from datetime import date
 from typing import Any
 
@@ -32,17 +32,15 @@ def upsert_invoices(spark: SparkSession, source: str, output: str | None = None)
     """Keep and return `current_invoices`, with each invoice's latest snapshot. An as-of date is one delivery."""
     table = StoredTable(spark, f"{output or new_folder(spark, 'invoices')}/current_invoices")
     invoices = Books.open(spark, source).invoices
-
-    def apply(as_of: date | None, progress: dict) -> None:
+    for as_of, progress in _pending_loads(table, invoices, "as_of_date"):
         merge_invoice_delivery(table, invoices.where(one_of("as_of_date", as_of)), progress)
-
-    return _apply_pending(table, invoices, "as_of_date", apply).read()
+    return table.read()
 
 
 def merge_invoice_delivery(table: StoredTable, delivery: DataFrame, progress: Any = None) -> None:
     """Insert new invoices and replace those that the delivery has a later snapshot of. Others stay."""
-    candidates = stack([table.read(), delivery]) if table.current() else delivery
-    table.replace(current_invoices(candidates, *[name for name in delivery.columns if name != "invoice_id"]), progress)
+    columns = [name for name in delivery.columns if name != "invoice_id"]
+    table.replace(current_invoices(stack([*table.so_far(), delivery]), *columns), progress)
 
 
 def track_restatements(
@@ -56,18 +54,16 @@ def track_restatements(
     history = StoredTable(spark, f"{output}/mrr_history", partition_by="month_start")
     set_aside = StoredTable(spark, f"{output}/mrr_without_customer", partition_by="load")
     subscriptions = Books.open(spark, source).subscriptions
-
-    def apply(month: date | None, progress: dict) -> None:
+    for month, progress in _pending_loads(history, subscriptions, _load_month("loaded_at", first_monthly_load)):
         load = subscriptions.where(_arrived_in(month, "loaded_at", first_monthly_load))
         set_aside.replace_partitions(load.where("customer_id IS NULL").withColumn("load", F.lit(_label(month))))
         merge_subscription_load(history, load.where("customer_id IS NOT NULL"), progress)
-
-    return _apply_pending(history, subscriptions, _load_month("loaded_at", first_monthly_load), apply).read()
+    return history.read()
 
 
 def merge_subscription_load(history: StoredTable, load: DataFrame, progress: Any = None) -> None:
     """Add a load's versions and renumber around them. Only the months that it touches are rewritten."""
-    versions = stack(rows.select(*VERSION_COLUMNS) for rows in (load, *history.partitions_of(load))).distinct()
+    versions = stack([*history.so_far(touched_by=load), load]).select(*VERSION_COLUMNS).distinct()
     in_turn = Window.partitionBy(*CUSTOMER_MONTH).orderBy("loaded_at")
     change = F.col("recognized_revenue_usd") - F.lag("recognized_revenue_usd").over(in_turn)
     numbered = versions.select(
@@ -88,12 +84,10 @@ def refresh_actuals(
     """Keep `monthly_actuals` current from new and late postings, and return it per month and P&L line."""
     table = StoredTable(spark, f"{output or new_folder(spark, 'actuals')}/monthly_actuals", partition_by="month_start")
     books = Books.open(spark, source)
-
-    def apply(month: date | None, progress: dict) -> None:
+    for month, progress in _pending_loads(table, books.ledger, _load_month("posted_at", first_monthly_load)):
         postings = books.ledger.where(_arrived_in(month, "posted_at", first_monthly_load))
         merge_postings(table, books, postings, month, progress)
-
-    return read_actuals(_apply_pending(table, books.ledger, _load_month("posted_at", first_monthly_load), apply))
+    return read_actuals(table)
 
 
 def merge_postings(
@@ -111,7 +105,8 @@ def merge_postings(
         .agg(total("amount").alias("amount_usd"), F.expr("sum(size) AS row_count"))
         .withColumn("refresh_month", F.lit(refresh_month).cast("date"))
     )
-    others = [rows.where(f"NOT (refresh_month <=> {literal(refresh_month)})") for rows in table.partitions_of(contribution)]
+    from_others = f"NOT (refresh_month <=> {literal(refresh_month)})"
+    others = [rows.where(from_others) for rows in table.so_far(touched_by=contribution)]
     table.replace_partitions(stack([contribution, *others]), progress)
 
 
@@ -129,10 +124,8 @@ def read_actuals(table: StoredTable) -> DataFrame:
     )
 
 
-def _apply_pending(
-    table: StoredTable, rows: DataFrame, load_of_row: str, apply: Callable[[date | None, dict], None]
-) -> StoredTable:
-    """Call `apply`, oldest load first, for each load whose size the table has not yet committed.
+def _pending_loads(table: StoredTable, rows: DataFrame, load_of_row: str) -> Iterator[tuple[date | None, dict]]:
+    """Each load whose size the table has not committed yet, oldest first, with the progress to commit for it.
 
     A load is a date, or None for the first. Only their sizes are collected, one per calendar date at
     most. A source without rows counts as an empty first load, so that the table comes to exist.
@@ -141,9 +134,8 @@ def _apply_pending(
     applied = table.progress(default={})
     for load in sorted(sizes, key=lambda day: day or date.min):
         if applied.get(_label(load)) != sizes[load]:
-            applied[_label(load)] = sizes[load]
-            apply(load, applied)
-    return table
+            applied = {**applied, _label(load): sizes[load]}
+            yield load, applied
 
 
 def _label(load: date | None) -> str:

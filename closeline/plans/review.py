@@ -64,20 +64,20 @@ def month_end_review(
         stages.update(names)
         stored.update(zip(names, concurrently(spark, store_one, names)))
 
+    papers = f"{output}/audit_papers"
+    audit = {
+        "source_audit_report": lambda: audit_sources(books, papers),
+        "validation_report": lambda: validation.check_identities(books),
+    }
     views = {name: view.build for name, view in reporting_views(books, close).items()}
-    store(
-        {
-            "audit": {
-                "source_audit_report": lambda: audit_sources(books, f"{output}/audit_papers"),
-                "validation_report": lambda: validation.check_identities(books),
-            },
-            "controls": {"close_control_report": lambda: controls.grade(books)},
-            "views": views,
-        }
-    )
+    store({"audit": audit, "views": views})
     for name in views:
         stored[name].createOrReplaceTempView(VIEW_PREFIX + name)
-    store({"analyses": _analyses(books, close, stored)})
+
+    # The controls build on the audit's findings and the analyses on the views.
+    broken_links = StoredTable(spark, f"{papers}/broken_links").read()
+    grading = {"close_control_report": lambda: controls.grade(books, violations=broken_links)}
+    store({"controls": grading, "analyses": _analyses(books, close, stored)})
 
     return stack(
         rows.selectExpr(

@@ -46,6 +46,11 @@ class Books:
         """Books made of DataFrames from any source, by table name. Only the tables in use must be given."""
         return cls(spark, lambda table: _conformed(frames[table.name], table), chart)
 
+    def with_plan_versions(self, *versions: str) -> Books:
+        """The same books with only these plan versions, for plans whose versions are alternatives, not parts."""
+        chosen = self.plan.where(F.col("plan_version").isin(*versions))
+        return Books(self.spark, lambda table: chosen if table is schema.PLAN else self.table(table), self.chart)
+
     def table(self, table: Table) -> DataFrame:
         return self._load(table)
 

@@ -108,14 +108,16 @@ class StoredTable:
         self.commit(replace(staged, folders=kept + staged.folders))
         return self
 
-    def partitions_of(self, rows: DataFrame) -> list[DataFrame]:
-        """The stored rows of the partitions that `rows` fall into, ready to stack; none before the first commit."""
+    def so_far(self, touched_by: DataFrame | None = None) -> list[DataFrame]:
+        """The stored rows as a list to stack new rows on: empty before the first commit.
+
+        With `touched_by`, only the partitions that those rows fall into are opened.
+        """
         snapshot = self.current()
-        if snapshot is None:
-            return []
-        touched = {str(value) for (value,) in rows.select(self.partition_by).distinct().collect()}
-        folders = [folder for folder in snapshot.folders if _partition_value(folder) in touched]
-        return [self.read(replace(snapshot, folders=folders))]
+        if snapshot and touched_by is not None:
+            touched = {str(value) for (value,) in touched_by.select(self.partition_by).distinct().collect()}
+            snapshot = replace(snapshot, folders=[f for f in snapshot.folders if _partition_value(f) in touched])
+        return [self.read(snapshot)] if snapshot else []
 
     def superseded(self) -> list[str]:
         """Folders of earlier or unfinished writes that the table no longer uses, for a retention policy."""

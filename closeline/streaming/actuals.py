@@ -29,24 +29,30 @@ def running_actuals(postings: DataFrame, books: Books, output: str) -> DataStrea
     totals = StoredTable(books.spark, f"{output}/running_actuals")
     refused = StoredTable(books.spark, f"{output}/refused_postings")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with runtime.computed_once(batch):
+    def add_up(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.groupBy(*CELL, *by).agg(
+            F.expr("sum(entry_count) AS entry_count"),
+            total("amount_usd").alias("amount_usd"),
+            F.expr("max(last_posted_at) AS last_posted_at"),
+        )
+
+    def apply(entries: DataFrame, batch_id: int) -> None:
+        with runtime.computed_once(add_up(entries, "refusal")) as batch:
             if runtime.is_new_to(refused, batch_id):
-                refused.append(batch.where("broken_column IS NOT NULL").hint("rebalance"), progress=batch_id)
+                refused.append(batch.where("refusal IS NOT NULL").select("refusal.*"), progress=batch_id)
             if runtime.is_new_to(totals, batch_id):
-                added = batch.where("broken_column IS NULL").selectExpr(
-                    *CELL, "1L AS entry_count", "amount_usd", "posted_at AS last_posted_at"
-                )
-                cells = stack([added, totals.read()] if totals.current() else [added]).groupBy(*CELL)
-                updated = cells.agg(
-                    F.expr("sum(entry_count) AS entry_count"),
-                    total("amount_usd").alias("amount_usd"),
-                    F.expr("max(last_posted_at) AS last_posted_at"),
-                )
-                totals.replace(updated, progress=batch_id)
-
-    entries = integrity.with_broken_column(postings.dropDuplicates(["entry_id"]), CODES, books, required=True)
-    return entries.writeStream.foreachBatch(apply)
+                totals.replace(add_up(stack([*totals.so_far(), batch.where("refusal IS NULL")])), progress=batch_id)
+
+    # Only refused entries carry their whole row through the shuffle.
+    checked = integrity.with_broken_column(postings, CODES, books, required=True).selectExpr(
+        "entry_id",
+        *CELL,
+        "1L AS entry_count",
+        "amount_usd",
+        "posted_at AS last_posted_at",
+        "IF(broken_column IS NULL, NULL, struct(*)) AS refusal",
+    )
+    return checked.dropDuplicates(["entry_id"]).writeStream.foreachBatch(apply)
 
 
 def budget_overruns(postings: DataFrame, books: Books, period: Period, output: str) -> DataStreamWriter:
@@ -71,7 +77,7 @@ def budget_overruns(postings: DataFrame, books: Books, period: Period, output: s
         compared = cells.join(F.broadcast(budget), CELL, "left").selectExpr(
             "*", "coalesce(budgeted, 0) AS budget_usd", "actual_usd - budget_usd AS overrun_usd"
         )
-        alerts.replace(shaped(compared.where("overrun_usd > 0"), OVERRUNS).hint("rebalance"), progress=batch_id)
+        alerts.replace(shaped(compared.where("overrun_usd > 0"), OVERRUNS), progress=batch_id)
 
     return spending.writeStream.outputMode("complete").foreachBatch(apply)
 

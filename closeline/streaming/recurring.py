@@ -24,6 +24,9 @@ from closeline.sources.stored import StoredTable
 from closeline.streaming import runtime
 from closeline.workspace import new_folder
 
+# A log is rewritten with one row per customer month once it consists of more writes than this.
+BATCHES_PER_COMPACTION = 100
+
 TIE_OUT = """month_start date, subledger_usd decimal(18,2), ledger_usd decimal(18,2), difference_usd decimal(18,2),
     open_breaks bigint, status string"""
 
@@ -45,22 +48,28 @@ class MonthlyRollup:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch. It writes its own rows only, and reads the log of the months that it touches."""
-        totals = StoredTable(self.spark, self.path)
-        log = StoredTable(self.spark, f"{self.path}_log", partition_by="month_start")
-        staged = log.stage(self.combine(batch), progress=batch_id)
+        totals, log = StoredTable(self.spark, self.path), StoredTable(self.spark, f"{self.path}_log")
+        staged = log.stage(self.combine(batch).sortWithinPartitions("month_start"), progress=batch_id)
         # The totals are committed first: while they lack the batch, so does the log they are moved from.
         if runtime.is_new_to(totals, batch_id):
-            arrived = log.read(staged)
-            earlier = [rows.join(arrived, list(CUSTOMER_MONTH), "left_semi") for rows in log.partitions_of(arrived)]
-            changes = [
-                self._contributions(self.combine(stack([arrived, *earlier])), sign=1),
-                *(self._contributions(self.combine(rows), sign=-1) for rows in earlier),
-                *([totals.read()] if totals.current() else []),
-            ]
-            sums = stack(changes).groupBy("month_start").agg(*[total(name).alias(name) for name in self.measures])
+            changes = stack([*totals.so_far(), *self._changes(log.read(staged), log)])
+            sums = changes.groupBy("month_start").agg(*[total(name).alias(name) for name in self.measures])
             totals.replace(self.present(sums), progress=batch_id)
         if runtime.is_new_to(log, batch_id):
             log.commit_after(staged)
+        if len(log.locations()) > BATCHES_PER_COMPACTION:
+            log.replace(self.combine(log.read()).sortWithinPartitions("month_start"), progress=batch_id)
+
+    def _changes(self, arrived: DataFrame, log: StoredTable) -> list[DataFrame]:
+        """What the batch's customer months contribute now, less what they contributed before it."""
+        if not log.current():
+            return [self._contributions(arrived, sign=1)]
+        months = [month for (month,) in arrived.select("month_start").distinct().collect()]
+        earlier = log.read().where(F.col("month_start").isin(months)).join(arrived, list(CUSTOMER_MONTH), "left_semi")
+        return [
+            self._contributions(self.combine(stack([earlier, arrived])), sign=1),
+            self._contributions(self.combine(earlier), sign=-1),
+        ]
 
     def _contributions(self, customer_months: DataFrame, sign: int) -> DataFrame:
         return customer_months.selectExpr(

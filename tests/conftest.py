@@ -1,3 +1,4 @@
+import itertools
 import os
 from collections.abc import Callable, Iterator
 
@@ -6,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from closeline.session import build_session
 from closeline.sources.books import Books
+from closeline.sources.stored import StoredTable
 from tests.sample_books import write_books
 
 
@@ -43,3 +45,26 @@ def source(tmp_path_factory) -> Callable[..., str]:
 def books(spark, source) -> Callable[..., Books]:
     """Opens the given rows as books."""
     return lambda **tables: Books.open(spark, source(**tables))
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_spark(request, spark, shuffling_spark) -> SparkSession:
+    """Runs a test once on the paths for small tables and once on those for large ones."""
+    return spark if request.param == "broadcast" else shuffling_spark
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch) -> Callable[[str, int], None]:
+    """Makes a job die once, just before its nth commit to the table of that name, with its files written."""
+
+    def arm(table_name: str, nth: int = 1) -> None:
+        commit, attempts = StoredTable.commit, itertools.count(1)
+
+        def interrupted(table: StoredTable, snapshot) -> None:
+            if table.path.endswith(f"/{table_name}") and next(attempts) == nth:
+                raise InterruptedError("stopped by the test")
+            commit(table, snapshot)
+
+        monkeypatch.setattr(StoredTable, "commit", interrupted)
+
+    return arm
