@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from closeline import reports
 from closeline.periods import DEFAULT_CLOSE, Close
@@ -14,6 +14,7 @@ from closeline.session import build_session
 from closeline.sources.delivery import CSV_DIALECT
 from closeline.sources.stored import StoredTable
 from closeline.streaming import actuals, recurring
+from closeline.workspace import discard_materialized
 
 REPORTS = dict(inspect.getmembers(reports, inspect.isfunction))
 JOBS = {
@@ -51,16 +52,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parser.error(str(error))
 
     spark = build_session(options.master)
+    try:
+        _run(spark, options, settings).show(options.show, truncate=False)
+    finally:
+        discard_materialized(spark)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace, settings: dict) -> DataFrame:
     if options.name in JOBS:
-        result = JOBS[options.name](spark, options.source, options.output, **settings)
-    else:
-        result = REPORTS[options.name](spark, options.source, **settings)
-        if options.output:
-            dialect = CSV_DIALECT if options.format == "csv" else {}
-            table = StoredTable(spark, f"{options.output}/{options.name}", file_format=options.format, options=dialect)
-            result = table.replace(result).read()
-            print("Stored in", *table.locations())
-    result.show(options.show, truncate=False)
+        return JOBS[options.name](spark, options.source, options.output, **settings)
+    report = REPORTS[options.name](spark, options.source, **settings)
+    if not options.output:
+        return report
+    dialect = CSV_DIALECT if options.format == "csv" else {}
+    table = StoredTable(spark, f"{options.output}/{options.name}", file_format=options.format, options=dialect)
+    print("Stored in", *table.replace(report).locations())
+    return table.read()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -81,7 +88,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
     if "close" in parameters:
         command.add_argument("--close", type=date.fromisoformat, default=DEFAULT_CLOSE.day, help="last closed day")
         command.add_argument(
-            "--history-start", type=date.fromisoformat, default=DEFAULT_CLOSE.history_start, help="first day of the books"
+            "--history-start", type=date.fromisoformat, default=DEFAULT_CLOSE.history_start, help="first day on record"
         )
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
     command.add_argument("--master", help="Spark master, if spark-submit does not give one")

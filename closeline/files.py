@@ -34,6 +34,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def footprint(spark: SparkSession, path: str) -> Footprint:
     system, location = _locate(spark, path)
     content = system.getContentSummary(location)

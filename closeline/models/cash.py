@@ -86,7 +86,7 @@ def _invoices_by_age(books: Books, close: Close, oldest: int) -> DataFrame:
         .selectExpr(
             "*",
             f"(paid_date <= {day}) IS TRUE AS is_paid",
-            "CASE WHEN is_paid THEN 0 WHEN paid_date IS NULL THEN outstanding_usd ELSE invoice_amount_usd END AS balance",
+            "IF(is_paid, 0, IF(paid_date IS NULL, outstanding_usd, invoice_amount_usd)) AS balance",
         )
         .where("balance > 0 OR (is_paid AND invoice_amount_usd > 0 AND coalesce(due_date, issue_date) IS NOT NULL)")
         .groupBy(TIER, F.expr(f"least(greatest({age}, {EARLIEST_AGE}), {oldest}) AS age"))

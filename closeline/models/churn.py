@@ -79,7 +79,10 @@ def _snapshots(books: Books, close: Close, months: Collection[date]) -> DataFram
     traits = ("credit_risk_tier", "segment", "billing_cadence")
     return (
         rows.groupBy("customer_id")
-        .agg(F.expr("min(month_start) AS first_seen"), F.expr(f"array({', '.join(map(snapshot, months))}) AS snapshots"))
+        .agg(
+            F.expr("min(month_start) AS first_seen"),
+            F.expr(f"array({', '.join(map(snapshot, months))}) AS snapshots"),
+        )
         .join(books.customers, "customer_id", "left")
         .selectExpr("customer_id", *traits, "least(contract_start_month, first_seen) AS joined", "inline(snapshots)")
         .where("balance > 0")

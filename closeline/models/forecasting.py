@@ -37,7 +37,10 @@ def forecast_ledger(books: Books, close: Close) -> DataFrame:
         .where("earlier_months > 0")
     )
     runs = series.selectExpr(
-        "*", f"inline(array({_run('backtest', closed, 'earlier_months')}, {_run('forecast', still_open, 'size(amounts)')}))"
+        "*",
+        f"""inline(array(
+            {_run("backtest", closed, "earlier_months")},
+            {_run("forecast", still_open, "size(amounts)")}))""",
     )
     predictions = (
         _with_fit(runs.selectExpr("*", "CAST(slice(amounts, 1, known_months) AS array<double>) AS history"))

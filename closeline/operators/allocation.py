@@ -54,7 +54,8 @@ def services_labor(books: Books) -> DataFrame:
         .agg(total("billable_hours").alias("billable_hours"))
         .join(F.broadcast(pools), POOL, "left")
         .withColumn(
-            "labor_cost_usd", F.when(F.expr("capacity > 0"), quotient("billable_hours * cost", "capacity", 2)).otherwise(0)
+            "labor_cost_usd",
+            F.when(F.expr("capacity > 0"), quotient("billable_hours * cost", "capacity", 2)).otherwise(0),
         )
     )
     remainders = (

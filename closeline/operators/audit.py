@@ -83,7 +83,7 @@ def control_totals(books: Books, tables: Sequence[Table] = TABLES) -> DataFrame:
 
 def sample_rows(books: Books, tables: Sequence[Table] = TABLES, size: int = 5) -> DataFrame:
     """Any `size` rows of each table as JSON, for a first look at a delivery."""
-    as_json = "to_json(struct(*), map('timestampNTZFormat', \"yyyy-MM-dd'T'HH:mm:ss.SSSSSS\")) AS row_json"
+    as_json = f"to_json(struct(*), map('timestampNTZFormat', {literal(schema.MOMENT_PATTERN)})) AS row_json"
     samples = stack(books.table(table).limit(size).selectExpr(_name(table), as_json) for table in tables)
     return samples.selectExpr(
         "table_name", "row_number() OVER (PARTITION BY table_name ORDER BY row_json) AS sample_no", "row_json"

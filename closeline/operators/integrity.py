@@ -117,4 +117,6 @@ def _known_ids(books: Books) -> DataFrame:
 def _with_link_names(ids: DataFrame) -> DataFrame:
     keys = ", ".join(map(literal, schema.DIMENSION_BY_KEY))
     names = ", ".join(literal(parent.name) for parent in schema.DIMENSIONS)
-    return ids.selectExpr("*", f"array({keys})[dimension] AS child_column", f"array({names})[dimension] AS parent_table")
+    return ids.selectExpr(
+        "*", f"array({keys})[dimension] AS child_column", f"array({names})[dimension] AS parent_table"
+    )

@@ -13,7 +13,7 @@ from closeline.functions.expressions import literal, month_number, months_apart,
 from closeline.functions.frames import latest, shaped
 from closeline.functions.joins import lookup
 from closeline.functions.money import MONTHS_PER_YEAR, ratio, total
-from closeline.operators.subscriptions import CUSTOMER_MONTH, current_versions
+from closeline.operators.subscriptions import CUSTOMER_MONTH, MRR_COLUMNS, current_versions
 from closeline.periods import Close, Period
 from closeline.sources.books import Books
 
@@ -30,6 +30,9 @@ COHORTS = """cohort_month date, months_since int, cohort_customers bigint, activ
 RENEWALS = """month_start date, segment string, renewals_due bigint, renewals_lost bigint, due_arr_usd decimal(18,2),
     lost_arr_usd decimal(18,2), renewed_arr_usd decimal(18,2), missed_uplift_arr_usd decimal(18,2)"""
 
+LOSSES = """customer_id string, customer_name string, segment string, last_loss_month date, churn_arr_usd decimal(18,2),
+    contraction_arr_usd decimal(18,2), gained_arr_usd decimal(18,2), net_lost_arr_usd decimal(18,2)"""
+
 
 def twelve_month_retention(books: Books, period: Period) -> DataFrame:
     """Per month and segment, what became of the customers that were paying twelve months earlier.
@@ -113,6 +116,27 @@ def renewal_outcomes(books: Books, uplift: Decimal = CONTRACTUAL_UPLIFT) -> Data
     return shaped(outcomes, RENEWALS)
 
 
+def largest_losses(books: Books, period: Period, top: int = 20) -> DataFrame:
+    """The `top` customers by ARR lost in the period, net of what they added: the names behind the churn."""
+    annual = {
+        "churn_arr_usd": "churn_mrr_usd",
+        "contraction_arr_usd": "contraction_mrr_usd",
+        "gained_arr_usd": "coalesce(new_mrr_usd, 0) + coalesce(expansion_mrr_usd, 0)",
+    }
+    losses = (
+        current_versions(books.subscriptions.where(period.covers()), *MRR_COLUMNS)
+        .groupBy("customer_id")
+        .agg(
+            *[(total(mrr) * MONTHS_PER_YEAR).alias(name) for name, mrr in annual.items()],
+            F.expr("max(month_start) FILTER (WHERE churn_mrr_usd > 0 OR contraction_mrr_usd > 0) AS last_loss_month"),
+        )
+        .selectExpr("*", "churn_arr_usd + contraction_arr_usd - gained_arr_usd AS net_lost_arr_usd")
+        .where("net_lost_arr_usd > 0")
+        .join(books.customers, "customer_id", "left")
+    )
+    return shaped(losses, LOSSES).orderBy(F.desc("net_lost_arr_usd"), "customer_id").limit(top)
+
+
 def _paying_months(books: Books, months: str) -> DataFrame:
     """The customer months that meet the condition `months` and end with a positive `balance`."""
     versions = current_versions(books.subscriptions.where(months), "ending_mrr_usd")

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closeline import chart
 from closeline.functions.expressions import literal, one_of, or_unknown
 from closeline.functions.frames import shaped, stack
-from closeline.functions.money import ratio, total
+from closeline.functions.money import MONEY, quotient, ratio, total
 from closeline.operators import pnl
 from closeline.periods import Close, Period
 from closeline.sources.books import Books
@@ -17,6 +17,10 @@ from closeline.sources.books import Books
 VARIANCE = """actual_ytd_usd decimal(18,2), budget_ytd_usd decimal(18,2), favorable_variance_usd decimal(18,2),
     favorable_variance_pct decimal(18,4)"""
 
+FLEXED = """pnl_line string, actual_ytd_usd decimal(18,2), budget_ytd_usd decimal(18,2),
+    flexed_budget_usd decimal(18,2), favorable_variance_usd decimal(18,2), volume_variance_usd decimal(18,2),
+    spending_variance_usd decimal(18,2)"""
+
 OUTLOOK = """metric string, closed_usd decimal(18,2), remaining_usd decimal(18,2), forecast_usd decimal(18,2),
     budget_usd decimal(18,2), variance_usd decimal(18,2)"""
 
@@ -25,6 +29,7 @@ REVENUE_CHANGE = """dimension string, member string, stream string, current_usd
 
 DRILL_COLUMNS = ("business_line", "region_id", "department_id", "account_id")
 LINE = ("pnl_line", "statement_section")
+REVENUE_LINES = (chart.SUBSCRIPTION_REVENUE, chart.SERVICES_REVENUE)
 
 # Management is measured on adjusted EBITDA, so depreciation has no variance.
 IS_MANAGED = f"pnl_line <> {literal(chart.DEPRECIATION)}"
@@ -47,6 +52,36 @@ def ranking(variances: DataFrame) -> DataFrame:
     ).orderBy("variance_rank")
 
 
+def flexed_costs(variances: DataFrame) -> DataFrame:
+    """Whether the cost lines of `by_line` are favorable for healthy reasons.
+
+    Each budget is flexed to the revenue that was really earned: that of its own stream for a cost of
+    revenue, all revenue for an operating expense. The volume variance is what the change in revenue
+    alone accounts for. Only the spending variance, the rest, shows thrift or excess.
+    """
+
+    def revenue(side: str) -> str:
+        subscription, services = (
+            f"sum(IF({one_of('pnl_line', line)}, {side}_ytd_usd, 0)) OVER ()" for line in REVENUE_LINES
+        )
+        return f"""CAST(CASE pnl_line
+            WHEN {literal(chart.COST_OF_SUBSCRIPTION)} THEN {subscription}
+            WHEN {literal(chart.COST_OF_SERVICES)} THEN {services}
+            ELSE {subscription} + {services} END AS {MONEY}) AS {side}_revenue"""
+
+    flexed = (
+        variances.selectExpr("*", revenue("actual"), revenue("budget"))
+        .where(f"NOT {one_of('pnl_line', *REVENUE_LINES)}")
+        .withColumn("flexed_budget_usd", quotient("budget_ytd_usd * actual_revenue", "budget_revenue", 2))
+        .selectExpr(
+            "*",
+            "budget_ytd_usd - flexed_budget_usd AS volume_variance_usd",
+            "flexed_budget_usd - actual_ytd_usd AS spending_variance_usd",
+        )
+    )
+    return shaped(flexed, FLEXED)
+
+
 def drilldown(books: Books, period: Period, by: Sequence[str] = DRILL_COLUMNS) -> DataFrame:
     """The variance per P&L line for every subset of the columns `by`; the others read 'ALL'."""
     coded = _compared_cells(books, period, "business_line").fillna(chart.UNKNOWN, "business_line")
@@ -65,7 +100,7 @@ def full_year_outlook(books: Books, close: Close) -> DataFrame:
         "budget_usd": one_of("scenario", books.chart.budget_scenario),
     }
     metrics = [
-        F.struct(F.lit(metric).alias("metric"), *[pnl.measure(name, where).alias(part) for part, where in parts.items()])
+        F.struct(F.lit(metric).alias("metric"), *[pnl.measure(name, parts[part]).alias(part) for part in parts])
         for metric, name in (("revenue", "total_revenue_usd"), ("adjusted_ebitda", "adjusted_ebitda_usd"))
     ]
     planned = pnl.cells(books, books.plan.where(close.plan_year.covers()), "month_start", "scenario")
@@ -75,6 +110,24 @@ def full_year_outlook(books: Books, close: Close) -> DataFrame:
     return shaped(outlook, OUTLOOK)
 
 
+def forecast_tie_out(books: Books, closed: Period) -> DataFrame:
+    """The forecast's closed months against the ledger, per month and P&L line.
+
+    The two should be equal. A difference means that the full-year outlook rests on stale actuals.
+    """
+    compared = f"{closed.covers()} AND {one_of('scenario', chart.ACTUAL, books.chart.forecast_scenario)}"
+    is_actual = one_of("scenario", chart.ACTUAL)
+    return (
+        pnl.cells(books, pnl.scenario_lines(books).where(compared), "month_start", "scenario")
+        .groupBy("month_start", "pnl_line")
+        .agg(
+            total("amount_usd", f"NOT {is_actual}").alias("forecast_usd"),
+            total("amount_usd", is_actual).alias("actual_usd"),
+            total(f"IF({is_actual}, -amount_usd, amount_usd)").alias("difference_usd"),
+        )
+    )
+
+
 def revenue_change(books: Books, period: Period) -> DataFrame:
     """Revenue against the same months a year earlier, by segment, by customer and by project.
 
@@ -84,7 +137,7 @@ def revenue_change(books: Books, period: Period) -> DataFrame:
     stream = f"IF({one_of('pnl_line', chart.SUBSCRIPTION_REVENUE)}, 'recurring', 'services') AS stream"
     revenue = (
         books.coded(books.ledger.where(f"{current} OR {prior}"))
-        .where(one_of("pnl_line", chart.SUBSCRIPTION_REVENUE, chart.SERVICES_REVENUE))
+        .where(one_of("pnl_line", *REVENUE_LINES))
         .groupBy("customer_id", "project_id", F.expr(stream))
         .agg(total("amount_usd", current).alias("current_usd"), total("amount_usd", prior).alias("prior_usd"))
     )
@@ -105,7 +158,7 @@ def _compared_cells(books: Books, period: Period, *by: str) -> DataFrame:
     return pnl.cells(books, pnl.scenario_lines(books).where(compared), "scenario", *by).where(IS_MANAGED)
 
 
-def _sides(books: Books) -> list:
+def _sides(books: Books) -> list[Column]:
     return [
         total("amount_usd", one_of("scenario", chart.ACTUAL)).alias("actual_ytd_usd"),
         total("amount_usd", one_of("scenario", books.chart.budget_scenario)).alias("budget_ytd_usd"),

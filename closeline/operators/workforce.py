@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closeline.chart import UNKNOWN, Chart
 from closeline.functions.expressions import literal, one_of
-from closeline.functions.frames import shaped
+from closeline.functions.frames import shaped, stack
 from closeline.functions.money import quotient, ratio, to_cents, total, total_or_null
 from closeline.periods import Close, Period, add_months, calendar_year
 from closeline.sources.books import Books
@@ -130,6 +130,30 @@ def headcount_rollforward(books: Books, period: Period) -> DataFrame:
     )
 
 
+def roster_mismatches(books: Books) -> DataFrame:
+    """Employee months in which payroll and time recording disagree on who delivers services.
+
+    Each distorts the cost per available hour. With no employee master to check either feed against,
+    they are checked against each other.
+    """
+    in_services = one_of("department_id", books.chart.services_department)
+    payroll = books.headcount.selectExpr("*", "true AS on_payroll")
+    both_feeds = stack([payroll, books.utilization.selectExpr("*", "false AS on_payroll")])
+    finding = f"""CASE
+        WHEN NOT bool_or(on_payroll) THEN 'hours_without_payroll'
+        WHEN NOT bool_and(on_payroll) AND count_if({in_services}) = 0 THEN 'hours_outside_services'
+        WHEN bool_and(on_payroll) AND count_if({in_services}) > 0 THEN 'services_staff_without_hours' END"""
+    return (
+        both_feeds.groupBy("employee_id", "month_start")
+        .agg(
+            F.expr(f"{finding} AS finding"),
+            total("available_hours").alias("available_hours"),
+            total("total_personnel_cost_usd", in_services).alias("services_cost_usd"),
+        )
+        .where("finding IS NOT NULL")
+    )
+
+
 def cost_bridge(books: Books, period: Period) -> DataFrame:
     """Split the year-on-year change in personnel cost per department and region into two effects.
 
@@ -160,6 +184,7 @@ def project_personnel_cost(books: Books, close: Close, policy: PayPolicy = DEFAU
 
     Someone listed more than once in the closing month is carried forward on their best-paid row.
     """
+    # Spark applies the filter on the first row before the shuffle too, so many repeats do not pile up.
     best_paid = Window.partitionBy("employee_id").orderBy(
         F.desc("monthly_base_salary_usd"),
         F.desc_nulls_last("bonus_accrual_usd"),

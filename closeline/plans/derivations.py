@@ -20,7 +20,8 @@ def rebuild_mrr_movements(
 
 def rebuild_ratable_revenue(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store every customer month's ratable revenue as `ratable_revenue`; return those that need a true-up."""
-    return _store_and_compare(subscriptions.derive_ratable_revenue(Books.open(spark, source)), output, "ratable_revenue")
+    derived = subscriptions.derive_ratable_revenue(Books.open(spark, source))
+    return _store_and_compare(derived, output, "ratable_revenue")
 
 
 def rebuild_invoice_status(

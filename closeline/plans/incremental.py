@@ -64,6 +64,7 @@ def track_restatements(
 def merge_subscription_load(history: StoredTable, load: DataFrame, progress: Any = None) -> None:
     """Add a load's versions and renumber around them. Only the months that it touches are rewritten."""
     versions = stack([*history.so_far(touched_by=load), load]).select(*VERSION_COLUMNS).distinct()
+    # Copies are gone before the window, which leaves a customer month one row for each time it was loaded.
     in_turn = Window.partitionBy(*CUSTOMER_MONTH).orderBy("loaded_at")
     change = F.col("recognized_revenue_usd") - F.lag("recognized_revenue_usd").over(in_turn)
     numbered = versions.select(

@@ -86,6 +86,11 @@ def audit_null_policy(spark: SparkSession, source: str) -> DataFrame:
     return audit.null_policy(Books.open(spark, source))
 
 
+def audit_roster_mismatches(spark: SparkSession, source: str) -> DataFrame:
+    """People who have services hours but no services payroll in a month, or the reverse."""
+    return workforce.roster_mismatches(Books.open(spark, source))
+
+
 def approx_column_cardinality(spark: SparkSession, source: str) -> DataFrame:
     """The estimated number of distinct values in each fact column."""
     return sketches.column_cardinality(Books.open(spark, source))
@@ -278,6 +283,11 @@ def variance_ranking(spark: SparkSession, source: str, close: Close = DEFAULT_CL
     return variance.ranking(variance_ytd(spark, source, close))
 
 
+def flexed_cost_variance(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
+    """Each cost line's year-to-date variance, split into what revenue explains and what spending does."""
+    return variance.flexed_costs(variance_ytd(spark, source, close))
+
+
 def report_variance_drilldown(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
     """The year-to-date variance by any combination of business line, region, department and account."""
     return variance.drilldown(Books.open(spark, source), close.year_to_date)
@@ -288,6 +298,11 @@ def report_full_year_outlook(spark: SparkSession, source: str, close: Close = DE
     return variance.full_year_outlook(Books.open(spark, source), close)
 
 
+def forecast_actuals_tieout(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
+    """How far the closed months of the forecast are from the ledger."""
+    return variance.forecast_tie_out(Books.open(spark, source), close.year_to_date)
+
+
 def report_revenue_gap_drivers(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
     """Year-to-date revenue against the prior year, by segment, customer and project."""
     return variance.revenue_change(Books.open(spark, source), close.year_to_date)
@@ -344,6 +359,11 @@ def renewal_outcomes(spark: SparkSession, source: str) -> DataFrame:
     return retention.renewal_outcomes(Books.open(spark, source))
 
 
+def largest_arr_losses(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
+    """The 20 customers that have taken away the most ARR this year."""
+    return retention.largest_losses(Books.open(spark, source), close.year_to_date)
+
+
 # Customers
 
 

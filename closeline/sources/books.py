@@ -43,7 +43,10 @@ class Books:
 
     @classmethod
     def of(cls, spark: SparkSession, frames: Mapping[str, DataFrame], chart: Chart = DEFAULT_CHART) -> Books:
-        """Books made of DataFrames from any source, by table name. Only the tables in use must be given."""
+        """Books made of DataFrames from any source, by table name, cast to the declared types.
+
+        Only the tables and columns that a report uses need to be there.
+        """
         return cls(spark, lambda table: _conformed(frames[table.name], table), chart)
 
     def with_plan_versions(self, *versions: str) -> Books:
@@ -120,4 +123,5 @@ class Books:
 
 
 def _conformed(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.selectExpr(*[f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items()])
+    present = [(column, kind) for column, kind in table.columns.items() if column in rows.columns]
+    return rows.selectExpr(*[f"CAST({column} AS {kind}) AS {column}" for column, kind in present])

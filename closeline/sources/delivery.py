@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closeline import files
 from closeline.sources.books import Books
-from closeline.sources.schema import TABLES, Table
+from closeline.sources.schema import MOMENT_PATTERN, TABLES, Table
 from closeline.sources.stored import Snapshot, StoredTable
 from closeline.workspace import concurrently
 
@@ -31,9 +31,6 @@ CSV_DIALECT = {
     "mode": "FAILFAST",
 }
 
-# Reading accepts any ISO timestamp. Writing needs a pattern, because the default drops microseconds.
-TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
 
 class IncompleteDelivery(ValueError):
     """The files of a delivery do not hold the rows that its manifest promises."""
@@ -44,7 +41,7 @@ def write_delivery(books: Books, folder: str, tables: Sequence[Table] = TABLES)
 
     def export(table: Table) -> int:
         rows = books.table(table)
-        rows.write.options(**CSV_DIALECT, timestampNTZFormat=TIMESTAMP_PATTERN).csv(f"{folder}/{table.name}.csv")
+        rows.write.options(**CSV_DIALECT, timestampNTZFormat=MOMENT_PATTERN).csv(f"{folder}/{table.name}.csv")
         return rows.count()
 
     counts = dict(zip((table.name for table in tables), concurrently(books.spark, export, tables)))

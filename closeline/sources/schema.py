@@ -14,6 +14,9 @@ MOMENT = "timestamp_ntz"
 AMOUNT = "decimal(18,2)"
 RATE = "decimal(18,4)"
 
+# ISO 8601 with microseconds, which Spark's default for text formats would drop.
+MOMENT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:

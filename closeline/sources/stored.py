@@ -13,6 +13,7 @@ overwritten, so earlier publications remain as an audit trail. A table has one w
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -47,8 +48,8 @@ class StoredTable:
 
     def current(self) -> Snapshot | None:
         """The last committed state, or None before the first commit."""
-        commits = self._commits()
-        return Snapshot(**files.read_json(self.spark, f"{self.path}/_commits/{commits[-1]}")) if commits else None
+        number = self._last_commit()
+        return Snapshot(**files.read_json(self.spark, self._commit_path(number))) if number else None
 
     def progress(self, default: Any = None) -> Any:
         """What the writer noted with its last commit."""
@@ -81,9 +82,8 @@ class StoredTable:
         return Snapshot(leaves, rows.schema.jsonValue(), self.file_format, dict(self.options), progress)
 
     def commit(self, snapshot: Snapshot) -> None:
-        commits = self._commits()
-        number = int(commits[-1].removesuffix(".json")) + 1 if commits else 1
-        files.create_json(self.spark, f"{self.path}/_commits/{number:08d}.json", asdict(snapshot))
+        """Make `snapshot` the table's current state."""
+        files.create_json(self.spark, self._commit_path(self._last_commit() + 1), asdict(snapshot))
 
     def commit_after(self, staged: Snapshot) -> None:
         """Commit staged rows in addition to those that the table already has."""
@@ -125,8 +125,19 @@ class StoredTable:
         writes = (name for name in files.children(self.spark, self.path) if name.startswith("write="))
         return [f"{self.path}/{name}" for name in writes if name not in in_use]
 
-    def _commits(self) -> list[str]:
-        return files.children(self.spark, f"{self.path}/_commits")
+    def _last_commit(self) -> int:
+        """The highest commit number, or 0. Numbers have no gaps, so even a stream's many need not be listed."""
+
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:08d}.json"
 
     def _committed(self) -> Snapshot:
         snapshot = self.current()

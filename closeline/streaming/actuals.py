@@ -74,7 +74,7 @@ def budget_overruns(postings: DataFrame, books: Books, period: Period, output: s
     )
 
     def apply(cells: DataFrame, batch_id: int) -> None:
-        compared = cells.join(F.broadcast(budget), CELL, "left").selectExpr(
+        compared = cells.join(budget, CELL, "left").selectExpr(
             "*", "coalesce(budgeted, 0) AS budget_usd", "actual_usd - budget_usd AS overrun_usd"
         )
         alerts.replace(shaped(compared.where("overrun_usd > 0"), OVERRUNS), progress=batch_id)

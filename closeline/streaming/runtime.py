@@ -50,9 +50,11 @@ def replay(spark: SparkSession, source: str, table: Table, output: str, batches:
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, **trigger) -> StreamingQuery:
     """Start a stream with its checkpoint beside its tables. The two must be kept or dropped together.
 
-    The first start fixes the number of state partitions at the session's shuffle partitions.
+    The first start fixes the number of state partitions for good: at `spark.sql.shuffle.partitions`
+    if that is set, as it should be for a large ledger, and else at one per core.
     """
-    with _defaults(spark, STATE_SETTINGS):
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _defaults(spark, {**STATE_SETTINGS, **one_per_core}):
         return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
 
 

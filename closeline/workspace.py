@@ -9,11 +9,15 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from closeline import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+_materialized: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
@@ -41,9 +45,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
+    _materialized.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def discard_materialized(spark: SparkSession) -> None:
+    """Delete the folders that `materialize` has made in this process. DataFrames that read them stop working."""
+    while _materialized:
+        files.remove(spark, _materialized.pop())
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

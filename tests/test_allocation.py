@@ -21,7 +21,8 @@ def test_shared_costs_equal_the_solution_of_the_simultaneous_equations(books):
         sums = defaultdict(lambda: np.zeros(len(departments)))
         for row in rows:
             if row["department_id"] in DEPARTMENTS and row["region_id"] in REGIONS:
-                sums[row["month_start"], row["region_id"]][departments.index(row["department_id"])] += float(row[column] or 0)
+                pool = row["month_start"], row["region_id"]
+                sums[pool][departments.index(row["department_id"])] += float(row[column] or 0)
         return sums
 
     cost_accounts = {account for account, (section, _) in ACCOUNTS.items() if section != chart.REVENUE}
@@ -45,7 +46,7 @@ def test_shared_costs_equal_the_solution_of_the_simultaneous_equations(books):
 
 @pytest.mark.parametrize(("pool", "shares"), [("1.00", [0.34, 0.33, 0.33, 0]), ("-1.00", [-0.33, -0.33, -0.34, 0])])
 def test_the_pool_is_shared_out_to_the_cent(books, pool, shares):
-    revenue = [{"customer_id": key, "amount_usd": amount} for key, amount in [("C1", 5), ("C2", 5), ("C3", 5), ("C4", -5)]]
+    revenue = [{"customer_id": f"C{n}", "amount_usd": amount} for n, amount in enumerate([5, 5, 5, -5])]
     ledger = [*revenue, {"customer_id": None, "account_id": "A5110", "amount_usd": pool}]
     profits = allocation.customer_profitability(books(ledger=ledger), DEFAULT_CLOSE.trailing())
     assert [share for _, share in unordered(profits, "customer_id", "shared_cost_usd")] == shares

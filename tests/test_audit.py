@@ -32,7 +32,8 @@ def test_samples_are_real_rows_numbered_from_one(books):
         assert [number for number, _ in own] == list(range(1, min(5, stored.total()) + 1))
         for text, times in Counter(text for _, text in own).items():
             values = json.loads(text, parse_float=Decimal)
-            assert times <= sum(n for row, n in stored.items() if all(map(same_cell, map(values.get, table.columns), row)))
+            cells = [values.get(column) for column in table.columns]
+            assert times <= sum(n for row, n in stored.items() if all(map(same_cell, cells, row)))
 
 
 def same_cell(in_json, stored) -> bool:
@@ -63,7 +64,8 @@ def test_a_difference_of_exactly_the_tolerance_passes(books):
 
 def test_a_null_operand_passes_but_an_empty_table_has_no_count(books):
     def failing(rows):
-        return plain(validation.check_identities(books(subscriptions=rows), [validation.MRR_ROLLFORWARD]), "failing_rows")
+        checked = validation.check_identities(books(subscriptions=rows), [validation.MRR_ROLLFORWARD])
+        return plain(checked, "failing_rows")
 
     assert failing([{"ending_mrr_usd": 5, "churn_mrr_usd": None}]) == [0]
     assert failing([]) == [None]
@@ -98,7 +100,8 @@ def test_opposite_errors_cancel_in_a_control_but_not_in_the_detail(books):
         subscriptions=[{"customer_id": "C1", "recognized_revenue_usd": 7}],
         ledger=[{"customer_id": None, "amount_usd": 7}],
     )
-    assert plain(controls.grade(offsetting, [Check.SUBSCRIPTION_REVENUE, Check.INVOICE_BALANCES]), "status") == ["PASS"] * 2
+    graded = controls.grade(offsetting, [Check.SUBSCRIPTION_REVENUE, Check.INVOICE_BALANCES])
+    assert plain(graded, "status") == ["PASS", "PASS"]
     assert plain(validation.check_identities(offsetting, [validation.INVOICE_BALANCE]), "failing_rows") == [2]
     assert unordered(reconciliation.subledger_breaks(offsetting), "item_id", "difference_usd", "break_type") == [
         ("<null>", -7, "missing_in_subledger"),

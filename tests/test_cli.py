@@ -7,14 +7,16 @@ from tests.comparing import plain
 
 def test_a_report_is_printed_and_stored_for_the_given_close(spark, source, tmp_path, capsys):
     folder = source(ledger=[{"month_start": "2025-02-01", "amount_usd": 42}])
-    cli.main(["variance_ranking", "--source", folder, "--close", "2025-03-31", "--output", str(tmp_path), "--format", "csv"])
+    cli.main(f"variance_ranking --source {folder} --close 2025-03-31 --output {tmp_path} --format csv".split())
     assert "42.00" in capsys.readouterr().out
     assert 42 in plain(StoredTable(spark, f"{tmp_path}/variance_ranking").read(), "actual_ytd_usd")
 
 
 def test_a_job_stores_under_its_output_folder(spark, source, tmp_path):
-    cli.main(["build_forecast", "--source", source(plan=[{"amount_usd": 200}]), "--close", "2026-03-31", "--output", str(tmp_path)])
-    assert plain(StoredTable(spark, f"{tmp_path}/forecasts").read(), "plan_version", "amount_usd") == [("Q1 Forecast", 191)]
+    folder = source(plan=[{"amount_usd": 200}])
+    cli.main(f"build_forecast --source {folder} --close 2026-03-31 --output {tmp_path}".split())
+    stored = StoredTable(spark, f"{tmp_path}/forecasts").read()
+    assert plain(stored, "plan_version", "amount_usd") == [("Q1 Forecast", 191)]
 
 
 def test_help_lists_reports_and_jobs(capsys):

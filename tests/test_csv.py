@@ -18,7 +18,7 @@ from tests.comparing import assert_same_rows, plain, unordered
 HARD_TEXTS = [
     *[" padded ", " ", "a,b", '"', '""', '"quoted"', 'say ""twice""', ' "x" ', '",', ',"', "'", "#comment", "null"],
     *["back\\slash\\", '\\"', "\\N", "two\nlines", "\n", "cr\r", "\rcr", "crlf\r\nhere", "tab\t", "nul\0byte"],
-    *["Café 確認 🧾", "﻿mark", "long " * 5000],
+    *["Café 確認 🧾", "\ufeffmark", "long " * 5000],
 ]
 
 DEPARTMENT_HEADER = "department_id,department_name,function_group,cost_center,budget_owner\n"
@@ -36,7 +36,9 @@ def small_delivery(folder: Path, regions: str, department: str = "D1", region_ro
 
 def test_a_round_trip_changes_nothing_but_empty_strings(spark, books, tmp_path):
     tables = awkward_rows(seed=2)
-    tables["ledger"] += [{"entry_id": 2**63 - 1 - n, "memo": text, "customer_id": text} for n, text in enumerate(HARD_TEXTS)]
+    tables["ledger"] += [
+        {"entry_id": 2**63 - 1 - n, "memo": text, "customer_id": text} for n, text in enumerate(HARD_TEXTS)
+    ]
     tables["invoices"] += [{"invoice_id": text} for text in HARD_TEXTS]
     original = books(**tables)
     write_delivery(original, str(tmp_path / "delivery"))
@@ -58,7 +60,7 @@ def test_a_round_trip_changes_nothing_but_empty_strings(spark, books, tmp_path):
 
 def test_files_from_other_tools_are_read(spark, tmp_path):
     path = tmp_path / "regions.csv"
-    path.write_bytes(f'﻿{REGION_HEADER}R1,"North, East","",,USD,1.05,1\n'.replace("\n", "\r\n").encode())
+    path.write_bytes(f'\ufeff{REGION_HEADER}R1,"North, East","",,USD,1.05,1\n'.replace("\n", "\r\n").encode())
     assert plain(read_csv(spark, str(path), schema.REGIONS)) == [("R1", "North, East", None, None, "USD", 1.05, 1)]
 
 
@@ -90,7 +92,7 @@ def test_only_a_complete_delivery_replaces_the_previous_load(spark, tmp_path):
 
 def test_extracts_are_plain_csv_and_survive_a_stopped_export(spark, source, tmp_path, stop_at_commit):
     name = ' Smith, "Jones" \\ Café '
-    folder = source(customers=[{"customer_name": name}], invoices=[{"outstanding_usd": "12000000000.5", "project_id": None}])
+    folder = source(customers=[{"customer_name": name}], invoices=[{"outstanding_usd": "12000000000.5"}])
     stop_at_commit("monthly_pnl")
     with pytest.raises(InterruptedError):
         export_extracts(spark, folder, str(tmp_path))

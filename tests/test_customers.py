@@ -24,7 +24,9 @@ def with_revenue(books, **by_customer):
 
 
 def test_a_customer_in_two_regions_shows_in_full_under_both_unless_regions_must_match(books):
-    split = books(subscriptions=[{"recognized_revenue_usd": 100}], project_financials=[{"region_id": "R20", "revenue_usd": 40}])
+    split = books(
+        subscriptions=[{"recognized_revenue_usd": 100}], project_financials=[{"region_id": "R20", "revenue_usd": 40}]
+    )
     columns = ("region_name", "total_revenue_usd")
     assert unordered(customers.monthly_revenue(split), *columns) == [("North", 140), ("South", 140)]
     assert unordered(customers.monthly_revenue(split, match_region=True), *columns) == [("North", 100), ("South", 40)]

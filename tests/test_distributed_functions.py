@@ -37,7 +37,8 @@ def test_lookup_spreads_hot_and_null_keys_over_partitions(shuffling_spark):
 
 
 def test_ranks_and_running_totals_continue_across_partitions(shuffling_spark):
-    rows = shuffling_spark.range(0, 1000, numPartitions=5).selectExpr("id", "IF(id % 3 = 0, 7, id * 37 % 101) AS amount")
+    numbers = shuffling_spark.range(0, 1000, numPartitions=5)
+    rows = numbers.selectExpr("id", "IF(id % 3 = 0, 7, id * 37 % 101) AS amount")
     order = [F.desc("amount"), "id"]
     in_order = sorted(plain(rows), key=lambda row: (-row[1], row[0]))
     ids, amounts = zip(*in_order)

@@ -61,6 +61,12 @@ def test_variance_is_signed_by_section_and_keeps_idle_lines(books):
     assert len(rows) == 7
 
 
+def test_a_cost_that_fell_less_than_its_revenue_is_no_saving(books):
+    compared = books(ledger=lines(A4000=80, A5110=18), plan=lines(A4000=100, A5110=20))
+    hosting = variance.flexed_costs(variance.by_line(compared, YEAR_TO_DATE)).where("budget_ytd_usd > 0")
+    assert plain(hosting, "favorable_variance_usd", "volume_variance_usd", "spending_variance_usd") == [(2, 4, -2)]
+
+
 def test_every_level_of_the_drilldown_adds_up_to_the_variance(spark, data_dir):
     real = Books.open(spark, f"{data_dir}/sf0.001")
     whole = variance.by_line(real, YEAR_TO_DATE).agg(F.sum("favorable_variance_usd")).first()[0]
@@ -88,7 +94,8 @@ def test_a_shift_between_streams_is_mix_and_not_rate(books):
 
 
 def test_another_company_brings_its_own_tables_chart_and_close(spark, books):
-    made = books(ledger=lines("2024-02-01", A4000=30), plan=[{**lines("2024-02-01", A4000=40)[0], "scenario": "Target"}])
+    target = {"scenario": "Target", "month_start": "2024-02-01", "amount_usd": 40}
+    made = books(ledger=lines("2024-02-01", A4000=30), plan=[target])
     frames = {table.name: made.table(table) for table in schema.TABLES}
     frames["fact_gl_actuals"] = made.ledger.withColumn("amount_usd", F.col("amount_usd").cast("double"))
     theirs = Books.of(spark, frames, Chart(budget_scenario="Target"))

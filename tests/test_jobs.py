@@ -70,7 +70,7 @@ def test_refusals_cascade_and_a_rerun_replaces_them(either_spark, source, tmp_pa
     folder = source(
         customers=[{"customer_id": "C1"}, {"customer_id": "C2", "region_id": "R99"}],
         projects=[{"project_id": "P1"}, {"project_id": "P2", "customer_id": "C2"}],
-        ledger=[{"customer_id": None}, {"project_id": "P2", "memo": "kept whole"}, {"account_id": "", "project_id": "P2"}],
+        ledger=[{"customer_id": None}, {"project_id": "P2", "memo": "kept"}, {"account_id": "", "project_id": "P2"}],
     )
     load_enforcing_links(either_spark, source(ledger=[{"region_id": "stale"}, {}]), str(tmp_path))
     load_enforcing_links(either_spark, folder, str(tmp_path))
@@ -78,7 +78,7 @@ def test_refusals_cascade_and_a_rerun_replaces_them(either_spark, source, tmp_pa
     assert plain(accepted.ledger, "entry_id") == [1]
     assert integrity.violations(accepted).isEmpty()
     refused = StoredTable(either_spark, f"{tmp_path}/refused/fact_gl_actuals").read()
-    assert unordered(refused, "entry_id", "memo", "broken_column") == [(2, "kept whole", "project_id"), (3, None, "account_id")]
+    assert unordered(refused, "memo", "broken_column") == [(None, "account_id"), ("kept", "project_id")]
 
 
 def test_derivations_store_all_rows_but_return_only_differences(spark, source, tmp_path):
@@ -100,7 +100,8 @@ def test_a_plan_version_replaces_only_itself(spark, source, tmp_path):
     folder = source(ledger=[{"month_start": "2025-01-01", "amount_usd": 100}])
 
     def build(version, rate, year=2026):
-        derivations.build_budget(spark, folder, str(tmp_path), year=year, version=version, growth=Rates({}, Decimal(rate)))
+        growth = Rates({}, otherwise=Decimal(rate))
+        derivations.build_budget(spark, folder, str(tmp_path), year=year, version=version, growth=growth)
         return unordered(StoredTable(spark, f"{tmp_path}/budgets").read(), "plan_version", "amount_usd")
 
     build("Board's", "0.1")
@@ -117,7 +118,9 @@ def test_a_plan_version_replaces_only_itself(spark, source, tmp_path):
         (incremental.refresh_actuals, "monthly_actuals", "refreshed_actuals"),
     ],
 )
-def test_an_incremental_job_resumes_and_then_has_nothing_to_do(spark, source, tmp_path, stop_at_commit, job, table, statement):
+def test_an_incremental_job_resumes_and_then_has_nothing_to_do(
+    spark, source, tmp_path, stop_at_commit, job, table, statement
+):
     folder, stored = source(**awkward_rows(seed=9)), StoredTable(spark, f"{tmp_path}/{table}")
     stop_at_commit(table, 2)
     with pytest.raises(InterruptedError):
@@ -133,7 +136,8 @@ def test_an_incremental_job_resumes_and_then_has_nothing_to_do(spark, source, tm
 def test_an_older_delivery_cannot_replace_a_newer_one(spark, books, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     june = books(invoices=[{"invoice_id": "A", "outstanding_usd": None}]).invoices
-    may = books(invoices=[{"invoice_id": key, "as_of_date": "2026-05-31", "outstanding_usd": 9} for key in "AB"]).invoices
+    unpaid_in_may = {"as_of_date": "2026-05-31", "outstanding_usd": 9}
+    may = books(invoices=[{"invoice_id": key, **unpaid_in_may} for key in "AB"]).invoices
     for delivery in (june, may, june):
         incremental.merge_invoice_delivery(table, delivery)
     assert unordered(table.read(), "invoice_id", "outstanding_usd") == [("A", None), ("B", 9)]

@@ -6,18 +6,20 @@ from tests.comparing import plain, unordered
 
 
 def test_a_posting_is_late_from_midnight_of_the_sixth(books):
-    postings = [{"posted_at": "2026-07-05 23:59:59.999999", "amount_usd": 1}, {"posted_at": "2026-07-06", "amount_usd": 2}]
+    moments = {"2026-07-05 23:59:59.999999": 1, "2026-07-06": 2}
+    postings = [{"posted_at": moment, "amount_usd": amount} for moment, amount in moments.items()]
     adjusted = ledger.post_close_adjustments(books(ledger=postings))
     assert plain(adjusted, "first_close_usd", "late_usd", "max_days_late") == [(1, 2, 0)]
 
 
 def test_a_bill_entered_again_is_suspect_but_a_row_sent_again_is_not(books):
-    bills = [(9, "Acme 17", 1), (9, "Acme 17", 1), (5, " ACME   17", 4), (7, "Acme\t17", 5), (8, "Bolt", 1), (8, "Bolt", 1)]
+    bills = [(9, "Acme 17", 1), (8, "Bolt", 1)] * 2 + [(5, " ACME   17", 4), (7, "Acme\t17", 5)]
     rows = [
         {"entry_id": entry, "entry_type": "Vendor", "memo": memo, "posted_at": f"2026-06-0{day}"}
         for entry, memo, day in bills
     ]
-    assert plain(ledger.duplicate_bills(books(ledger=rows)), "entry_id", "original_entry_id", "days_after") == [(5, 9, 3)]
+    suspects = ledger.duplicate_bills(books(ledger=rows))
+    assert plain(suspects, "entry_id", "original_entry_id", "days_after") == [(5, 9, 3)]
 
 
 def test_chains_fork_break_and_circle(books):

@@ -42,7 +42,7 @@ def test_half_cents_round_away_from_zero(spark):
 
 def test_totals_differ_only_when_there_is_nothing_to_add(spark):
     rows = literal_rows(spark, [(Decimal("0.10"),), (Decimal("0.20"),), (None,)], "amount decimal(18,2)")
-    sums = rows.agg(total("amount"), total_or_null("amount"), total("amount", "false"), total_or_null("amount", "false"))
+    sums = rows.agg(*[add("amount", where) for where in (None, "false") for add in (total, total_or_null)])
     assert plain(sums) == [(0.3, 0.3, 0, None)]
 
 

@@ -6,7 +6,8 @@ from tests.comparing import plain, unordered
 
 
 def overdue_by(*days: int | None) -> list[dict]:
-    return [{"due_date": None if age is None else DEFAULT_CLOSE.day - timedelta(age), "outstanding_usd": 1} for age in days]
+    due_dates = [None if age is None else DEFAULT_CLOSE.day - timedelta(age) for age in days]
+    return [{"due_date": due, "outstanding_usd": 1} for due in due_dates]
 
 
 def test_each_bucket_includes_its_last_day_and_the_oldest_takes_unknown_ages(books):
@@ -22,7 +23,8 @@ def test_bucket_edges_can_be_chosen(books):
 
 
 def test_only_positive_balances_of_known_customers_age(books):
-    invoices = [{"outstanding_usd": balance} for balance in (0, -10, None)] + [{"outstanding_usd": 5, "customer_id": "C9"}]
+    invoices = [{"outstanding_usd": balance} for balance in (0, -10, None)]
+    invoices.append({"outstanding_usd": 5, "customer_id": "C9"})
     assert receivables.aging(books(invoices=invoices)).isEmpty()
 
 

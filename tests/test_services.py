@@ -42,7 +42,8 @@ def test_a_transfer_is_neither_a_leaver_nor_a_joiner(books):
 
 
 def test_pay_rises_in_january(books):
-    roster = books(headcount=[{"month_start": "2025-11-01", "monthly_base_salary_usd": 1000, "bonus_accrual_usd": None}])
+    pay = {"monthly_base_salary_usd": 1000, "bonus_accrual_usd": None}
+    roster = books(headcount=[{"month_start": "2025-11-01", **pay}])
     projected = workforce.project_personnel_cost(roster, Close(date(2025, 11, 30)))
     costs = unordered(projected, "month_start", "total_personnel_cost_usd")
     assert costs[:2] == [("2025-12-01", 1226.5), ("2026-01-01", 1269.43)]

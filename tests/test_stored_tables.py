@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,7 +7,7 @@ import pytest
 from closeline import files
 from closeline.functions.frames import literal_rows
 from closeline.sources.stored import StoredTable
-from closeline.workspace import materialize, shared_folder
+from closeline.workspace import discard_materialized, materialize, new_folder, shared_folder
 from tests.comparing import unordered
 
 
@@ -24,9 +25,18 @@ def test_readers_see_the_last_commit_and_keep_what_they_opened(spark, tmp_path,
     assert table.progress() == "third"
 
 
+def test_the_last_of_many_commits_is_found(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path))
+    staged = table.stage(rows(("a", 1)))
+    for step in range(1, 19):
+        table.commit(replace(staged, progress=step))
+        assert table.progress() == step
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
     table = StoredTable(spark, str(tmp_path / "t")).replace(rows(("a", 1)))
-    failing = spark.range(0, 8, numPartitions=4).selectExpr("IF(id = 7, raise_error('lost'), 'b') AS part", "1 AS amount")
+    numbers = spark.range(0, 8, numPartitions=4)
+    failing = numbers.selectExpr("IF(id = 7, raise_error('lost'), 'b') AS part", "1 AS amount")
     with pytest.raises(Exception, match="lost"):
         table.replace(failing)
     assert unordered(table.read()) == [("a", 1)]
@@ -70,6 +80,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_discarding_removes_intermediate_results_only(spark, rows):
+    kept = StoredTable(spark, new_folder(spark, "output")).replace(rows(("a", 1)))
+    (file,) = materialize(spark.range(0, 3, numPartitions=1)).inputFiles()
+    discard_materialized(spark)
+    assert not files.exists(spark, file)
+    assert unordered(kept.read()) == [("a", 1)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
