@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Keys above this share of a sample of the rows are salted. AQE splits whatever skew is left below it.
 HOT_KEY_SHARE = 0.005
 SAMPLED_SHARE = 0.02
+MIN_SAMPLED_ROWS = 5
 
 # Salts are hashed to partitions and collide there; several per partition even that out.
 SALTS_PER_PARTITION = 4
@@ -24,26 +25,36 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """Hashes of the keys, null among them, that hold over HOT_KEY_SHARE of `rows`; none if `rows` is small.
+
+    Runs at once, on a sample of the key columns. Callers use it to place rows, never to choose them.
+    """
+    if fits_broadcast(rows):
+        return []
+    sampled = rows.select(F.xxhash64(*key).alias("key")).sample(SAMPLED_SHARE, seed=0)
+    # The rollup's total has the null hash and, being the largest count, is always among those fetched.
+    largest = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(round(1 / HOT_KEY_SHARE) + 1))
+    threshold = max(largest.pop(None, 0) * HOT_KEY_SHARE, MIN_SAMPLED_ROWS)
+    return [key_hash for key_hash, count in largest.items() if count >= threshold]
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `table` with one row per key; `how` is inner, left, left_semi or left_anti.
 
     A table that fits the broadcast limit is broadcast. Otherwise both sides are shuffled, and
-    the rows of frequent keys, null among them, are spread over all partitions. Finding those keys
-    takes a pass over the key columns, which runs at once. It affects only where rows go.
+    the rows of any `hot_keys` are spread over all partitions.
     """
     key = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
+    hot = hot_keys(rows, key)
+    if not hot:
+        return rows.join(table, key, how)
     ways = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = _is_frequent(rows, F.xxhash64(*key))
+    is_hot = F.xxhash64(*key).isin(hot)
     # The input partition makes a better salt than a hash of the row, which keeps copies together,
     # or a random number, which sends a row elsewhere when its task is retried.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
-
-
-def _is_frequent(rows: DataFrame, key_hash: Column) -> Column:
-    """A test for the frequent keys, of which at most 1 / HOT_KEY_SHARE are collected."""
-    sampled = rows.select(key_hash.alias("key")).sample(SAMPLED_SHARE, seed=0)
-    return key_hash.isin(sampled.freqItems(["key"], HOT_KEY_SHARE).first()[0])

@@ -1,4 +1,4 @@
-"""Ranks and running totals over a whole table, without gathering it in one task.
+"""Ranks, running totals and neighbors over a whole table or a huge group, without gathering it in one task.
 
 Rows are range-partitioned into bands, each band is numbered or summed on its own, and the
 bands before it supply an offset. Only the one-row-per-band summary passes through a single
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closeline.functions.joins import hot_keys
 from closeline.workspace import materialize
 
 _EARLIER_BANDS = "OVER (ORDER BY _band ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -56,3 +57,51 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: s
         .withColumn("running_total", F.sum(amount).over(so_far) + F.col("_offset"))
         .drop("_band", "_position", "_offset")
     )
+
+
+def with_neighbors(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """Per non-null key, in an `order` without ties: each row's `number` and the rows `before` and `after` it.
+
+    This is an ordinary window unless some key is hot. Then each band is worked on its own, and the
+    runs that a band boundary cuts, at most two per band, are told what lies on the other side.
+    """
+    whole_row = F.struct(*rows.columns)
+
+    def neighbors(*within: str) -> dict[str, Column]:
+        in_turn = Window.partitionBy(*within).orderBy(order)
+        return {
+            "number": F.row_number().over(in_turn),
+            "before": F.lag(whole_row).over(in_turn),
+            "after": F.lead(whole_row).over(in_turn),
+        }
+
+    if not hot_keys(rows, key):
+        return rows.withColumns(neighbors(*key))
+
+    banded, run = _in_bands(rows, [*key, order]), ["_band", *key]
+    across = Window.partitionBy(*key).orderBy("_band")
+    cut_runs = (
+        banded.groupBy(*run)
+        .agg(
+            F.count("*").alias("size"),
+            F.min_by(whole_row, order).alias("first"),
+            F.max_by(whole_row, order).alias("last"),
+        )
+        .select(
+            *run,
+            (F.sum("size").over(across) - F.col("size")).cast("int").alias("_offset"),
+            F.lag("last").over(across).alias("_before"),
+            F.lead("first").over(across).alias("_after"),
+        )
+        .where("_before IS NOT NULL OR _after IS NOT NULL")
+    )
+    return (
+        banded.withColumns(neighbors(*run))
+        .join(F.broadcast(cut_runs), run, "left")
+        .selectExpr(
+            *rows.columns,
+            "number + coalesce(_offset, 0) AS number",
+            "coalesce(before, _before) AS before",
+            "coalesce(after, _after) AS after",
+        )
+    )

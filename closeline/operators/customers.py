@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closeline.functions.expressions import one_of, or_unknown
 from closeline.functions.frames import shaped, stack
 from closeline.functions.hierarchy import find_roots
+from closeline.functions.joins import lookup
 from closeline.functions.money import MONTHS_PER_YEAR, ratio, share_of_summary, total
 from closeline.functions.ordering import with_rank
 from closeline.periods import Period
@@ -53,11 +54,11 @@ def monthly_revenue(books: Books, match_region: bool = False) -> DataFrame:
         )
         .join(books.customers.select("customer_id", "customer_name", "segment", "industry"), "customer_id")
     )
-    # A placeholder for months with services only keeps this an inner join, in which AQE can split
-    # the rows of one customer month over many tasks.
+    # A placeholder for months with services only keeps the subscription rows on the side of the join
+    # that can be spread over many tasks.
     lines = stack([subscribed, served.select(*key, "is_subscription").distinct()])
     rows = (
-        lines.join(activity, key)
+        lookup(lines, activity, key)
         .where("is_subscription OR NOT has_subscription")
         .selectExpr("*", "explode(regions) AS region_name")
         .selectExpr("*", "explode_outer(services_totals) AS services")

@@ -36,10 +36,14 @@ def declared_links(spark: SparkSession) -> DataFrame:
 
 def missing_ids(books: Books) -> DataFrame:
     """Per link, each `id` that its dimension lacks, with the `orphan_rows` that hold it. One scan per table."""
-    used = stack(
-        _ids_in(books, child).groupBy("child_table", *ID).agg(F.expr("count(*) AS orphan_rows")) for child in CHILDREN
-    )
-    return _with_link_names(used.join(_known_ids(books), ID, "left_anti"))
+
+    def counted(ids: DataFrame) -> DataFrame:
+        return ids.groupBy("child_table", *ID).agg(F.expr("count(*) AS orphan_rows"))
+
+    used, known = [_ids_in(books, child) for child in CHILDREN], _known_ids(books)
+    if fits_broadcast(known):
+        return _with_link_names(counted(stack(used).join(F.broadcast(known), ID, "left_anti")))
+    return _with_link_names(stack(map(counted, used)).join(known, ID, "left_anti"))
 
 
 def link_summary(books: Books) -> DataFrame:
@@ -60,7 +64,7 @@ def violations(books: Books) -> DataFrame:
     """
     used, known = stack(_ids_in(books, child) for child in CHILDREN), _known_ids(books)
     if fits_broadcast(known):
-        broken = lookup(used, known, ID, "left_anti")
+        broken = used.join(F.broadcast(known), ID, "left_anti")
     else:
         broken = lookup(used, materialize(missing_ids(books).select(*ID).distinct()), ID, "left_semi")
     return _with_link_names(broken).selectExpr(

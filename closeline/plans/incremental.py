@@ -8,12 +8,13 @@ from collections.abc import Iterator
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeline.functions.expressions import literal, one_of
 from closeline.functions.frames import stack
 from closeline.functions.money import MONEY, total
+from closeline.functions.ordering import with_neighbors
 from closeline.operators.receivables import current_invoices
 from closeline.operators.subscriptions import CUSTOMER_MONTH
 from closeline.periods import DEFAULT_CLOSE, add_months
@@ -64,17 +65,14 @@ def track_restatements(
 def merge_subscription_load(history: StoredTable, load: DataFrame, progress: Any = None) -> None:
     """Add a load's versions and renumber around them. Only the months that it touches are rewritten."""
     versions = stack([*history.so_far(touched_by=load), load]).select(*VERSION_COLUMNS).distinct()
-    # Copies are gone before the window, which leaves a customer month one row for each time it was loaded.
-    in_turn = Window.partitionBy(*CUSTOMER_MONTH).orderBy("loaded_at")
-    change = F.col("recognized_revenue_usd") - F.lag("recognized_revenue_usd").over(in_turn)
-    numbered = versions.select(
+    numbered = with_neighbors(versions, CUSTOMER_MONTH, "loaded_at").selectExpr(
         *CUSTOMER_MONTH,
         "loaded_at",
-        F.row_number().over(in_turn).alias("version_no"),
-        F.lead("loaded_at").over(in_turn).alias("superseded_at"),
+        "number AS version_no",
+        "after.loaded_at AS superseded_at",
         "ending_mrr_usd",
         "recognized_revenue_usd",
-        change.cast(MONEY).alias("revenue_change_usd"),
+        f"CAST(recognized_revenue_usd - before.recognized_revenue_usd AS {MONEY}) AS revenue_change_usd",
     )
     history.replace_partitions(numbered, progress)
 

@@ -52,7 +52,7 @@ def running_actuals(postings: DataFrame, books: Books, output: str) -> DataStrea
         "posted_at AS last_posted_at",
         "IF(broken_column IS NULL, NULL, struct(*)) AS refusal",
     )
-    return checked.dropDuplicates(["entry_id"]).writeStream.foreachBatch(apply)
+    return runtime.each_entry_once(checked).writeStream.foreachBatch(apply)
 
 
 def budget_overruns(postings: DataFrame, books: Books, period: Period, output: str) -> DataStreamWriter:
@@ -64,11 +64,9 @@ def budget_overruns(postings: DataFrame, books: Books, period: Period, output: s
     alerts = StoredTable(books.spark, f"{output}/budget_overruns")
     planned = books.plan.where(f"{period.covers()} AND {one_of('scenario', books.chart.budget_scenario)}")
     budget = materialize(pnl.cells(books, planned, "month_start").selectExpr(*CELL, "amount_usd AS budgeted"))
+    costs = books.coded(postings.where(period.covers())).where(f"NOT {pnl.IS_REVENUE}")
     spending = (
-        books.coded(postings.where(period.covers()))
-        .where(f"NOT {pnl.IS_REVENUE}")
-        .select("entry_id", *CELL, "budget_owner", "amount_usd")
-        .dropDuplicates(["entry_id"])
+        runtime.each_entry_once(costs.select("entry_id", *CELL, "budget_owner", "amount_usd"))
         .groupBy(*CELL, "budget_owner")
         .agg(total("amount_usd").alias("actual_usd"))
     )

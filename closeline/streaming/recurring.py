@@ -132,12 +132,8 @@ def revenue_tie_out(
         },
         present=present,
     )
-    entries = (
-        postings.where(f"customer_id IS NOT NULL AND {one_of('account_id', *chart.subscription_accounts)}")
-        .select("entry_id", *CUSTOMER_MONTH, "amount_usd")
-        .dropDuplicates(["entry_id"])
-        .drop("entry_id")
-    )
+    posted = postings.where(f"customer_id IS NOT NULL AND {one_of('account_id', *chart.subscription_accounts)}")
+    entries = runtime.each_entry_once(posted.select("entry_id", *CUSTOMER_MONTH, "amount_usd"))
     billed = subscription_rows.where("customer_id IS NOT NULL")
     lines = stack([entries, billed.select(*CUSTOMER_MONTH, "loaded_at", "recognized_revenue_usd")])
     return lines.writeStream.foreachBatch(rollup.apply)

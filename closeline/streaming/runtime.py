@@ -4,6 +4,8 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -47,6 +49,21 @@ def replay(spark: SparkSession, source: str, table: Table, output: str, batches:
     return read_feed(spark, folder, table, max(file_count // batches, 1))
 
 
+def each_entry_once(postings: DataFrame) -> DataFrame:
+    """Drop redeliveries from a stream of ledger rows, however much later they come.
+
+    Unlike its batch form, a streaming `dropDuplicates` does not combine rows before the shuffle, so
+    an entry sent very many times would all reach one task. Each Arrow batch is thinned out first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["entry_id"].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return postings.mapInArrow(thin_out, postings.schema).dropDuplicates(["entry_id"])
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, **trigger) -> StreamingQuery:
     """Start a stream with its checkpoint beside its tables. The two must be kept or dropped together.
 

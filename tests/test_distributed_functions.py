@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from closeline.functions.frames import literal_rows
 from closeline.functions.hierarchy import find_roots
-from closeline.functions.joins import lookup
-from closeline.functions.ordering import with_rank, with_running_total
+from closeline.functions.joins import hot_keys, lookup
+from closeline.functions.ordering import with_neighbors, with_rank, with_running_total
 from closeline.workspace import materialize
 from tests.comparing import plain, unordered
 
@@ -49,6 +49,15 @@ def test_ranks_and_running_totals_continue_across_partitions(shuffling_spark):
     assert unordered(running, "id", "running_total") == sorted(zip(ids, accumulate(amounts)))
 
 
+def test_neighbors_of_a_hot_key_equal_those_of_a_plain_window(spark, shuffling_spark):
+    def versions(session):
+        return skewed_rows(session).selectExpr("coalesce(key, id % 700) AS key", "id", "nullif(id % 5, 0) AS value")
+
+    assert hot_keys(versions(shuffling_spark), ["key"]) and not hot_keys(versions(spark), ["key"])
+    in_bands, in_one_window = (with_neighbors(versions(each), ["key"], "id") for each in (shuffling_spark, spark))
+    assert unordered(in_bands) == unordered(in_one_window)
+
+
 def walk(parents: dict, node):
     path = [node]
     while parents[path[-1]] in parents:
