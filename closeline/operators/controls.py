@@ -4,23 +4,30 @@ Controls compare all-time totals of the rows as delivered, so opposite errors ca
 `reconciliation.subledger_breaks` looks behind them. A failed control is a result, not an error.
 """
 
+import operator
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from decimal import Decimal
 from enum import IntEnum
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from closeline.functions.expressions import one_of
-from closeline.functions.frames import literal_rows, shaped, stack
-from closeline.functions.money import MONEY, MONTHS_PER_YEAR, total_or_null
+from closeline.chart import Chart
+from closeline.functions.expressions import literal, one_of
+from closeline.functions.frames import shaped, stack
+from closeline.functions.money import MONTHS_PER_YEAR, total, total_or_null
 from closeline.operators import integrity, reconciliation, validation
 from closeline.sources import schema
 from closeline.sources.books import Books
 from closeline.sources.schema import Table
 
+# Besides the source tables, controls read these two derived ones.
+PLAN_MONTHS = "plan months"
+BROKEN_LINKS = "broken links"
+Feed = Table | str
+
 RESULT = """check_order int, check_name string, difference decimal(18,2), tolerance decimal(18,2), status string,
     fix_location string"""
 
@@ -41,64 +48,70 @@ class Check(IntEnum):
 
 @dataclass(frozen=True)
 class Control:
-    """A difference that is the sum of one aggregate per table; the key None stands for the broken links."""
+    """An amount per row, in SQL, for each of some feeds. Together they should add up to `expected`.
+
+    Counts start at zero. A sum of money with nothing to add is null instead and fails the control,
+    so that a missing feed cannot pass.
+    """
 
     name: str
     fix_location: str
-    terms: dict[Table | None, Column]
-    tolerance: Decimal = Decimal(0)
+    amounts: dict[Feed, str]
+    is_count: bool
+    expected: int = 0
+
+    @property
+    def tolerance(self) -> Decimal:
+        return Decimal(0) if self.is_count else reconciliation.TOLERANCE
 
 
 def grade(books: Books, checks: Collection[Check] = tuple(Check), violations: DataFrame | None = None) -> DataFrame:
-    """The difference and PASS or FAIL per control, in order. Controls on one table share a scan.
+    """The difference and PASS or FAIL per control, in order, all from one aggregation.
 
-    A side with nothing to add gives a null difference and fails, so a missing feed cannot pass as zero.
     If the books' `integrity.violations` are already stored, passing them saves looking for them again.
     """
-
-    def rows_of(table: Table | None) -> DataFrame:
-        if table:
-            return books.table(table)
-        return integrity.missing_ids(books) if violations is None else violations.selectExpr("1 AS orphan_rows")
-
-    controls = {int(check): control for check, control in _controls(books).items() if check in checks}
-    terms_by_table = defaultdict(list)
+    controls = {int(check): control for check, control in _controls(books.chart).items() if check in checks}
+    columns_by_feed, totals, results = defaultdict(list), [], []
     for order, control in controls.items():
-        for table, term in control.terms.items():
-            terms_by_table[table] += [F.lit(order), term.cast(MONEY)]
-    terms = stack(
-        rows_of(table).agg(F.create_map(*pairs).alias("terms")).selectExpr("explode(terms) AS (check_order, term)")
-        for table, pairs in terms_by_table.items()
-    )
-    labels = literal_rows(
-        books.spark,
-        [(order, control.name, control.tolerance, control.fix_location) for order, control in controls.items()],
-        f"check_order int, check_name string, tolerance {MONEY}, fix_location string",
-    )
+        sides = [f"side_{order}_{number}" for number in range(len(control.amounts))]
+        for side, (feed, amount) in zip(sides, control.amounts.items()):
+            columns_by_feed[feed].append(f"{amount} AS {side}")
+        add_up = total if control.is_count else total_or_null
+        totals.append(reduce(operator.add, map(add_up, sides)).alias(f"total_{order}"))
+        results.append(
+            f"""struct({order} AS check_order, {literal(control.name)} AS check_name,
+                total_{order} - {control.expected} AS difference, {literal(control.tolerance)} AS tolerance,
+                {literal(control.fix_location)} AS fix_location)"""
+        )
     graded = (
-        terms.groupBy("check_order")
-        .agg(F.expr("IF(count(term) = count(*), sum(term), NULL) AS difference"))
-        .join(labels, "check_order")
+        stack(_rows_of(books, feed, violations).selectExpr(*columns) for feed, columns in columns_by_feed.items())
+        .agg(*totals)
+        .selectExpr(f"inline(array({', '.join(results)}))")
         .selectExpr("*", "IF(abs(difference) <= tolerance, 'PASS', 'FAIL') AS status")
     )
     return shaped(graded, RESULT).orderBy("check_order")
 
 
-def _controls(books: Books) -> dict[Check, Control]:
+def _rows_of(books: Books, feed: Feed, violations: DataFrame | None) -> DataFrame:
+    if feed == PLAN_MONTHS:
+        return books.plan.select("scenario", "month_start").distinct()
+    if feed == BROKEN_LINKS:
+        return integrity.missing_ids(books) if violations is None else violations.selectExpr("1 AS orphan_rows")
+    return books.table(feed)
+
+
+def _controls(chart: Chart) -> dict[Check, Control]:
     """Names and fix locations are the labels that the quality-check extract publishes."""
-    subscription, services, labor = reconciliation.tie_outs(books.chart)
+    subscription, services, labor = reconciliation.tie_outs(chart)
     invoice = validation.INVOICE_BALANCE
     return {
         Check.SUBSCRIPTION_REVENUE: _tie_out("Subscription revenue ties to GL", subscription),
         Check.SERVICES_REVENUE: _tie_out("Services revenue ties to GL", services),
         Check.SERVICES_LABOR: _tie_out("Services labor ties to payroll", labor),
-        Check.BUDGET_MONTHS: _full_year("Budget has twelve months", "fact_budget", books.chart.budget_scenario),
-        Check.FORECAST_MONTHS: _full_year("Forecast has twelve months", "fact_forecast", books.chart.forecast_scenario),
+        Check.BUDGET_MONTHS: _full_year("Budget has twelve months", "fact_budget", chart.budget_scenario),
+        Check.FORECAST_MONTHS: _full_year("Forecast has twelve months", "fact_forecast", chart.forecast_scenario),
         Check.INVOICE_BALANCES: Control(
-            "Invoices reconcile",
-            invoice.table.name,
-            {invoice.table: total_or_null(f"{invoice.stated} - ({invoice.implied})")},
-            reconciliation.TOLERANCE,
+            "Invoices reconcile", invoice.table.name, {invoice.table: invoice.residual}, is_count=False
         ),
         Check.NEGATIVE_MRR: _no_rows("No negative MRR", schema.SUBSCRIPTIONS, "ending_mrr_usd < 0"),
         Check.IMPOSSIBLE_UTILIZATION: _no_rows(
@@ -107,23 +120,23 @@ def _controls(books: Books) -> dict[Check, Control]:
             "utilization_rate NOT BETWEEN 0 AND 1 OR billable_hours > available_hours",
         ),
         Check.FOREIGN_KEYS: Control(
-            "Foreign key integrity", "database schema", {None: F.expr("coalesce(sum(orphan_rows), 0)")}
+            "Foreign key integrity", "database schema", {BROKEN_LINKS: "orphan_rows"}, is_count=True
         ),
     }
 
 
 def _tie_out(name: str, tie: reconciliation.TieOut) -> Control:
-    terms = {
-        tie.table: total_or_null(tie.amount, tie.where),
-        schema.LEDGER: -total_or_null("amount_usd", tie.in_accounts),
+    amounts = {
+        tie.table: f"IF({tie.where}, {tie.amount}, NULL)",
+        schema.LEDGER: f"IF({tie.in_accounts}, -amount_usd, NULL)",
     }
-    return Control(name, f"{tie.table.name} vs {'/'.join(tie.accounts)}", terms, reconciliation.TOLERANCE)
+    return Control(name, f"{tie.table.name} vs {'/'.join(tie.accounts)}", amounts, is_count=False)
 
 
 def _full_year(name: str, fix_location: str, scenario: str) -> Control:
-    months = f"count(DISTINCT month_start) FILTER (WHERE {one_of('scenario', scenario)})"
-    return Control(name, fix_location, {schema.PLAN: F.expr(f"{months} - {MONTHS_PER_YEAR}")})
+    months = {PLAN_MONTHS: f"int({one_of('scenario', scenario)})"}
+    return Control(name, fix_location, months, is_count=True, expected=MONTHS_PER_YEAR)
 
 
 def _no_rows(name: str, table: Table, condition: str) -> Control:
-    return Control(name, table.name, {table: F.expr(f"count_if({condition})")})
+    return Control(name, table.name, {table: f"int({condition})"}, is_count=True)

@@ -60,7 +60,7 @@ def violations(books: Books) -> DataFrame:
     """One row for each source row and link that it breaks, with the row's key so that it can be fixed.
 
     Dimensions that fit are broadcast. Otherwise a first pass finds the missing ids, which are
-    normally few, and a second picks out their rows, so that the facts are still not shuffled.
+    far fewer, and a second picks out their rows. It shuffles only if those ids do not fit either.
     """
     used, known = stack(_ids_in(books, child) for child in CHILDREN), _known_ids(books)
     if fits_broadcast(known):
@@ -78,6 +78,11 @@ def subscription_orphans(books: Books) -> DataFrame:
     return lookup(ids, books.customers.select("customer_id"), "customer_id", "left_anti")
 
 
+def has_small_keys(books: Books, dimension: Table) -> bool:
+    """Whether rows can be checked against a dimension as they are scanned."""
+    return dimension.is_code_table or fits_broadcast(books.table(dimension).select(*dimension.key))
+
+
 def with_broken_column(rows: DataFrame, links: Iterable[str], parents: Books, required: bool = False) -> DataFrame:
     """Add `broken_column`: the first of the columns `links` whose id `parents` lack, or null.
 
@@ -91,7 +96,7 @@ def with_broken_column(rows: DataFrame, links: Iterable[str], parents: Books, re
         parent = schema.DIMENSION_BY_KEY[column]
         keys = (parents.code_table(parent) if parent.is_code_table else parents.table(parent)).select(column)
         mark = f"_{column}_matched"
-        if parent.is_code_table or fits_broadcast(keys):
+        if has_small_keys(parents, parent):
             flagged = flagged.join(keys.withColumn(mark, F.lit(True)), column, "left")
             cases.append(f"WHEN {column} IS NOT NULL AND {mark} IS NULL THEN {literal(column)}")
         else:

@@ -25,6 +25,10 @@ class Identity:
     implied: str
     tolerance: Decimal
 
+    @property
+    def residual(self) -> str:
+        return f"{self.stated} - ({self.implied})"
+
 
 # The names are published in reports. Tolerances allow for the rounding of each stored part.
 REGION_WEIGHTS = Identity("Region weights equal 1.0", schema.REGIONS, "sum(revenue_weight)", "1", Decimal("0.0001"))
@@ -84,7 +88,7 @@ def check_identities(books: Books, identities: Sequence[Identity] = IDENTITIES)
 
     def check(identity: Identity) -> DataFrame:
         tolerance = literal(identity.tolerance)
-        gaps = books.table(identity.table).selectExpr(f"abs({identity.stated} - ({identity.implied})) AS gap")
+        gaps = books.table(identity.table).selectExpr(f"abs({identity.residual}) AS gap")
         return gaps.selectExpr(
             f"{literal(identity.name)} AS check_name",
             "max(gap) AS max_difference",

@@ -12,6 +12,7 @@ from closeline.functions.frames import shaped, stack
 from closeline.functions.money import MONEY, quotient, ratio, total
 from closeline.operators import pnl
 from closeline.periods import Close, Period
+from closeline.sources import schema
 from closeline.sources.books import Books
 
 VARIANCE = """actual_ytd_usd decimal(18,2), budget_ytd_usd decimal(18,2), favorable_variance_usd decimal(18,2),
@@ -37,7 +38,7 @@ IS_MANAGED = f"pnl_line <> {literal(chart.DEPRECIATION)}"
 
 def by_line(books: Books, period: Period) -> DataFrame:
     """Actual against budget for every managed P&L line, idle ones too. Positive is favorable."""
-    idle = books.accounts.where(IS_MANAGED).select(*LINE)
+    idle = books.table(schema.ACCOUNTS).where(IS_MANAGED).select(*LINE)
     lines = stack([_compared_cells(books, period), idle]).groupBy(*LINE)
     return shaped(_with_variance(lines.agg(*_sides(books))), f"pnl_line string, {VARIANCE}")
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closeline.chart import DEFAULT_CHART, Chart
 from closeline.functions.expressions import one_of
 from closeline.operators import planning, receivables, subscriptions
 from closeline.operators.planning import Rates
@@ -56,10 +57,11 @@ def build_forecast(
     close: Close = DEFAULT_CLOSE,
     version: str | None = None,
     adjustment: Rates = planning.FORECAST_ADJUSTMENT,
+    chart: Chart = DEFAULT_CHART,
 ) -> DataFrame:
     """Store and return a version of the forecast, by default 'Q<quarter> Forecast', in the table `forecasts`."""
     version = version or f"Q{(close.day.month + 2) // 3} Forecast"
-    rows = planning.forecast(Books.open(spark, source), close, version, adjustment)
+    rows = planning.forecast(Books.open(spark, source, chart), close, version, adjustment)
     return _store_version(rows, version, output, "forecasts")
 
 

@@ -10,7 +10,15 @@ from closeline.sources import schema
 from closeline.sources.books import Books
 from closeline.sources.schema import Table
 from closeline.sources.stored import StoredTable
-from closeline.workspace import concurrently, new_folder
+from closeline.workspace import concurrently, materialize, new_folder
+
+# Tables load together once all their parents have.
+GENERATIONS = (
+    (schema.ACCOUNTS, schema.DEPARTMENTS, schema.REGIONS),
+    (schema.CUSTOMERS,),
+    (schema.PROJECTS,),
+    schema.FACTS,
+)
 
 
 def load_enforcing_links(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -23,24 +31,20 @@ def load_enforcing_links(spark: SparkSession, source: str, output: str | None =
     """
     output = output or new_folder(spark, "load")
     books = Books.open(spark, source)
-    code_tables = [table for table in schema.DIMENSIONS if table.is_code_table]
-    accepted = {table.name: books.table(table) for table in code_tables}
-    refused = {}
+    accepted, refused = {}, {}
+
+    def store(rows: DataFrame, part: str, table: Table) -> DataFrame:
+        return StoredTable(spark, f"{output}/{part}/{table.name}").replace(rows).read()
 
     def load(table: Table) -> None:
         if table.is_code_table:
-            StoredTable(spark, f"{output}/accepted/{table.name}").replace(books.table(table))
+            accepted[table.name] = store(books.table(table), "accepted", table)
             return
-        checked = integrity.with_broken_column(books.table(table), table.links, Books.of(spark, accepted))
-        parts = {
-            "accepted": checked.where("broken_column IS NULL").drop("broken_column"),
-            "refused": checked.where("broken_column IS NOT NULL"),
-        }
-        accepted[table.name], refused[table.name] = concurrently(
-            spark, lambda part: StoredTable(spark, f"{output}/{part}/{table.name}").replace(parts[part]).read(), parts
-        )
-
-    for generation in ([*code_tables, schema.CUSTOMERS], [schema.PROJECTS], schema.FACTS):
+        checked = _checked(books.table(table), table, Books.of(spark, accepted))
+        refused[table.name] = store(checked.where("broken_column IS NOT NULL"), "refused", table)
+        accepted[table.name] = store(checked.where("broken_column IS NULL").drop("broken_column"), "accepted", table)
+
+    for generation in GENERATIONS:
         concurrently(spark, load, generation)
 
     outcomes = stack(
@@ -49,3 +53,10 @@ def load_enforcing_links(spark: SparkSession, source: str, output: str | None =
         for rows, outcome in ((accepted[name], "'accepted'"), (refused[name], "broken_column"))
     )
     return outcomes.groupBy("table_name", "outcome").agg(F.expr("count(*) AS row_count"))
+
+
+def _checked(rows: DataFrame, table: Table, parents: Books) -> DataFrame:
+    """The rows with their `broken_column`. A check that may shuffle runs once, not once for each output."""
+    checked = integrity.with_broken_column(rows, table.links, parents)
+    is_cheap = all(integrity.has_small_keys(parents, parent) for parent in table.links.values())
+    return checked if is_cheap else materialize(checked)

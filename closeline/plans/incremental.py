@@ -22,8 +22,7 @@ from closeline.sources.books import CODES, Books
 from closeline.sources.stored import StoredTable
 from closeline.workspace import materialize, new_folder
 
-# Everything that arrived before this month is taken on as one first load. It must stay the same
-# for the life of a stored table.
+# Everything that arrived before this month is taken on as one first load.
 FIRST_MONTHLY_LOAD = add_months(DEFAULT_CLOSE.month, -1)
 
 VERSION_COLUMNS = (*CUSTOMER_MONTH, "loaded_at", "ending_mrr_usd", "recognized_revenue_usd")
@@ -80,10 +79,15 @@ def merge_subscription_load(history: StoredTable, load: DataFrame, progress: Any
 def refresh_actuals(
     spark: SparkSession, source: str, output: str | None = None, first_monthly_load: date = FIRST_MONTHLY_LOAD
 ) -> DataFrame:
-    """Keep `monthly_actuals` current from new and late postings, and return it per month and P&L line."""
+    """Keep `monthly_actuals` current from new and late postings, and return it per month and P&L line.
+
+    The ledger may only grow. If rows have gone, or `first_monthly_load` has moved, the stored sums
+    no longer match any cut of it, and the job refuses to go on.
+    """
     table = StoredTable(spark, f"{output or new_folder(spark, 'actuals')}/monthly_actuals", partition_by="month_start")
     books = Books.open(spark, source)
-    for month, progress in _pending_loads(table, books.ledger, _load_month("posted_at", first_monthly_load)):
+    load_month = _load_month("posted_at", first_monthly_load)
+    for month, progress in _pending_loads(table, books.ledger, load_month, check_complete=True):
         postings = books.ledger.where(_arrived_in(month, "posted_at", first_monthly_load))
         merge_postings(table, books, postings, month, progress)
     return read_actuals(table)
@@ -123,14 +127,20 @@ def read_actuals(table: StoredTable) -> DataFrame:
     )
 
 
-def _pending_loads(table: StoredTable, rows: DataFrame, load_of_row: str) -> Iterator[tuple[date | None, dict]]:
+def _pending_loads(
+    table: StoredTable, rows: DataFrame, load_of_row: str, check_complete: bool = False
+) -> Iterator[tuple[date | None, dict]]:
     """Each load whose size the table has not committed yet, oldest first, with the progress to commit for it.
 
     A load is a date, or None for the first. Only their sizes are collected, one per calendar date at
     most. A source without rows counts as an empty first load, so that the table comes to exist.
+    With `check_complete`, a load that has fewer rows than when it was applied is an error.
     """
     sizes = dict(rows.groupBy(F.expr(load_of_row)).count().collect()) or {None: 0}
     applied = table.progress(default={})
+    present = {_label(load): size for load, size in sizes.items()}
+    if check_complete and (shrunk := [label for label, size in applied.items() if present.get(label, 0) < size]):
+        raise ValueError(f"loads {shrunk} have lost rows since {table.path} took them in; build it in a new folder")
     for load in sorted(sizes, key=lambda day: day or date.min):
         if applied.get(_label(load)) != sizes[load]:
             applied = {**applied, _label(load): sizes[load]}

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closeline.chart import DEFAULT_CHART, Chart
 from closeline.functions.expressions import literal
 from closeline.functions.frames import stack
 from closeline.functions.money import MONEY
@@ -56,12 +57,15 @@ def dashboard_extracts(books: Books, close: Close) -> dict[str, Publication]:
     }
 
 
-def publish_views(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
+def publish_views(
+    spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE, chart: Chart = DEFAULT_CHART
+) -> DataFrame:
     """Make the reporting views queryable in this session as `v_<name>`, replacing older ones.
 
     Returns each view's size and control total, as found by querying it under its name.
     """
-    views = {VIEW_PREFIX + name: view for name, view in reporting_views(Books.open(spark, source), close).items()}
+    books = Books.open(spark, source, chart)
+    views = {VIEW_PREFIX + name: view for name, view in reporting_views(books, close).items()}
 
     def publish(name: str) -> DataFrame:
         views[name].build().createOrReplaceTempView(name)
@@ -71,7 +75,11 @@ def publish_views(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE
 
 
 def export_extracts(
-    spark: SparkSession, source: str, output: str | None = None, close: Close = DEFAULT_CLOSE
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    close: Close = DEFAULT_CLOSE,
+    chart: Chart = DEFAULT_CHART,
 ) -> DataFrame:
     """Write each dashboard extract as a folder of headed CSV files, replacing the previous export.
 
@@ -79,7 +87,7 @@ def export_extracts(
     never half-written. Returns each extract's size and control total, as read back from its files.
     """
     output = output or new_folder(spark, "extracts")
-    extracts = dashboard_extracts(Books.open(spark, source), close)
+    extracts = dashboard_extracts(Books.open(spark, source, chart), close)
 
     def export(name: str) -> DataFrame:
         target = StoredTable(spark, f"{output}/{name}", file_format="csv", options=CSV_DIALECT)

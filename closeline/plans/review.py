@@ -1,6 +1,7 @@
 """The whole monthly finance review, from the source tables to stored outputs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +28,14 @@ from closeline.sources.schema import TABLES
 from closeline.sources.stored import StoredTable
 from closeline.workspace import concurrently, new_folder
 
-Builders = Mapping[str, Callable[[], DataFrame]]
 
-FAILED_CHECKS = {"validation_report": "count_if(failing_rows > 0)", "close_control_report": "count_if(status = 'FAIL')"}
+class Output(NamedTuple):
+    """One stored result of the review. For a list of checks, `has_failed` is the SQL test for a failed row."""
+
+    stage: str
+    name: str
+    build: Callable[[], DataFrame]
+    has_failed: str | None = None
 
 
 def month_end_review(
@@ -48,52 +54,45 @@ def month_end_review(
     Returns one row per output with its stage, its stored rows and, for checks, how many failed.
     """
     output = output or new_folder(spark, "review")
-    books = Books.open(spark, source)
+    books, papers = Books.open(spark, source, chart), f"{output}/audit_papers"
     inputs = _describe_inputs(spark, source, close, chart)
-    stages: dict[str, str] = {}
-    stored: dict[str, DataFrame] = {}
-
-    def store(builders_by_stage: Mapping[str, Builders]) -> None:
-        def store_one(name: str) -> DataFrame:
-            table = StoredTable(spark, f"{output}/{name}")
-            if not resume or table.progress() != inputs:
-                table.replace(builders_by_stage[stages[name]][name](), progress=inputs)
-            return table.read()
-
-        names = {name: stage for stage, builders in builders_by_stage.items() for name in builders}
-        stages.update(names)
-        stored.update(zip(names, concurrently(spark, store_one, names)))
-
-    papers = f"{output}/audit_papers"
-    audit = {
-        "source_audit_report": lambda: audit_sources(books, papers),
-        "validation_report": lambda: validation.check_identities(books),
-    }
-    views = {name: view.build for name, view in reporting_views(books, close).items()}
-    store({"audit": audit, "views": views})
-    for name in views:
-        stored[name].createOrReplaceTempView(VIEW_PREFIX + name)
+
+    def store(result: Output) -> tuple[str, DataFrame]:
+        table = StoredTable(spark, f"{output}/{result.name}")
+        if not resume or table.progress() != inputs:
+            table.replace(result.build(), progress=inputs)
+        return result.name, table.read()
+
+    views = [Output("views", name, view.build) for name, view in reporting_views(books, close).items()]
+    audit = _audit(books, papers)
+    stored = dict(concurrently(spark, store, [*audit, *views]))
+    for view in views:
+        stored[view.name].createOrReplaceTempView(VIEW_PREFIX + view.name)
 
     # The controls build on the audit's findings and the analyses on the views.
-    broken_links = StoredTable(spark, f"{papers}/broken_links").read()
-    grading = {"close_control_report": lambda: controls.grade(books, violations=broken_links)}
-    store({"controls": grading, "analyses": _analyses(books, close, stored)})
+    grading, analyses = _controls(books, papers), _analyses(books, close, stored)
+    stored.update(concurrently(spark, store, [grading, *analyses]))
+    return _summary([*audit, grading, *views, *analyses], stored)
+
+
+def _audit(books: Books, papers: str) -> list[Output]:
+    return [
+        Output("audit", "source_audit_report", lambda: audit_sources(books, papers)),
+        Output("audit", "validation_report", lambda: validation.check_identities(books), "failing_rows > 0"),
+    ]
 
-    return stack(
-        rows.selectExpr(
-            f"{literal(stages[name])} AS stage",
-            f"{literal(name)} AS output_name",
-            "count(*) AS row_count",
-            f"bigint({FAILED_CHECKS.get(name, 'NULL')}) AS failed_checks",
-        )
-        for name, rows in stored.items()
-    )
 
+def _controls(books: Books, papers: str) -> Output:
+    def grade() -> DataFrame:
+        return controls.grade(books, violations=StoredTable(books.spark, f"{papers}/broken_links").read())
 
-def _analyses(books: Books, close: Close, views: Mapping[str, DataFrame]) -> Builders:
+    return Output("controls", "close_control_report", grade, "status = 'FAIL'")
+
+
+def _analyses(books: Books, close: Close, views: Mapping[str, DataFrame]) -> list[Output]:
     """The seven management analyses, which read the stored views rather than the facts again."""
     prior_year_start = close.plan_year.year_before.first
-    return {
+    builders = {
         "pnl_scenario_comparison": lambda: pnl.scenario_comparison(views["monthly_pnl"], close.plan_year.first),
         "variance_ranking": lambda: variance.ranking(views["variance_ytd"]),
         "arr_bridge_trend": lambda: subscriptions.bridge_trend(views["arr_bridge_monthly"], prior_year_start),
@@ -106,6 +105,19 @@ def _analyses(books: Books, close: Close, views: Mapping[str, DataFrame]) -> Bui
         ),
         "ar_aging_summary": lambda: receivables.aging_summary(views["ar_aging"]),
     }
+    return [Output("analyses", name, build) for name, build in builders.items()]
+
+
+def _summary(outputs: Sequence[Output], stored: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(
+        stored[name].selectExpr(
+            f"{literal(stage)} AS stage",
+            f"{literal(name)} AS output_name",
+            "count(*) AS row_count",
+            *([f"count_if({has_failed}) AS failed_checks"] if has_failed else []),
+        )
+        for stage, name, _, has_failed in outputs
+    )
 
 
 def _describe_inputs(spark: SparkSession, source: str, close: Close, chart: Chart) -> dict:

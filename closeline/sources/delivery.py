@@ -7,16 +7,20 @@ Quoted fields may span lines, so a file cannot be split. Large tables should com
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closeline import files
+from closeline.functions.expressions import literal
 from closeline.sources.books import Books
 from closeline.sources.schema import MOMENT_PATTERN, TABLES, Table
 from closeline.sources.stored import Snapshot, StoredTable
 from closeline.workspace import concurrently
 
 MANIFEST = "manifest.json"
+FINE_DECIMAL = "decimal(28,8)"
 
 # RFC 4180 in UTF-8, for writing and for reading: quotes are doubled, backslashes and spaces are
 # ordinary characters, and a wrong header or an unreadable record is an error.
@@ -49,8 +53,15 @@ def write_delivery(books: Books, folder: str, tables: Sequence[Table] = TABLES)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Headed CSV with a table's declared types. An empty field, quoted or not, is null."""
-    return spark.read.schema(table.ddl).options(**CSV_DIALECT).csv(path)
+    """Headed CSV with a table's declared types. An empty field, quoted or not, is null.
+
+    Spark would round a number with too many decimal places in silence, so numbers are read more
+    finely than declared and must then fit.
+    """
+    decimals = {column: kind for column, kind in table.columns.items() if kind.startswith("decimal")}
+    as_read = replace(table, columns={**table.columns, **dict.fromkeys(decimals, FINE_DECIMAL)})
+    rows = spark.read.schema(as_read.ddl).options(**CSV_DIALECT).csv(path)
+    return rows.withColumns({column: _fitted(table, column, kind) for column, kind in decimals.items()})
 
 
 def load_delivery(spark: SparkSession, delivery: str, output: str, tables: Sequence[Table] = TABLES) -> Books:
@@ -71,3 +82,8 @@ def load_delivery(spark: SparkSession, delivery: str, output: str, tables: Seque
     for table, staged in zip(tables, concurrently(spark, stage, tables)):
         targets[table].commit(staged)
     return Books.open(spark, output)
+
+
+def _fitted(table: Table, column: str, kind: str) -> Column:
+    complaint = f"concat({literal(f'{table.name}.{column} does not fit {kind}: ')}, {column})"
+    return F.expr(f"IF(try_cast({column} AS {kind}) <=> {column}, CAST({column} AS {kind}), raise_error({complaint}))")

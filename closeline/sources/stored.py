@@ -12,10 +12,11 @@ overwritten, so earlier publications remain as an audit trail. A table has one w
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
 
@@ -35,6 +36,9 @@ class Snapshot:
     options: Mapping[str, str]
     progress: Any = None
 
+    def with_folders(self, folders: Iterable[str]) -> Snapshot:
+        return dataclasses.replace(self, folders=list(folders))
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -87,7 +91,7 @@ class StoredTable:
 
     def commit_after(self, staged: Snapshot) -> None:
         """Commit staged rows in addition to those that the table already has."""
-        self.commit(replace(staged, folders=self._folders() + staged.folders))
+        self.commit(staged.with_folders(self._folders() + staged.folders))
 
     def replace(self, rows: DataFrame, progress: Any = None) -> StoredTable:
         """Make `rows` the whole table."""
@@ -95,6 +99,7 @@ class StoredTable:
         return self
 
     def append(self, rows: DataFrame, progress: Any = None) -> StoredTable:
+        """Add `rows` to the table."""
         self.commit_after(self.stage(rows, progress))
         return self
 
@@ -105,7 +110,7 @@ class StoredTable:
         staged = self.stage(rows, progress)
         rewritten = {*map(_partition_value, staged.folders), *map(str, also)}
         kept = [folder for folder in self._folders() if _partition_value(folder) not in rewritten]
-        self.commit(replace(staged, folders=kept + staged.folders))
+        self.commit(staged.with_folders(kept + staged.folders))
         return self
 
     def so_far(self, touched_by: DataFrame | None = None) -> list[DataFrame]:
@@ -116,7 +121,7 @@ class StoredTable:
         snapshot = self.current()
         if snapshot and touched_by is not None:
             touched = {str(value) for (value,) in touched_by.select(self.partition_by).distinct().collect()}
-            snapshot = replace(snapshot, folders=[f for f in snapshot.folders if _partition_value(f) in touched])
+            snapshot = snapshot.with_folders(leaf for leaf in snapshot.folders if _partition_value(leaf) in touched)
         return [self.read(snapshot)] if snapshot else []
 
     def superseded(self) -> list[str]:

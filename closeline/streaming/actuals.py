@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from closeline.chart import DEFAULT_CHART, Chart
 from closeline.functions.expressions import one_of
 from closeline.functions.frames import shaped, stack
 from closeline.functions.money import total
@@ -95,10 +96,12 @@ def replay_budget_overruns(
     source: str,
     output: str | None = None,
     close: Close = DEFAULT_CLOSE,
+    chart: Chart = DEFAULT_CHART,
     batches: int = runtime.REPLAY_BATCHES,
 ) -> DataFrame:
     """Stream the stored ledger through `budget_overruns` for the plan year and return the open alerts."""
     output = output or new_folder(spark, "budget-overruns")
     postings = runtime.replay(spark, source, schema.LEDGER, output, batches)
-    runtime.catch_up(spark, budget_overruns(postings, Books.open(spark, source), close.plan_year, output), output)
+    writer = budget_overruns(postings, Books.open(spark, source, chart), close.plan_year, output)
+    runtime.catch_up(spark, writer, output)
     return StoredTable(spark, f"{output}/budget_overruns").read()

@@ -158,13 +158,17 @@ def replay_arr_bridge(
 
 
 def replay_revenue_tie_out(
-    spark: SparkSession, source: str, output: str | None = None, batches: int = runtime.REPLAY_BATCHES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    chart: Chart = DEFAULT_CHART,
+    batches: int = runtime.REPLAY_BATCHES,
 ) -> DataFrame:
     """Stream the stored subscriptions and ledger through `revenue_tie_out` and return the tie-out."""
     output = output or new_folder(spark, "revenue-tie-out")
     rows = runtime.replay(spark, source, schema.SUBSCRIPTIONS, output, batches)
     postings = runtime.replay(spark, source, schema.LEDGER, output, batches)
-    runtime.catch_up(spark, revenue_tie_out(rows, postings, output), output)
+    runtime.catch_up(spark, revenue_tie_out(rows, postings, output, chart), output)
     return StoredTable(spark, f"{output}/revenue_tie_out").read()
 
 

@@ -72,8 +72,9 @@ def test_files_from_other_tools_are_read(spark, tmp_path):
         (REGION_HEADER + "R1,a,b,c,d,one,1\n", "MALFORMED"),
         (REGION_HEADER + "R1,a,b,c,d,1\n", "MALFORMED"),
         (REGION_HEADER + "R1,a,b,c,d,1,1,1\n", "MALFORMED"),
+        (REGION_HEADER + "R1,a,b,c,d,1,0.12345\n", "revenue_weight does not fit"),
     ],
-    ids=["swapped header", "not a number", "too few fields", "too many fields"],
+    ids=["swapped header", "not a number", "too few fields", "too many fields", "too many decimal places"],
 )
 def test_a_faulty_file_fails_the_load(spark, tmp_path, regions, error):
     with pytest.raises(Exception, match=error):

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from closeline import Books, Close, crosscheck
+from closeline import Books, Chart, Close, crosscheck
 from closeline.operators import integrity
 from closeline.operators.planning import Rates
 from closeline.plans import derivations, incremental
@@ -47,17 +47,18 @@ def test_a_stopped_review_resumes_and_stores_what_the_reports_give(spark, source
     assert_states(spark.sql("SELECT * FROM v_monthly_kpi"), folder, "monthly_kpi")
 
 
-def test_a_review_is_redone_for_new_data_or_another_close(spark, source, tmp_path):
-    folder, output = source(ledger=[{"amount_usd": 5}]), str(tmp_path)
+def test_a_review_is_redone_for_other_settings_or_new_data(spark, source, tmp_path):
+    goal = {"month_start": "2026-01-01", "scenario": "Goal", "amount_usd": 9}
+    folder = source(ledger=[{"amount_usd": 5}], plan=[goal])
 
-    def revenue_to_date(**settings):
-        month_end_review(spark, folder, output, **settings)
-        return max(plain(StoredTable(spark, f"{output}/variance_ranking").read(), "actual_ytd_usd"))
+    def actual_and_budget(**settings):
+        month_end_review(spark, folder, str(tmp_path), **settings)
+        return max(plain(StoredTable(spark, f"{tmp_path}/variance_ranking").read(), "actual_ytd_usd", "budget_ytd_usd"))
 
-    assert revenue_to_date(close=Close(date(2026, 5, 31))) == 0
-    assert revenue_to_date() == 5
+    assert actual_and_budget(close=Close(date(2026, 5, 31)), chart=Chart(budget_scenario="Goal")) == (0, 9)
+    assert actual_and_budget() == (5, 0)
     write_table(Path(folder) / "fact_gl_actuals.parquet", schema.LEDGER, [{"amount_usd": 7}])
-    assert revenue_to_date() == 7
+    assert actual_and_budget() == (7, 0)
 
 
 def test_publishing_replaces_an_older_view(spark, source):
@@ -166,3 +167,10 @@ def test_a_refresh_rewrites_only_the_months_it_touches(spark, source, tmp_path):
     refreshed = incremental.refresh_actuals(spark, source(ledger=[*history, late, late]), str(tmp_path))
     assert unordered(refreshed, "amount_usd", "refresh_count") == [(10, 0), (10, 0), (12, 1)]
     assert [Path(folder).name for folder in set(table.locations()) - before] == ["month_start=2026-02-01"]
+
+
+def test_a_refresh_refuses_to_count_a_load_under_two_names(spark, source, tmp_path):
+    folder = source(ledger=[{"posted_at": "2026-05-20", "amount_usd": 10}])
+    incremental.refresh_actuals(spark, folder, str(tmp_path))
+    with pytest.raises(ValueError, match="2026-05-01"):
+        incremental.refresh_actuals(spark, folder, str(tmp_path), first_monthly_load=date(2026, 6, 1))
