@@ -18,6 +18,9 @@ from closeline.workspace import concurrently, materialize
 HORIZON_MONTHS = 12
 MONTHS_BETWEEN_EXAMPLES = 6
 
+# The horizons of successive snapshots overlap, so each is only partly new evidence.
+EXAMPLE_WEIGHT = MONTHS_BETWEEN_EXAMPLES / HORIZON_MONTHS
+
 FEATURES = {
     **logistic.CUSTOMER_TRAITS,
     "size": "ln(double(balance))",
@@ -37,11 +40,12 @@ def risk_scores(books: Books, close: Close) -> DataFrame:
     older snapshots of the customer base whose outcomes were known by that date.
     """
     scored_months = (add_months(close.month, -HORIZON_MONTHS), close.month)
-    lessons = {as_of: training_months(close, as_of) for as_of in scored_months}
-    snapshots = materialize(_snapshots(books, close, sorted(set(scored_months).union(*lessons.values()))))
+    learn_from = {as_of: training_months(close, as_of) for as_of in scored_months}
+    snapshots = materialize(_snapshots(books, close, sorted(set(scored_months).union(*learn_from.values()))))
 
     def log_odds(as_of: date) -> str:
-        model = logistic.fit(snapshots.where(one_of("as_of_month", *lessons[as_of])), FEATURES, "churned")
+        examples = snapshots.where(one_of("as_of_month", *learn_from[as_of]))
+        model = logistic.fit(examples, FEATURES, "churned", weight=literal(EXAMPLE_WEIGHT))
         return f"WHEN {literal(as_of)} THEN {model.log_odds()}"
 
     by_month = f"CASE as_of_month {' '.join(concurrently(books.spark, log_odds, scored_months))} END"
@@ -52,9 +56,9 @@ def risk_scores(books: Books, close: Close) -> DataFrame:
 
 
 def training_months(close: Close, as_of: date) -> list[date]:
-    """The latest month whose outcome is known by `as_of`, and earlier ones that have a full year behind them."""
+    """The latest month whose outcome is known by `as_of`, and earlier ones back to the start of the books."""
     months = [add_months(as_of, -HORIZON_MONTHS)]
-    while (earlier := add_months(months[-1], -MONTHS_BETWEEN_EXAMPLES)) >= close.history(skip=11).first:
+    while (earlier := add_months(months[-1], -MONTHS_BETWEEN_EXAMPLES)) >= close.history_start:
         months.append(earlier)
     return months
 

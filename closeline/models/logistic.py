@@ -13,7 +13,7 @@ from closeline.functions.expressions import literal
 
 # Standard deviation of the normal prior on each standardized coefficient. It steadies a fit on
 # a few hundred examples and fades away as they grow.
-PRIOR_SPREAD = 0.5
+PRIOR_SPREAD = 0.2
 
 # What the customer master says about a customer, as model features. Spelling is forgiven, and
 # a customer without a value is treated as the middle tier or segment.

@@ -70,10 +70,10 @@ def shared_services(books: Books) -> DataFrame:
     """Load the cost of shared departments onto the others by FTE, per month and region.
 
     Shared departments also serve each other, so their costs are simultaneous equations. With one
-    weight per department these have a closed solution. An operating department receives
-    `weight * rate`, where `rate` is all shared cost over all operating weight. A shared department
-    receives that less the part of the rate that it supplies itself, `(own + weight * rate)` over the
-    weight of everybody. Where no operating department has staff, nothing moves.
+    weight per department these have a closed solution. An operating department receives its weight
+    times `rate`, which is all shared cost over all operating weight. A shared department's rate is
+    lower by the part that it supplies itself: `own + weight * rate` over the weight of everybody.
+    Where no operating department has staff, nothing moves. Rows count as delivered.
     """
     costs = pnl.cells(books, books.ledger, "month_start").where(f"NOT {pnl.IS_REVENUE}")
     is_shared = one_of("function_group", books.chart.shared_function)
@@ -89,6 +89,10 @@ def shared_services(books: Books) -> DataFrame:
     )
     weights = books.headcount.where("fte > 0").groupBy(*POOL, "department_id").agg(total("fte").alias("fte"))
     pool = Window.partitionBy(*POOL)
+    operating_rate = "double(shared_cost) / operating_weight"
+    # Over one denominator, so that the subtraction is done in exact decimals.
+    shared_rate = """double(shared_cost * (whole_weight - fte) - own * operating_weight)
+        / (operating_weight * whole_weight)"""
     return (
         own.join(weights, [*POOL, "department_id"], "left")
         .withColumns(
@@ -98,19 +102,12 @@ def shared_services(books: Books) -> DataFrame:
                 "whole_weight": F.sum("fte").over(pool),
             }
         )
-        .selectExpr(
-            "*",
-            "double(own) AS own_cost",
-            "double(coalesce(fte, 0)) AS weight",
-            "double(shared_cost) / operating_weight AS rate",
-            "IF(is_shared, (own_cost + weight * rate) / whole_weight, 0) AS own_rate",
-        )
         .selectExpr(
             *POOL,
             "department_id",
-            "own_cost",
-            "IF(weight > 0 AND rate IS NOT NULL, weight * (rate - own_rate), 0) AS received_cost",
-            "IF(is_shared AND rate IS NOT NULL, 0, own_cost + received_cost) AS loaded_cost",
+            "double(own) AS own_cost",
+            f"coalesce(fte * IF(is_shared, {shared_rate}, {operating_rate}), 0) AS received_cost",
+            "IF(is_shared AND operating_weight > 0, 0, own_cost + received_cost) AS loaded_cost",
         )
     )
 

@@ -82,7 +82,10 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, output: str) -> None
 
 def is_new_to(table: StoredTable, batch_id: int) -> bool:
     """Whether a table still lacks a batch. After a stop, Spark repeats the last batch under the same id."""
-    return table.progress(default=-1) < batch_id
+    last = table.progress(default=-1)
+    if last > batch_id:
+        raise RuntimeError(f"{table.path} is at batch {last} but its stream at {batch_id}: the checkpoint was lost")
+    return last < batch_id
 
 
 @contextmanager

@@ -77,7 +77,9 @@ def test_every_paying_customer_gets_a_churn_probability(hostile):
     assert all(0 < row.churn_probability < 1 for row in scores)
 
 
-def test_late_payment_scores_beat_the_credit_tier(real):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_late_payment_scores_beat_the_credit_tier(spark, data_dir, scale):
+    real = Books.open(spark, f"{data_dir}/{scale}")
     assert_beats_the_credit_tier(late_payment.late_scores(real, NEW_YEAR), real, "paid_late", "late_probability")
 
 

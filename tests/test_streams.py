@@ -107,6 +107,13 @@ def test_a_stop_in_mid_batch_loses_and_doubles_nothing(
     assert_same_rows(resumed.collect(), duck(folder).sql(crosscheck.statement(statement)).fetchall())
 
 
+def test_a_table_that_is_ahead_of_its_stream_is_an_error(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path)).replace(spark.range(1), progress=4)
+    assert [runtime.is_new_to(table, batch_id) for batch_id in (4, 5)] == [False, True]
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        runtime.is_new_to(table, 0)
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     billing = Feed(spark, tmp_path, schema.SUBSCRIPTIONS)
     for customer in "ABCD":
