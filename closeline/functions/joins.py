@@ -1,17 +1,20 @@
-"""Joins of fact rows to keyed tables that stay balanced when one key holds much of the data."""
+"""Adding columns to fact rows by key, in ways that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Keys above this share of a sample of the rows are salted. AQE splits whatever skew is left below it.
-HOT_KEY_SHARE = 0.005
+from closeline.functions.expressions import one_of
+
+# A key is hot if it would fill a shuffle partition by itself, reckoning with at least this many.
+MIN_PARTITIONS = 200
 SAMPLED_SHARE = 0.02
 MIN_SAMPLED_ROWS = 5
 
 # Salts are hashed to partitions and collide there; several per partition even that out.
-SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 8
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -25,36 +28,61 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of the keys, null among them, that hold over HOT_KEY_SHARE of `rows`; none if `rows` is small.
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
+    """The share of `rows` that each hot key holds, by the key's hash; none if `rows` is small.
 
-    Runs at once, on a sample of the key columns. Callers use it to place rows, never to choose them.
+    Null counts as a key. This runs at once, on a sample of the key columns, and collects at most one
+    key per partition. Callers use it to decide where rows go, never which rows there are.
     """
     if fits_broadcast(rows):
-        return []
-    sampled = rows.select(F.xxhash64(*key).alias("key")).sample(SAMPLED_SHARE, seed=0)
+        return {}
+    partitions = max(_shuffle_partitions(rows), MIN_PARTITIONS)
+    sampled = rows.sample(SAMPLED_SHARE, seed=0).select(F.xxhash64(*key).alias("key"))
     # The rollup's total has the null hash and, being the largest count, is always among those fetched.
-    largest = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(round(1 / HOT_KEY_SHARE) + 1))
-    threshold = max(largest.pop(None, 0) * HOT_KEY_SHARE, MIN_SAMPLED_ROWS)
-    return [key_hash for key_hash, count in largest.items() if count >= threshold]
+    largest = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
+    sample_size = largest.pop(None, 0)
+    threshold = max(sample_size / partitions, MIN_SAMPLED_ROWS)
+    return {key_hash: count / sample_size for key_hash, count in largest.items() if count >= threshold}
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `table` with one row per key; `how` is inner, left, left_semi or left_anti.
 
-    A table that fits the broadcast limit is broadcast. Otherwise both sides are shuffled, and
-    the rows of any `hot_keys` are spread over all partitions.
+    A table that fits the broadcast limit is broadcast. Otherwise both sides are shuffled, and the
+    rows of each of the `hot_keys` are spread over partitions in proportion to their number.
     """
     key = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    hot = hot_keys(rows, key)
+    return _salted_join(rows, table, key, how, hot_keys(rows, key))
+
+
+def with_group_values(rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+    """The rows with a non-null key, each with `aggregates` over all rows of that key.
+
+    A window does this in one shuffle, but gives a key to one task. If some key is hot, the groups
+    are aggregated, which combines before the shuffle, and joined back.
+    """
+    rows = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
+    if hot := hot_keys(rows, key):
+        groups = rows.groupBy(*key).agg(*[value.alias(name) for name, value in aggregates.items()])
+        return _salted_join(rows, groups, list(key), "inner", hot)
+    return rows.withColumns({name: value.over(Window.partitionBy(*key)) for name, value in aggregates.items()})
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str, hot: Mapping[int, float]) -> DataFrame:
     if not hot:
         return rows.join(table, key, how)
-    ways = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*key).isin(hot)
+    all_salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    key_hash = f"xxhash64({', '.join(key)})"
+    salts_by_hash = ", ".join(f"{hashed}L, {math.ceil(share * all_salts)}" for hashed, share in hot.items())
+    salts = f"IF({one_of(key_hash, *hot)}, map({salts_by_hash})[{key_hash}], 1)"
     # The input partition makes a better salt than a hash of the row, which keeps copies together,
     # or a random number, which sends a row elsewhere when its task is retried.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+    salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

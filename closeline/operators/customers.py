@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closeline.functions.expressions import one_of, or_unknown
 from closeline.functions.frames import shaped, stack
 from closeline.functions.hierarchy import find_roots
-from closeline.functions.joins import lookup
+from closeline.functions.joins import lookup, with_group_values
 from closeline.functions.money import MONTHS_PER_YEAR, ratio, share_of_summary, total
 from closeline.functions.ordering import with_rank
 from closeline.periods import Period
@@ -40,28 +40,21 @@ def monthly_revenue(books: Books, match_region: bool = False) -> DataFrame:
     key = ["customer_id", "month_start", *(["region_id"] if match_region else [])]
     subscribed = books.subscriptions.withColumn("is_subscription", F.lit(True))
     served = books.project_financials.groupBy("customer_id", "month_start", "region_id").agg(
-        total("revenue_usd").alias("services"), F.lit(False).alias("is_subscription")
+        total("revenue_usd").alias("services_total"), F.lit(False).alias("is_subscription")
     )
     # Both lists hold at most one element per region code, however many rows the customer has.
-    activity = (
-        stack([subscribed, served])
-        .join(books.regions, "region_id", "left")
-        .groupBy(*key)
-        .agg(
-            F.expr("collect_set(region_name) AS regions"),
-            F.expr("collect_list(services) AS services_totals"),
-            F.expr("bool_or(is_subscription) AS has_subscription"),
-        )
-        .join(books.customers.select("customer_id", "customer_name", "segment", "industry"), "customer_id")
-    )
-    # A placeholder for months with services only keeps the subscription rows on the side of the join
-    # that can be spread over many tasks.
-    lines = stack([subscribed, served.select(*key, "is_subscription").distinct()])
+    activity = {
+        "regions": F.collect_set("region_id"),
+        "services_totals": F.collect_list("services_total"),
+        "has_subscription": F.bool_or("is_subscription"),
+    }
+    customers = books.customers.select("customer_id", "customer_name", "segment", "industry")
     rows = (
-        lookup(lines, activity, key)
+        lookup(with_group_values(stack([subscribed, served]), key, activity), customers, "customer_id")
         .where("is_subscription OR NOT has_subscription")
-        .selectExpr("*", "explode(regions) AS region_name")
-        .selectExpr("*", "explode_outer(services_totals) AS services")
+        .withColumn("region_id", F.explode("regions"))
+        .join(books.regions, "region_id")
+        .selectExpr("*", "explode_outer(IF(is_subscription, services_totals, array(services_total))) AS services")
         .selectExpr(
             "*",
             "coalesce(recognized_revenue_usd, 0) AS subscription_revenue_usd",

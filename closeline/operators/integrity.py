@@ -62,7 +62,8 @@ def violations(books: Books) -> DataFrame:
     Dimensions that fit are broadcast. Otherwise a first pass finds the missing ids, which are
     far fewer, and a second picks out their rows. It shuffles only if those ids do not fit either.
     """
-    used, known = stack(_ids_in(books, child) for child in CHILDREN), _known_ids(books)
+    used = stack(_ids_in(books, child, f"{key_text(child)} AS row_key") for child in CHILDREN)
+    known = _known_ids(books)
     if fits_broadcast(known):
         broken = used.join(F.broadcast(known), ID, "left_anti")
     else:
@@ -106,13 +107,14 @@ def with_broken_column(rows: DataFrame, links: Iterable[str], parents: Books, re
     return flagged.selectExpr(*rows.columns, f"CASE {' '.join(cases)} END AS broken_column")
 
 
-def _ids_in(books: Books, child: Table) -> DataFrame:
+def _ids_in(books: Books, child: Table, *carried: str) -> DataFrame:
+    """One row for each id that a row of `child` holds, with the SQL expressions `carried`."""
     ids = ", ".join(key if key in child.links else "NULL" for key in schema.DIMENSION_BY_KEY)
     return (
         books.table(child)
         .selectExpr("*", f"posexplode(array({ids})) AS (dimension, id)")
         .where("id IS NOT NULL")
-        .selectExpr(f"{literal(child.name)} AS child_table", f"{key_text(child)} AS row_key", *ID)
+        .selectExpr(f"{literal(child.name)} AS child_table", *ID, *carried)
     )
 
 

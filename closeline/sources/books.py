@@ -28,6 +28,17 @@ def table_path(spark: SparkSession, folder: str, table: Table) -> str:
     return location
 
 
+def combined_plan(budget: DataFrame, forecast: DataFrame, chart: Chart = DEFAULT_CHART) -> DataFrame:
+    """`fact_plan` from separate budget and forecast tables, with a `budget_version` and a `forecast_version`."""
+
+    def as_scenario(rows: DataFrame, version: str, scenario: str) -> DataFrame:
+        return _conformed(rows.withColumns({"plan_version": F.col(version), "scenario": F.lit(scenario)}), schema.PLAN)
+
+    return as_scenario(budget, "budget_version", chart.budget_scenario).unionByName(
+        as_scenario(forecast, "forecast_version", chart.forecast_scenario)
+    )
+
+
 class Books:
     """The source tables and the company's chart. A table is opened when it is first used."""
 

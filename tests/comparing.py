@@ -26,6 +26,10 @@ def unordered(rows: DataFrame, *columns: str) -> list:
     return sorted(plain(rows, *columns), key=lambda row: _sort_key(row if isinstance(row, tuple) else [row]))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view of each source table in `folder`."""
     connection = duckdb.connect()

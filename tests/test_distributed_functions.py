@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from closeline.functions.frames import literal_rows
 from closeline.functions.hierarchy import find_roots
-from closeline.functions.joins import hot_keys, lookup
+from closeline.functions.joins import hot_keys, lookup, with_group_values
 from closeline.functions.ordering import with_neighbors, with_rank, with_running_total
 from closeline.workspace import materialize
-from tests.comparing import plain, unordered
+from tests.comparing import physical_plan, plain, unordered
 
 
 def skewed_rows(spark):
@@ -36,6 +36,20 @@ def test_lookup_spreads_hot_and_null_keys_over_partitions(shuffling_spark):
         assert max(Counter(partition for key, partition in placed if key == hot).values()) < 1000
 
 
+def test_only_keys_with_a_large_share_are_hot(shuffling_spark):
+    assert list(hot_keys(skewed_rows(shuffling_spark), ["key"]).values()) == pytest.approx([1 / 3, 1 / 3], abs=0.15)
+    assert hot_keys(skewed_rows(shuffling_spark), ["id"]) == {}
+
+
+def test_group_values_avoid_a_window_only_where_a_key_is_hot(spark, shuffling_spark):
+    by_window, by_join = (
+        with_group_values(skewed_rows(session), ["key"], {"size": F.count("*")}) for session in (spark, shuffling_spark)
+    )
+    expected = [(n, 1, 1000) if n % 3 == 0 else (n, n, 1) for n in range(3000) if n % 3 != 1]
+    assert unordered(by_window, "id", "key", "size") == unordered(by_join, "id", "key", "size") == expected
+    assert "Window" in physical_plan(by_window) and "Window" not in physical_plan(by_join)
+
+
 def test_ranks_and_running_totals_continue_across_partitions(shuffling_spark):
     numbers = shuffling_spark.range(0, 1000, numPartitions=5)
     rows = numbers.selectExpr("id", "IF(id % 3 = 0, 7, id * 37 % 101) AS amount")

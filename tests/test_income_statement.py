@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from closeline import Books, Chart, Close, chart
-from closeline.operators import kpi, planning, pnl, revenue_gap, variance
+from closeline.operators import controls, kpi, planning, pnl, revenue_gap, variance
 from closeline.periods import DEFAULT_CLOSE
+from closeline.plans.publishing import reporting_views
 from closeline.sources import schema
+from closeline.sources.books import combined_plan
 from tests.comparing import plain, unordered
 
 YEAR_TO_DATE = DEFAULT_CLOSE.year_to_date
@@ -102,6 +104,21 @@ def test_another_company_brings_its_own_tables_chart_and_close(spark, books):
     assert -10 in plain(variance.by_line(theirs, Close(date(2024, 3, 31)).year_to_date), "favorable_variance_usd")
 
 
+def test_views_and_controls_run_on_simpler_books_with_separate_plans(spark, books):
+    full = books(ledger=lines(A4000=30), plan=lines(A4000=40))
+    bookkeeping = ("entry_id", "entry_type", "corrects_entry_id", "posted_at", "memo", "loaded_at", "planned_hours")
+    frames = {table.name: full.table(table).drop(*bookkeeping, "parent_customer_id") for table in schema.TABLES}
+    frames["fact_plan"] = combined_plan(
+        full.plan.drop("scenario").withColumnRenamed("plan_version", "budget_version"),
+        full.plan.drop("scenario").withColumnRenamed("plan_version", "forecast_version"),
+    )
+    simple = Books.of(spark, frames)
+    views = {name: view.build() for name, view in reporting_views(simple, DEFAULT_CLOSE).items()}
+    revenue = unordered(views["monthly_pnl"], "scenario", "total_revenue_usd")
+    assert revenue == [("Actual", 30), ("Budget", 40), ("Q2 Forecast", 40)]
+    assert plain(controls.grade(simple), "difference")[3:5] == [-11, -11]
+
+
 def test_a_rate_for_an_account_overrides_that_of_its_line(books):
     growth = planning.Rates({chart.SERVICES_REVENUE: Decimal("0.5")}, Decimal("-0.1"), {"A4020": Decimal("0.005")})
     budget = planning.budget(books(ledger=lines("2025-03-01", A4010=1, A4020=1, A7010=1)), 2026, "Draft", growth)

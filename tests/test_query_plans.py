@@ -7,14 +7,11 @@ import pytest
 
 from closeline import reports
 from closeline.workspace import concurrently
+from tests.comparing import physical_plan
 
 REPORTS = dict(inspect.getmembers(reports, inspect.isfunction))
 
 
-def physical_plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def scans_of(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
