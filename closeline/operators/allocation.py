@@ -46,7 +46,7 @@ def services_labor(books: Books) -> DataFrame:
         )
         .join(books.regions, "region_id", "left_semi")
     )
-    # At most one row per calendar month and known region.
+    # Used twice, and safe to broadcast: it has at most one row per calendar month and known region.
     pools = materialize(pools)
     charges = (
         books.project_financials.join(books.regions, "region_id", "left_semi")
@@ -75,18 +75,6 @@ def shared_services(books: Books) -> DataFrame:
     lower by the part that it supplies itself: `own + weight * rate` over the weight of everybody.
     Where no operating department has staff, nothing moves. Rows count as delivered.
     """
-    costs = pnl.cells(books, books.ledger, "month_start").where(f"NOT {pnl.IS_REVENUE}")
-    is_shared = one_of("function_group", books.chart.shared_function)
-    every_department = books.table(schema.DEPARTMENTS).selectExpr(
-        f"collect_list(struct(department_id, {is_shared} AS is_shared))"
-    )
-    own = (
-        costs.selectExpr(*POOL, "department_id AS posted_to", "amount_usd")
-        .withColumn("departments", every_department.scalar())
-        .selectExpr("*", "inline(departments)")
-        .groupBy(*POOL, "department_id", "is_shared")
-        .agg(total("amount_usd", "posted_to = department_id").alias("own"))
-    )
     weights = books.headcount.where("fte > 0").groupBy(*POOL, "department_id").agg(total("fte").alias("fte"))
     pool = Window.partitionBy(*POOL)
     operating_rate = "double(shared_cost) / operating_weight"
@@ -94,7 +82,8 @@ def shared_services(books: Books) -> DataFrame:
     shared_rate = """double(shared_cost * (whole_weight - fte) - own * operating_weight)
         / (operating_weight * whole_weight)"""
     return (
-        own.join(weights, [*POOL, "department_id"], "left")
+        _own_costs(books)
+        .join(weights, [*POOL, "department_id"], "left")
         .withColumns(
             {
                 "shared_cost": F.expr("sum(IF(is_shared, own, 0))").over(pool),
@@ -146,3 +135,22 @@ def customer_profitability(books: Books, period: Period) -> DataFrame:
         "revenue_usd - direct_cost_usd - shared_cost_usd AS gross_profit_usd",
     )
     return shaped(shared.withColumn("gross_margin_pct", ratio("gross_profit_usd", "revenue_usd")), PROFITABILITY)
+
+
+def _own_costs(books: Books) -> DataFrame:
+    """For each month and region with costs, every department with its `own` cost and whether it `is_shared`."""
+    is_shared = one_of("function_group", books.chart.shared_function)
+    every_department = books.table(schema.DEPARTMENTS).selectExpr(
+        f"collect_list(struct(department_id, {is_shared} AS is_shared))"
+    )
+    return (
+        pnl.cells(books, books.ledger, "month_start")
+        .where(f"NOT {pnl.IS_REVENUE}")
+        .groupBy(*POOL, "department_id")
+        .agg(total("amount_usd").alias("cost"))
+        .groupBy(*POOL)
+        .agg(F.expr("map_from_entries(collect_list(struct(department_id, cost))) AS costs"))
+        .withColumn("departments", every_department.scalar())
+        .selectExpr(*POOL, "costs", "inline(departments)")
+        .withColumn("own", F.expr("coalesce(costs[department_id], 0)"))
+    )

@@ -32,6 +32,8 @@ QUANTILE_ACCURACY = 2000
 # An invoice without a due date cannot be shown to be current.
 IS_PAST_DUE = "(days_past_due > 0 OR days_past_due IS NULL)"
 
+CUSTOMER_COLUMNS = ("customer_id", "customer_name", "segment", "credit_risk_tier", "region_id")
+
 AGING = """invoice_id string, customer_id string, customer_name string, segment string, region_name string,
     project_id string, invoice_type string, issue_date date, due_date date, invoice_amount_usd decimal(18,2),
     amount_paid_usd decimal(18,2), outstanding_usd decimal(18,2), invoice_status string, days_past_due int,
@@ -56,7 +58,7 @@ def bucket_labels(edges: Sequence[int] = BUCKET_EDGES) -> list[str]:
 
 def aging(books: Books, edges: Sequence[int] = BUCKET_EDGES) -> DataFrame:
     """Invoice rows with a positive balance and a known customer and region, with their age and bucket."""
-    rows = lookup(_open_rows(books), books.customers.select(*_CUSTOMER_COLUMNS), "customer_id")
+    rows = lookup(_open_rows(books), books.customers.select(*CUSTOMER_COLUMNS), "customer_id")
     return shaped(rows.join(books.regions, "region_id").selectExpr("*", _bucket("days_past_due", edges)), AGING)
 
 
@@ -229,9 +231,6 @@ def risk_concentration(
     )
 
 
-_CUSTOMER_COLUMNS = ("customer_id", "customer_name", "segment", "credit_risk_tier", "region_id")
-
-
 def _bucket(days: str, edges: Sequence[int]) -> str:
     *bounded, oldest = bucket_labels(edges)
     cases = " ".join(f"WHEN {days} <= {edge} THEN {literal(label)}" for edge, label in zip(edges, bounded))
@@ -255,6 +254,6 @@ def _open_balances(books: Books) -> DataFrame:
             total("outstanding_usd", IS_PAST_DUE).alias("past_due_usd"),
             F.expr(f"max(days_past_due) FILTER (WHERE {IS_PAST_DUE}) AS oldest_days_past_due"),
         )
-        .join(books.customers.select(*_CUSTOMER_COLUMNS), "customer_id")
+        .join(books.customers.select(*CUSTOMER_COLUMNS), "customer_id")
         .join(books.regions, "region_id")
     )

@@ -54,9 +54,15 @@ def track_restatements(
     history = StoredTable(spark, f"{output}/mrr_history", partition_by="month_start")
     set_aside = StoredTable(spark, f"{output}/mrr_without_customer", partition_by="load")
     subscriptions = Books.open(spark, source).subscriptions
-    for month, progress in _pending_loads(history, subscriptions, _load_month("loaded_at", first_monthly_load)):
+    load_month = _load_month("loaded_at", first_monthly_load)
+    pending = list(_pending_loads(history, subscriptions, load_month))
+    # Set aside first: once a load is in the history, it is no longer pending.
+    if pending:
+        labeled = subscriptions.selectExpr("*", f"coalesce(string({load_month}), {literal(_label(None))}) AS load")
+        is_pending = one_of("load", *[_label(month) for month, _ in pending])
+        set_aside.replace_partitions(labeled.where(f"customer_id IS NULL AND {is_pending}"))
+    for month, progress in pending:
         load = subscriptions.where(_arrived_in(month, "loaded_at", first_monthly_load))
-        set_aside.replace_partitions(load.where("customer_id IS NULL").withColumn("load", F.lit(_label(month))))
         merge_subscription_load(history, load.where("customer_id IS NOT NULL"), progress)
     return history.read()
 

@@ -17,7 +17,7 @@ from closeline.functions.expressions import literal
 from closeline.sources.books import Books
 from closeline.sources.schema import MOMENT_PATTERN, TABLES, Table
 from closeline.sources.stored import Snapshot, StoredTable
-from closeline.workspace import concurrently
+from closeline.workspace import concurrently, rows_per_file
 
 MANIFEST = "manifest.json"
 FINE_DECIMAL = "decimal(28,8)"
@@ -45,8 +45,10 @@ def write_delivery(books: Books, folder: str, tables: Sequence[Table] = TABLES)
 
     def export(table: Table) -> int:
         rows = books.table(table)
-        rows.write.options(**CSV_DIALECT, timestampNTZFormat=MOMENT_PATTERN).csv(f"{folder}/{table.name}.csv")
-        return rows.count()
+        row_count = rows.count()
+        writer = rows.write.options(**CSV_DIALECT, timestampNTZFormat=MOMENT_PATTERN)
+        writer.option("maxRecordsPerFile", rows_per_file(books.spark, row_count)).csv(f"{folder}/{table.name}.csv")
+        return row_count
 
     counts = dict(zip((table.name for table in tables), concurrently(books.spark, export, tables)))
     files.create_json(books.spark, f"{folder}/{MANIFEST}", {"row_counts": counts})

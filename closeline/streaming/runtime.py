@@ -12,9 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from closeline.sources.books import Books, table_path
 from closeline.sources.schema import Table
 from closeline.sources.stored import StoredTable
+from closeline.workspace import rows_per_file
 
 REPLAY_BATCHES = 3
-MAX_ROWS_PER_REPLAY_FILE = 250_000
 
 # Entry ids are remembered for good, so state lives on disk and a batch uploads only its changes.
 STATE_SETTINGS = {
@@ -43,10 +43,10 @@ def replay(spark: SparkSession, source: str, table: Table, output: str, batches:
     if file_count < max(batches, 2):
         copy = StoredTable(spark, f"{output}/replayed/{table.name}")
         if not copy.current():
-            rows_per_file = min(math.ceil(rows.count() / batches), MAX_ROWS_PER_REPLAY_FILE)
-            StoredTable(spark, copy.path, options={"maxRecordsPerFile": str(rows_per_file)}).replace(rows)
+            file_size = rows_per_file(spark, math.ceil(rows.count() / batches))
+            StoredTable(spark, copy.path, options={"maxRecordsPerFile": str(file_size)}).replace(rows)
         (folder,), file_count = copy.locations(), len(copy.read().inputFiles())
-    return read_feed(spark, folder, table, max(file_count // batches, 1))
+    return read_feed(spark, folder, table, max(round(file_count / batches), 1))
 
 
 def each_entry_once(postings: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Working space that all executors share and that outlives the loss of any of them."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -15,6 +16,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+MIN_ROWS_PER_FILE = 25_000
 
 _materialized: list[str] = []
 
@@ -55,6 +57,12 @@ def discard_materialized(spark: SparkSession) -> None:
         files.remove(spark, _materialized.pop())
 
 
+def rows_per_file(spark: SparkSession, row_count: int) -> int:
+    """A `maxRecordsPerFile` that lets every core read a file of its own, unless the files would be tiny."""
+    file_count = min(max(row_count // MIN_ROWS_PER_FILE, 1), spark.sparkContext.defaultParallelism)
+    return math.ceil(row_count / file_count)
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
