@@ -6,6 +6,6 @@ WITH balances AS (
     WHERE issue_date <= month_end
 )
 SELECT month_end, aging_bucket, count(*) AS invoice_count, sum(balance) AS open_ar_usd
-FROM balances JOIN $aging_buckets ON ifnull(month_end - due_date, 91) BETWEEN first_day AND last_day
+FROM balances JOIN $aging_buckets ON age = greatest(least(month_end - due_date, 91), 0)
 WHERE balance > 0
 GROUP BY ALL

@@ -2,4 +2,4 @@
 FROM (SELECT *, (as_of_date - due_date)::INT AS days_past_due FROM fact_invoice WHERE sign(outstanding_usd) = 1)
 JOIN dim_customer USING (customer_id)
 JOIN dim_region USING (region_id)
-JOIN $aging_buckets ON ifnull(days_past_due, 91) BETWEEN first_day AND last_day
+JOIN $aging_buckets ON age = greatest(least(days_past_due, 91), 0)
