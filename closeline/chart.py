@@ -42,5 +42,10 @@ class Chart:
     budget_scenario: str = "Budget"
     forecast_scenario: str = "Q2 Forecast"
 
+    def __post_init__(self) -> None:
+        for name, value in vars(self).items():
+            if name.endswith("_accounts") and (isinstance(value, str) or not value):
+                raise ValueError(f"{name} must list at least one account id")
+
 
 DEFAULT_CHART = Chart()

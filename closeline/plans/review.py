@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from closeline import files
-from closeline.chart import DEFAULT_CHART, Chart
 from closeline.functions.expressions import literal
 from closeline.functions.frames import stack
 from closeline.operators import (
@@ -43,7 +42,6 @@ def month_end_review(
     source: str,
     output: str | None = None,
     close: Close = DEFAULT_CLOSE,
-    chart: Chart = DEFAULT_CHART,
     resume: bool = True,
 ) -> DataFrame:
     """Audit the sources, grade the close, and build the reporting views and the management analyses.
@@ -54,8 +52,8 @@ def month_end_review(
     Returns one row per output with its stage, its stored rows and, for checks, how many failed.
     """
     output = output or new_folder(spark, "review")
-    books, papers = Books.open(spark, source, chart), f"{output}/audit_papers"
-    inputs = _describe_inputs(spark, source, close, chart)
+    books, papers = Books.open(spark, source), f"{output}/audit_papers"
+    inputs = _describe_inputs(books, source, close)
 
     def store(result: Output) -> tuple[str, DataFrame]:
         table = StoredTable(spark, f"{output}/{result.name}")
@@ -120,11 +118,11 @@ def _summary(outputs: Sequence[Output], stored: Mapping[str, DataFrame]) -> Data
     )
 
 
-def _describe_inputs(spark: SparkSession, source: str, close: Close, chart: Chart) -> dict:
+def _describe_inputs(books: Books, source: str, close: Close) -> dict:
     """Everything that the outputs depend on. A table is known by its path, files, bytes and last change."""
-    paths = [table_path(spark, source, table) for table in TABLES]
+    paths = [table_path(books.spark, source, table) for table in TABLES]
     return {
         "close": repr(close),
-        "chart": repr(chart),
-        "tables": {path: files.footprint(spark, path)._asdict() for path in paths},
+        "chart": repr(books.chart),
+        "tables": {path: files.footprint(books.spark, path)._asdict() for path in paths},
     }

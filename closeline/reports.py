@@ -1,8 +1,8 @@
 """Every read-only report, as a function of a session and the folder that holds the source tables.
 
-These tie each operator to the standard period for a close. For other periods, thresholds, charts
-of accounts or sources, call the operators with your own `Books`. Jobs that store their results are
-in `closeline.plans` and `closeline.streaming`.
+These tie each operator to the standard period for a close. For other periods, thresholds or
+sources, call the operators with your own `Books`. Jobs that store their results are in
+`closeline.plans` and `closeline.streaming`.
 """
 
 from pyspark.sql import DataFrame, SparkSession

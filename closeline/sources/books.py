@@ -15,6 +15,7 @@ from closeline.sources import schema
 from closeline.sources.schema import Table
 from closeline.sources.stored import StoredTable
 
+CHART_FILE = "chart.json"
 CODE_TABLE_BYTES = 8 * 1024 * 1024
 CODES = ("account_id", "department_id", "region_id")
 
@@ -28,6 +29,13 @@ def table_path(spark: SparkSession, folder: str, table: Table) -> str:
     return location
 
 
+def read_chart(spark: SparkSession, folder: str) -> Chart:
+    """The default chart, with whichever fields an optional `chart.json` in `folder` sets."""
+    path = f"{folder}/{CHART_FILE}"
+    fields = files.read_json(spark, path) if files.exists(spark, path) else {}
+    return Chart(**{name: tuple(value) if isinstance(value, list) else value for name, value in fields.items()})
+
+
 def combined_plan(budget: DataFrame, forecast: DataFrame, chart: Chart = DEFAULT_CHART) -> DataFrame:
     """`fact_plan` from separate budget and forecast tables, with a `budget_version` and a `forecast_version`."""
 
@@ -48,9 +56,13 @@ class Books:
         self._load = cache(load)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, chart: Chart = DEFAULT_CHART) -> Books:
-        """Books in a folder of Parquet tables, read with their declared schemas."""
-        return cls(spark, lambda table: spark.read.schema(table.ddl).parquet(table_path(spark, folder, table)), chart)
+    def open(cls, spark: SparkSession, folder: str) -> Books:
+        """Books in a folder of Parquet tables, read with their declared schemas and the folder's chart."""
+
+        def load(table: Table) -> DataFrame:
+            return spark.read.schema(table.ddl).parquet(table_path(spark, folder, table))
+
+        return cls(spark, load, read_chart(spark, folder))
 
     @classmethod
     def of(cls, spark: SparkSession, frames: Mapping[str, DataFrame], chart: Chart = DEFAULT_CHART) -> Books:

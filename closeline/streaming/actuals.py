@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from closeline.chart import DEFAULT_CHART, Chart
 from closeline.functions.expressions import one_of
 from closeline.functions.frames import shaped, stack
 from closeline.functions.money import total
@@ -43,6 +42,7 @@ def running_actuals(postings: DataFrame, books: Books, output: str) -> DataStrea
                 refused.append(batch.where("refusal IS NOT NULL").select("refusal.*"), progress=batch_id)
             if runtime.is_new_to(totals, batch_id):
                 totals.replace(add_up(stack([*totals.so_far(), batch.where("refusal IS NULL")])), progress=batch_id)
+        runtime.compact(refused)
 
     # Only refused entries carry their whole row through the shuffle.
     checked = integrity.with_broken_column(postings, CODES, books, required=True).selectExpr(
@@ -96,12 +96,11 @@ def replay_budget_overruns(
     source: str,
     output: str | None = None,
     close: Close = DEFAULT_CLOSE,
-    chart: Chart = DEFAULT_CHART,
     batches: int = runtime.REPLAY_BATCHES,
 ) -> DataFrame:
     """Stream the stored ledger through `budget_overruns` for the plan year and return the open alerts."""
     output = output or new_folder(spark, "budget-overruns")
     postings = runtime.replay(spark, source, schema.LEDGER, output, batches)
-    writer = budget_overruns(postings, Books.open(spark, source, chart), close.plan_year, output)
+    writer = budget_overruns(postings, Books.open(spark, source), close.plan_year, output)
     runtime.catch_up(spark, writer, output)
     return StoredTable(spark, f"{output}/budget_overruns").read()

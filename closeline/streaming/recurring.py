@@ -20,13 +20,11 @@ from closeline.functions.money import MONTHS_PER_YEAR, total
 from closeline.operators import reconciliation, subscriptions
 from closeline.operators.subscriptions import ARR_COLUMNS, CUSTOMER_MONTH, MRR_COLUMNS
 from closeline.sources import schema
+from closeline.sources.books import read_chart
 from closeline.sources.stored import StoredTable
 from closeline.streaming import runtime
 from closeline.workspace import new_folder
 
-# A log is rewritten with one row per customer month once it consists of more writes than this.
-BATCHES_PER_COMPACTION = 100
-
 TIE_OUT = """month_start date, subledger_usd decimal(18,2), ledger_usd decimal(18,2), difference_usd decimal(18,2),
     open_breaks bigint, status string"""
 
@@ -57,8 +55,7 @@ class MonthlyRollup:
             totals.replace(self.present(sums), progress=batch_id)
         if runtime.is_new_to(log, batch_id):
             log.commit_after(staged)
-        if len(log.locations()) > BATCHES_PER_COMPACTION:
-            log.replace(self.combine(log.read()).sortWithinPartitions("month_start"), progress=batch_id)
+        runtime.compact(log, lambda rows: self.combine(rows).sortWithinPartitions("month_start"))
 
     def _changes(self, arrived: DataFrame, log: StoredTable) -> list[DataFrame]:
         """What the batch's customer months contribute now, less what they contributed before it."""
@@ -158,17 +155,13 @@ def replay_arr_bridge(
 
 
 def replay_revenue_tie_out(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    chart: Chart = DEFAULT_CHART,
-    batches: int = runtime.REPLAY_BATCHES,
+    spark: SparkSession, source: str, output: str | None = None, batches: int = runtime.REPLAY_BATCHES
 ) -> DataFrame:
     """Stream the stored subscriptions and ledger through `revenue_tie_out` and return the tie-out."""
     output = output or new_folder(spark, "revenue-tie-out")
     rows = runtime.replay(spark, source, schema.SUBSCRIPTIONS, output, batches)
     postings = runtime.replay(spark, source, schema.LEDGER, output, batches)
-    runtime.catch_up(spark, revenue_tie_out(rows, postings, output, chart), output)
+    runtime.catch_up(spark, revenue_tie_out(rows, postings, output, read_chart(spark, source)), output)
     return StoredTable(spark, f"{output}/revenue_tie_out").read()
 
 

@@ -1,7 +1,7 @@
 """Starting streams, writing each batch exactly once, and replaying stored tables as streams."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 import numpy as np
@@ -15,6 +15,7 @@ from closeline.sources.stored import StoredTable
 from closeline.workspace import rows_per_file
 
 REPLAY_BATCHES = 3
+BATCHES_PER_COMPACTION = 100
 
 # Entry ids are remembered for good, so state lives on disk and a batch uploads only its changes.
 STATE_SETTINGS = {
@@ -88,6 +89,12 @@ def is_new_to(table: StoredTable, batch_id: int) -> bool:
     return last < batch_id
 
 
+def compact(table: StoredTable, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Rewrite a table that every batch appends to, once it consists of too many writes."""
+    if len(table.locations()) > BATCHES_PER_COMPACTION:
+        table.replace(condense(table.read()), table.progress())
+
+
 @contextmanager
 def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
     """Cache a batch for several writes. It is always run in full, because Spark commits state only then."""

@@ -2,7 +2,11 @@ import json
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
+import pytest
+
+from closeline import reports
 from closeline.operators import audit, controls, integrity, reconciliation, validation
 from closeline.operators.controls import Check
 from closeline.sources import schema
@@ -107,3 +111,15 @@ def test_opposite_errors_cancel_in_a_control_but_not_in_the_detail(books):
         ("<null>", -7, "missing_in_subledger"),
         ("C1", 7, "missing_in_ledger"),
     ]
+
+
+def test_a_folders_chart_names_the_accounts_to_tie_to(spark, source):
+    folder = source(subscriptions=[{"recognized_revenue_usd": 7}], ledger=[{"account_id": "4110", "amount_usd": 7}])
+    chart_file = Path(folder) / "chart.json"
+    chart_file.write_text('{"subscription_accounts": ["4100", "4110"]}')
+    graded = reports.control_subscription_revenue(spark, folder)
+    assert plain(graded, "status", "fix_location") == [("PASS", "fact_subscription_mrr vs 4100/4110")]
+
+    chart_file.write_text('{"subscription_accounts": "4110"}')
+    with pytest.raises(ValueError, match="subscription_accounts"):
+        reports.control_subscription_revenue(spark, folder)

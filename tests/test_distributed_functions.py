@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +36,17 @@ def test_lookup_spreads_hot_and_null_keys_over_partitions(shuffling_spark):
         assert max(Counter(partition for key, partition in placed if key == hot).values()) < 1000
 
 
+def test_a_salted_join_is_whole_when_its_shuffles_are_lost_midway(shuffling_spark):
+    shuffled = skewed_rows(shuffling_spark).repartition("id")
+    joined = lookup(shuffled, shuffling_spark.range(0, 2000).selectExpr("id AS key", "-id AS value"), "key", "left")
+    assert "_salt" in physical_plan(joined)
+    partition_by_partition = joined.toLocalIterator()
+    before_the_loss = list(islice(partition_by_partition, 1500))
+    shuffle_outputs = shuffling_spark._jsc.sc().env().mapOutputTracker()
+    shuffle_outputs.removeOutputsOnExecutor(shuffling_spark.conf.get("spark.executor.id"))
+    assert sorted(row.id for row in [*before_the_loss, *partition_by_partition]) == list(range(3000))
+
+
 def test_only_keys_with_a_large_share_are_hot(shuffling_spark):
     assert list(hot_keys(skewed_rows(shuffling_spark), ["key"]).values()) == pytest.approx([1 / 3, 1 / 3], abs=0.15)
     assert hot_keys(skewed_rows(shuffling_spark), ["id"]) == {}

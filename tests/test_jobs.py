@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from closeline import Books, Chart, Close, crosscheck
+from closeline import Books, Close, crosscheck
 from closeline.operators import integrity
 from closeline.operators.planning import Rates
 from closeline.plans import derivations, incremental
@@ -55,10 +55,12 @@ def test_a_review_is_redone_for_other_settings_or_new_data(spark, source, tmp_pa
         month_end_review(spark, folder, str(tmp_path), **settings)
         return max(plain(StoredTable(spark, f"{tmp_path}/variance_ranking").read(), "actual_ytd_usd", "budget_ytd_usd"))
 
-    assert actual_and_budget(close=Close(date(2026, 5, 31)), chart=Chart(budget_scenario="Goal")) == (0, 9)
+    assert actual_and_budget(close=Close(date(2026, 5, 31))) == (0, 0)
     assert actual_and_budget() == (5, 0)
+    (Path(folder) / "chart.json").write_text('{"budget_scenario": "Goal"}')
+    assert actual_and_budget() == (5, 9)
     write_table(Path(folder) / "fact_gl_actuals.parquet", schema.LEDGER, [{"amount_usd": 7}])
-    assert actual_and_budget() == (7, 0)
+    assert actual_and_budget() == (7, 9)
 
 
 def test_publishing_replaces_an_older_view(spark, source):

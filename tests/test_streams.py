@@ -27,7 +27,8 @@ class Feed:
         write_table(self.folder / f"{next(self.numbers)}.parquet", self.table, rows)
 
 
-def test_redeliveries_are_dropped_and_bad_codes_set_aside(spark, books, tmp_path):
+def test_redeliveries_are_dropped_and_bad_codes_set_aside(spark, books, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "BATCHES_PER_COMPACTION", 1)
     ledger, output = Feed(spark, tmp_path, schema.LEDGER), f"{tmp_path}/out"
     good, uncoded = {"entry_id": 1, "amount_usd": 10}, {"entry_id": 2, "region_id": None, "memo": "kept whole"}
     later = [{"entry_id": 3, "amount_usd": 5}, {"entry_id": 4, "account_id": "X"}]
@@ -54,7 +55,7 @@ def test_a_credit_withdraws_an_alert(spark, books, tmp_path):
 
 
 def test_only_a_later_version_restates_the_bridge(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(recurring, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(runtime, "BATCHES_PER_COMPACTION", 2)
     billing, output = Feed(spark, tmp_path, schema.SUBSCRIPTIONS), f"{tmp_path}/out"
 
     def bridge_after(day, balance):
