@@ -5,7 +5,8 @@ WITH lines(customer_id, stream, month_start, billed, recognized) AS (
     UNION ALL SELECT customer_id, 'Professional Services', month_start, 0, revenue_usd FROM fact_project_financials
 ),
 months AS (
-    SELECT customer_id, stream, month_start, sum(ifnull(billed, 0)) AS billed_usd, sum(ifnull(recognized, 0)) AS recognized_usd
+    SELECT customer_id, stream, month_start, sum(ifnull(billed, 0)) AS billed_usd,
+           sum(ifnull(recognized, 0)) AS recognized_usd
     FROM lines WHERE customer_id IS NOT NULL GROUP BY ALL
 )
 SELECT *, greatest(sum(billed_usd - recognized_usd) OVER so_far, 0) AS deferred_usd,

@@ -4,7 +4,8 @@ WITH differences(control, difference) AS (
     FROM (VALUES ('Budget'), ('Q2 Forecast')) AS plans(scenario) LEFT JOIN fact_plan USING (scenario) GROUP BY ALL
     UNION ALL SELECT 'invoices', sum(invoice_amount_usd - (amount_paid_usd + outstanding_usd)) FROM fact_invoice
     UNION ALL SELECT 'mrr', count(*) FILTER (sign(ending_mrr_usd) = -1) FROM fact_subscription_mrr
-    UNION ALL SELECT 'hours', count(*) FILTER (least(utilization_rate, 1 - utilization_rate, available_hours - billable_hours) < 0)
+    UNION ALL SELECT 'hours',
+    count(*) FILTER (least(utilization_rate, 1 - utilization_rate, available_hours - billable_hours) < 0)
     FROM fact_utilization_monthly
     UNION ALL SELECT 'links', count(*) FROM $audit_fk_violations
 ),

@@ -5,7 +5,8 @@ lives AS (
     FROM balances GROUP BY customer_id
 ),
 ages AS (
-    SELECT cohort_month, datediff('month', cohort_month, month_start)::INT AS months_since, count(*) AS cohort_customers,
+    SELECT cohort_month, datediff('month', cohort_month, month_start)::INT AS months_since,
+           count(*) AS cohort_customers,
            count(balance) AS active_customers, 12 * ifnull(sum(balance), 0) AS arr_usd
     FROM lives LEFT JOIN balances USING (customer_id, month_start)
     GROUP BY ALL

@@ -5,7 +5,8 @@ WITH RECURSIVE owners AS (
 ),
 ancestors AS (
     FROM owners
-    UNION SELECT ancestors.customer_id, owners.ancestor FROM ancestors JOIN owners ON owners.customer_id = ancestors.ancestor
+    UNION SELECT ancestors.customer_id, owners.ancestor
+    FROM ancestors JOIN owners ON owners.customer_id = ancestors.ancestor
 ),
 tops AS (
     SELECT customer_id AS ancestor FROM dim_customer ANTI JOIN owners USING (customer_id)

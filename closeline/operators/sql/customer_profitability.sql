@@ -11,10 +11,12 @@ cents AS (
     FROM sums WHERE customer_id IS NOT NULL
 ),
 floored AS (
-    SELECT *, (pool * weight % basis + basis) % basis AS remainder, (pool * weight - remainder) // basis AS whole FROM cents
+    SELECT *, (pool * weight % basis + basis) % basis AS remainder, (pool * weight - remainder) // basis AS whole
+    FROM cents
 ),
 shared AS (
-    SELECT *, row_number() OVER (ORDER BY weight > 0 DESC, remainder DESC, customer_id) <= pool - sum(whole) OVER () AS extra
+    SELECT *, row_number() OVER (ORDER BY weight > 0 DESC, remainder DESC, customer_id) <= pool - sum(whole) OVER ()
+        AS extra
     FROM floored
 )
 SELECT customer_id, revenue_usd, direct_cost_usd, ifnull(whole + extra::INT, 0)::BIGINT * 0.01 AS shared_cost_usd,

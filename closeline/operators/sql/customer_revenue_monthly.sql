@@ -4,7 +4,8 @@ WITH sides AS (
            {'revenue': ifnull(recognized_revenue_usd, 0), 'arr': 12 * ifnull(ending_mrr_usd, 0)} AS subscription
     FROM fact_subscription_mrr
     UNION ALL BY NAME
-    SELECT month_start, customer_id, region_id, ifnull(sum(revenue_usd), 0) AS work FROM fact_project_financials GROUP BY ALL
+    SELECT month_start, customer_id, region_id, ifnull(sum(revenue_usd), 0) AS work
+    FROM fact_project_financials GROUP BY ALL
 ),
 gathered AS (
     SELECT month_start, customer_id, list(DISTINCT region_id) AS regions,

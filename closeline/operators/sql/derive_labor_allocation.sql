@@ -2,14 +2,16 @@ WITH payroll AS (
     SELECT month_start, region_id, ifnull(sum(total_personnel_cost_usd), 0) AS cost
     FROM fact_headcount_monthly WHERE department_id = 'D03' GROUP BY ALL
 ),
-capacity AS (SELECT month_start, region_id, sum(available_hours) AS available FROM fact_utilization_monthly GROUP BY ALL),
+capacity AS (SELECT month_start, region_id, sum(available_hours) AS available
+    FROM fact_utilization_monthly GROUP BY ALL),
 worked AS (
     SELECT month_start, region_id, project_id, ifnull(sum(billable_hours), 0) AS billable_hours
     FROM fact_project_financials GROUP BY ALL
 ),
 charges AS (
     SELECT worked.*,
-           if(available > 0, round((billable_hours * ifnull(cost, 0) / available)::DECIMAL(28, 8), 2), 0) AS labor_cost_usd
+           if(available > 0, round((billable_hours * ifnull(cost, 0) / available)::DECIMAL(28, 8), 2), 0)
+               AS labor_cost_usd
     FROM worked LEFT JOIN payroll USING (month_start, region_id) LEFT JOIN capacity USING (month_start, region_id)
 )
 FROM (

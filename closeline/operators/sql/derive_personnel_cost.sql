@@ -10,5 +10,6 @@ SELECT employee_id, day::DATE AS month_start, department_id, region_id,
        round(bonus * if(year(day) = 2027, 1.035, 1.000), 2) AS bonus_accrual_usd,
        round(monthly_base_salary_usd * 0.15, 2) AS benefits_usd,
        round(monthly_base_salary_usd * 0.0765, 2) AS payroll_taxes_usd,
-       list_sum([monthly_base_salary_usd, bonus_accrual_usd, benefits_usd, payroll_taxes_usd]) AS total_personnel_cost_usd
+       list_sum([monthly_base_salary_usd, bonus_accrual_usd, benefits_usd, payroll_taxes_usd])
+           AS total_personnel_cost_usd
 FROM roster, generate_series(DATE '2026-07-01', DATE '2027-12-01', INTERVAL 1 MONTH) AS months(day)

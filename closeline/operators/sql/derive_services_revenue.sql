@@ -3,7 +3,8 @@ WITH months AS (
            ifnull(sum(revenue_usd), 0) AS booked_revenue_usd
     FROM fact_project_financials GROUP BY ALL
 ),
-progress AS (SELECT *, sum(billable_hours) OVER (PARTITION BY project_id ORDER BY month_start) AS to_date_hours FROM months),
+progress AS (SELECT *, sum(billable_hours) OVER (PARTITION BY project_id ORDER BY month_start) AS to_date_hours
+    FROM months),
 earned AS (
     SELECT *, CASE
         WHEN contract_type = 'Time and Materials' THEN round(to_date_hours * blended_bill_rate_usd, 2)

@@ -1,6 +1,7 @@
 WITH lines AS (FROM $variance_ytd)
 SELECT cost.pnl_line, cost.actual_ytd_usd, cost.budget_ytd_usd,
-       round((cost.budget_ytd_usd * sum(earned.actual_ytd_usd) / nullif(sum(earned.budget_ytd_usd), 0))::DECIMAL(28, 6), 2)
+       round((cost.budget_ytd_usd * sum(earned.actual_ytd_usd) / nullif(sum(earned.budget_ytd_usd), 0))::DECIMAL(28,
+              6), 2)
            AS flexed_budget_usd,
        cost.favorable_variance_usd,
        cost.budget_ytd_usd - flexed_budget_usd AS volume_variance_usd,

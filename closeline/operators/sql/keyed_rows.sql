@@ -10,7 +10,8 @@ SELECT 'fact_gl_actuals' AS table_name, entry_id::VARCHAR AS row_key,
 FROM fact_gl_actuals
 UNION ALL BY NAME
 SELECT 'fact_plan' AS table_name, account_id, department_id, region_id,
-       concat_ws('|', plan_version, scenario, month_start, ifnull(account_id, '<null>'), ifnull(department_id, '<null>'),
+       concat_ws('|', plan_version, scenario, month_start, ifnull(account_id, '<null>'),
+              ifnull(department_id, '<null>'),
                  ifnull(region_id, '<null>'), ifnull(business_line, '<null>')) AS row_key
 FROM fact_plan
 UNION ALL BY NAME

@@ -6,5 +6,6 @@ WITH laid_out AS (
 SELECT entry_id, month_start, account_id, amount_usd, running_total_usd, count(*)::INT AS hits
 FROM laid_out
 JOIN generate_series(1, 200) AS points(k)
-    ON 400 * running_total_usd >= (2 * k - 1) * whole AND 400 * (running_total_usd - abs(amount_usd)) < (2 * k - 1) * whole
+    ON 400 * running_total_usd >= (2 * k - 1) * whole
+        AND 400 * (running_total_usd - abs(amount_usd)) < (2 * k - 1) * whole
 GROUP BY ALL

@@ -6,6 +6,7 @@ WITH renewals AS (
 )
 SELECT month_start, segment, count(*) AS renewals_due, count(*) FILTER (balance = 0) AS renewals_lost,
        12 * sum(opening_mrr_usd) AS due_arr_usd, 12 * sum(if(balance = 0, opening_mrr_usd, 0)) AS lost_arr_usd,
-       12 * sum(balance) AS renewed_arr_usd, 12 * sum(if(balance > 0 AND shortfall > 0, shortfall, 0)) AS missed_uplift_arr_usd
+       12 * sum(balance) AS renewed_arr_usd,
+       12 * sum(if(balance > 0 AND shortfall > 0, shortfall, 0)) AS missed_uplift_arr_usd
 FROM renewals
 GROUP BY ALL

@@ -21,7 +21,8 @@ SELECT scenario, period_type, period_start, months_present, subscription_revenue
        total_revenue_usd - cost_of_subscription_usd - cost_of_services_usd AS gross_profit_usd,
        round((gross_profit_usd / nullif(total_revenue_usd, 0))::DECIMAL(28, 12), 4) AS gross_margin_pct,
        sales_marketing_usd, research_development_usd, general_administrative_usd,
-       gross_profit_usd - sales_marketing_usd - research_development_usd - general_administrative_usd AS adjusted_ebitda_usd,
+       gross_profit_usd - sales_marketing_usd - research_development_usd - general_administrative_usd
+           AS adjusted_ebitda_usd,
        round((adjusted_ebitda_usd / nullif(total_revenue_usd, 0))::DECIMAL(28, 12), 4) AS adjusted_ebitda_margin_pct,
        depreciation_amortization_usd,
        adjusted_ebitda_usd - depreciation_amortization_usd AS operating_income_usd

@@ -1,7 +1,8 @@
 WITH identities(check_name, allowed, residuals) AS (
     SELECT 'Region weights equal 1.0', 0.0001, [1 - sum(revenue_weight)] FROM dim_region
     UNION ALL SELECT 'MRR roll-forward', 0.011,
-        list((ending_mrr_usd + contraction_mrr_usd + churn_mrr_usd) - (opening_mrr_usd + new_mrr_usd + expansion_mrr_usd))
+        list((ending_mrr_usd + contraction_mrr_usd + churn_mrr_usd)
+            - (opening_mrr_usd + new_mrr_usd + expansion_mrr_usd))
     FROM fact_subscription_mrr
     UNION ALL SELECT 'invoice_outstanding_equation', 0.01, list(amount_paid_usd + outstanding_usd - invoice_amount_usd)
     FROM fact_invoice

@@ -8,7 +8,8 @@ projects AS (
 )
 SELECT table_name,
        CASE WHEN account_id IS NOT NULL AND account_id NOT IN (SELECT account_id FROM dim_account) THEN 'account_id'
-            WHEN department_id IS NOT NULL AND department_id NOT IN (SELECT department_id FROM dim_department) THEN 'department_id'
+            WHEN department_id IS NOT NULL AND department_id NOT IN (SELECT department_id FROM dim_department)
+                THEN 'department_id'
             WHEN region_id IS NOT NULL AND region_id NOT IN (SELECT region_id FROM dim_region) THEN 'region_id'
             WHEN customer_id IS NOT NULL AND customer_id NOT IN (FROM customers) THEN 'customer_id'
             WHEN project_id IS NOT NULL AND project_id NOT IN (FROM projects) THEN 'project_id'

@@ -1,6 +1,7 @@
 WITH booked AS (FROM $current_subscriptions),
 calendar AS (
-    SELECT customer_id, unnest(generate_series(min(month_start), DATE '2026-06-01', INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT customer_id, unnest(generate_series(min(month_start), DATE '2026-06-01', INTERVAL 1 MONTH))::DATE
+        AS month_start
     FROM booked GROUP BY customer_id
 ),
 balances AS (

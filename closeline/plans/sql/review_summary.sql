@@ -2,7 +2,8 @@ SELECT 'audit' AS stage, 'validation_report' AS output_name, count(*) AS row_cou
        count(*) FILTER (failing_rows > 0) AS failed_checks
 FROM $validation_report
 UNION ALL SELECT 'audit', 'source_audit_report', count(*), NULL FROM $declared_tables
-UNION ALL SELECT 'controls', 'close_control_report', count(*), count(*) FILTER (status = 'FAIL') FROM $close_control_report
+UNION ALL SELECT 'controls', 'close_control_report', count(*), count(*) FILTER (status = 'FAIL')
+FROM $close_control_report
 UNION ALL SELECT 'views', view_name[3:], row_count, NULL FROM $published_views
 UNION ALL SELECT 'analyses', 'pnl_scenario_comparison', count(*), NULL FROM $pnl_scenario_comparison
 UNION ALL SELECT 'analyses', 'variance_ranking', count(*), NULL FROM $variance_ranking

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from closeline import cli
@@ -29,3 +31,9 @@ def test_a_close_in_mid_month_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["variance_ytd", "--source", "unused", "--close", "2026-06-15"])
     assert "last day of a month" in capsys.readouterr().err
+
+
+def test_the_readme_names_every_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    commands = [name for name in {**cli.JOBS, **cli.REPORTS} if not name.startswith(("check_", "control_"))]
+    assert [name for name in commands if f"`{name}`" not in readme] == []

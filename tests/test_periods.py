@@ -1,8 +1,11 @@
+import inspect
 from datetime import date
 
 import pytest
 
+from closeline.cli import REPORTS
 from closeline.periods import Close, Period
+from closeline.workspace import concurrently
 
 
 def test_periods_follow_from_the_close_date():
@@ -23,3 +26,12 @@ def test_nothing_is_left_of_the_year_after_december():
 def test_a_close_is_a_month_end_within_the_history(day):
     with pytest.raises(ValueError):
         Close(day)
+
+
+@pytest.mark.parametrize("day", [date(2023, 1, 31), date(2025, 12, 31)], ids=["first month", "year end"])
+def test_every_dated_report_runs_at_the_edges_of_the_calendar(spark, data_dir, day):
+    dated = [run for run in REPORTS.values() if "close" in inspect.signature(run).parameters]
+    counts = concurrently(spark, lambda run: len(run(spark, f"{data_dir}/sf0.001", Close(day)).collect()), dated)
+    empty = {run.__name__ for run, count in zip(dated, counts) if not count}
+    assert not empty & {"variance_ytd", "customer_ttm_ranking", "churn_risk_scores", "cash_collection_forecast"}
+    assert ("revenue_retention" in empty) == ("statistical_forecast" in empty) == (day.year == 2023)

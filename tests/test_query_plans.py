@@ -1,16 +1,13 @@
 """Properties of the physical plans that decide whether a report still works on very large books."""
 
-import inspect
 import re
 
 import pytest
 
-from closeline import reports
+from closeline.cli import REPORTS
 from closeline.workspace import concurrently
 from tests.comparing import physical_plan
 
-REPORTS = dict(inspect.getmembers(reports, inspect.isfunction))
-
 
 def scans_of(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
