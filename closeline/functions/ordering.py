@@ -60,10 +60,11 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: s
 
 
 def with_neighbors(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """Per non-null key, in an `order` without ties: each row's `number` and the rows `before` and `after` it.
+    """The distinct rows, each with its `number` within its key and the rows `before` and `after` it.
 
-    This is an ordinary window unless some key is hot. Then each band is worked on its own, and the
-    runs that a band boundary cuts, at most two per band, are told what lies on the other side.
+    Keys may not be null, and rows that tie in `order` must be copies. This is an ordinary window unless
+    some key is hot. Then each band is worked on its own, and the runs that a band boundary cuts, at
+    most two per band, are told what lies on the other side.
     """
     whole_row = F.struct(*rows.columns)
 
@@ -76,9 +77,9 @@ def with_neighbors(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame
         }
 
     if not hot_keys(rows, key):
-        return rows.withColumns(neighbors(*key))
+        return rows.distinct().withColumns(neighbors(*key))
 
-    banded, run = _in_bands(rows, [*key, order]), ["_band", *key]
+    banded, run = _in_bands(rows.distinct(), [*key, order]), ["_band", *key]
     across = Window.partitionBy(*key).orderBy("_band")
     cut_runs = (
         banded.groupBy(*run)

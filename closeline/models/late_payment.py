@@ -41,13 +41,13 @@ def late_scores(books: Books, since: date) -> DataFrame:
     )
 
     log_odds = logistic.fit(records, FEATURES, "paid_late", weight="invoices").log_odds()
-    scored = lookup(invoices.where(f"issue_date >= {literal(since)}"), traits, "customer_id", "left")
-    for group in ("region_id", "customer_id"):
-        habits = materialize(_habits(records, group, log_odds))
-        records = lookup(records, habits, group, "left")
-        scored = lookup(scored, habits, group, "left")
-        log_odds += f" + coalesce({group}_habit, 0)"
-    return scored.selectExpr(
+    by_region = materialize(_habits(records, "region_id", log_odds))
+    log_odds += " + coalesce(region_id_habit, 0)"
+    by_customer = _habits(lookup(records, by_region, "region_id", "left"), "customer_id", log_odds)
+    log_odds += " + coalesce(customer_id_habit, 0)"
+
+    profiles = materialize(lookup(traits, by_region, "region_id", "left").join(by_customer, "customer_id", "full"))
+    return lookup(invoices.where(f"issue_date >= {literal(since)}"), profiles, "customer_id", "left").selectExpr(
         "invoice_id",
         "customer_id",
         "invoice_amount_usd",

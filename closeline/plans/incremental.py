@@ -69,7 +69,7 @@ def track_restatements(
 
 def merge_subscription_load(history: StoredTable, load: DataFrame, progress: Any = None) -> None:
     """Add a load's versions and renumber around them. Only the months that it touches are rewritten."""
-    versions = stack([*history.so_far(touched_by=load), load]).select(*VERSION_COLUMNS).distinct()
+    versions = stack([*history.so_far(touched_by=load), load]).select(*VERSION_COLUMNS)
     numbered = with_neighbors(versions, CUSTOMER_MONTH, "loaded_at").selectExpr(
         *CUSTOMER_MONTH,
         "loaded_at",
