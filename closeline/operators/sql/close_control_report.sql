@@ -2,10 +2,10 @@ WITH differences(control, difference) AS (
     SELECT control, sum(amount) FILTER (NOT in_ledger) - sum(amount) FILTER (in_ledger) FROM $tie_out_lines GROUP BY ALL
     UNION ALL SELECT scenario, count(DISTINCT month_start) - 12
     FROM (VALUES ('Budget'), ('Q2 Forecast')) AS plans(scenario) LEFT JOIN fact_plan USING (scenario) GROUP BY ALL
-    UNION ALL SELECT 'invoices', sum(invoice_amount_usd - (amount_paid_usd + outstanding_usd)) FROM fact_invoice
-    UNION ALL SELECT 'mrr', count(*) FILTER (sign(ending_mrr_usd) = -1) FROM fact_subscription_mrr
+    UNION ALL SELECT 'invoices', sum(invoice_amount_usd - amount_paid_usd - outstanding_usd) FROM fact_invoice
+    UNION ALL SELECT 'mrr', count(*) FILTER (ending_mrr_usd < 0) FROM fact_subscription_mrr
     UNION ALL SELECT 'hours',
-    count(*) FILTER (least(utilization_rate, 1 - utilization_rate, available_hours - billable_hours) < 0)
+    count(*) FILTER (utilization_rate < 0 OR utilization_rate > 1 OR billable_hours > available_hours)
     FROM fact_utilization_monthly
     UNION ALL SELECT 'links', count(*) FROM $audit_fk_violations
 ),
@@ -22,6 +22,6 @@ labels(control, check_order, check_name, tolerance, fix_location) AS (VALUES
     ('links', 9, 'Foreign key integrity', 0, 'database schema')
 )
 SELECT check_order, check_name, difference::DECIMAL(18, 2) AS difference, tolerance::DECIMAL(18, 2) AS tolerance,
-       if(difference BETWEEN -tolerance AND tolerance, 'PASS', 'FAIL') AS status, fix_location
+       if(abs(difference) <= tolerance, 'PASS', 'FAIL') AS status, fix_location
 FROM labels LEFT JOIN differences USING (control)
 ORDER BY 1

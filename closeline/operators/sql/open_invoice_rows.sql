@@ -1,5 +1,6 @@
 -- Invoice rows with a balance, a known customer and region, and their bucket.
-FROM (SELECT *, (as_of_date - due_date)::INT AS days_past_due FROM fact_invoice WHERE sign(outstanding_usd) = 1)
+SELECT *, (as_of_date - due_date)::INT AS days_past_due, $aging_bucket AS aging_bucket
+FROM fact_invoice
 JOIN dim_customer USING (customer_id)
 JOIN dim_region USING (region_id)
-JOIN $aging_buckets ON age = greatest(least(days_past_due, 91), 0)
+WHERE outstanding_usd > 0

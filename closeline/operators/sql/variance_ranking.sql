@@ -1,4 +1,4 @@
-SELECT row_number() OVER (ORDER BY -abs(favorable_variance_usd), pnl_line)::INT AS variance_rank, *,
-       if(sign(favorable_variance_usd) = -1, 'Unfavorable', 'Favorable') AS variance_status
+SELECT row_number() OVER (ORDER BY abs(favorable_variance_usd) DESC, pnl_line)::INT AS variance_rank, *,
+       if(favorable_variance_usd >= 0, 'Favorable', 'Unfavorable') AS variance_status
 FROM $variance_ytd
-ORDER BY 1
+ORDER BY variance_rank
