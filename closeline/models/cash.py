@@ -16,9 +16,6 @@ from closeline.workspace import materialize
 TIERS = ("A", "B", "C")
 TIER = "credit_risk_tier"
 
-# Ages are days past due. Everything earlier than this is treated as this one day.
-EARLIEST_AGE = -90
-
 # A tier's payment rate on a day leans on the rate of all tiers as if it had this many more invoices.
 POOLING_INVOICES = 20
 
@@ -32,30 +29,24 @@ def collection_forecast(books: Books, close: Close, write_off_days: int = 365) -
     A Kaplan-Meier curve per tier gives the share of invoices still unpaid at each age, counting open
     invoices for as long as they have been watched. Each open balance then follows that curve from
     its present age. What is unpaid `write_off_days` after its due date is written off, at once if it
-    is that old already. Every week foots to the cent.
+    is that old already. The weeks go on until the last invoice is settled, and each foots to the cent.
 
     Payments after the close are ignored, so an earlier close date gives a backtest. An invoice
     without a due date is aged from its issue date, and one with neither counts as too old to collect.
     """
     ages = materialize(_invoices_by_age(books, close, write_off_days))
-    weeks = (write_off_days - EARLIEST_AGE) // 7 + 1
-
-    def unpaid_at(age: str) -> str:
-        return f"unpaid[least({age}, {write_off_days}) - {literal(EARLIEST_AGE)}]"
-
-    still_unpaid = f"balance * {unpaid_at('age + 7 * week_no')} / {unpaid_at('age')}"
-    positions = (
-        ages.where("balance > 0")
-        .join(_unpaid_curves(ages, write_off_days), TIER)
-        .selectExpr("*", f"explode(sequence(1, {weeks})) AS week_no")
-        .groupBy(TIER, "week_no")
-        .agg(
-            total("balance").alias("at_close"),
-            to_cents(f"sum({still_unpaid})").alias("uncollected"),
-            to_cents(f"sum(IF(age + 7 * week_no >= {write_off_days}, {still_unpaid}, 0))").alias("written_off"),
-        )
+    weekly = _weekly_flows(ages, write_off_days)
+    by_week, tier = Window.partitionBy(TIER).orderBy("week_no"), Window.partitionBy(TIER)
+    later = tier.orderBy(F.desc("week_no")).rowsBetween(Window.unboundedPreceding, -1)
+    outlook = {
+        "at_close": F.sum("balance").over(tier),
+        "lost": F.sum("write_off").over(tier),
+        **{f"later_{flow}": F.coalesce(F.sum(flow).over(later), F.lit(0)) for flow in ("receipt", "write_off")},
+    }
+    # Rounding the positions rather than the flows makes the weeks add up.
+    positions = weekly.withColumns(outlook).withColumns(
+        {"uncollected": to_cents("lost + later_receipt"), "written_off": to_cents("lost - later_write_off")}
     )
-    by_week = Window.partitionBy(TIER).orderBy("week_no")
     week_before = {
         "uncollected_before": F.coalesce(F.lag("uncollected").over(by_week), "at_close"),
         "written_off_before": F.lag("written_off", 1, 0).over(by_week),
@@ -72,8 +63,33 @@ def collection_forecast(books: Books, close: Close, write_off_days: int = 365) -
     return shaped(flows.where("opening_ar_usd > 0"), CASH).orderBy("week_no", TIER)
 
 
+def _weekly_flows(ages: DataFrame, write_off_days: int) -> DataFrame:
+    """Per tier and week, without gaps: the expected `receipt` and `write_off`, and the `balance` whose time is up."""
+
+    def week_of(age: str) -> str:
+        return f"int(greatest(ceil(({age} - age) / 7), 1)) AS week_no"
+
+    balances = (
+        ages.where("balance > 0")
+        .join(_payment_curves(ages), TIER)
+        .selectExpr("*", "balance / coalesce(array_min(filter(curve, step -> step.age <= age).unpaid), 1) AS exposure")
+    )
+    receipts = balances.selectExpr("*", "explode(filter(curve, step -> step.age > age)) AS step").selectExpr(
+        TIER, week_of("step.age"), "exposure * step.paying AS receipt"
+    )
+    write_offs = balances.selectExpr(
+        TIER, week_of(str(write_off_days)), "exposure * coalesce(array_min(curve.unpaid), 1) AS write_off", "balance"
+    )
+    youngest = ages.where("balance > 0").groupBy(TIER).agg(F.min("age").alias("age"))
+    every_week = youngest.selectExpr(TIER, week_of(str(write_off_days))).selectExpr(
+        TIER, "explode(sequence(1, week_no)) AS week_no"
+    )
+    flows = stack([receipts, write_offs, every_week]).groupBy(TIER, "week_no")
+    return flows.agg(*[F.sum(name).alias(name) for name in ("receipt", "write_off", "balance")])
+
+
 def _invoices_by_age(books: Books, close: Close, oldest: int) -> DataFrame:
-    """Per tier and age: invoices `paid` at that age, invoices `last_seen` at it, and the open `balance`."""
+    """Per tier and days past due: invoices `paid` at that age, invoices `last_seen` at it, and the open `balance`."""
     day = literal(close.day)
     spelled = f"upper(trim({TIER}))"
     tiers = books.customers.selectExpr("customer_id", f"{spelled} AS {TIER}").where(one_of(TIER, *TIERS))
@@ -89,7 +105,7 @@ def _invoices_by_age(books: Books, close: Close, oldest: int) -> DataFrame:
             "IF(is_paid, 0, IF(paid_date IS NULL, outstanding_usd, invoice_amount_usd)) AS balance",
         )
         .where("balance > 0 OR (is_paid AND invoice_amount_usd > 0 AND coalesce(due_date, issue_date) IS NOT NULL)")
-        .groupBy(TIER, F.expr(f"least(greatest({age}, {EARLIEST_AGE}), {oldest}) AS age"))
+        .groupBy(TIER, F.expr(f"least({age}, {oldest}) AS age"))
         .agg(
             F.expr(f"count_if(is_paid AND {age} <= {oldest}) AS paid"),
             F.expr("count(*) AS last_seen"),
@@ -98,23 +114,23 @@ def _invoices_by_age(books: Books, close: Close, oldest: int) -> DataFrame:
     )
 
 
-def _unpaid_curves(ages: DataFrame, oldest: int) -> DataFrame:
-    """Per tier, the array `unpaid`: the share of invoices not yet paid at each age from EARLIEST_AGE."""
-    every_age = ages.sparkSession.range(EARLIEST_AGE, oldest + 1, numPartitions=1).select(
-        F.expr("int(id) AS age"), F.explode(F.lit([*TIERS, UNKNOWN])).alias(TIER)
-    )
+def _payment_curves(ages: DataFrame) -> DataFrame:
+    """Per tier, the `curve`: for each `age` at which anyone has paid, the shares `paying` then and left `unpaid`."""
+    every_age = ages.select("age", F.explode(F.lit([*TIERS, UNKNOWN])).alias(TIER))
     oldest_first = Window.partitionBy(TIER).orderBy(F.desc("age"))
     all_tiers = Window.partitionBy("age")
     # The extra invoice in the divisor keeps every rate below 1, so that no curve falls to zero.
     pooled_rate = F.sum("paid").over(all_tiers) / (F.sum("at_risk").over(all_tiers) + 1)
-    stays_unpaid = f"1 - (paid + {POOLING_INVOICES} * pooled_rate) / (at_risk + {POOLING_INVOICES})"
+    rate = f"(paid + {POOLING_INVOICES} * pooled_rate) / (at_risk + {POOLING_INVOICES})"
     return (
         stack([ages, every_age])
         .groupBy(TIER, "age")
         .agg(F.expr("coalesce(sum(paid), 0) AS paid"), F.expr("coalesce(sum(last_seen), 0) AS last_seen"))
         .withColumn("at_risk", F.sum("last_seen").over(oldest_first))
         .withColumn("pooled_rate", pooled_rate)
-        .withColumn("share", F.product(F.expr(stays_unpaid)).over(Window.partitionBy(TIER).orderBy("age")))
+        .withColumn("rate", F.expr(rate))
+        .withColumn("unpaid", F.product(1 - F.col("rate")).over(Window.partitionBy(TIER).orderBy("age")))
+        .withColumn("paying", F.expr("unpaid / (1 - rate) * rate"))
         .groupBy(TIER)
-        .agg(F.expr("sort_array(collect_list(struct(age, share))).share AS unpaid"))
+        .agg(F.expr("collect_list(IF(rate > 0, struct(age, paying, unpaid), NULL)) AS curve"))
     )

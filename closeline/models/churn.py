@@ -18,9 +18,6 @@ from closeline.workspace import concurrently, materialize
 HORIZON_MONTHS = 12
 MONTHS_BETWEEN_EXAMPLES = 6
 
-# The horizons of successive snapshots overlap, so each is only partly new evidence.
-EXAMPLE_WEIGHT = MONTHS_BETWEEN_EXAMPLES / HORIZON_MONTHS
-
 FEATURES = {
     **logistic.CUSTOMER_TRAITS,
     "size": "ln(double(balance))",
@@ -33,19 +30,26 @@ FEATURES = {
 SCORES = "as_of_month date, customer_id string, arr_usd decimal(18,2), churned boolean, churn_probability double"
 
 
-def risk_scores(books: Books, close: Close) -> DataFrame:
+def risk_scores(books: Books, close: Close, months_between_examples: int = MONTHS_BETWEEN_EXAMPLES) -> DataFrame:
     """Churn probabilities as of the close, and as of a year earlier together with what then happened.
 
     The earlier scores are a backtest. Each of the two dates has its own model, which learns from
     older snapshots of the customer base whose outcomes were known by that date.
+
+    `months_between_examples` bounds the training rows: every customer is an example once per so many
+    months, and 1 takes all months. Features and scores always cover every month and customer.
     """
+    if months_between_examples < 1:
+        raise ValueError("months_between_examples must be at least 1")
+    # The horizons of successive snapshots overlap, so each is only partly new evidence.
+    weight = min(months_between_examples / HORIZON_MONTHS, 1.0)
     scored_months = (add_months(close.month, -HORIZON_MONTHS), close.month)
-    learn_from = {as_of: training_months(close, as_of) for as_of in scored_months}
+    learn_from = {as_of: training_months(close, as_of, months_between_examples) for as_of in scored_months}
     snapshots = materialize(_snapshots(books, close, sorted(set(scored_months).union(*learn_from.values()))))
 
     def log_odds(as_of: date) -> str:
         examples = snapshots.where(one_of("as_of_month", *learn_from[as_of]))
-        model = logistic.fit(examples, FEATURES, "churned", weight=literal(EXAMPLE_WEIGHT))
+        model = logistic.fit(examples, FEATURES, "churned", weight=literal(weight))
         return f"WHEN {literal(as_of)} THEN {model.log_odds()}"
 
     by_month = f"CASE as_of_month {' '.join(concurrently(books.spark, log_odds, scored_months))} END"
@@ -55,10 +59,10 @@ def risk_scores(books: Books, close: Close) -> DataFrame:
     return shaped(scores, SCORES)
 
 
-def training_months(close: Close, as_of: date) -> list[date]:
+def training_months(close: Close, as_of: date, step: int) -> list[date]:
     """The latest month whose outcome is known by `as_of`, and earlier ones back to the start of the books."""
     months = [add_months(as_of, -HORIZON_MONTHS)]
-    while (earlier := add_months(months[-1], -MONTHS_BETWEEN_EXAMPLES)) >= close.history_start:
+    while (earlier := add_months(months[-1], -step)) >= close.history_start:
         months.append(earlier)
     return months
 

@@ -12,9 +12,6 @@ from closeline.sources.books import CODES, Books
 # How far the level follows each month's surprise. Every series takes the one that fits it best.
 SMOOTHING_CHOICES = (0.1, 0.2, 0.35, 0.5, 0.7, 0.9)
 
-# A month beyond this multiple of its series' upper quartile is taken for a one-off and cut back.
-SPIKE_MULTIPLE = 2
-
 FORECAST = """account_id string, department_id string, region_id string, month_start date, run string,
     actual_usd decimal(18,2), predicted_usd decimal(18,2)"""
 
@@ -26,7 +23,8 @@ def forecast_ledger(books: Books, close: Close) -> DataFrame:
     beside them. The run 'forecast' predicts the open months from the close.
 
     The model is exponential smoothing with drift. Drift is the median year-on-year change, which
-    neither seasons nor one-offs disturb. A series is one short array, with an element per month.
+    neither seasons nor one-offs disturb. The level is fitted to running medians of three months, which
+    pass over a lone spike and follow a change of any size that lasts. A series is one short array.
     """
     closed, still_open = close.year_to_date, close.rest_of_year
     series = (
@@ -70,10 +68,12 @@ def _with_fit(rows: DataFrame) -> DataFrame:
             fit.error + abs(amount - fit.level - drift) AS error,
             fit.level + drift + smoothing * (amount - fit.level - drift) AS level))"""
     choices = ", ".join(map(literal, SMOOTHING_CHOICES))
+    inner_month = _median("get(history, i - 1)", "amount", "get(history, i + 1)")
+    # The last month has no successor, so the trend of the two before it stands in (Tukey's end rule).
+    last_month = _median("get(medians, i - 1)", "amount", "3 * get(medians, i - 1) - 2 * get(medians, i - 2)")
     steps = {
-        "sizes": "sort_array(filter(transform(history, amount -> abs(amount)), size -> size > 0))",
-        "ceiling": f"{SPIKE_MULTIPLE} * get(sizes, int(size(sizes) * 0.75))",
-        "cleaned": "transform(history, amount -> greatest(least(amount, ceiling), -ceiling))",
+        "medians": f"transform(history, (amount, i) -> {inner_month})",
+        "cleaned": f"transform(medians, (amount, i) -> IF(i = size(history) - 1, {last_month}, amount))",
         "changes": "sort_array(array_compact(transform(cleaned, (amount, i) -> amount - get(cleaned, i - 12))))",
         "drift": "coalesce(get(changes, int(size(changes) / 2)) / 12, 0)",
         "level": f"array_min(transform(array({choices}), smoothing -> {smooth})).level",
@@ -81,3 +81,8 @@ def _with_fit(rows: DataFrame) -> DataFrame:
     for name, expression in steps.items():
         rows = rows.withColumn(name, F.expr(expression))
     return rows
+
+
+def _median(before: str, amount: str, after: str) -> str:
+    """The middle one of three amounts, or `amount` if it lacks a neighbor."""
+    return f"IF(isnull({before}) OR isnull({after}), {amount}, sort_array(array({before}, {amount}, {after}))[1])"

@@ -46,8 +46,10 @@ def altered(original: Books, table: schema.Table, rows) -> Books:
     return Books.of(original.spark, {**{each.name: original.table(each) for each in schema.TABLES}, table.name: rows})
 
 
-def test_churn_backtest_beats_the_credit_tier(real):
-    assert_beats_the_credit_tier(churn.risk_scores(real, DEFAULT_CLOSE), real, "churned", "churn_probability")
+@pytest.mark.parametrize("months_between_examples", [churn.MONTHS_BETWEEN_EXAMPLES, 1])
+def test_churn_backtest_beats_the_credit_tier(real, months_between_examples):
+    scores = churn.risk_scores(real, DEFAULT_CLOSE, months_between_examples)
+    assert_beats_the_credit_tier(scores, real, "churned", "churn_probability")
 
 
 def test_churn_backtest_does_not_see_the_future(spark, data_dir):
@@ -128,6 +130,18 @@ def test_the_backtest_continues_a_trend_without_seeing_this_year(books):
     assert [row[2:] for row in rows[12:]] == [("backtest", 0, 0)] * 6 + [("forecast", None, 0)] * 6
 
 
+@pytest.mark.parametrize(
+    ("raised_months", "expected"),
+    [(range(33, 42), 10_000), ([30], 1000), ([40], 1000), ([41], 1000)],
+    ids=["lasting step", "earlier spike", "recent spike", "spike in the last month"],
+)
+def test_the_forecast_follows_a_lasting_step_but_not_a_lone_spike(books, raised_months, expected):
+    amounts = {add_months(date(2023, 1, 1), n): 10_000 if n in raised_months else 1000 for n in range(42)}
+    ledger = [{"month_start": month, "amount_usd": amount} for month, amount in amounts.items()]
+    predicted = forecasting.forecast_ledger(books(ledger=ledger), DEFAULT_CLOSE).where("run = 'forecast'")
+    assert plain(predicted, "predicted_usd") == pytest.approx([expected] * 6, rel=0.01)
+
+
 def test_margin_regression_equals_least_squares_on_the_rows(spark, source):
     folder = source(**awkward_rows(seed=7))
     observations = duck(folder).sql(
@@ -191,6 +205,15 @@ def test_cash_arrives_when_customers_usually_pay_and_stale_debts_are_written_off
     assert second.expected_receipts_usd > 99
 
 
+def test_an_invoice_that_is_due_far_ahead_is_collected_near_its_due_date(books):
+    habit = [{"due_date": "2026-01-01", "paid_date": "2026-01-11", "invoice_amount_usd": 1}] * 500
+    far_off = {"due_date": "2027-03-31", "outstanding_usd": 100}
+    weeks = cash.collection_forecast(books(invoices=[*habit, far_off]), DEFAULT_CLOSE).collect()
+    (paid,) = [week for week in weeks if week.expected_receipts_usd]
+    assert paid.week_start <= date(2027, 4, 10) <= paid.week_end and paid.expected_receipts_usd > 99
+    assert [week.week_no for week in weeks] == list(range(1, len(weeks) + 1)) and weeks[-1].closing_ar_usd == 0
+
+
 def test_receipts_and_write_offs_use_up_the_open_balance(hostile):
     latest = {row.invoice_id: row for row in sorted(hostile.invoices.collect(), key=lambda row: row.as_of_date)}
     open_balance = sum(
