@@ -1,8 +1,10 @@
 """Small metadata operations on any file system that Spark can read: HDFS, object stores or local disk."""
 
 import json
+import re
 import uuid
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,25 @@ def remove(spark: SparkSession, folder: str) -> None:
     system.delete(location, True)
 
 
+def put_in_place(spark: SparkSession, new_file: str, path: str) -> None:
+    """Make `new_file` the content of `path`, in one step where the file system allows."""
+    (_, source), (system, target) = _locate(spark, new_file), _locate(spark, path)
+    context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), system.getConf())
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    context.rename(system.makeQualified(source), system.makeQualified(target), options)
+
+
+def parquet_columns(spark: SparkSession, file_uri: str) -> set[str]:
+    """The columns of one Parquet file in lower case, those in its folders' names included. Reads only the footer."""
+    _, location = _locate(spark, unquote(file_uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    stored = reader.readFooter(spark._jsc.hadoopConfiguration(), location).getFileMetaData().getSchema().toString()
+    in_file = re.findall(r"^  (?:optional|required) \S+ (\w+)(?: \(| =|;)", stored, re.MULTILINE)
+    return {name.lower() for name in [*in_file, *re.findall(r"/(\w+)=", file_uri)]}
+
+
 def footprint(spark: SparkSession, path: str) -> Footprint:
     system, location = _locate(spark, path)
     content = system.getContentSummary(location)
@@ -56,13 +77,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
+    create_text(spark, path, json.dumps(content, indent=1))
+
+
+def create_text(spark: SparkSession, path: str, content: str) -> None:
     """Create a file that appears whole or not at all. An existing file is an error and stays as it is."""
     folder, name = path.rsplit("/", 1)
     system, target = _locate(spark, path)
     _, pending = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
     stream = system.create(pending, False)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(content.encode())
     finally:
         stream.close()
     if system.exists(target) or not system.rename(pending, target):

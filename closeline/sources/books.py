@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from closeline import files
 from closeline.chart import DEFAULT_CHART, Chart
+from closeline.functions.frames import stack
 from closeline.functions.joins import estimated_bytes
 from closeline.sources import schema
 from closeline.sources.schema import Table
@@ -20,6 +21,10 @@ CODE_TABLE_BYTES = 8 * 1024 * 1024
 CODES = ("account_id", "department_id", "region_id")
 
 
+class MissingColumns(ValueError):
+    """A source file does not have all the columns that its table declares."""
+
+
 def table_path(spark: SparkSession, folder: str, table: Table) -> str:
     """Where a table's Parquet lies: `<name>.parquet`, or the current state of a loaded table `<name>`."""
     plain = f"{folder}/{table.name}.parquet"
@@ -29,6 +34,21 @@ def table_path(spark: SparkSession, folder: str, table: Table) -> str:
     return location
 
 
+def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """A table's Parquet files with the declared columns, in the declared order, however they are partitioned.
+
+    Spark fills a column that the files lack with nulls, which would pass every control. The first
+    and the last file are therefore checked, and a missing column is an error.
+    """
+    rows = spark.read.schema(table.ddl).parquet(path)
+    listed = rows._jdf.inputFiles()
+    for file in {listed[0], listed[-1]} if listed else ():
+        present = files.parquet_columns(spark, file)
+        if missing := [column for column in table.columns if column not in present]:
+            raise MissingColumns(f"{table.name} lacks {', '.join(missing)} in {file}")
+    return rows.selectExpr(*table.columns)
+
+
 def read_chart(spark: SparkSession, folder: str) -> Chart:
     """The default chart, with whichever fields an optional `chart.json` in `folder` sets."""
     path = f"{folder}/{CHART_FILE}"
@@ -58,11 +78,8 @@ class Books:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Books:
         """Books in a folder of Parquet tables, read with their declared schemas and the folder's chart."""
-
-        def load(table: Table) -> DataFrame:
-            return spark.read.schema(table.ddl).parquet(table_path(spark, folder, table))
-
-        return cls(spark, load, read_chart(spark, folder))
+        chart = read_chart(spark, folder)
+        return cls(spark, lambda table: read_table(spark, table_path(spark, folder, table), table), chart)
 
     @classmethod
     def of(cls, spark: SparkSession, frames: Mapping[str, DataFrame], chart: Chart = DEFAULT_CHART) -> Books:
@@ -74,8 +91,11 @@ class Books:
 
     def with_plan_versions(self, *versions: str) -> Books:
         """The same books with only these plan versions, for plans whose versions are alternatives, not parts."""
-        chosen = self.plan.where(F.col("plan_version").isin(*versions))
-        return Books(self.spark, lambda table: chosen if table is schema.PLAN else self.table(table), self.chart)
+        return self.with_tables({schema.PLAN: self.plan.where(F.col("plan_version").isin(*versions))})
+
+    def with_tables(self, others: Mapping[Table, DataFrame]) -> Books:
+        """The same books with `others` standing in for some tables."""
+        return Books(self.spark, lambda table: others[table] if table in others else self.table(table), self.chart)
 
     def table(self, table: Table) -> DataFrame:
         return self._load(table)
@@ -96,6 +116,15 @@ class Books:
             .join(self.regions, "region_id")
         )
 
+    @cached_property
+    def known_codes(self) -> dict[str, list[str]] | None:
+        """The ids in each of the three code tables, by column; None if any is too large to fetch."""
+        keys = {code: self.table(schema.DIMENSION_BY_KEY[code]).select(code) for code in CODES}
+        if any(estimated_bytes(ids) > CODE_TABLE_BYTES for ids in keys.values()):
+            return None
+        rows = stack(keys.values()).collect()
+        return {code: [row[code] for row in rows if row[code] is not None] for code in CODES}
+
     @cached_property
     def accounts(self) -> DataFrame:
         return self.code_table(schema.ACCOUNTS)
@@ -144,6 +173,14 @@ class Books:
     def invoices(self) -> DataFrame:
         return self.table(schema.INVOICES)
 
+    @property
+    def payments(self) -> DataFrame:
+        return self.table(schema.PAYMENTS)
+
+    @property
+    def budget_drivers(self) -> DataFrame:
+        return self.table(schema.BUDGET_DRIVERS)
+
 
 def _conformed(rows: DataFrame, table: Table) -> DataFrame:
     present = [(column, kind) for column, kind in table.columns.items() if column in rows.columns]

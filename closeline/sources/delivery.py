@@ -6,6 +6,7 @@
 Quoted fields may span lines, so a file cannot be split. Large tables should come as many files.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -13,14 +14,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeline import files
-from closeline.functions.expressions import literal
 from closeline.sources.books import Books
-from closeline.sources.schema import MOMENT_PATTERN, TABLES, Table
+from closeline.sources.schema import DATE, MOMENT, MOMENT_PATTERN, TABLES, TEXT, Table
 from closeline.sources.stored import Snapshot, StoredTable
 from closeline.workspace import concurrently, rows_per_file
 
 MANIFEST = "manifest.json"
-FINE_DECIMAL = "decimal(28,8)"
+
+# What a whole field must look like, by type. Times are ISO 8601 without a zone, to the microsecond.
+_DAY = r"\d{4}-\d\d-\d\d"
+FIELD_PATTERNS = {
+    "int": r"[+-]?\d+",
+    "bigint": r"[+-]?\d+",
+    DATE: _DAY,
+    MOMENT: _DAY + r"[T ]\d\d:\d\d(:\d\d(\.\d{1,6}0*)?)?",
+}
 
 # RFC 4180 in UTF-8, for writing and for reading: quotes are doubled, backslashes and spaces are
 # ordinary characters, and a wrong header or an unreadable record is an error.
@@ -57,13 +65,12 @@ def write_delivery(books: Books, folder: str, tables: Sequence[Table] = TABLES)
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Headed CSV with a table's declared types. An empty field, quoted or not, is null.
 
-    Spark would round a number with too many decimal places in silence, so numbers are read more
-    finely than declared and must then fit.
+    Spark's own parsers read `12,50` as 1250, round surplus decimals and complete partial dates. Fields
+    are therefore read as text, and one that does not spell a value of its type exactly is an error.
     """
-    decimals = {column: kind for column, kind in table.columns.items() if kind.startswith("decimal")}
-    as_read = replace(table, columns={**table.columns, **dict.fromkeys(decimals, FINE_DECIMAL)})
-    rows = spark.read.schema(as_read.ddl).options(**CSV_DIALECT).csv(path)
-    return rows.withColumns({column: _fitted(table, column, kind) for column, kind in decimals.items()})
+    as_text = replace(table, columns=dict.fromkeys(table.columns, TEXT))
+    rows = spark.read.schema(as_text.ddl).options(**CSV_DIALECT).csv(path)
+    return rows.withColumns({name: _parsed(table, name, kind) for name, kind in table.columns.items() if kind != TEXT})
 
 
 def load_delivery(spark: SparkSession, delivery: str, output: str, tables: Sequence[Table] = TABLES) -> Books:
@@ -86,6 +93,12 @@ def load_delivery(spark: SparkSession, delivery: str, output: str, tables: Seque
     return Books.open(spark, output)
 
 
-def _fitted(table: Table, column: str, kind: str) -> Column:
-    complaint = f"concat({literal(f'{table.name}.{column} does not fit {kind}: ')}, {column})"
-    return F.expr(f"IF(try_cast({column} AS {kind}) <=> {column}, CAST({column} AS {kind}), raise_error({complaint}))")
+def _parsed(table: Table, column: str, kind: str) -> Column:
+    if decimal := re.fullmatch(r"decimal\(\d+,(\d+)\)", kind):
+        pattern = rf"[+-]?(?=\.?\d)\d*(\.\d{{0,{decimal[1]}}}0*)?"
+    else:
+        pattern = FIELD_PATTERNS[kind]
+    field = F.col(column)
+    value = F.when(field.rlike(rf"\A{pattern}\z"), field.try_cast(kind))
+    complaint = F.concat(F.lit(f"{table.name}.{column} does not fit {kind}: "), field)
+    return F.when(field != "", F.coalesce(value, F.raise_error(complaint)))

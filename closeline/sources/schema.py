@@ -1,4 +1,4 @@
-"""Declared columns, keys and links of the twelve source tables.
+"""Declared columns, keys and links of the twelve source tables and the two side feeds.
 
 Parquet enforces none of these. Readers apply the types, and the audit measures the rest.
 """
@@ -258,6 +258,34 @@ INVOICES = Table(
     },
 )
 
+PAYMENTS = Table(
+    "fact_payment",
+    key=("payment_id",),
+    required=("payment_id",),
+    columns={"payment_id": "bigint", "invoice_id": TEXT, "customer_id": TEXT, "paid_date": DATE, "amount_usd": AMOUNT},
+)
+
+BUDGET_DRIVERS = Table(
+    "fact_budget_driver",
+    key=("driver_id",),
+    required=("driver_id", "plan_version", "month_start"),
+    columns={
+        "driver_id": "bigint",
+        "plan_version": TEXT,
+        "month_start": DATE,
+        "region_id": TEXT,
+        "opening_mrr_usd": AMOUNT,
+        "new_mrr_usd": AMOUNT,
+        "expansion_mrr_usd": AMOUNT,
+        "contraction_mrr_usd": AMOUNT,
+        "churn_mrr_usd": AMOUNT,
+        "new_project_revenue_usd": AMOUNT,
+    },
+)
+
+# Only the reports that read these need them. They are not part of the audit, the controls or a delivery.
+SIDE_FEEDS = (PAYMENTS, BUDGET_DRIVERS)
+
 # Parents come before their children.
 DIMENSIONS = (ACCOUNTS, DEPARTMENTS, REGIONS, CUSTOMERS, PROJECTS)
 FACTS = (LEDGER, PLAN, SUBSCRIPTIONS, HEADCOUNT, UTILIZATION, PROJECT_FINANCIALS, INVOICES)

@@ -23,6 +23,8 @@ ROWS = {
     "utilization": 150,
     "project_financials": 400,
     "invoices": 400,
+    "payments": 600,
+    "budget_drivers": 150,
 }
 
 # Rows that agree in these columns must be copies of each other.
@@ -30,6 +32,8 @@ IDENTITY = {
     schema.LEDGER: ("entry_id",),
     schema.SUBSCRIPTIONS: ("customer_id", "month_start", "loaded_at"),
     schema.INVOICES: ("invoice_id", "as_of_date"),
+    schema.PAYMENTS: ("payment_id",),
+    schema.BUDGET_DRIVERS: ("driver_id",),
 }
 
 CLOSE = date(2026, 6, 30)
@@ -69,6 +73,8 @@ POOLS = {
     "fte": ["1", "1", "0.25", "0.05", "0", "-1", "1.01"],
     "utilization_rate": ["0", "0.5", "1", "1.0001", "-0.0001"],
     "entry_id": [n * 37 - 5000 for n in range(6000)],
+    "payment_id": range(2000),
+    "driver_id": range(500),
     "posted_at": ["2026-04-30 23:59:59.999999", "2026-05-01", "2026-06-05 23:59:59", "2026-06-06", "2026-07-06"],
     "loaded_at": ["2026-04-30 23:59:59.999999", "2026-05-01", "2026-05-01 00:00:00.000001", "2026-07-02"],
 }
@@ -89,6 +95,9 @@ def _table_rows(rng: random.Random, table: Table, count: int) -> list[dict]:
         chained = rows[:150]
         for row in chained[:140]:
             row["corrects_entry_id"] = rng.choice([other["entry_id"] for other in chained] + [row["entry_id"], 1] * 3)
+    if table is schema.PAYMENTS:
+        for row in rows[::2]:
+            row["invoice_id"] = rng.choice([None, "", "unknown"])
     rows += rng.choices(rows, k=count // 10)
     if table in IDENTITY:
         first = {}

@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import DataFrame
 
-from closeline.sources.schema import TABLES
+from closeline.sources.schema import SIDE_FEEDS, TABLES
 
 
 def plain(rows: DataFrame, *columns: str) -> list:
@@ -33,7 +33,7 @@ def physical_plan(rows: DataFrame) -> str:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view of each source table in `folder`."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in TABLES + SIDE_FEEDS:
         connection.read_parquet(f"{folder}/{table.name}.parquet").create_view(table.name)
     return connection
 

@@ -29,6 +29,8 @@ TABLES = {
     "utilization": schema.UTILIZATION,
     "project_financials": schema.PROJECT_FINANCIALS,
     "invoices": schema.INVOICES,
+    "payments": schema.PAYMENTS,
+    "budget_drivers": schema.BUDGET_DRIVERS,
 }
 
 ACCOUNTS = {
@@ -72,6 +74,8 @@ DEFAULTS = {
     "customer_id": "C1",
     "project_id": "P1",
     "entry_id": "{n}",
+    "payment_id": "{n}",
+    "driver_id": "{n}",
     "employee_id": "E{n}",
     "invoice_id": "INV{n}",
     "account_name": "Account {n}",
@@ -97,7 +101,7 @@ DEFAULTS = {
 
 
 def write_books(folder: Path, **rows_by_table: Iterable[Mapping]) -> str:
-    """Write all twelve tables. Facts that are not given are empty; dimensions have the standard rows."""
+    """Write all tables. Facts that are not given are empty; dimensions have the standard rows."""
     assert rows_by_table.keys() <= TABLES.keys()
     for name, table in TABLES.items():
         write_table(folder / f"{table.name}.parquet", table, rows_by_table.get(name, STANDARD_ROWS.get(name, [])))
