@@ -1,21 +1,23 @@
 """Stored tables that are kept up to date load by load instead of being rebuilt.
 
 Each `merge_...` function applies one load and can be repeated without effect. Each job cuts a
-source table into its loads and applies those that are new, or have grown, since the last commit.
+source table into its loads and applies those that are new, or whose content has changed, since the last commit.
 """
 
+import math
 from collections.abc import Iterator
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from closeline.functions.expressions import literal, one_of
 from closeline.functions.frames import stack
+from closeline.functions.joins import estimated_bytes
 from closeline.functions.money import MONEY, total
 from closeline.functions.ordering import with_neighbors
-from closeline.operators.receivables import current_invoices
 from closeline.operators.subscriptions import CUSTOMER_MONTH
 from closeline.periods import DEFAULT_CLOSE, add_months
 from closeline.sources.books import CODES, Books
@@ -25,22 +27,45 @@ from closeline.workspace import materialize, new_folder
 # Everything that arrived before this month is taken on as one first load.
 FIRST_MONTHLY_LOAD = add_months(DEFAULT_CLOSE.month, -1)
 
+# Invoices are stored in buckets by the hash of their id, so that a merge rewrites only those that it changes.
+INVOICE_BUCKET_BYTES = 256 << 20
+MIN_INVOICE_BUCKETS = 8
+
 VERSION_COLUMNS = (*CUSTOMER_MONTH, "loaded_at", "ending_mrr_usd", "recognized_revenue_usd")
 
 
-def upsert_invoices(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep and return `current_invoices`, with each invoice's latest snapshot. An as-of date is one delivery."""
-    table = StoredTable(spark, f"{output or new_folder(spark, 'invoices')}/current_invoices")
+def upsert_invoices(
+    spark: SparkSession, source: str, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Keep and return `current_invoices`, with each invoice's latest snapshot. An as-of date is one delivery.
+
+    The first run fixes the number of `buckets`, by default from the size of the source.
+    """
+    path = f"{output or new_folder(spark, 'invoices')}/current_invoices"
     invoices = Books.open(spark, source).invoices
-    for as_of, progress in _pending_loads(table, invoices, "as_of_date"):
-        merge_invoice_delivery(table, invoices.where(one_of("as_of_date", as_of)), progress)
-    return table.read()
+    buckets = buckets or max(math.ceil(estimated_bytes(invoices) / INVOICE_BUCKET_BYTES), MIN_INVOICE_BUCKETS)
+    for as_of, progress in _pending_loads(StoredTable(spark, path), invoices, "as_of_date"):
+        merge_invoice_delivery(path, invoices.where(one_of("as_of_date", as_of)), buckets, progress)
+    return StoredTable(spark, path).read().drop("bucket")
 
 
-def merge_invoice_delivery(table: StoredTable, delivery: DataFrame, progress: Any = None) -> None:
-    """Insert new invoices and replace those that the delivery has a later snapshot of. Others stay."""
-    columns = [name for name in delivery.columns if name != "invoice_id"]
-    table.replace(current_invoices(stack([*table.so_far(), delivery]), *columns), progress)
+def merge_invoice_delivery(
+    path: str, delivery: DataFrame, buckets: int = MIN_INVOICE_BUCKETS, progress: Any = None
+) -> None:
+    """Insert new invoices and replace those that the delivery, all of one as-of date, has a later snapshot of.
+
+    Ids and dates alone decide what is news. Buckets without any keep their files.
+    """
+    table = StoredTable(delivery.sparkSession, path, partition_by="bucket")
+    if stored := table.current():
+        buckets = StructType.fromJson(stored.schema)["bucket"].metadata["count"]
+    bucket = F.pmod(F.hash("invoice_id"), F.lit(buckets)).alias("bucket", metadata={"count": buckets})
+    news = delivery.distinct().select("*", bucket)
+    for rows in table.so_far(touched_by=news):
+        known = rows.selectExpr("invoice_id AS known_id", "as_of_date AS known_as_of")
+        news = materialize(news.join(known, F.expr("invoice_id = known_id AND as_of_date <= known_as_of"), "left_anti"))
+    unchanged = [rows.join(news, "invoice_id", "left_anti") for rows in table.so_far(touched_by=news)]
+    table.replace_partitions(stack([news, *unchanged]), progress)
 
 
 def track_restatements(
@@ -59,8 +84,8 @@ def track_restatements(
     # Set aside first: once a load is in the history, it is no longer pending.
     if pending:
         labeled = subscriptions.selectExpr("*", f"coalesce(string({load_month}), {literal(_label(None))}) AS load")
-        is_pending = one_of("load", *[_label(month) for month, _ in pending])
-        set_aside.replace_partitions(labeled.where(f"customer_id IS NULL AND {is_pending}"))
+        labels = [_label(month) for month, _ in pending]
+        set_aside.replace_partitions(labeled.where(f"customer_id IS NULL AND {one_of('load', *labels)}"), also=labels)
     for month, progress in pending:
         load = subscriptions.where(_arrived_in(month, "loaded_at", first_monthly_load))
         merge_subscription_load(history, load.where("customer_id IS NOT NULL"), progress)
@@ -87,13 +112,14 @@ def refresh_actuals(
 ) -> DataFrame:
     """Keep `monthly_actuals` current from new and late postings, and return it per month and P&L line.
 
-    The ledger may only grow. If rows have gone, or `first_monthly_load` has moved, the stored sums
-    no longer match any cut of it, and the job refuses to go on.
+    A refresh whose amounts, months or P&L lines have changed is taken in again. If one has lost rows,
+    as when the source is cut short or `first_monthly_load` has moved, the job refuses to go on.
     """
     table = StoredTable(spark, f"{output or new_folder(spark, 'actuals')}/monthly_actuals", partition_by="month_start")
     books = Books.open(spark, source)
     load_month = _load_month("posted_at", first_monthly_load)
-    for month, progress in _pending_loads(table, books.ledger, load_month, check_complete=True):
+    counted = books.coded(books.ledger).select("posted_at", "month_start", "pnl_line", "amount_usd")
+    for month, progress in _pending_loads(table, counted, load_month, check_complete=True):
         postings = books.ledger.where(_arrived_in(month, "posted_at", first_monthly_load))
         merge_postings(table, books, postings, month, progress)
     return read_actuals(table)
@@ -105,7 +131,7 @@ def merge_postings(
     """Record what one refresh, or the first build for None, adds to each month and P&L line.
 
     The table keeps each refresh's contribution apart, so repeating one replaces it instead of adding
-    it twice. Rows count as delivered. Only the accounting months that have postings are rewritten.
+    it twice. Rows count as delivered. Only the months that it has, or had, postings for are rewritten.
     """
     cells = postings.groupBy("month_start", *CODES).agg(total("amount_usd").alias("amount"), F.expr("count(*) AS size"))
     contribution = materialize(
@@ -114,9 +140,10 @@ def merge_postings(
         .agg(total("amount").alias("amount_usd"), F.expr("sum(size) AS row_count"))
         .withColumn("refresh_month", F.lit(refresh_month).cast("date"))
     )
-    from_others = f"NOT (refresh_month <=> {literal(refresh_month)})"
-    others = [rows.where(from_others) for rows in table.so_far(touched_by=contribution)]
-    table.replace_partitions(stack([contribution, *others]), progress)
+    is_own = f"refresh_month <=> {literal(refresh_month)}"
+    touched = stack([contribution, *(rows.where(is_own) for rows in table.so_far())]).select("month_start").distinct()
+    others = [rows.where(f"NOT ({is_own})") for rows in table.so_far(touched_by=touched)]
+    table.replace_partitions(stack([contribution, *others]), progress, also=[month for (month,) in touched.collect()])
 
 
 def read_actuals(table: StoredTable) -> DataFrame:
@@ -136,20 +163,25 @@ def read_actuals(table: StoredTable) -> DataFrame:
 def _pending_loads(
     table: StoredTable, rows: DataFrame, load_of_row: str, check_complete: bool = False
 ) -> Iterator[tuple[date | None, dict]]:
-    """Each load whose size the table has not committed yet, oldest first, with the progress to commit for it.
+    """Each load whose content the table has not committed yet, oldest first, with the progress to commit for it.
 
-    A load is a date, or None for the first. Only their sizes are collected, one per calendar date at
-    most. A source without rows counts as an empty first load, so that the table comes to exist.
+    A load is a date, or None for the first. It is known by its size and by a checksum over all of its
+    `rows` that does not depend on their order; only these are collected, for one load per calendar date
+    at most. A source without rows counts as an empty first load, so that the table comes to exist.
     With `check_complete`, a load that has fewer rows than when it was applied is an error.
     """
-    sizes = dict(rows.groupBy(F.expr(load_of_row)).count().collect()) or {None: 0}
+    # The hash passes over nulls, so it would miss a value that moves into an empty column next to it.
+    row_hash = f"xxhash64({', '.join(f'{column}, isnull({column})' for column in rows.columns)})"
+    loads = rows.groupBy(F.expr(load_of_row)).agg(F.count("*"), F.expr(f"sum(CAST({row_hash} AS decimal(28,0)))"))
+    contents = {load: {"rows": size, "checksum": str(checksum)} for load, size, checksum in loads.collect()}
+    contents = contents or {None: {"rows": 0, "checksum": "0"}}
     applied = table.progress(default={})
-    present = {_label(load): size for load, size in sizes.items()}
-    if check_complete and (shrunk := [label for label, size in applied.items() if present.get(label, 0) < size]):
+    sizes = {_label(load): content["rows"] for load, content in contents.items()}
+    if check_complete and (shrunk := [label for label, was in applied.items() if sizes.get(label, 0) < was["rows"]]):
         raise ValueError(f"loads {shrunk} have lost rows since {table.path} took them in; build it in a new folder")
-    for load in sorted(sizes, key=lambda day: day or date.min):
-        if applied.get(_label(load)) != sizes[load]:
-            applied = {**applied, _label(load): sizes[load]}
+    for load in sorted(contents, key=lambda day: day or date.min):
+        if applied.get(_label(load)) != contents[load]:
+            applied = {**applied, _label(load): contents[load]}
             yield load, applied
 
 

@@ -142,10 +142,41 @@ def test_an_older_delivery_cannot_replace_a_newer_one(spark, books, tmp_path):
     unpaid_in_may = {"as_of_date": "2026-05-31", "outstanding_usd": 9}
     may = books(invoices=[{"invoice_id": key, **unpaid_in_may} for key in "AB"]).invoices
     for delivery in (june, may, june):
-        incremental.merge_invoice_delivery(table, delivery)
+        incremental.merge_invoice_delivery(table.path, delivery)
     assert unordered(table.read(), "invoice_id", "outstanding_usd") == [("A", None), ("B", 9)]
 
 
+def test_a_small_delivery_rewrites_only_the_bucket_that_it_changes(spark, source, tmp_path):
+    in_may = [{"invoice_id": f"INV{n}", "as_of_date": "2026-05-31", "outstanding_usd": 1} for n in range(200)]
+    table = StoredTable(spark, f"{tmp_path}/current_invoices")
+    incremental.upsert_invoices(spark, source(invoices=in_may), str(tmp_path), buckets=12)
+    before = set(table.locations())
+
+    later = [{"invoice_id": "INV7"}, *({**row, "as_of_date": "2026-04-30"} for row in in_may)]
+    current = incremental.upsert_invoices(spark, source(invoices=later), str(tmp_path))
+    assert unordered(current, "outstanding_usd") == [0] + [1] * 199
+    assert len(before) == len(table.locations()) == 12 and len(before - set(table.locations())) == 1
+
+
+def test_other_invoices_of_the_same_number_and_date_are_taken_in(spark, source, tmp_path):
+    incremental.upsert_invoices(spark, source(invoices=[{"invoice_id": "A"}]), str(tmp_path))
+    current = incremental.upsert_invoices(spark, source(invoices=[{"invoice_id": "B"}]), str(tmp_path))
+    assert unordered(current, "invoice_id") == ["A", "B"]
+
+
+def test_another_version_in_a_load_of_the_same_size_is_taken_in(spark, source, tmp_path):
+    incremental.track_restatements(spark, source(subscriptions=[{"loaded_at": "2026-07-01"}]), str(tmp_path))
+    history = incremental.track_restatements(spark, source(subscriptions=[{"loaded_at": "2026-07-09"}]), str(tmp_path))
+    assert unordered(history, "version_no", "superseded_at") == [(1, "2026-07-09 00:00:00"), (2, None)]
+
+
+def test_a_refresh_of_the_same_size_follows_a_changed_amount_or_month(spark, source, tmp_path):
+    for month, amount in [("2026-06-01", 10), ("2026-06-01", 99), ("2026-05-01", 99)]:
+        folder = source(ledger=[{"month_start": month, "amount_usd": amount}])
+        refreshed = incremental.refresh_actuals(spark, folder, str(tmp_path))
+        assert plain(refreshed, "month_start", "amount_usd") == [(month, amount)]
+
+
 def test_a_version_that_turns_up_late_takes_its_place_in_the_history(spark, source, tmp_path):
     versions = [{"loaded_at": f"2026-07-0{day}", "recognized_revenue_usd": day * 10} for day in (1, 9, 4)]
     nobody = {"customer_id": None, "recognized_revenue_usd": 3}
