@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,17 @@ MIN_SAMPLED_ROWS = 5
 SALTS_PER_PARTITION = 8
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The share of all rows that each hot value of `columns` holds, by the value's hash."""
+
+    columns: tuple[str, ...]
+    shares: Mapping[int, float]
+
+    def __bool__(self) -> bool:
+        return bool(self.shares)
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's size for `table`: measured for files, and generous for anything joined."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -28,55 +40,61 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, float]:
-    """The share of `rows` that each hot key holds, by the key's hash; none if `rows` is small.
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+    """The values of `key` that are too frequent for one task; none if `rows` is small.
 
     Null counts as a key. This runs at once, on a sample of the key columns, and collects at most one
     key per partition. Callers use it to decide where rows go, never which rows there are.
     """
     if fits_broadcast(rows):
-        return {}
+        return HotKeys(tuple(key), {})
     partitions = max(_shuffle_partitions(rows), MIN_PARTITIONS)
     sampled = rows.sample(SAMPLED_SHARE, seed=0).select(F.xxhash64(*key).alias("key"))
     # The rollup's total has the null hash and, being the largest count, is always among those fetched.
     largest = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
     sample_size = largest.pop(None, 0)
     threshold = max(sample_size / partitions, MIN_SAMPLED_ROWS)
-    return {key_hash: count / sample_size for key_hash, count in largest.items() if count >= threshold}
+    return HotKeys(tuple(key), {hashed: count / sample_size for hashed, count in largest.items() if count >= threshold})
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """Join `rows` to a `table` with one row per key; `how` is inner, left, left_semi or left_anti.
 
     A table that fits the broadcast limit is broadcast. Otherwise both sides are shuffled, and the
-    rows of each of the `hot_keys` are spread over partitions in proportion to their number.
+    rows of each of the `hot_keys` are spread over partitions in proportion to their number. Where
+    `rows` are costly to compute, pass the `hot` keys of their source, for all or part of `key`.
     """
     key = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    return _salted_join(rows, table, key, how, hot_keys(rows, key))
+    return _salted_join(rows, table, key, how, hot_keys(rows, key) if hot is None else hot)
 
 
-def with_group_values(rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
+def with_group_values(
+    rows: DataFrame, key: Sequence[str], aggregates: Mapping[str, Column], hot: HotKeys | None = None
+) -> DataFrame:
     """The rows with a non-null key, each with `aggregates` over all rows of that key.
 
     A window does this in one shuffle, but gives a key to one task. If some key is hot, the groups
-    are aggregated, which combines before the shuffle, and joined back.
+    are aggregated, which combines before the shuffle, and joined back. `hot` is as for `lookup`.
     """
     rows = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
-    if hot := hot_keys(rows, key):
+    hot = hot_keys(rows, key) if hot is None else hot
+    if hot:
         groups = rows.groupBy(*key).agg(*[value.alias(name) for name, value in aggregates.items()])
         return _salted_join(rows, groups, list(key), "inner", hot)
     return rows.withColumns({name: value.over(Window.partitionBy(*key)) for name, value in aggregates.items()})
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str, hot: Mapping[int, float]) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, key: list[str], how: str, hot: HotKeys) -> DataFrame:
     if not hot:
         return rows.join(table, key, how)
     all_salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
-    key_hash = f"xxhash64({', '.join(key)})"
-    salts_by_hash = ", ".join(f"{hashed}L, {math.ceil(share * all_salts)}" for hashed, share in hot.items())
-    salts = f"IF({one_of(key_hash, *hot)}, map({salts_by_hash})[{key_hash}], 1)"
+    key_hash = f"xxhash64({', '.join(hot.columns)})"
+    salts_by_hash = ", ".join(f"{hashed}L, {math.ceil(share * all_salts)}" for hashed, share in hot.shares.items())
+    salts = f"IF({one_of(key_hash, *hot.shares)}, map({salts_by_hash})[{key_hash}], 1)"
     # The input partition makes a better salt than a hash of the row, which keeps copies together,
     # or a random number, which sends a row elsewhere when its task is retried.
     salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")

@@ -48,8 +48,10 @@ def services_labor(books: Books) -> DataFrame:
     )
     # Used twice, and safe to broadcast: it has at most one row per calendar month and known region.
     pools = materialize(pools)
+    # The join below would add this filter to one use of the charges only. Stated here, both share one scan.
     charges = (
-        books.project_financials.join(books.regions, "region_id", "left_semi")
+        books.project_financials.where("month_start IS NOT NULL AND region_id IS NOT NULL")
+        .join(books.regions, "region_id", "left_semi")
         .groupBy(*POOL, "project_id")
         .agg(total("billable_hours").alias("billable_hours"))
         .join(F.broadcast(pools), POOL, "left")

@@ -16,7 +16,7 @@ from closeline.sources.schema import TABLES, Table
 NULL_KEY = "<null>"
 
 PROFILE = """table_name string, column_order int, column_name string, data_type string, is_required boolean,
-    primary_key_order int, null_count bigint"""
+    primary_key_order int, null_count bigint, row_count bigint"""
 
 COVERAGE = """source_name string, first_month date, last_month date, months_present int, months_missing int,
     undated_rows bigint"""
@@ -56,14 +56,18 @@ def table_inventory(books: Books, tables: Sequence[Table] = TABLES) -> DataFrame
 
 
 def column_profile(books: Books, tables: Sequence[Table] = TABLES) -> DataFrame:
-    """Each column's declared position, type, required flag and key position, with its nulls. One scan per table."""
+    """Each column's declared position, type, required flag and key position, with its nulls and its table's rows.
+
+    One scan per table.
+    """
 
     def describe(table: Table, column: str) -> str:
         return f"""{list(table.columns).index(column)} AS column_order,
             {literal(table.columns[column])} AS data_type,
             {literal(table.is_required(column))} AS is_required,
             {table.key.index(column) + 1 if column in table.key else 0} AS primary_key_order,
-            count(*) - count({column}) AS null_count"""
+            count(*) - count({column}) AS null_count,
+            count(*) AS row_count"""
 
     return shaped(stack(per_column(books.table(table), table, partial(describe, table)) for table in tables), PROFILE)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closeline.functions.expressions import one_of, or_unknown
 from closeline.functions.frames import shaped, stack
 from closeline.functions.hierarchy import find_roots
-from closeline.functions.joins import lookup, with_group_values
+from closeline.functions.joins import hot_keys, lookup, with_group_values
 from closeline.functions.money import MONTHS_PER_YEAR, ratio, share_of_summary, total
 from closeline.functions.ordering import with_rank
 from closeline.periods import Period
@@ -49,8 +49,10 @@ def monthly_revenue(books: Books, match_region: bool = False) -> DataFrame:
         "has_subscription": F.bool_or("is_subscription"),
     }
     customers = books.customers.select("customer_id", "customer_name", "segment", "industry")
+    # Services are added up per month by now, so only subscription rows can make a customer hot.
+    hot = hot_keys(books.subscriptions.where("customer_id IS NOT NULL"), ["customer_id"])
     rows = (
-        lookup(with_group_values(stack([subscribed, served]), key, activity), customers, "customer_id")
+        lookup(with_group_values(stack([subscribed, served]), key, activity, hot), customers, "customer_id", hot=hot)
         .where("is_subscription OR NOT has_subscription")
         .withColumn("region_id", F.explode("regions"))
         .join(books.regions, "region_id")

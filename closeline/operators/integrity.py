@@ -10,20 +10,21 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeline.functions.expressions import literal
+from closeline.functions.expressions import literal, one_of
 from closeline.functions.frames import literal_rows, stack
 from closeline.functions.joins import fits_broadcast, lookup
 from closeline.operators.audit import key_text
 from closeline.sources import schema
-from closeline.sources.books import Books
+from closeline.sources.books import CODES, Books
 from closeline.sources.schema import Table
 from closeline.workspace import materialize
 
 LINK = ["child_table", "child_column"]
 CHILDREN = tuple(table for table in schema.TABLES if table.links)
 
-# Ids of all kinds share one column, next to the position of their dimension in schema.DIMENSIONS.
+# Ids of all kinds share one column, next to the position of their key in KEYS. The codes come last.
 ID = ["dimension", "id"]
+KEYS = sorted(schema.DIMENSION_BY_KEY, key=CODES.__contains__)
 
 
 def declared_links(spark: SparkSession) -> DataFrame:
@@ -108,11 +109,21 @@ def with_broken_column(rows: DataFrame, links: Iterable[str], parents: Books, re
 
 
 def _ids_in(books: Books, child: Table, *carried: str) -> DataFrame:
-    """One row for each id that a row of `child` holds, with the SQL expressions `carried`."""
-    ids = ", ".join(key if key in child.links else "NULL" for key in schema.DIMENSION_BY_KEY)
+    """One row for each id of a row of `child` that may be broken, with the SQL expressions `carried`.
+
+    A large table has its codes tested in place, and they leave only the rows that fail.
+    """
+
+    def listed(keys: Iterable[str]) -> str:
+        return f"array({', '.join(key if key in child.links else 'NULL' for key in keys)})"
+
+    rows, ids = books.table(child), listed(KEYS)
+    if not fits_broadcast(rows) and books.known_codes:
+        codes = {code: known for code, known in books.known_codes.items() if code in child.links}
+        tests = [one_of(code, *known) if known else "false" for code, known in codes.items()]
+        ids = f"IF({' AND '.join(['true', *tests])}, {listed(KEYS[: -len(CODES)])}, {ids})"
     return (
-        books.table(child)
-        .selectExpr("*", f"posexplode(array({ids})) AS (dimension, id)")
+        rows.selectExpr("*", f"posexplode({ids}) AS (dimension, id)")
         .where("id IS NOT NULL")
         .selectExpr(f"{literal(child.name)} AS child_table", *ID, *carried)
     )
@@ -120,14 +131,14 @@ def _ids_in(books: Books, child: Table, *carried: str) -> DataFrame:
 
 def _known_ids(books: Books) -> DataFrame:
     return stack(
-        books.table(parent).selectExpr(f"{position} AS dimension", f"{key} AS id")
-        for position, (key, parent) in enumerate(schema.DIMENSION_BY_KEY.items())
+        books.table(schema.DIMENSION_BY_KEY[key]).selectExpr(f"{position} AS dimension", f"{key} AS id")
+        for position, key in enumerate(KEYS)
     )
 
 
 def _with_link_names(ids: DataFrame) -> DataFrame:
-    keys = ", ".join(map(literal, schema.DIMENSION_BY_KEY))
-    names = ", ".join(literal(parent.name) for parent in schema.DIMENSIONS)
+    keys = ", ".join(map(literal, KEYS))
+    names = ", ".join(literal(schema.DIMENSION_BY_KEY[key].name) for key in KEYS)
     return ids.selectExpr(
         "*", f"array({keys})[dimension] AS child_column", f"array({names})[dimension] AS parent_table"
     )

@@ -57,13 +57,16 @@ def duplicate_bills(books: Books) -> DataFrame:
 
     Memos are compared whole, ignoring the case of A to Z and extra spaces. Each suspect is matched
     to the bill's first posting only, so a bill entered n times gives n - 1 rows.
+
+    Memos can be long. Each is read and normalized once, and only its SHA-256 digest goes on from there.
     """
     lower_case = f"translate(trim(memo), '{UPPER_CASE}', '{UPPER_CASE.lower()}')"
     bill = ["account_id", "amount_usd", "memo"]
-    postings = (
+    postings = materialize(
         books.ledger.where("entry_type = 'Vendor' AND trim(memo) <> ''")
         .dropna(subset=bill)
-        .withColumn("memo", F.expr(f"regexp_replace({lower_case}, '  +', ' ')"))
+        .withColumn("memo", F.expr(f"unhex(sha2(regexp_replace({lower_case}, '  +', ' '), 256))"))
+        .select(*bill, "entry_id", "month_start", "posted_at")
     )
     repeated = (
         postings.groupBy(*bill)

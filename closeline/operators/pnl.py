@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from closeline import chart
 from closeline.functions.expressions import literal, months_apart, one_of
 from closeline.functions.frames import shaped
-from closeline.functions.money import ratio, total
+from closeline.functions.money import ratio, total, total_or_null
 from closeline.periods import Close
 from closeline.sources.books import CODES, Books
+from closeline.sources.schema import LEDGER, PLAN, Table
 
 DETAIL = """month_start date, scenario string, account_id string, account_code int, account_name string,
     statement_section string, pnl_line string, sort_order int, department_id string, department_name string,
@@ -68,6 +69,19 @@ def scenario_lines(books: Books) -> DataFrame:
     return actual.unionByName(books.plan.selectExpr(*shared, "scenario", "'' AS customer_id", "'' AS project_id"))
 
 
+def code_totals(books: Books) -> dict[Table, DataFrame]:
+    """The ledger and the plans added up per month and codes, unknown codes included. Other columns are null.
+
+    Statements, variances and tie-outs give the same on these as on the rows, so a job that needs
+    several of them stores the totals and reads the facts once.
+    """
+    amount = total_or_null("amount_usd").alias("amount_usd")
+    return {
+        LEDGER: shaped(books.ledger.groupBy("month_start", *CODES).agg(amount), LEDGER.ddl),
+        PLAN: shaped(books.plan.groupBy("scenario", "month_start", *CODES).agg(amount), PLAN.ddl),
+    }
+
+
 def cells(books: Books, lines: DataFrame, *by: str) -> DataFrame:
     """`amount_usd` per known account, department and region and the columns `by`, with their attributes."""
     return books.coded(lines.groupBy(*by, *CODES).agg(total("amount_usd").alias("amount_usd")))

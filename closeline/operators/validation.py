@@ -69,12 +69,12 @@ PROJECT_GROSS_PROFIT = Identity(
 )
 IDENTITIES = (REGION_WEIGHTS, MRR_ROLLFORWARD, INVOICE_BALANCE, PERSONNEL_COST, UTILIZATION_HOURS, PROJECT_GROSS_PROFIT)
 
-# Rows that cannot be right. `least` passes over nulls, so an empty column hides no other finding.
+# Rows that cannot be right. Comparisons with constants let the scan skip row groups without a finding.
 IMPOSSIBLE_VALUES = {
-    schema.HEADCOUNT: "NOT (fte > 0 AND fte <= 1)",
-    schema.UTILIZATION: """least(available_hours, billable_hours, internal_hours, bench_hours) < 0
-        OR utilization_rate NOT BETWEEN 0 AND 1""",
-    schema.INVOICES: """least(invoice_amount_usd, amount_paid_usd, outstanding_usd) < 0
+    schema.HEADCOUNT: "fte <= 0 OR fte > 1",
+    schema.UTILIZATION: """available_hours < 0 OR billable_hours < 0 OR internal_hours < 0 OR bench_hours < 0
+        OR utilization_rate < 0 OR utilization_rate > 1""",
+    schema.INVOICES: """invoice_amount_usd < 0 OR amount_paid_usd < 0 OR outstanding_usd < 0
         OR amount_paid_usd > invoice_amount_usd""",
 }
 

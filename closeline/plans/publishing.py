@@ -11,9 +11,8 @@ from closeline.functions.money import MONEY
 from closeline.operators import controls, customers, kpi, pnl, projects, receivables, subscriptions, variance, workforce
 from closeline.periods import DEFAULT_CLOSE, Close
 from closeline.sources.books import Books
-from closeline.sources.delivery import CSV_DIALECT
-from closeline.sources.stored import StoredTable
-from closeline.workspace import concurrently, new_folder
+from closeline.sources.extracts import write_extract
+from closeline.workspace import concurrently, materialize, new_folder
 
 VIEW_PREFIX = "v_"
 
@@ -25,24 +24,30 @@ class Publication(NamedTuple):
     control_column: str
 
 
-def reporting_views(books: Books, close: Close) -> dict[str, Publication]:
-    """The nine views that management reporting is built on."""
+def reporting_views(books: Books, close: Close, summarized: Books | None = None) -> dict[str, Publication]:
+    """The nine views that management reporting is built on.
+
+    Where `pnl.code_totals` are stored, the three views that need no more read the `summarized` books.
+    """
+    summarized = summarized or books
     return {
         "scenario_pnl_detail": Publication(lambda: pnl.scenario_detail(books), "amount_usd"),
-        "monthly_pnl": Publication(lambda: pnl.monthly_statement(books), "operating_income_usd"),
+        "monthly_pnl": Publication(lambda: pnl.monthly_statement(summarized), "operating_income_usd"),
         "arr_bridge_monthly": Publication(lambda: subscriptions.arr_bridge(books), "ending_arr_usd"),
-        "monthly_kpi": Publication(lambda: kpi.monthly(books), "total_revenue_usd"),
+        "monthly_kpi": Publication(lambda: kpi.monthly(summarized), "total_revenue_usd"),
         "customer_revenue_monthly": Publication(lambda: customers.monthly_revenue(books), "total_revenue_usd"),
         "project_margin": Publication(lambda: projects.margins(books), "gross_profit_usd"),
         "headcount_utilization": Publication(lambda: workforce.staffing(books), "personnel_cost_usd"),
         "ar_aging": Publication(lambda: receivables.aging(books), "outstanding_usd"),
-        "variance_ytd": Publication(lambda: variance.by_line(books, close.year_to_date), "favorable_variance_usd"),
+        "variance_ytd": Publication(lambda: variance.by_line(summarized, close.year_to_date), "favorable_variance_usd"),
     }
 
 
 def dashboard_extracts(books: Books, close: Close) -> dict[str, Publication]:
     """The seven flat tables behind the management dashboard."""
-    views = reporting_views(books, close)
+    totals = pnl.code_totals(books)
+    summarized = books.with_tables(dict(zip(totals, concurrently(books.spark, materialize, totals.values()))))
+    views = reporting_views(books, close, summarized)
     return {
         "quality_checks": Publication(lambda: controls.grade(books), "difference"),
         "monthly_pnl": Publication(views["monthly_pnl"].build, "total_revenue_usd"),
@@ -76,15 +81,14 @@ def export_extracts(
 ) -> DataFrame:
     """Write each dashboard extract as a folder of headed CSV files, replacing the previous export.
 
-    `StoredTable(spark, f"{output}/{name}").locations()` names an extract's current folder, which is
-    never half-written. Returns each extract's size and control total, as read back from its files.
+    An extract always lies in `<output>/<name>`, where any CSV reader finds just its current rows.
+    Returns each extract's size and control total, as read back from its files.
     """
     output = output or new_folder(spark, "extracts")
     extracts = dashboard_extracts(Books.open(spark, source), close)
 
     def export(name: str) -> DataFrame:
-        target = StoredTable(spark, f"{output}/{name}", file_format="csv", options=CSV_DIALECT)
-        return target.replace(extracts[name].build()).read()
+        return write_extract(extracts[name].build(), f"{output}/{name}")
 
     return _receipt("extract_name", extracts, concurrently(spark, export, extracts))
 

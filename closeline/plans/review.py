@@ -23,7 +23,7 @@ from closeline.periods import DEFAULT_CLOSE, Close
 from closeline.plans.publishing import VIEW_PREFIX, reporting_views
 from closeline.plans.source_audit import audit_sources
 from closeline.sources.books import Books, table_path
-from closeline.sources.schema import TABLES
+from closeline.sources.schema import TABLES, Table
 from closeline.sources.stored import StoredTable
 from closeline.workspace import concurrently, new_folder
 
@@ -61,14 +61,19 @@ def month_end_review(
             table.replace(result.build(), progress=inputs)
         return result.name, table.read()
 
-    views = [Output("views", name, view.build) for name, view in reporting_views(books, close).items()]
+    def summarize(table: Table) -> tuple[Table, DataFrame]:
+        return table, store(Output("totals", f"totals/{table.name}", lambda: totals[table]))[1]
+
+    totals = pnl.code_totals(books)
+    summarized = books.with_tables(dict(concurrently(spark, summarize, totals)))
+    views = [Output("views", name, view.build) for name, view in reporting_views(books, close, summarized).items()]
     audit = _audit(books, papers)
     stored = dict(concurrently(spark, store, [*audit, *views]))
     for view in views:
         stored[view.name].createOrReplaceTempView(VIEW_PREFIX + view.name)
 
     # The controls build on the audit's findings and the analyses on the views.
-    grading, analyses = _controls(books, papers), _analyses(books, close, stored)
+    grading, analyses = _controls(summarized, papers), _analyses(books, close, stored)
     stored.update(concurrently(spark, store, [grading, *analyses]))
     return _summary([*audit, grading, *views, *analyses], stored)
 

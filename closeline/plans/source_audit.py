@@ -45,7 +45,7 @@ def audit_sources(books: Books, output: str) -> DataFrame:
     stored = dict(zip(papers, concurrently(books.spark, store, papers)))
     findings = stack(
         [
-            audit.table_inventory(books),
+            stored["fields"].where("column_order = 0").select("table_name", "row_count"),
             audit.primary_keys(stored["duplicate_keys"]),
             stored["broken_links"].selectExpr("child_table AS table_name", "1 AS fk_violations"),
             *(

@@ -2,15 +2,16 @@ import csv
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from closeline import reports
+from closeline import files, reports
 from closeline.plans.publishing import export_extracts
 from closeline.plans.typed_load import load_csv_delivery
 from closeline.sources import schema
-from closeline.sources.books import Books
+from closeline.sources.books import Books, MissingColumns
 from closeline.sources.delivery import IncompleteDelivery, load_delivery, read_csv, write_delivery
-from closeline.sources.stored import StoredTable
+from closeline.sources.extracts import write_extract
 from tests.awkward_books import awkward_rows
 from tests.comparing import assert_same_rows, plain, unordered
 
@@ -69,7 +70,7 @@ def test_files_from_other_tools_are_read(spark, tmp_path):
     ("regions", "error"),
     [
         (REGION_HEADER.replace("country,currency", "currency,country") + "R1,a,b,c,d,1,1\n", "header"),
-        (REGION_HEADER + "R1,a,b,c,d,one,1\n", "MALFORMED"),
+        (REGION_HEADER + "R1,a,b,c,d,one,1\n", "salary_index does not fit"),
         (REGION_HEADER + "R1,a,b,c,d,1\n", "MALFORMED"),
         (REGION_HEADER + "R1,a,b,c,d,1,1,1\n", "MALFORMED"),
         (REGION_HEADER + "R1,a,b,c,d,1,0.12345\n", "revenue_weight does not fit"),
@@ -81,6 +82,39 @@ def test_a_faulty_file_fails_the_load(spark, tmp_path, regions, error):
         load_delivery(spark, small_delivery(tmp_path / "in", regions), str(tmp_path / "out"), SMALL_TABLES)
 
 
+# These fields are corrupted on purpose.
+@pytest.mark.parametrize(
+    ("kind", "field"),
+    [
+        *[(schema.AMOUNT, field) for field in ("12,50", "1.000000001", "1e3", ".", "1\n", "9" * 17)],
+        *[(schema.DATE, field) for field in ("2026", "2026-06-01 junk", "2026-02-30")],
+        *[(schema.MOMENT, field) for field in ("2026-06-01T12:00:00+02:00", "2026-06-01 12:00:00.0000001")],
+        *[("int", field) for field in ("1.5", " 1", "3000000000")],
+    ],
+)
+def test_a_field_must_spell_its_value_exactly(spark, tmp_path, kind, field):
+    (tmp_path / "one.csv").write_text(f'value\n"{field}"\n')
+    with pytest.raises(Exception, match="one.value does not fit"):
+        read_csv(spark, f"{tmp_path}/one.csv", schema.Table("one", (), {"value": kind})).collect()
+
+
+def test_a_missing_source_column_is_an_error_and_not_a_passed_control(spark, source):
+    folder = source(subscriptions=[{"ending_mrr_usd": -5}])
+    path = f"{folder}/fact_subscription_mrr.parquet"
+    pq.write_table(pq.read_table(path).rename_columns({"ending_mrr_usd": "closing_mrr_usd"}), path)
+    with pytest.raises(MissingColumns, match="fact_subscription_mrr lacks ending_mrr_usd"):
+        reports.control_no_negative_mrr(spark, folder)
+
+
+def test_books_partitioned_by_month_keep_their_column_order(spark, books, tmp_path):
+    original, folder = books(headcount=[{"fte": 2}, {"month_start": "2026-05-01"}]).headcount, f"{tmp_path}/by month"
+    original.write.partitionBy("month_start").parquet(f"{folder}/fact_headcount_monthly.parquet")
+    assert reports.range_headcount_fte(spark, folder).columns == list(schema.HEADCOUNT.columns)
+    write_delivery(Books.open(spark, folder), f"{tmp_path}/delivery", [schema.HEADCOUNT])
+    loaded = load_delivery(spark, f"{tmp_path}/delivery", f"{tmp_path}/loaded", [schema.HEADCOUNT])
+    assert unordered(loaded.headcount) == unordered(original)
+
+
 def test_only_a_complete_delivery_replaces_the_previous_load(spark, tmp_path):
     regions, output = REGION_HEADER + "R1,a,b,c,d,1,1\n", str(tmp_path / "out")
     load_delivery(spark, small_delivery(tmp_path / "first", regions), output, SMALL_TABLES)
@@ -91,17 +125,37 @@ def test_only_a_complete_delivery_replaces_the_previous_load(spark, tmp_path):
     assert plain(replaced.departments, "department_id") == ["D3"]
 
 
-def test_extracts_are_plain_csv_and_survive_a_stopped_export(spark, source, tmp_path, stop_at_commit):
+def rows_in(folder: Path) -> list[dict]:
+    """What a reader finds that knows only the folder."""
+    parts = sorted(folder.rglob("*.csv"))
+    return [row for part in parts for row in csv.DictReader(part.read_text(encoding="utf-8").splitlines())]
+
+
+def test_a_smaller_extract_leaves_no_stale_rows_and_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not an extract")
+    write_extract(spark.range(9, numPartitions=3), str(tmp_path))
+    with pytest.raises(Exception, match="broken"):
+        write_extract(spark.range(1).selectExpr("bigint(raise_error('broken')) AS id"), str(tmp_path))
+    assert len(rows_in(tmp_path)) == 9
+    assert plain(write_extract(spark.range(1, numPartitions=1), str(tmp_path))) == [0]
+    assert rows_in(tmp_path) == [{"id": "0"}] and (tmp_path / "notes.txt").read_text() == "not an extract"
+
+
+def test_extracts_are_plain_csv_at_one_path_however_exports_end(spark, source, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("stopped by the test")
+
     name = ' Smith, "Jones" \\ Café '
     folder = source(customers=[{"customer_name": name}], invoices=[{"outstanding_usd": "12000000000.5"}])
-    stop_at_commit("monthly_pnl")
-    with pytest.raises(InterruptedError):
+    export_extracts(spark, folder, str(tmp_path))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(files, "put_in_place", stop)
         export_extracts(spark, folder, str(tmp_path))
+    assert len(rows_in(tmp_path / "quality_checks")) == 9
     assert ("ar_aging", 16, 1, 12000000000.5) in unordered(export_extracts(spark, folder, str(tmp_path)))
+    assert len(rows_in(tmp_path / "quality_checks")) == 9
 
-    (location,) = StoredTable(spark, f"{tmp_path}/ar_aging").locations()
-    (file,) = Path(location).glob("*.csv")
-    (row,) = csv.DictReader(file.read_text(encoding="utf-8").splitlines())
+    (row,) = rows_in(tmp_path / "ar_aging")
     assert list(row) == reports.ar_aging(spark, folder).columns
     assert [row[column] for column in ("customer_name", "outstanding_usd", "as_of_date", "due_date")] == [
         name,

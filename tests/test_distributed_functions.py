@@ -48,8 +48,9 @@ def test_a_salted_join_is_whole_when_its_shuffles_are_lost_midway(shuffling_spar
 
 
 def test_only_keys_with_a_large_share_are_hot(shuffling_spark):
-    assert list(hot_keys(skewed_rows(shuffling_spark), ["key"]).values()) == pytest.approx([1 / 3, 1 / 3], abs=0.15)
-    assert hot_keys(skewed_rows(shuffling_spark), ["id"]) == {}
+    hot = hot_keys(skewed_rows(shuffling_spark), ["key"])
+    assert list(hot.shares.values()) == pytest.approx([1 / 3, 1 / 3], abs=0.15)
+    assert not hot_keys(skewed_rows(shuffling_spark), ["id"])
 
 
 def test_group_values_avoid_a_window_only_where_a_key_is_hot(spark, shuffling_spark):

@@ -1,10 +1,13 @@
 """Properties of the physical plans that decide whether a report still works on very large books."""
 
 import re
+import shutil
 
 import pytest
 
 from closeline.cli import REPORTS
+from closeline.plans.review import month_end_review
+from closeline.plans.source_audit import run_source_audit
 from closeline.workspace import concurrently
 from tests.comparing import physical_plan
 
@@ -52,3 +55,46 @@ def test_periods_reach_the_subscription_scan(plans, name):
 
 def test_actual_kpis_do_not_read_the_plans(plans):
     assert scans_of(plans["monthly_kpi"], "fact_plan") == []
+
+
+@pytest.mark.parametrize(
+    ("name", "bound"), [("range_utilization", "LessThan(bench_hours"), ("range_headcount_fte", "GreaterThan(fte")]
+)
+def test_constant_bounds_reach_the_scan(plans, name, bound):
+    assert bound in plans[name].partition("PushedFilters")[2]
+
+
+def scans_run(spark, path: str) -> int:
+    """How many scans of `path` have really produced rows, in all the queries of this session so far."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    as_java = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava
+    history, counters = spark._jsparkSession.sharedState().statusStore(), set()
+    for execution in as_java(history.executionsList()):
+        if path in execution.physicalPlanDescription():
+            values = history.executionMetrics(execution.executionId()).keySet().mkString(" ").split()
+            for node in as_java(history.planGraph(execution.executionId()).allNodes()):
+                if node.name().startswith("Scan") and path in node.desc():
+                    rows = next(each for each in as_java(node.metrics()) if each.name() == "number of output rows")
+                    counters |= {str(rows.accumulatorId())} & set(values)
+    return len(counters)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [
+        # Duplicate keys, the column profile, five sample rows, and three passes for links if nothing can be broadcast.
+        (run_source_audit, "fact_gl_actuals", 6),
+        # The audit, the detail view, and the totals that all statements and tie-outs share.
+        (month_end_review, "fact_gl_actuals", 8),
+        (REPORTS["duplicate_posting_suspects"], "fact_gl_actuals", 1),
+        (REPORTS["customer_revenue_monthly"], "fact_project_financials", 1),
+        # The rows, and a sample of their customer ids.
+        (REPORTS["customer_revenue_monthly"], "fact_subscription_mrr", 2),
+        (REPORTS["derive_labor_allocation"], "fact_project_financials", 1),
+    ],
+)
+def test_large_facts_are_read_no_more_often_than_needed(shuffling_spark, data_dir, tmp_path, job, table, scans):
+    shuffling_spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    folder = shutil.copytree(f"{data_dir}/sf0.001", f"{tmp_path}/books")
+    job(shuffling_spark, folder).collect()
+    assert scans_run(shuffling_spark, f"{folder}/{table}.parquet") == scans
