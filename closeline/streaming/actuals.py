@@ -87,7 +87,8 @@ def replay_running_actuals(
     """Stream the stored ledger through `running_actuals` and return the totals."""
     output = output or new_folder(spark, "running-actuals")
     postings = runtime.replay(spark, source, schema.LEDGER, output, batches)
-    runtime.catch_up(spark, running_actuals(postings, Books.open(spark, source), output), output)
+    writer = running_actuals(postings, Books.open(spark, source), output)
+    runtime.catch_up(spark, writer, output, runtime.state_partitions_for(spark, source, schema.LEDGER))
     return StoredTable(spark, f"{output}/running_actuals").read()
 
 
@@ -102,5 +103,5 @@ def replay_budget_overruns(
     output = output or new_folder(spark, "budget-overruns")
     postings = runtime.replay(spark, source, schema.LEDGER, output, batches)
     writer = budget_overruns(postings, Books.open(spark, source), close.plan_year, output)
-    runtime.catch_up(spark, writer, output)
+    runtime.catch_up(spark, writer, output, runtime.state_partitions_for(spark, source, schema.LEDGER))
     return StoredTable(spark, f"{output}/budget_overruns").read()

@@ -1,12 +1,10 @@
 """The ARR bridge and the revenue tie-out from streams in which rows can be restated.
 
-A restatement must take back what the earlier version contributed, and Spark's streaming
-aggregates cannot retract. These streams therefore keep a log of what each batch said about each
-customer month, and move the monthly totals by the difference that a batch makes.
+A restatement takes back what the earlier version contributed (see `restatements`), and the stored
+monthly totals move by the difference that each batch makes.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,83 +20,28 @@ from closeline.operators.subscriptions import ARR_COLUMNS, CUSTOMER_MONTH, MRR_C
 from closeline.sources import schema
 from closeline.sources.books import read_chart
 from closeline.sources.stored import StoredTable
-from closeline.streaming import runtime
+from closeline.streaming import restatements, runtime
 from closeline.workspace import new_folder
 
+BILLED = "recognized_revenue_usd"
+
 TIE_OUT = """month_start date, subledger_usd decimal(18,2), ledger_usd decimal(18,2), difference_usd decimal(18,2),
     open_breaks bigint, status string"""
 
 
-@dataclass(frozen=True)
-class MonthlyRollup:
-    """Monthly totals over customer months, kept in `<path>` with their log in `<path>_log`.
-
-    `combine` reduces rows to one per customer month, and must give the same result when it is applied
-    to its own results in any grouping. `measures` say in SQL what such a row adds to its month.
-    `present` gives the totals their final columns, which must include the measures.
-    """
-
-    spark: SparkSession
-    path: str
-    combine: Callable[[DataFrame], DataFrame]
-    measures: dict[str, str]
-    present: Callable[[DataFrame], DataFrame]
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in a batch. It writes its own rows only, and reads the log of the months that it touches."""
-        totals, log = StoredTable(self.spark, self.path), StoredTable(self.spark, f"{self.path}_log")
-        staged = log.stage(self.combine(batch).sortWithinPartitions("month_start"), progress=batch_id)
-        # The totals are committed first: while they lack the batch, so does the log they are moved from.
-        if runtime.is_new_to(totals, batch_id):
-            changes = stack([*totals.so_far(), *self._changes(log.read(staged), log)])
-            sums = changes.groupBy("month_start").agg(*[total(name).alias(name) for name in self.measures])
-            totals.replace(self.present(sums), progress=batch_id)
-        if runtime.is_new_to(log, batch_id):
-            log.commit_after(staged)
-        runtime.compact(log, lambda rows: self.combine(rows).sortWithinPartitions("month_start"))
-
-    def _changes(self, arrived: DataFrame, log: StoredTable) -> list[DataFrame]:
-        """What the batch's customer months contribute now, less what they contributed before it."""
-        if not log.current():
-            return [self._contributions(arrived, sign=1)]
-        months = [month for (month,) in arrived.select("month_start").distinct().collect()]
-        earlier = log.read().where(F.col("month_start").isin(months)).join(arrived, list(CUSTOMER_MONTH), "left_semi")
-        return [
-            self._contributions(self.combine(stack([earlier, arrived])), sign=1),
-            self._contributions(self.combine(earlier), sign=-1),
-        ]
-
-    def _contributions(self, customer_months: DataFrame, sign: int) -> DataFrame:
-        return customer_months.selectExpr(
-            "month_start", *[f"{sign} * ({sql}) AS {name}" for name, sql in self.measures.items()]
-        )
-
-
 def arr_bridge(subscription_rows: DataFrame, output: str) -> DataStreamWriter:
     """Keep `arr_bridge` per month. Only the last-loaded version of a customer month counts, whenever it arrives."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*CUSTOMER_MONTH).agg(
-            F.expr("min(first_loaded_at) AS first_loaded_at"),
-            F.expr("max(loaded_at) AS loaded_at"),
-            *[F.expr(f"max_by({column}, loaded_at) AS {column}") for column in MRR_COLUMNS],
-        )
-
-    rollup = MonthlyRollup(
-        subscription_rows.sparkSession,
+    versions = subscription_rows.where("customer_id IS NOT NULL").withColumn("posted_usd", F.lit(0))
+    return _monthly_totals(
+        restatements.changes(versions, MRR_COLUMNS),
         f"{output}/arr_bridge",
-        combine,
         measures={
             **{arr: f"{mrr} * {MONTHS_PER_YEAR}" for mrr, arr in zip(MRR_COLUMNS, ARR_COLUMNS)},
             "active_customers": "int(ending_mrr_usd > 0)",
-            "restated_customers": "int(first_loaded_at < loaded_at)",
+            "restated_customers": "int(restated)",
         },
         present=lambda sums: shaped(sums, f"{subscriptions.BRIDGE}, restated_customers bigint"),
     )
-    versions = subscription_rows.where("customer_id IS NOT NULL").selectExpr(
-        *CUSTOMER_MONTH, *MRR_COLUMNS, "loaded_at", "loaded_at AS first_loaded_at"
-    )
-    return versions.writeStream.foreachBatch(rollup.apply)
 
 
 def revenue_tie_out(
@@ -112,34 +55,30 @@ def revenue_tie_out(
 
     Either side may come first. A customer whose sides differ is an open break until the rest arrives.
     """
-    gap = "coalesce(recognized_revenue_usd, 0) - amount_usd"
 
     def present(sums: DataFrame) -> DataFrame:
         status = f"IF(abs(difference_usd) <= {literal(tolerance)}, 'PASS', 'FAIL') AS status"
         return shaped(sums.selectExpr("*", "subledger_usd - ledger_usd AS difference_usd", status), TIE_OUT)
 
-    rollup = MonthlyRollup(
-        postings.sparkSession,
+    posted = postings.where(f"customer_id IS NOT NULL AND {one_of('account_id', *chart.subscription_accounts)}")
+    entries = runtime.each_entry_once(posted.selectExpr("entry_id", *CUSTOMER_MONTH, "amount_usd AS posted_usd"))
+    billed = subscription_rows.where("customer_id IS NOT NULL").select(*CUSTOMER_MONTH, "loaded_at", BILLED)
+    return _monthly_totals(
+        restatements.changes(stack([entries, billed]), [BILLED]),
         f"{output}/revenue_tie_out",
-        _both_sides,
         measures={
-            "subledger_usd": "recognized_revenue_usd",
-            "ledger_usd": "amount_usd",
-            "open_breaks": f"int(abs({gap}) > {literal(tolerance)})",
+            "subledger_usd": BILLED,
+            "ledger_usd": "posted_usd",
+            "open_breaks": f"int(abs({BILLED} - posted_usd) > {literal(tolerance)})",
         },
         present=present,
     )
-    posted = postings.where(f"customer_id IS NOT NULL AND {one_of('account_id', *chart.subscription_accounts)}")
-    entries = runtime.each_entry_once(posted.select("entry_id", *CUSTOMER_MONTH, "amount_usd"))
-    billed = subscription_rows.where("customer_id IS NOT NULL")
-    lines = stack([entries, billed.select(*CUSTOMER_MONTH, "loaded_at", "recognized_revenue_usd")])
-    return lines.writeStream.foreachBatch(rollup.apply)
 
 
 def open_breaks(spark: SparkSession, output: str, tolerance: Decimal = reconciliation.TOLERANCE) -> DataFrame:
     """The customer months behind the count of open breaks that `revenue_tie_out` keeps in `output`."""
-    sides = _both_sides(StoredTable(spark, f"{output}/revenue_tie_out_log").read()).selectExpr(
-        *CUSTOMER_MONTH, "coalesce(recognized_revenue_usd, 0) AS subledger_usd", "amount_usd AS ledger_usd"
+    sides = restatements.current(spark, runtime.checkpoint_of(output), [BILLED]).selectExpr(
+        *CUSTOMER_MONTH, f"{BILLED} AS subledger_usd", "posted_usd AS ledger_usd"
     )
     return sides.where(f"abs(subledger_usd - ledger_usd) > {literal(tolerance)}")
 
@@ -150,7 +89,8 @@ def replay_arr_bridge(
     """Stream the stored subscriptions through `arr_bridge` and return the bridge."""
     output = output or new_folder(spark, "arr-bridge")
     rows = runtime.replay(spark, source, schema.SUBSCRIPTIONS, output, batches)
-    runtime.catch_up(spark, arr_bridge(rows, output), output)
+    partitions = runtime.state_partitions_for(spark, source, schema.SUBSCRIPTIONS)
+    runtime.catch_up(spark, arr_bridge(rows, output), output, partitions)
     return StoredTable(spark, f"{output}/arr_bridge").read()
 
 
@@ -161,13 +101,24 @@ def replay_revenue_tie_out(
     output = output or new_folder(spark, "revenue-tie-out")
     rows = runtime.replay(spark, source, schema.SUBSCRIPTIONS, output, batches)
     postings = runtime.replay(spark, source, schema.LEDGER, output, batches)
-    runtime.catch_up(spark, revenue_tie_out(rows, postings, output, read_chart(spark, source)), output)
+    partitions = runtime.state_partitions_for(spark, source, schema.SUBSCRIPTIONS, schema.LEDGER)
+    runtime.catch_up(spark, revenue_tie_out(rows, postings, output, read_chart(spark, source)), output, partitions)
     return StoredTable(spark, f"{output}/revenue_tie_out").read()
 
 
-def _both_sides(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*CUSTOMER_MONTH).agg(
-        F.expr("max(loaded_at) AS loaded_at"),
-        F.expr("max_by(recognized_revenue_usd, loaded_at) AS recognized_revenue_usd"),
-        total("amount_usd").alias("amount_usd"),
-    )
+def _monthly_totals(
+    changes: DataFrame, path: str, measures: Mapping[str, str], present: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Keep the table at `path`. `measures` say in SQL what a customer month adds; `present` must keep them."""
+    totals = StoredTable(changes.sparkSession, path)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("month_start").agg(*[total(name).alias(name) for name in measures])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with runtime.computed_once(add_up(batch)) as moved:
+            if runtime.is_new_to(totals, batch_id):
+                totals.replace(present(add_up(stack([*totals.so_far(), moved]))), progress=batch_id)
+
+    signed = changes.selectExpr("month_start", *[f"sign * ({sql}) AS {name}" for name, sql in measures.items()])
+    return signed.writeStream.foreachBatch(apply)

@@ -1,7 +1,8 @@
 """Starting streams, writing each batch exactly once, and replaying stored tables as streams."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+import threading
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 import numpy as np
@@ -9,11 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from closeline.sources.books import Books, table_path
-from closeline.sources.schema import Table
+from closeline.functions.joins import estimated_bytes, hot_keys
+from closeline.sources.books import read_table, table_path
+from closeline.sources.schema import LEDGER, Table
 from closeline.sources.stored import StoredTable
 from closeline.workspace import rows_per_file
 
+MAX_BATCH_BYTES = 32 << 30
+SOURCE_BYTES_PER_STATE_PARTITION = 1 << 30
 REPLAY_BATCHES = 3
 BATCHES_PER_COMPACTION = 100
 
@@ -26,35 +30,47 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
 
-def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in `folder`, as a stream with a table's declared schema."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(table.ddl).options(**limit).parquet(folder)
+
+def read_feed(spark: SparkSession, folder: str, table: Table, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The Parquet files that arrive in `folder`, as a stream with a table's declared columns.
+
+    A batch takes files of at most `batch_bytes`, or a single larger one.
+    """
+    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder).select(*table.columns)
 
 
 def replay(spark: SparkSession, source: str, table: Table, output: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table, whole and unchanged, as a stream of about `batches` batches.
+    """A stored table as a stream of about `batches` batches, or as many more as `MAX_BATCH_BYTES` takes.
 
     A batch is a set of files, so a table with enough files is read where it lies. One with fewer is
     first copied into smaller files under `output`, once, however often the job is resumed.
     """
-    rows = Books.open(spark, source).table(table)
-    folder, file_count = table_path(spark, source, table), len(rows.inputFiles())
-    if file_count < max(batches, 2):
+    folder = table_path(spark, source, table)
+    rows = read_table(spark, folder, table)
+    if len(rows._jdf.inputFiles()) < max(batches, 2):
         copy = StoredTable(spark, f"{output}/replayed/{table.name}")
         if not copy.current():
             file_size = rows_per_file(spark, math.ceil(rows.count() / batches))
             StoredTable(spark, copy.path, options={"maxRecordsPerFile": str(file_size)}).replace(rows)
-        (folder,), file_count = copy.locations(), len(copy.read().inputFiles())
-    return read_feed(spark, folder, table, max(round(file_count / batches), 1))
+        (folder,) = copy.locations()
+    share = _stored_bytes(spark, folder, table) // batches + 1
+    stream = read_feed(spark, folder, table, min(share, MAX_BATCH_BYTES))
+    return thin_redeliveries(stream) if table is LEDGER and hot_keys(rows, table.key) else stream
 
 
 def each_entry_once(postings: DataFrame) -> DataFrame:
-    """Drop redeliveries from a stream of ledger rows, however much later they come.
+    """Drop redeliveries from a stream of ledger rows, however much later they come."""
+    return postings.dropDuplicates(["entry_id"])
 
-    Unlike its batch form, a streaming `dropDuplicates` does not combine rows before the shuffle, so
-    an entry sent very many times would all reach one task. Each Arrow batch is thinned out first.
+
+def thin_redeliveries(postings: DataFrame) -> DataFrame:
+    """A guard for a ledger feed that may send one entry so often that it would swamp a task.
+
+    A streaming `dropDuplicates` does not combine rows before the shuffle, so this drops the repeats within
+    each Arrow batch. It keeps no state, and can be added or left out at any restart.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,23 +78,35 @@ def each_entry_once(postings: DataFrame) -> DataFrame:
             _, first_rows = np.unique(batch["entry_id"].to_numpy(), return_index=True)
             yield batch.take(first_rows)
 
-    return postings.mapInArrow(thin_out, postings.schema).dropDuplicates(["entry_id"])
+    return postings.mapInArrow(thin_out, postings.schema)
+
 
+def state_partitions_for(spark: SparkSession, source: str, *tables: Table) -> int:
+    """Enough partitions for the state of streaming these stored tables, and at least one per core."""
+    size = sum(_stored_bytes(spark, table_path(spark, source, table), table) for table in tables)
+    return max(math.ceil(size / SOURCE_BYTES_PER_STATE_PARTITION), spark.sparkContext.defaultParallelism)
 
-def start(spark: SparkSession, writer: DataStreamWriter, output: str, **trigger) -> StreamingQuery:
+
+def checkpoint_of(output: str) -> str:
+    return f"{output}/checkpoint"
+
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, output: str, state_partitions: int | None = None, **trigger
+) -> StreamingQuery:
     """Start a stream with its checkpoint beside its tables. The two must be kept or dropped together.
 
-    The first start fixes the number of state partitions for good: at `spark.sql.shuffle.partitions`
-    if that is set, as it should be for a large ledger, and else at one per core.
+    The first start fixes the number of `state_partitions` for good, so choose it for the size that the
+    feed will reach. The default is the session's `spark.sql.shuffle.partitions`.
     """
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, {**STATE_SETTINGS, **one_per_core}):
-        return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    chosen = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with _stream_settings(spark, chosen):
+        return writer.option("checkpointLocation", checkpoint_of(output)).trigger(**trigger).start()
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, output: str, state_partitions: int | None = None) -> None:
     """Process everything that has arrived since the last run, then stop."""
-    start(spark, writer, output, availableNow=True).awaitTermination()
+    start(spark, writer, output, state_partitions, availableNow=True).awaitTermination()
 
 
 def is_new_to(table: StoredTable, batch_id: int) -> bool:
@@ -89,10 +117,10 @@ def is_new_to(table: StoredTable, batch_id: int) -> bool:
     return last < batch_id
 
 
-def compact(table: StoredTable, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+def compact(table: StoredTable) -> None:
     """Rewrite a table that every batch appends to, once it consists of too many writes."""
     if len(table.locations()) > BATCHES_PER_COMPACTION:
-        table.replace(condense(table.read()), table.progress())
+        table.replace(table.read(), table.progress())
 
 
 @contextmanager
@@ -106,13 +134,20 @@ def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _stream_settings(spark: SparkSession, chosen: Mapping[str, str]) -> Iterator[None]:
+    """Apply `chosen`, and those of STATE_SETTINGS that the user has left open, while a stream copies them."""
+    with _starting:
+        before = {key: spark.conf.get(key, None) for key in {**STATE_SETTINGS, **chosen}}
+        for key, value in before.items():
+            spark.conf.set(key, chosen.get(key) or value or STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.unset(key)
+                if value is not None:
+                    spark.conf.set(key, value)
+
+
+def _stored_bytes(spark: SparkSession, folder: str, table: Table) -> int:
+    return estimated_bytes(spark.read.schema(table.ddl).parquet(folder))

@@ -54,8 +54,7 @@ def test_a_credit_withdraws_an_alert(spark, books, tmp_path):
     assert alerts_after(2, -20) == []
 
 
-def test_only_a_later_version_restates_the_bridge(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(runtime, "BATCHES_PER_COMPACTION", 2)
+def test_only_a_later_version_restates_the_bridge(spark, tmp_path):
     billing, output = Feed(spark, tmp_path, schema.SUBSCRIPTIONS), f"{tmp_path}/out"
 
     def bridge_after(day, balance):
@@ -67,10 +66,24 @@ def test_only_a_later_version_restates_the_bridge(spark, tmp_path, monkeypatch):
     assert bridge_after(5, 10) == [(120, 1, 0)]
     assert bridge_after(5, 10) == [(120, 1, 0)]
     assert bridge_after(1, 99) == [(120, 1, 1)]
-    assert len(StoredTable(spark, f"{output}/arr_bridge_log").locations()) == 1
     assert bridge_after(9, None) == [(0, 0, 1)]
 
 
+def test_a_restatement_touches_the_state_of_its_own_customer_only(spark, tmp_path):
+    billing, output = Feed(spark, tmp_path, schema.SUBSCRIPTIONS), f"{tmp_path}/out"
+
+    def state_traffic(*rows):
+        billing.deliver(*rows)
+        query = runtime.start(spark, recurring.arr_bridge(billing.stream, output), output, 3, availableNow=True)
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        return state.numShufflePartitions, state.numRowsUpdated, state.customMetrics["rocksdbGetCount"]
+
+    state_traffic(*({"customer_id": f"C{n}", "ending_mrr_usd": 1} for n in range(200)))
+    assert state_traffic({"customer_id": "C7", "ending_mrr_usd": 3, "loaded_at": "2026-07-09"}) == (3, 1, 1)
+    assert plain(StoredTable(spark, f"{output}/arr_bridge").read(), "ending_arr_usd") == [12 * 202]
+
+
 def test_a_break_clears_when_its_other_side_arrives(spark, tmp_path):
     billing, ledger = Feed(spark, tmp_path, schema.SUBSCRIPTIONS), Feed(spark, tmp_path, schema.LEDGER)
     output = f"{tmp_path}/out"
@@ -94,7 +107,7 @@ def test_a_break_clears_when_its_other_side_arrives(spark, tmp_path):
         (actuals.replay_running_actuals, "running_actuals", "running_actuals"),
         (actuals.replay_budget_overruns, "budget_overruns", "budget_overruns"),
         (recurring.replay_arr_bridge, "arr_bridge", "restated_arr_bridge"),
-        (recurring.replay_revenue_tie_out, "revenue_tie_out_log", "revenue_tie_out"),
+        (recurring.replay_revenue_tie_out, "revenue_tie_out", "revenue_tie_out"),
     ],
 )
 def test_a_stop_in_mid_batch_loses_and_doubles_nothing(
@@ -123,3 +136,28 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
     assert plain(bridge, "active_customers") == [4]
     assert StoredTable(spark, f"{tmp_path}/out/arr_bridge").progress() == 1
     assert not (tmp_path / "out" / "replayed").exists()
+
+
+@pytest.mark.parametrize("n_files", [4, 8])
+def test_batches_and_state_partitions_grow_with_the_bytes_to_replay(spark, tmp_path, monkeypatch, n_files):
+    billing = Feed(spark, tmp_path, schema.SUBSCRIPTIONS)
+    for _ in range(n_files):
+        billing.deliver({})
+    file_bytes = (billing.folder / "0.parquet").stat().st_size
+    monkeypatch.setattr(runtime, "MAX_BATCH_BYTES", 2 * file_bytes)
+    monkeypatch.setattr(runtime, "SOURCE_BYTES_PER_STATE_PARTITION", 1)
+    sizes, output = [], f"{tmp_path}/out"
+    stream = runtime.replay(spark, str(tmp_path), schema.SUBSCRIPTIONS, output, batches=1)
+    runtime.catch_up(spark, stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())), output)
+    assert sizes == [2] * (n_files // 2)
+    assert runtime.state_partitions_for(spark, str(tmp_path), schema.SUBSCRIPTIONS) == n_files * file_bytes
+
+
+@pytest.mark.parametrize("repeats", [0, 2000])
+def test_postings_pass_through_python_only_if_one_entry_dominates(shuffling_spark, source, tmp_path, repeats):
+    folder, sizes = source(ledger=[*({"entry_id": n} for n in range(2000)), *[{"entry_id": 7}] * repeats]), []
+    stream = runtime.replay(shuffling_spark, folder, schema.LEDGER, str(tmp_path))
+    assert ("MapInArrow" in stream._jdf.queryExecution().analyzed().toString()) == bool(repeats)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    runtime.catch_up(shuffling_spark, writer, str(tmp_path))
+    assert 2000 <= sum(sizes) <= 2003
