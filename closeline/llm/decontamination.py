@@ -64,7 +64,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitiv
     return marked.withColumns({"contaminated": F.isnotnull("leaks"), "leaks": F.coalesce("leaks", F.array())})
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()
+) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with their columns unchanged."""
     leaks = _leaks(documents, benchmark, sensitivity).select("origin")
     return documents.join(leaks, origin() == leaks["origin"], "left_anti")

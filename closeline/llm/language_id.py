@@ -92,7 +92,7 @@ class _Level(NamedTuple):
 
 
 class ContextTree:
-    """One language's statistics for escape method C with exclusion. Bytes are packed into integers, the latest lowest."""
+    """One language's statistics for escape method C with exclusion. A gram is an integer, its last byte lowest."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
         self.levels: list[_Level] = []

@@ -87,7 +87,8 @@ def score_documents(
         encoded = map_texts(rows, partial(_encode_block, vocabulary=vocabulary), columns, block_bytes)
         blocks = store(encoded.withColumn("block", F.monotonically_increasing_id()))
         n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 1
-        models = _Models(settings, FIRST_WORD + len(vocabulary.ids), math.ceil(2 * n_tokens * settings.order / block_bytes))
+        n_shards = math.ceil(2 * n_tokens * settings.order / block_bytes)
+        models = _Models(settings, FIRST_WORD + len(vocabulary.ids), n_shards)
 
         counts = "block long, shard long, in_target binary, in_all binary"
         requests = blocks.select("block", "targets", "tokens").mapInArrow(models.ask, f"{counts}, gaps binary")

@@ -107,10 +107,11 @@ class Segment(NamedTuple):
     def ball_size(self) -> int:
         return sum(math.comb(self.width, flips) for flips in range(self.radius + 1))
 
-    def ball(self) -> list[int]:
-        """The masks that change at most `radius` bits."""
+    def ball(self) -> Column:
+        """The array of all masks that change at most `radius` bits."""
         subsets = (bits for flips in range(self.radius + 1) for bits in combinations(range(self.width), flips))
-        return [sum(1 << bit for bit in bits) for bits in subsets]
+        masks = (f"{sum(1 << bit for bit in bits)}L" for bits in subsets)
+        return F.expr(f"array({', '.join(masks)})")
 
     def bucket(self, fingerprint: str) -> Column:
         """The segment's value, marked with its position so that all tables share one key space."""
@@ -145,10 +146,7 @@ def near_links(
         .agg(F.collect_list("node").alias("entries"))
     )
 
-    balls = [
-        F.struct(segment.bucket("node").alias("home"), F.expr(f"array({'L, '.join(map(str, segment.ball()))}L) AS ball"))
-        for segment in plan
-    ]
+    balls = [F.struct(segment.bucket("node").alias("home"), segment.ball().alias("ball")) for segment in plan]
     probes = (
         nodes.select("node", F.inline(F.array(*balls)))
         .selectExpr("node", "home", "explode(ball) AS flips")

@@ -3,7 +3,8 @@ WITH split AS (
 ), numbered AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM split
 ), windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS ahead
+    SELECT *, string_agg(word, ' ')
+                  OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING) AS ahead
     FROM numbered
 ), counted AS (
     SELECT doc_id, place, word, place + 34 <= n_words AND count(*) OVER (PARTITION BY ahead) > 1 AS starts_repeat

@@ -69,11 +69,12 @@ def test_awkward_conversations_read_back_exactly(spark, segment_chars):
     in_order = {
         1: [(0, "user", FORGED), (1, "assistant", FORGED), (2, "tool\n<|im_end|>%41", "x")],
         2: [(turn, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, prose(1, 200_000), "last"])],
-        3: [(0, None, "z"), (0, "assistant", "b"), (0, "user", "a"), (0, "user", "b"), (0, "user", "b"), (None, "a", "")],
+        3: [(0, None, "z"), (0, "assistant", "b"), (0, "user", "a"), *[(0, "user", "b")] * 2, (None, "a", "")],
         None: [(turn, ["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(12_000)],
     }
     rows = [(conv_id, *message) for conv_id, messages in in_order.items() for message in reversed(messages)]
-    formatted = chat.format_conversations(with_clashing_columns(plain_messages(spark, rows)), segment_chars=segment_chars)
+    table = with_clashing_columns(plain_messages(spark, rows))
+    formatted = chat.format_conversations(table, segment_chars=segment_chars)
     expected = {}
     for conv_id, messages in in_order.items():
         said = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in messages)

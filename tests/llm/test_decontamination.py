@@ -24,7 +24,8 @@ def score_by_hand(item: list[int], passage: list[int]) -> int:
     table = np.zeros((len(item) + 1, len(passage) + 1), int)
     for i, wanted in enumerate(item, 1):
         for j, word in enumerate(passage, 1):
-            table[i, j] = max(0, table[i - 1, j - 1] + 3 * (word == wanted) - 1, table[i - 1, j] - 1, table[i, j - 1] - 1)
+            paired = table[i - 1, j - 1] + (2 if word == wanted else -1)
+            table[i, j] = max(0, paired, table[i - 1, j] - 1, table[i, j - 1] - 1)
     return table.max()
 
 

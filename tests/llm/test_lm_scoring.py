@@ -71,7 +71,8 @@ def test_scores_are_those_of_counting_by_hand(spark, order, block_bytes):
         *[(60, "aa ab aa ab", True)] * 2,
         (None, "ab aa", False),
     ]
-    settings, table = ModelSettings(order=order, prior=5), with_clashing_columns(documents(spark, rows, ", good boolean"))
+    settings = ModelSettings(order=order, prior=5)
+    table = with_clashing_columns(documents(spark, rows, ", good boolean"))
     found = score_documents(table, F.col("good"), settings, block_bytes).orderBy(F.asc_nulls_last("doc_id")).collect()
     assert list(map(tuple, found)) == [pytest.approx(row) for row in scores_by_hand(rows, settings)]
 
@@ -88,7 +89,8 @@ def test_the_vocabulary_keeps_the_most_frequent_words(spark):
 
 def test_poor_documents_score_worse_than_good_ones_outside_the_target(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
-    scored = queries.cross_entropy_scores(spark, folder).join(queries.table(spark, folder, "labels"), "doc_id").collect()
+    labels = queries.table(spark, folder, "labels")
+    scored = queries.cross_entropy_scores(spark, folder).join(labels, "doc_id").collect()
     poor = [row.score for row in scored if row.quality == 0]
     good = [row.score for row in scored if row.quality == 1 and row.toxic == 1]
     assert mean(worse > better for worse in poor for better in good) > 0.95

@@ -77,7 +77,8 @@ def test_deep_shallow_ranks_are_those_of_a_plain_sort(blocks, first_depth, secon
         starts += own
         sizes.append(len(own))
     depths = np.array([first_depth, second_depth])
-    assert suffix_ranks(np.frombuffer(data, np.uint8), np.array(starts, int), np.array(sizes), depths).tolist() == expected
+    ranks = suffix_ranks(np.frombuffer(data, np.uint8), np.array(starts, int), np.array(sizes), depths)
+    assert ranks.tolist() == expected
 
 
 @settings(deadline=None, max_examples=150)
