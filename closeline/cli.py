@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closeline import reports
 from closeline.periods import DEFAULT_CLOSE, Close
-from closeline.plans import derivations, enforced_load, incremental, publishing, review, source_audit, typed_load
+from closeline.plans import (
+    cash_receipts,
+    derivations,
+    enforced_load,
+    incremental,
+    publishing,
+    review,
+    source_audit,
+    typed_load,
+)
 from closeline.session import build_session
 from closeline.sources.delivery import CSV_DIALECT
 from closeline.sources.stored import StoredTable
@@ -25,6 +34,7 @@ JOBS = {
         enforced_load.load_enforcing_links,
         source_audit.run_source_audit,
         publishing.export_extracts,
+        cash_receipts.apply_cash_receipts,
         derivations.rebuild_mrr_movements,
         derivations.rebuild_ratable_revenue,
         derivations.rebuild_invoice_status,

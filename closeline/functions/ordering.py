@@ -6,7 +6,7 @@ task and is broadcast. The bands are written down first, because range boundarie
 a sample and could differ if the partitioning ran again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,6 +59,37 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: s
     )
 
 
+def with_running_sums(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], sums: Mapping[str, str]
+) -> DataFrame:
+    """Add, under each name in `sums`, the total of its expression within `key` up to and including the row.
+
+    Keys and amounts may not be null, and `order` must leave no ties. This is an ordinary window unless some
+    key is hot. Then each band is summed on its own, and the one run that it continues gets an offset.
+    """
+
+    def so_far(*within: str) -> dict[str, Column]:
+        in_turn = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return {name: F.sum(F.expr(amount)).over(in_turn) for name, amount in sums.items()}
+
+    if not hot_keys(rows, key):
+        return rows.withColumns(so_far(*key))
+
+    banded, run = _in_bands(rows, [*key, *order]), ["_band", *key]
+    earlier = Window.partitionBy(*key).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        banded.groupBy(*run)
+        .agg(*[F.sum(F.expr(amount)).alias(name) for name, amount in sums.items()])
+        .select(*run, *[F.sum(name).over(earlier).alias(f"_{name}") for name in sums])
+        .dropna()
+    )
+    return (
+        banded.withColumns(so_far(*run))
+        .join(F.broadcast(offsets), run, "left")
+        .selectExpr(*rows.columns, *[f"{name} + coalesce(_{name}, 0) AS {name}" for name in sums])
+    )
+
+
 def with_neighbors(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The distinct rows, each with its `number` within its key and the rows `before` and `after` it.
 

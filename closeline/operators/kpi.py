@@ -81,12 +81,45 @@ def margin_bridge(books: Books) -> DataFrame:
     Mix is the shift of revenue between subscriptions and services at last month's margins. Rate is
     the change in each stream's margin at this month's shares. The two add up to the whole change.
     """
+    return _margin_months(books).selectExpr(
+        "month_start",
+        "now.margin AS gross_margin",
+        "now.margin - was.margin AS margin_change",
+        """(now.subscription_share - was.subscription_share) * was.subscription_margin
+            + (now.services_share - was.services_share) * was.services_margin AS mix_effect""",
+        "subscription_rate + services_rate AS rate_effect",
+        "now.hosting_per_dollar",
+        "now.utilization",
+    )
+
+
+def rate_effects(books: Books) -> DataFrame:
+    """Split the rate effect of `margin_bridge` into hosting cost, utilization and each stream's other costs.
+
+    Effects are fractions of revenue, and positive ones raise the margin. Payroll per services dollar
+    is taken to fall in proportion as utilization rises. Without hours for both months that effect is
+    null, and all of the services part counts as other.
+    """
+    return _margin_months(books).selectExpr(
+        "month_start",
+        "subscription_rate + services_rate AS rate_effect",
+        "now.subscription_share * (was.hosting_per_dollar - now.hosting_per_dollar) AS hosting_effect",
+        """now.services_share * was.payroll_per_dollar * (1 - try_divide(was.utilization, now.utilization))
+            AS utilization_effect""",
+        "subscription_rate - hosting_effect AS other_subscription_effect",
+        "services_rate - coalesce(utilization_effect, 0) AS other_services_effect",
+    )
+
+
+def _margin_months(books: Books) -> DataFrame:
+    """Per ledger month, its ratios in `now`, the previous calendar month's in `was`, and each stream's rate part."""
     lines = {
         "subscription": pnl.measure("subscription_revenue_usd"),
         "subscription_cost": pnl.measure("cost_of_subscription_usd"),
         "services": pnl.measure("services_revenue_usd"),
         "services_cost": pnl.measure("cost_of_services_usd"),
         "hosting": total("amount_usd", one_of("account_id", *books.chart.hosting_accounts)),
+        "payroll": total("amount_usd", one_of("account_id", *books.chart.services_payroll_accounts)),
     }
     revenue = "subscription + services"
     fractions = {
@@ -95,33 +128,27 @@ def margin_bridge(books: Books) -> DataFrame:
         "subscription_margin": _fraction("subscription - subscription_cost", "subscription"),
         "services_share": _fraction("services", revenue),
         "services_margin": _fraction("services - services_cost", "services"),
+        "hosting_per_dollar": _fraction("hosting", "subscription"),
+        "payroll_per_dollar": _fraction("payroll", "services"),
+        "utilization": _fraction("billable", "available"),
     }
+    hours = books.utilization.groupBy("month_start").agg(
+        total("billable_hours").alias("billable"), total("available_hours").alias("available")
+    )
     months = (
         pnl.cells(books, books.ledger, "month_start")
         .groupBy("month_start")
         .agg(*[amount.alias(name) for name, amount in lines.items()])
+        .join(hours, "month_start", "left")
         .withColumn("now", F.struct(*[F.expr(f"{value} AS {name}") for name, value in fractions.items()]))
     )
     # One row per month passes through this window.
     calendar = Window.orderBy("month_start")
     follows_directly = F.lag("month_start").over(calendar) == F.add_months("month_start", -1)
-    hours = books.utilization.groupBy("month_start").agg(
-        total("billable_hours").alias("billable"), total("available_hours").alias("available")
-    )
-    return (
-        months.withColumn("was", F.when(follows_directly, F.lag("now").over(calendar)))
-        .join(hours, "month_start", "left")
-        .selectExpr(
-            "month_start",
-            "now.margin AS gross_margin",
-            "now.margin - was.margin AS margin_change",
-            """(now.subscription_share - was.subscription_share) * was.subscription_margin
-                + (now.services_share - was.services_share) * was.services_margin AS mix_effect""",
-            """now.subscription_share * (now.subscription_margin - was.subscription_margin)
-                + now.services_share * (now.services_margin - was.services_margin) AS rate_effect""",
-            f"{_fraction('hosting', 'subscription')} AS hosting_per_dollar",
-            f"{_fraction('billable', 'available')} AS utilization",
-        )
+    return months.withColumn("was", F.when(follows_directly, F.lag("now").over(calendar))).selectExpr(
+        "*",
+        "now.subscription_share * (now.subscription_margin - was.subscription_margin) AS subscription_rate",
+        "now.services_share * (now.services_margin - was.services_margin) AS services_rate",
     )
 
 

@@ -15,6 +15,7 @@ from closeline.sources.books import Books
 TIME_AND_MATERIALS = "Time and Materials"
 FIXED_PRICE = "Fixed Price"
 COMPLETED = "Completed"
+IN_PROGRESS = "In Progress"
 
 # Life-to-date revenue from which a project's margin deserves management's attention.
 SIZEABLE_REVENUE = Decimal(100_000)

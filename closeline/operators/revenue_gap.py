@@ -7,33 +7,37 @@ from closeline import chart
 from closeline.functions.expressions import literal, month_number, months_apart, one_of
 from closeline.functions.frames import shaped, stack
 from closeline.functions.money import ratio, to_cents, total
-from closeline.operators import projects, variance
+from closeline.operators import pnl, projects
 from closeline.operators.subscriptions import MRR_COLUMNS, current_versions
 from closeline.periods import Close, Period
 from closeline.sources.books import Books
 
 RECURRING = "recurring"
 TIMING = "timing"
-ONE_OFF = "one-off"
 UNEXPLAINED = "unexplained"
 
 # Per stream, the steps from budget to actual: cause, nature, and the amount in terms of the sums below.
 CAUSES = {
     chart.SUBSCRIPTION_STREAM: (
+        ("Opening run rate against budget", RECURRING, "run_rate - budgeted_run_rate"),
         ("Customer churn", RECURRING, "-churn"),
         ("Contraction", RECURRING, "-contraction"),
-        ("New and expansion business against budgeted growth", RECURRING, "growth - (subscription_budget - run_rate)"),
+        ("New and expansion business against budgeted growth", RECURRING, "growth - budgeted_growth"),
         ("Proration and posting", UNEXPLAINED, "subscription_actual - (run_rate + growth - contraction - churn)"),
     ),
     chart.SERVICES_STREAM: (
-        ("Contracted work against budget", ONE_OFF, "as_planned - services_budget"),
+        ("Contracted work against budget", UNEXPLAINED, "as_planned - services_budget"),
         ("Projects that started late", TIMING, "late_starts"),
         ("Projects that have yet to start", TIMING, "not_started"),
-        ("Delivery against schedule", ONE_OFF, "delivered - (as_planned + late_starts + not_started)"),
+        ("Delivery against schedule", UNEXPLAINED, "delivered - (as_planned + late_starts + not_started)"),
         ("Posting", UNEXPLAINED, "services_actual - delivered"),
     ),
 }
 
+# Whether each movement raises or lowers MRR.
+MOVEMENTS = {"new": 1, "expansion": 1, "contraction": -1, "churn": -1}
+DRIVER = "struct<driver:string,mrr:decimal(18,2),sign:int,months:decimal(6,1)>"
+
 BRIDGE = """step int, stream string, cause string, nature string, amount_usd decimal(18,2),
     stream_gap_usd decimal(18,2), share_of_gap decimal(18,4)"""
 
@@ -42,13 +46,17 @@ def attribute(books: Books, close: Close) -> DataFrame:
     """Bridge year-to-date revenue from budget to actual by cause. Negative amounts are shortfalls.
 
     A 'recurring' cause has changed the run rate and goes on every month. A 'timing' cause has only
-    moved contracted work to later months. A 'one-off' cause neither repeats nor reverses, and what
-    the sub-ledgers do not account for is 'unexplained'. Each stream's causes add up to its variance in
-    `variance.by_line`, and `share_of_gap` is the share of both streams' variance together.
+    moved contracted work to later months. What is left when the known causes are taken out is
+    'unexplained': the books do not show whether it will last. Each stream's causes add up to its variance
+    in `variance.by_line`, and `share_of_gap` is the share of both streams' variance together.
+
+    A revenue budget names no opening MRR. It is taken to be the first month's budget less what MRR really
+    moved in that month, and the rest of the budget is its growth, net of whatever churn it allowed for.
+    `driver_variance` compares each movement with the budget's own assumptions, where those are known.
     """
     period = close.year_to_date
     delivered = books.project_financials.where(period.covers()).agg(total("revenue_usd").alias("delivered"))
-    parts = stack([_variances(books, period), _mrr_effects(books, period), _schedule_effects(books, close), delivered])
+    parts = stack([_revenue(books, period), _mrr_effects(books, period), _schedule_effects(books, close), delivered])
     causes = [(stream, *cause) for stream, steps in CAUSES.items() for cause in steps]
     rows = ", ".join(
         f"{step}, {literal(stream)}, {literal(cause)}, {literal(nature)}, CAST({amount} AS decimal(18,2))"
@@ -56,6 +64,8 @@ def attribute(books: Books, close: Close) -> DataFrame:
     )
     bridge = (
         parts.agg(*[total(name).alias(name) for name in parts.columns])
+        .withColumn("budgeted_run_rate", to_cents(f"(first_budget - first_movement / 2) * {period.months}"))
+        .withColumn("budgeted_growth", F.expr("subscription_budget - budgeted_run_rate"))
         .selectExpr("*", f"stack({len(causes)}, {rows}) AS (step, stream, cause, nature, amount_usd)")
         .selectExpr(
             "*",
@@ -68,25 +78,65 @@ def attribute(books: Books, close: Close) -> DataFrame:
     return shaped(bridge, BRIDGE)
 
 
-def _variances(books: Books, period: Period) -> DataFrame:
-    lines = {"subscription": chart.SUBSCRIPTION_REVENUE, "services": chart.SERVICES_REVENUE}
-    return variance.by_line(books, period).selectExpr(
-        *[
-            f"IF({one_of('pnl_line', line)}, {side}_ytd_usd, 0) AS {stream}_{side}"
-            for stream, line in lines.items()
-            for side in ("actual", "budget")
-        ]
+def driver_variance(books: Books, period: Period) -> DataFrame:
+    """Per region, the opening MRR and each kind of movement against what the budget assumed. Positive is favorable.
+
+    `revenue_effect_usd` is what the difference has done to the period's revenue, a movement counting from
+    the middle of its month. Each customer month and each assumption counts once, and a region that is
+    null or not known shows as 'Unknown'.
+    """
+    actual = current_versions(books.subscriptions.where(period.covers()), "region_id", *MRR_COLUMNS)
+    assumed = books.budget_drivers.where(period.covers()).distinct()
+    opening = f"'opening', IF({one_of('month_start', period.first)}, opening_mrr_usd, 0), 1, {period.months}"
+    movements = [f"'{name}', {name}_mrr_usd, {sign}, {_months_since(period)}" for name, sign in MOVEMENTS.items()]
+    drivers = ", ".join(f"CAST(struct({fields}) AS {DRIVER})" for fields in (opening, *movements))
+    favorable = "IF(is_actual, sign, -sign) * mrr"
+    return (
+        stack([actual.withColumn("is_actual", F.lit(True)), assumed.withColumn("is_actual", F.lit(False))])
+        .groupBy("is_actual", "month_start", "region_id")
+        .agg(*[total(column).alias(column) for column in MRR_COLUMNS])
+        .join(books.regions.selectExpr("region_id", "true AS is_known"), "region_id", "left")
+        .withColumn("region_id", F.expr(f"IF(is_known, region_id, {literal(chart.UNKNOWN)})"))
+        .selectExpr("*", f"inline(array({drivers}))")
+        .groupBy("region_id", "driver")
+        .agg(
+            total("mrr", "is_actual").alias("actual_mrr_usd"),
+            total("mrr", "NOT is_actual").alias("budget_mrr_usd"),
+            total(favorable).alias("favorable_mrr_usd"),
+            to_cents(f"sum({favorable} * months)").alias("revenue_effect_usd"),
+        )
     )
 
 
+def _revenue(books: Books, period: Period) -> DataFrame:
+    """Each stream's actual and budgeted revenue, and the subscription budget of the first month."""
+    lines = {"subscription": chart.SUBSCRIPTION_REVENUE, "services": chart.SERVICES_REVENUE}
+    sides = {"actual": chart.ACTUAL, "budget": books.chart.budget_scenario}
+    sums = {
+        f"{stream}_{side}": f"{one_of('pnl_line', line)} AND {one_of('scenario', scenario)}"
+        for stream, line in lines.items()
+        for side, scenario in sides.items()
+    }
+    sums["first_budget"] = f"{sums['subscription_budget']} AND {one_of('month_start', period.first)}"
+    compared = pnl.scenario_lines(books).where(f"{period.covers()} AND {one_of('scenario', *sides.values())}")
+    cells = pnl.cells(books, compared, "month_start", "scenario")
+    return cells.agg(*[total("amount_usd", where).alias(name) for name, where in sums.items()])
+
+
+def _months_since(period: Period) -> str:
+    return f"({months_apart('month_start', literal(period.last))} + 0.5)"
+
+
 def _mrr_effects(books: Books, period: Period) -> DataFrame:
     """Revenue had the opening MRR never changed, and what each kind of change has added or taken since.
 
     A change is taken to happen in the middle of its month.
     """
-    since = f"({months_apart('month_start', literal(period.last))} + 0.5)"
+    since, in_first_month = _months_since(period), one_of("month_start", period.first)
+    movement = " + ".join(f"{sign} * coalesce({name}_mrr_usd, 0)" for name, sign in MOVEMENTS.items())
     return current_versions(books.subscriptions.where(period.covers()), *MRR_COLUMNS).agg(
-        (total("opening_mrr_usd", one_of("month_start", period.first)) * period.months).alias("run_rate"),
+        (total("opening_mrr_usd", in_first_month) * period.months).alias("run_rate"),
+        total(movement, in_first_month).alias("first_movement"),
         to_cents(f"sum((coalesce(new_mrr_usd, 0) + coalesce(expansion_mrr_usd, 0)) * {since})").alias("growth"),
         to_cents(f"sum(contraction_mrr_usd * {since})").alias("contraction"),
         to_cents(f"sum(churn_mrr_usd * {since})").alias("churn"),

@@ -28,9 +28,13 @@ OUTLOOK = """metric string, closed_usd decimal(18,2), remaining_usd decimal(18,2
 REVENUE_CHANGE = """dimension string, member string, stream string, current_usd decimal(18,2),
     prior_usd decimal(18,2), change_usd decimal(18,2)"""
 
+SEGMENT_GAPS = """region_id string, segment string, stream string, current_usd decimal(18,2), prior_usd decimal(18,2),
+    change_usd decimal(18,2), implied_budget_usd decimal(18,2), gap_usd decimal(18,2)"""
+
 DRILL_COLUMNS = ("business_line", "region_id", "department_id", "account_id")
 LINE = ("pnl_line", "statement_section")
 REVENUE_LINES = (chart.SUBSCRIPTION_REVENUE, chart.SERVICES_REVENUE)
+STREAM = f"IF({one_of('pnl_line', chart.SUBSCRIPTION_REVENUE)}, 'recurring', 'services') AS stream"
 
 # Management is measured on adjusted EBITDA, so depreciation has no variance.
 IS_MANAGED = f"pnl_line <> {literal(chart.DEPRECIATION)}"
@@ -135,11 +139,10 @@ def revenue_change(books: Books, period: Period) -> DataFrame:
     Plans name no customers, so the prior year is the yardstick. Each dimension has the same total.
     """
     current, prior = period.covers(), period.year_before.covers()
-    stream = f"IF({one_of('pnl_line', chart.SUBSCRIPTION_REVENUE)}, 'recurring', 'services') AS stream"
     revenue = (
         books.coded(books.ledger.where(f"{current} OR {prior}"))
         .where(one_of("pnl_line", *REVENUE_LINES))
-        .groupBy("customer_id", "project_id", F.expr(stream))
+        .groupBy("customer_id", "project_id", F.expr(STREAM))
         .agg(total("amount_usd", current).alias("current_usd"), total("amount_usd", prior).alias("prior_usd"))
     )
     sums = [total("current_usd").alias("current_usd"), total("prior_usd").alias("prior_usd")]
@@ -154,6 +157,31 @@ def revenue_change(books: Books, period: Period) -> DataFrame:
     return shaped(members.selectExpr("*", "current_usd - prior_usd AS change_usd"), REVENUE_CHANGE)
 
 
+def segment_gaps(books: Books, period: Period) -> DataFrame:
+    """Each stream's revenue per region and customer segment, against the year before and against budget.
+
+    Plans name no segments, so a region's budget is shared out by each segment's revenue a year earlier.
+    Where the region had none, the implied budget and the gap are null. The region is the posting's.
+    """
+    current, prior, is_stream = period.covers(), period.year_before.covers(), one_of("pnl_line", *REVENUE_LINES)
+    planned = books.plan.where(f"{current} AND {one_of('scenario', books.chart.budget_scenario)}")
+    budgets = pnl.cells(books, planned).where(is_stream).groupBy("region_id", F.expr(STREAM))
+    gaps = (
+        books.coded(books.ledger.where(f"{current} OR {prior}"))
+        .where(is_stream)
+        .groupBy("customer_id", "region_id", F.expr(STREAM))
+        .agg(total("amount_usd", current).alias("current_usd"), total("amount_usd", prior).alias("prior_usd"))
+        .join(books.customers.select("customer_id", "segment"), "customer_id", "left")
+        .groupBy("region_id", F.expr(or_unknown("segment")), "stream")
+        .agg(total("current_usd").alias("current_usd"), total("prior_usd").alias("prior_usd"))
+        .join(budgets.agg(total("amount_usd").alias("budget")), ["region_id", "stream"], "left")
+        .withColumn("all_prior", F.sum("prior_usd").over(Window.partitionBy("region_id", "stream")))
+        .withColumn("implied_budget_usd", quotient("coalesce(budget, 0) * prior_usd", "all_prior", 2))
+        .selectExpr("*", "current_usd - prior_usd AS change_usd", "current_usd - implied_budget_usd AS gap_usd")
+    )
+    return shaped(gaps, SEGMENT_GAPS)
+
+
 def _compared_cells(books: Books, period: Period, *by: str) -> DataFrame:
     compared = f"{period.covers()} AND {one_of('scenario', chart.ACTUAL, books.chart.budget_scenario)}"
     return pnl.cells(books, pnl.scenario_lines(books).where(compared), "scenario", *by).where(IS_MANAGED)

@@ -12,6 +12,7 @@ from closeline.operators import (
     allocation,
     audit,
     controls,
+    coverage,
     customers,
     integrity,
     kpi,
@@ -43,7 +44,7 @@ def audit_table_inventory(spark: SparkSession, source: str) -> DataFrame:
 
 def audit_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Every source column as declared, with its number of nulls."""
-    return audit.column_profile(Books.open(spark, source))
+    return audit.column_profile(Books.open(spark, source)).drop("row_count")
 
 
 def audit_sample_rows(spark: SparkSession, source: str) -> DataFrame:
@@ -303,11 +304,26 @@ def forecast_actuals_tieout(spark: SparkSession, source: str, close: Close = DEF
     return variance.forecast_tie_out(Books.open(spark, source), close.year_to_date)
 
 
+def forecast_revenue_coverage(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
+    """How much of the open months' revenue forecast is committed, depends on renewals, or must still be sold."""
+    return coverage.forecast_coverage(Books.open(spark, source), close)
+
+
 def report_revenue_gap_drivers(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
     """Year-to-date revenue against the prior year, by segment, customer and project."""
     return variance.revenue_change(Books.open(spark, source), close.year_to_date)
 
 
+def revenue_gap_by_region_segment(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
+    """Year-to-date revenue of each segment in each region, against the prior year and its share of the budget."""
+    return variance.segment_gaps(Books.open(spark, source), close.year_to_date)
+
+
+def mrr_driver_variance(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
+    """This year's opening MRR, new business, expansion, contraction and churn against the budget's assumptions."""
+    return revenue_gap.driver_variance(Books.open(spark, source), close.year_to_date)
+
+
 def revenue_gap_recurring_or_timing(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
     """The year-to-date revenue variance by cause, each marked as lasting or as a matter of timing."""
     return revenue_gap.attribute(Books.open(spark, source), close)
@@ -331,6 +347,11 @@ def report_margin_drivers(spark: SparkSession, source: str) -> DataFrame:
     return kpi.margin_bridge(Books.open(spark, source))
 
 
+def margin_rate_effects(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each month's margin change came from hosting cost, from utilization and from other costs."""
+    return kpi.rate_effects(Books.open(spark, source))
+
+
 # Recurring revenue
 
 

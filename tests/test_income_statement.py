@@ -129,10 +129,34 @@ def test_a_rate_for_an_account_overrides_that_of_its_line(books):
     ]
 
 
+def monthly(**amounts_from_january) -> list[dict]:
+    return [
+        {"month_start": date(2026, month, 1), "account_id": account, "amount_usd": amount}
+        for account, amounts in amounts_from_january.items()
+        for month, amount in enumerate(amounts, start=1)
+    ]
+
+
+@pytest.mark.parametrize("growth", [[100] * 6, [0, 100, 0, 40, 0, 300]], ids=["steady", "uneven"])
+def test_a_year_that_opens_below_budget_and_grows_as_planned_owes_its_whole_gap_to_the_opening(books, growth):
+    openings = [900 + sum(growth[:month]) for month in range(6)]
+    revenue = [opening + added // 2 for opening, added in zip(openings, growth)]
+    gap = books(
+        plan=monthly(A4000=[amount + 50 for amount in revenue]),
+        ledger=monthly(A4000=revenue),
+        subscriptions=[
+            {"month_start": date(2026, month, 1), "opening_mrr_usd": opening, "expansion_mrr_usd": added}
+            for month, (opening, added) in enumerate(zip(openings, growth), start=1)
+        ],
+    )
+    causes = revenue_gap.attribute(gap, DEFAULT_CLOSE).where("amount_usd <> 0")
+    assert plain(causes, "cause", "amount_usd", "share_of_gap") == [("Opening run rate against budget", -300, 1)]
+
+
 def test_churn_is_recurring_and_late_starts_are_timing(books):
     project = {"start_month": "2026-03-01", "planned_end_month": "2026-06-01", "contract_value_usd": 400}
     gap = books(
-        plan=lines(A4000=600, A4010=800),
+        plan=[*monthly(A4000=[100] * 6), *lines(A4010=800)],
         ledger=lines(A4000=350, A4010=200),
         subscriptions=[
             {"month_start": "2026-01-01", "opening_mrr_usd": 100, "ending_mrr_usd": 100},

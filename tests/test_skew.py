@@ -5,7 +5,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from closeline import crosscheck, reports
-from closeline.plans import derivations, enforced_load, incremental
+from closeline.plans import cash_receipts, derivations, enforced_load, incremental
+from closeline.streaming import recurring
 from tests.awkward_books import awkward_rows
 from tests.comparing import assert_same_rows, duck, physical_plan
 from tests.sample_books import write_books
@@ -15,13 +16,16 @@ HOT_ROWS = range(1000)
 
 @pytest.fixture(scope="module")
 def skewed(tmp_path_factory) -> str:
-    """Customer C1 owns most customers, projects, invoices and MRR versions; one bill and one entry dominate."""
+    """Customer C1 owns most customers, projects, invoices, payments and versions; one bill and entry dominate."""
     tables = awkward_rows(seed=12)
     tables["customers"][1]["region_id"] = "R10"
     tables["customers"] += [{"customer_id": f"K{n}", "parent_customer_id": "C1"} for n in HOT_ROWS]
     tables["projects"] += [{"project_id": f"Q{n}"} for n in HOT_ROWS]
     tables["project_financials"] += [{"project_id": f"Q{n}", "revenue_usd": n} for n in HOT_ROWS]
-    tables["invoices"] += [{"invoice_id": f"H{n}", "outstanding_usd": n} for n in HOT_ROWS]
+    tables["invoices"] += [{"invoice_id": f"H{n}", "outstanding_usd": n, "invoice_amount_usd": 50} for n in HOT_ROWS]
+    tables["payments"] += [
+        {"payment_id": 10**9 + n, "invoice_id": None, "amount_usd": 50 + n % 2 * 7} for n in HOT_ROWS
+    ]
     tables["subscriptions"] += [
         {"loaded_at": datetime(2026, 7, 9) + timedelta(seconds=n), "recognized_revenue_usd": n} for n in HOT_ROWS
     ]
@@ -51,6 +55,8 @@ def test_a_report_salts_its_hot_keys_and_loses_nothing(shuffling_spark, skewed,
     ("run", "statement"),
     [
         (reports.customer_group_concentration, "customer_group_concentration"),
+        (cash_receipts.apply_cash_receipts, "cash_applications"),
+        (recurring.replay_arr_bridge, "restated_arr_bridge"),
         (derivations.rebuild_invoice_status, "invoice_status_differences"),
         (enforced_load.load_enforcing_links, "enforced_load_outcomes"),
         (incremental.track_restatements, "mrr_history"),
