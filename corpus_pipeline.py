@@ -5,6 +5,8 @@ All but the last return the columns that they were given, whatever their names.
 an empty table, null ids and texts of any length.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from closeline.llm.decontamination import drop_contaminated
 from closeline.llm.queries import default_tokenizer, table
 from closeline.llm.simhash import drop_near_duplicates
 from closeline.llm.suffix_dedup import remove_repeated_bytes
-from closeline.workspace import materialize
+from closeline.session import build_session
+from closeline.workspace import discard_materialized, materialize
 
 # A language must be likelier than all others together, and its model must shorten the text at all.
 MIN_LANGUAGE_SCORE = 0.5
@@ -81,6 +84,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("source", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    options, spark = parser.parse_args(), build_session()
+    try:
+        run(spark, options.source).write.parquet(options.output)
+    finally:
+        discard_materialized(spark)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """What an operator reads, with the whole `row` set aside so that no result column can replace one of it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
