@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from closeline.functions.joins import lookup
 from closeline.llm.alignment import GAP, MATCH, align
-from closeline.llm.arrays import gather, gram_hashes, offsets_of, owners, ranges, run_starts
-from closeline.llm.batches import arrow_function, flat, lists, map_texts
+from closeline.llm.arrays import gather, gram_hashes, offsets_of, ranges, run_starts
+from closeline.llm.batches import arrow_function, flat, lists, map_texts, struct
 from closeline.llm.rows import Store, attach, origin, scratch_tables, type_of
 from closeline.llm.texts import Texts, Words
 from closeline.workspace import materialize
@@ -104,7 +104,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity)
         distinct = benchmark.select("item_id", word_hashes("text").alias("item_words")).distinct()
         items = store(distinct.withColumn("item", F.xxhash64(F.isnull("item_id"), "item_id", "item_words")))
         seeds = store(_seeds(texts, items, sensitivity, store))
-        passages = store(_passages(texts, store(_seeded_stretches(texts, seeds, sensitivity))))
+        passages = store(_passages(texts, seeds, sensitivity, store))
         scored = _align(lookup(passages, items, "item")).where(F.col("similarity") >= sensitivity.min_similarity)
 
         leak = F.struct("item_id", "similarity", "start", "end").alias("leak")
@@ -137,10 +137,15 @@ def _seeds(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity, store:
     )
 
 
-def _seeded_stretches(texts: DataFrame, seeds: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """Per document, the `stretches` of words in which an `item` may lie. Those that overlap are united."""
+def _passages(texts: DataFrame, seeds: DataFrame, sensitivity: Sensitivity, store: Store) -> DataFrame:
+    """The `words`, from `start` on, in which an `item` may lie. Stretches for one item that overlap are united.
+
+    Only documents that may hold a seed go on from the scan, so clean text is never shuffled.
+    """
     kernel = partial(_probe, n=sensitivity.seed_words, wanted=HashFilter(seeds, "seed"))
-    probes = map_texts(texts, kernel, f"origin {type_of(texts, 'origin')}, seed long, position long")
+    columns = f"origin {type_of(texts, 'origin')}, words array<long>, probes array<struct<seed:long,position:long>>"
+    suspects = store(map_texts(texts, kernel, columns))
+    probes = suspects.select("origin", F.inline("probes"))
     # An alignment that is similar enough cannot afford more added words than this.
     slack = F.ceil(F.col("length") * MATCH * (1 - sensitivity.min_similarity) / -GAP)
     start = F.col("position") - F.col("offset")
@@ -148,20 +153,20 @@ def _seeded_stretches(texts: DataFrame, seeds: DataFrame, sensitivity: Sensitivi
         "origin", "item", (start - slack).alias("start"), (start + F.col("length") + slack).alias("end")
     )
     in_order = Window.partitionBy("origin", "item").orderBy("start")
-    return (
+    stretches = store(
         hits.distinct()
         .withColumn("opens", F.col("start") > F.lag("end").over(in_order))
         .withColumn("run", F.count_if("opens").over(in_order))
         .groupBy("origin", "item", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .agg(F.greatest(F.min("start"), F.lit(0)).alias("start"), F.max("end").alias("end"))
         .groupBy("origin")
         .agg(F.collect_list(F.struct("item", "start", "end")).alias("stretches"))
     )
-
-
-def _passages(texts: DataFrame, stretches: DataFrame) -> DataFrame:
-    columns = f"origin {type_of(texts, 'origin')}, item long, start long, words array<long>"
-    return map_texts(texts.join(stretches, "origin"), _cut_stretches, columns)
+    return (
+        suspects.join(stretches, "origin")
+        .select("origin", "words", F.inline("stretches"))
+        .selectExpr("origin", "item", "start", "slice(words, start + 1, end - start) AS words")
+    )
 
 
 def _align(pairs: DataFrame) -> DataFrame:
@@ -212,18 +217,9 @@ def _probe(batch: pa.RecordBatch, n: int, wanted: HashFilter) -> dict:
     row = np.searchsorted(offsets, at, "right") - 1
     inside = at + n <= offsets[row + 1]
     at, row = at[inside], row[inside]
-    return {"origin": batch["origin"].take(row), "seed": grams[at], "position": at - offsets[row]}
-
-
-def _cut_stretches(batch: pa.RecordBatch) -> dict:
-    words, offsets = _plain_words(batch["text"])
-    stretches, stretch_offsets = flat(batch["stretches"])
-    row = owners(stretch_offsets)
-    start = np.maximum(stretches.field("start").to_numpy(), 0)
-    lengths = np.minimum(stretches.field("end").to_numpy(), np.diff(offsets)[row]) - start
+    firsts = run_starts(row)
     return {
-        "origin": batch["origin"].take(row),
-        "item": stretches.field("item"),
-        "start": start,
-        "words": lists(words[ranges(offsets[row] + start, lengths)], offsets_of(lengths)),
+        "origin": batch["origin"].take(row[firsts]),
+        "words": lists(*gather(words, offsets, row[firsts])),
+        "probes": lists(struct(seed=grams[at], position=at - offsets[row]), np.append(firsts, len(row))),
     }

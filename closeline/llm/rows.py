@@ -24,9 +24,9 @@ def type_of(rows: DataFrame, column: str) -> str:
 
 def attach(documents: DataFrame, results: DataFrame, column: str) -> DataFrame:
     """`documents` with `column` of `results`, which has at most one row per `origin`; null where it has none."""
-    found = results.select("origin", column)
-    others = documents.drop(column)
-    return others.join(found, origin() == found["origin"], "left").select(others["*"], found[column])
+    key = unused_name(documents, "origin")
+    found = results.select(F.col("origin").alias(key), column)
+    return documents.drop(column).withColumn(key, origin()).join(found, key, "left").drop(key)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
