@@ -126,12 +126,15 @@ def segments(count: int, max_distance: int) -> list[Segment]:
 
 
 def cheapest_segments(n_fingerprints: int, max_distance: int) -> list[Segment]:
-    """Wider segments need more probes but have emptier buckets, so they pay off as the corpus grows."""
+    """Wider segments need more probes but have emptier buckets, so they pay off as the corpus grows.
+
+    None is made narrower than balls of radius 1 need: similar texts would crowd into too few buckets.
+    """
 
     def cost(plan: list[Segment]) -> float:
         return sum(segment.ball_size() * (PROBE_COST + n_fingerprints / 2**segment.width) for segment in plan)
 
-    return min((segments(count, max_distance) for count in range(2, max_distance + 3)), key=cost)
+    return min((segments(count, max_distance) for count in range(2, max(max_distance // 2, 1) + 2)), key=cost)
 
 
 def near_links(

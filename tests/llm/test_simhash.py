@@ -69,7 +69,7 @@ def test_some_segment_is_always_within_its_radius(count, flipped, spare):
 
 
 def test_segments_widen_with_the_corpus():
-    assert [len(simhash.cheapest_segments(size, 4)) for size in (10**3, 10**7, 10**11)] == [5, 3, 2]
+    assert [len(simhash.cheapest_segments(size, 4)) for size in (10**3, 10**7, 10**11)] == [3, 3, 2]
 
 
 @pytest.mark.parametrize("count, page_size", [(2, 256), (3, 8), (5, 8)])
