@@ -1,7 +1,6 @@
 """Byte-level BPE encoding and decoding, with the merges of many words done together in numpy."""
 
 import json
-import re
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from closeline.llm.arrays import find, gather, offsets_of, owners, ranges, run_starts
 from closeline.llm.batches import arrow_function, flat, lists
-from closeline.llm.pretokenize import character_classes, word_edges
+from closeline.llm.pretokenize import WordSplitter, is_plain_byte_level
 from closeline.llm.texts import Texts
 
 NO_MERGE = np.iinfo(np.int32).max
@@ -41,21 +40,6 @@ def decode(rows: DataFrame, tokenizer: "BytePairEncoding") -> DataFrame:
     return rows.withColumn("decoded", arrow_function(rows.sparkSession, tokenizer.decode, "string")("token_ids"))
 
 
-def is_plain_byte_level(spec: dict) -> bool:
-    """Whether a tokenizer file cuts unchanged text by the rules of `pretokenize` and has only simple added tokens."""
-    splitter = spec.get("pre_tokenizer") or {}
-    return (
-        spec.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"\s", token["content"])
-            for token in spec["added_tokens"]
-        )
-    )
-
-
 class BytePairEncoding:
     """A byte-level BPE vocabulary as arrays. It is read once, on the driver, and travels with the tasks."""
 
@@ -69,15 +53,18 @@ class BytePairEncoding:
         hidden = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
         byte_of = {chr(byte): byte for byte in PRINTABLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
 
-        self.classes = character_classes()
-        self.added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
-        spellings = {number: content for content, number in self.added.items()}
+        self.splitter = WordSplitter(spec)
+        spellings = {number: content for content, number in self.splitter.added.items()}
         for token, number in vocabulary.items():
             if number not in spellings:
                 spellings[number] = bytes(map(byte_of.get, token))
         self.size = max(spellings) + 1
         self.spellings = Texts.of(pa.array([spellings.get(number) for number in range(self.size + 1)], pa.binary()))
         self.byte_ids = np.array([vocabulary[letter] for letter in sorted(byte_of, key=byte_of.get)], np.int32)
+        # Two bytes that no token has side by side never merge. Cutting there keeps even a huge word to few passes.
+        self.joinable = np.zeros((256, 256), bool)
+        firsts = ranges(self.spellings.offsets[:-1], np.maximum(np.diff(self.spellings.offsets) - 1, 0))
+        self.joinable[self.spellings.data[firsts], self.spellings.data[firsts + 1]] = True
 
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.merged_ids = np.array([vocabulary[left + right] for left, right in pairs], np.int32)
@@ -86,15 +73,10 @@ class BytePairEncoding:
         self.pair_keys = keys[self.pair_ranks]
 
     def encode(self, column: pa.Array) -> pa.Array:
-        texts = Texts.of(column)
-        starts, ends = self._find_added(texts)
-        is_edge = word_edges(Texts(texts.data, np.sort(np.concatenate([texts.offsets, starts, ends]))), self.classes)
-        is_edge[ranges(starts + 1, ends - starts - 1)] = False
-        edges = np.flatnonzero(is_edge)
-
-        words, which = Texts(texts.data, edges).distinct()
-        ids, offsets = gather(*self._merge(*self._symbols(words)), which)
-        return lists(ids, offsets[np.searchsorted(edges, texts.offsets)])
+        words, first_words = self.splitter.cut(Texts.of(column), self.joinable)
+        distinct, which = words.distinct()
+        ids, offsets = gather(*self._merge(*self._symbols(distinct)), which)
+        return lists(ids, offsets[first_words])
 
     def decode(self, column: pa.Array) -> pa.Array:
         ids, offsets = flat(column)
@@ -103,21 +85,12 @@ class BytePairEncoding:
         texts = Texts(data, ends[offsets]).column().to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def _find_added(self, texts: Texts) -> np.ndarray:
-        """The starts and the ends of added tokens; the leftmost and then the longest wins."""
-        data, spans = texts.data.tobytes(), []
-        if present := sorted((content for content in self.added if content in data), key=len, reverse=True):
-            pattern = re.compile(b"|".join(map(re.escape, present)))
-            for start, end in zip(texts.offsets, texts.offsets[1:]):
-                spans += [match.span() for match in pattern.finditer(data, start, end)]
-        return np.array(spans, np.int64).reshape(-1, 2).T
-
     def _symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """What merging starts from: a symbol per byte, or a single one for an added token."""
         data, offsets = Texts.of(words)
-        added = pc.index_in(words, pa.array(list(self.added), words.type)).fill_null(-1).to_numpy()
+        added = pc.index_in(words, pa.array(list(self.splitter.added), words.type)).fill_null(-1).to_numpy()
         symbols, lengths = self.byte_ids[data], np.where(added >= 0, 1, np.diff(offsets))
-        symbols[offsets[:-1][added >= 0]] = np.array(list(self.added.values()))[added[added >= 0]]
+        symbols[offsets[:-1][added >= 0]] = np.array(list(self.splitter.added.values()))[added[added >= 0]]
         return symbols[ranges(offsets[:-1], lengths)], offsets_of(lengths)
 
     def _merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,15 +1,18 @@
 """Cutting texts into the words that a byte-level BPE merges within, for a whole batch at once.
 
-A word is an English contraction, or a run of letters, of numbers, of white space or of anything
-else. The last white space before other text stands apart, and joins that text if it is a blank.
+A word is an added token, an English contraction, or a run of letters, of numbers, of white space
+or of anything else. The last white space before other text stands apart, and joins that text if it
+is a blank. No token spans two words, and a word on its own is not cut any further.
 """
 
+import re
 import sys
 
 import numpy as np
 from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
+from closeline.llm.arrays import ranges
 from closeline.llm.texts import Texts
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
@@ -18,7 +21,46 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
-def character_classes() -> np.ndarray:
+def is_plain_byte_level(spec: dict) -> bool:
+    """Whether a tokenizer file cuts unchanged text by these rules and has only simple added tokens."""
+    splitter = spec.get("pre_tokenizer") or {}
+    return (
+        spec.get("normalizer") is None
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in spec["added_tokens"])
+    )
+
+
+class WordSplitter:
+    """The cuts of a tokenizer file for which `is_plain_byte_level` holds."""
+
+    def __init__(self, spec: dict):
+        self.classes = _character_classes()
+        self.added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
+
+    def cut(self, texts: Texts, joinable: np.ndarray | None = None) -> tuple[Texts, np.ndarray]:
+        """The same bytes as words, and each text's first word. Bytes that are not `joinable` are parted too."""
+        starts, ends = self._find_added(texts)
+        is_edge = _word_edges(Texts(texts.data, np.sort(np.concatenate([texts.offsets, starts, ends]))), self.classes)
+        if joinable is not None:
+            is_edge[1:-1] |= ~joinable[texts.data[:-1], texts.data[1:]]
+        is_edge[ranges(starts + 1, ends - starts - 1)] = False
+        edges = np.flatnonzero(is_edge)
+        return Texts(texts.data, edges), np.searchsorted(edges, texts.offsets)
+
+    def _find_added(self, texts: Texts) -> np.ndarray:
+        """The starts and the ends of added tokens; the leftmost and then the longest wins."""
+        data, spans = texts.data.tobytes(), []
+        if present := sorted((content for content in self.added if content in data), key=len, reverse=True):
+            pattern = re.compile(b"|".join(map(re.escape, present)))
+            for start, end in zip(texts.offsets, texts.offsets[1:]):
+                spans += [match.span() for match in pattern.finditer(data, start, end)]
+        return np.array(spans, np.int64).reshape(-1, 2).T
+
+
+def _character_classes() -> np.ndarray:
     """The class of every code point. The tokenizers library is asked, as Unicode versions differ on letters."""
     characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
     classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
@@ -27,7 +69,7 @@ def character_classes() -> np.ndarray:
     return classes
 
 
-def word_edges(texts: Texts, classes: np.ndarray) -> np.ndarray:
+def _word_edges(texts: Texts, classes: np.ndarray) -> np.ndarray:
     """For each byte position up to and including the end, whether a word begins or ends there."""
     is_edge = np.append(texts.data & 0xC0 != 0x80, True)
     positions = np.flatnonzero(is_edge)

@@ -11,11 +11,6 @@ from closeline.llm.arrays import offsets_of
 # By byte value: everything but space, tab, line feed, vertical tab, form feed and carriage return.
 NOT_SPACE = np.array([not bytes([value]).isspace() for value in range(256)])
 
-# By the last two bytes before a position: whether they may end a character that Unicode calls white space.
-_MAY_END_SPACE = np.zeros((256, 256), bool)
-for _space in (chr(point).encode() for point in range(0x3001) if chr(point).isspace()):
-    _MAY_END_SPACE[_space[-2] if len(_space) > 1 else slice(None), _space[-1]] = True
-
 
 class Texts(NamedTuple):
     """The bytes of all texts, and the offset at which each begins."""
@@ -42,18 +37,6 @@ class Texts(NamedTuple):
         encoded = self.column().dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
-    def cut_before_spaces(self) -> tuple["Texts", np.ndarray]:
-        """The same bytes cut where ASCII white space follows another character, and each text's first piece.
-
-        No token of a byte-level BPE spans such a cut, so the pieces can be encoded on their own.
-        """
-        spaces = np.flatnonzero(~NOT_SPACE[self.data[2:]]) + 2
-        is_cut = np.zeros(len(self.data) + 1, bool)
-        is_cut[spaces] = ~_MAY_END_SPACE[self.data[spaces - 2], self.data[spaces - 1]]
-        is_cut[self.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return Texts(self.data, cuts), np.searchsorted(cuts, self.offsets)
-
 
 class Words(NamedTuple):
     """The words of a batch: their bytes, where each lies in the batch, and each text's first word."""

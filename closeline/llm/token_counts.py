@@ -15,11 +15,11 @@ from tokenizers import Tokenizer
 
 from closeline.llm.arrays import sums
 from closeline.llm.batches import bound_transfers, slices
-from closeline.llm.bpe import is_plain_byte_level
+from closeline.llm.pretokenize import WordSplitter, is_plain_byte_level
 from closeline.llm.texts import Texts
 
 # Text that is cut into pieces at a time, and text that the tokenizer gets in one call.
-CUT_BYTES = 4 << 20
+CUT_BYTES = 2 << 20
 ENCODE_BYTES = 64 << 10
 
 # The bytes of pieces whose length a task remembers. Further pieces are encoded whenever they occur.
@@ -34,9 +34,9 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     No begin or end tokens are added, nothing is truncated or padded, and special strings in a text
     count as the library counts them by default. The file is read on the driver.
 
-    A byte-level tokenizer lets no token span the start of white space. Texts are split there, so
-    that the longest text costs the tokenizer no more memory than its longest word, and equal pieces
-    are encoded once. For other tokenizers no boundary is known to be safe, and texts stay whole.
+    No token of a byte-level tokenizer spans two of its words. Texts are split there, so that the
+    longest text costs the tokenizer no more memory than its longest word, and equal pieces are
+    encoded once. For other tokenizers no boundary is known to be safe, and texts stay whole.
 
     A null or empty text has 0 tokens. Rows are independent, so repeated rows and null ids pass
     through, like all other columns unless named `n_tokens`. An empty table gives no rows.
@@ -45,12 +45,13 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     if path.suffix not in _OPENERS:
         raise ValueError(f"expected a .json or .model file, not {path.name}")
     content, opener = path.read_bytes(), _OPENERS[path.suffix]
-    splits = path.suffix == ".json" and is_plain_byte_level(json.loads(content))
+    spec = json.loads(content) if path.suffix == ".json" else None
+    splitter = WordSplitter(spec) if spec and is_plain_byte_level(spec) else None
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _Counter(opener(content))
-        count = counter.by_pieces if splits else counter.whole
+        counter = _Counter(opener(content), splitter)
+        count = counter.by_pieces if splitter else counter.whole
         for texts in batches:
             yield pa.array(np.concatenate([count(texts[rows]) for rows in slices(texts, CUT_BYTES)]))
 
@@ -59,8 +60,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 class _Counter:
-    def __init__(self, lengths: Lengths):
-        self.lengths = lengths
+    def __init__(self, lengths: Lengths, splitter: WordSplitter | None):
+        self.lengths, self.splitter = lengths, splitter
         self.known_pieces, self.known_counts = pa.array([], pa.large_binary()), np.zeros(0, np.int64)
 
     def whole(self, texts: pa.Array) -> np.ndarray:
@@ -71,7 +72,7 @@ class _Counter:
         return counts
 
     def by_pieces(self, texts: pa.Array) -> np.ndarray:
-        pieces, offsets = Texts.of(texts).cut_before_spaces()
+        pieces, offsets = self.splitter.cut(Texts.of(texts))
         distinct, which = pieces.distinct()
         index = pc.index_in(distinct, self.known_pieces).fill_null(-1).to_numpy()
         counts, unknown = np.append(self.known_counts, 0)[index], index < 0

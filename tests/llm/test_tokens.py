@@ -45,8 +45,8 @@ def test_encoding_is_that_of_the_library_and_decodes_to_the_text(byte_bpe, libra
 
 @settings(deadline=None, max_examples=500)
 @given(texts=tricky_texts)
-def test_cuts_before_white_space_change_no_token(library, texts):
-    pieces, offsets = Texts.of(pa.array(texts)).cut_before_spaces()
+def test_cuts_between_words_change_no_token(byte_bpe, library, texts):
+    pieces, offsets = byte_bpe.splitter.cut(Texts.of(pa.array(texts)))
     encoded = [ids_of(library, piece.decode()) for piece in pieces.column().to_pylist()]
     joined = [sum(encoded[first:end], []) for first, end in zip(offsets, offsets[1:])]
     assert joined == [ids_of(library, text) for text in texts]
