@@ -12,10 +12,12 @@ from closeline.workspace import new_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def origin() -> Column:
     """A join key for a document row. Unlike `doc_id`, it is never null and tells apart texts that share an id."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.hash("text").alias("checksum"))
+    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("checksum"))
 
 
 def type_of(rows: DataFrame, column: str) -> str:
@@ -47,10 +49,24 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
     def store(rows: DataFrame) -> DataFrame:
         path = f"{folder}/{next(numbers)}"
-        rows.write.parquet(path)
+        with _shuffles_released(spark):
+            rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
     try:
         yield store
     finally:
         files.remove(spark, folder)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    is_open = spark.conf.get(RELEASE_SETTING, None) is None
+    if is_open:
+        spark.conf.set(RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(RELEASE_SETTING)

@@ -154,6 +154,14 @@ def test_very_long_texts_are_searched_to_their_end_and_cuts_leave_valid_text(spa
     assert [list(map(tuple, row.spans)) for row in by_words] == [[(300_001, 300_080)], [(1, 80)]]
 
 
+def test_only_the_spans_stay_in_the_shared_folder(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    remove_repeated_bytes(documents(session, numbered([prose(1, 100)] * 2)))
+    assert [folder.name.split("-")[0] for folder in tmp_path.glob("closeline/*/*")] == ["step"]
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_words])
 def test_an_empty_table_gives_no_rows(spark, remove):
     assert remove(documents(spark, [])).collect() == []
