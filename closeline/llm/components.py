@@ -13,11 +13,12 @@ from closeline.llm.batches import bound_transfers, flat
 from closeline.llm.rows import Store
 
 
-def spanning_links(adjacent: DataFrame) -> DataFrame:
+def spanning_links(adjacent: DataFrame, store: Store) -> DataFrame:
     """Links from `node` to a smaller `root` that connect the same nodes as each `node` and its `neighbours`.
 
     Each batch is reduced on its own, to at most one link per node, so a dense cluster never has
-    its pairs shuffled or stored.
+    its pairs shuffled or stored. A retried task may choose other links, and half of each choice
+    would not connect everything, so they are written down before anything shuffles them.
     """
 
     def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -27,7 +28,7 @@ def spanning_links(adjacent: DataFrame) -> DataFrame:
             yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
     bound_transfers(adjacent.sparkSession)
-    return adjacent.select("node", "neighbours").mapInArrow(reduce, "node long, root long")
+    return store(adjacent.select("node", "neighbours").mapInArrow(reduce, "node long, root long"))
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:

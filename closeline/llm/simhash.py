@@ -162,7 +162,7 @@ def near_links(
     )
     is_near = f"other -> bit_count(other ^ node) BETWEEN 1 AND {max_distance}"
     verified = by_page.join(table, ["bucket", "page"]).where(f"exists(entries, {is_near})")
-    return spanning_links(verified.selectExpr("node", f"filter(entries, {is_near}) AS neighbours"))
+    return spanning_links(verified.selectExpr("node", f"filter(entries, {is_near}) AS neighbours"), store)
 
 
 def _members(documents: DataFrame, shingle_words: int, max_distance: int, store: Store) -> DataFrame:

@@ -83,7 +83,7 @@ def test_every_plan_finds_the_components_of_all_near_pairs(shuffling_spark, coun
     values |= {dense << 20 for dense in range(200)}
     nodes = shuffling_spark.createDataFrame([(value,) for value in values], "node long").coalesce(2)
     with scratch_tables(shuffling_spark) as store:
-        links = store(simhash.near_links(nodes, simhash.segments(count, 4), 4, store, page_size))
+        links = simhash.near_links(nodes, simhash.segments(count, 4), 4, store, page_size)
         assert links.count() < 5 * len(values)
         found = dict(connected_components(links, store).collect())
     assert {value: found.get(value, value) for value in values} == roots_by_hand(values, near_pairs(values))
