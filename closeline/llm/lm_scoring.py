@@ -6,21 +6,23 @@ first less its loss under the second, averaged over a document, is low for targe
 
 The n-gram counts grow with the corpus, so they are never pruned, collected or broadcast. Blocks
 of documents send their n-grams, counted, to shards; each shard adds them up and returns the
-totals to the blocks that asked. A frequent n-gram thus costs one entry per block.
+totals to the blocks that asked. A frequent n-gram thus costs one entry per block. Texts
+are never shuffled: blocks hold token ids, and learn from a join on ids which rows are targets.
 """
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closeline.functions.frames import stack
 from closeline.llm.arrays import GOLDEN, find, offsets_of, owners, ranges, run_starts, sums
 from closeline.llm.batches import lists, map_texts
 from closeline.llm.rows import scratch_tables, type_of
@@ -48,14 +50,15 @@ RESULTS = "n_tokens long, n_unknown long, target_bits double, background_bits do
 class ModelSettings:
     """What both models share.
 
-    The vocabulary is the `max_words` most frequent words that the target has at least `min_count`
-    times; it is the only table that tasks receive. Any other word counts as its shape, the kinds of
-    characters in it, which keeps a rare ordinary word apart from `SALE!!` or `$$$`.
-    Each order is smoothed towards the one below with the weight of `prior` observations.
+    The vocabulary is the `max_words` words that most documents have, and at least `min_documents`; it is
+    the only table that tasks receive. Any other word counts as its shape, the kinds of characters in
+    it, which keeps a rare ordinary word apart from `SALE!!` or `$$$`, however often one text repeats it.
+    Single tokens get one added count, and each higher order is smoothed towards the one below with
+    the weight of `prior` observations.
     """
 
     order: int = 2
-    min_count: int = 2
+    min_documents: int = 5
     max_words: int = 1_000_000
     prior: float = 1000.0
 
@@ -65,37 +68,47 @@ class ModelSettings:
 
 
 def score_documents(
-    documents: DataFrame, is_target: Column, settings: ModelSettings = ModelSettings(), block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, target: DataFrame, settings: ModelSettings = ModelSettings(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens`, `n_unknown`, `target_bits`, `background_bits` and `score`.
 
     Tokens are the words between ASCII white space, unchanged, and an end mark. The bits are mean
-    losses per token, and `score` is their difference; lower is closer to the rows where `is_target`
-    is true. A document's own n-grams are left out of both models while it is scored, so being in the
-    target is no advantage.
-
-    Texts of any length count in full. A null or empty text has 0 tokens and null losses. A null
-    `is_target` is false, and without any target all words are unknown and scores say nothing. Repeated
-    rows are counted and scored each time, and ids may be null. Other columns are ignored, and an empty
-    table gives no rows. The job runs at once.
+    losses per token, and `score` is their difference; lower is closer to the documents whose `doc_id`
+    is in `target`. A document's own n-grams are left out of both models while it is scored, so being
+    in the target is no advantage.
+
+    Texts of any length count in full. A null or empty text has 0 tokens and null losses. Repeated rows
+    are counted and scored each time. A null id is scored but is never a target, and without any target
+    that model finds all tokens equally likely. Other columns are ignored, and an empty table gives no
+    rows. The job runs at once.
     """
-    rows = documents.select("doc_id", "text", F.coalesce(is_target, F.lit(False)).alias("is_target"))
-    vocabulary = _vocabulary(rows.where("is_target").select("text"), settings)
-    id_type = type_of(rows, "doc_id")
+    rows = documents.select("doc_id", "text")
+    vocabulary, id_type = _vocabulary(rows.select("text"), settings), type_of(rows, "doc_id")
     with scratch_tables(documents.sparkSession) as store:
-        columns = f"doc_ids array<{id_type}>, targets array<boolean>, n_tokens long, tokens array<binary>"
+        columns = f"doc_ids array<{id_type}>, n_tokens long, tokens array<binary>"
         encoded = map_texts(rows, partial(_encode_block, vocabulary=vocabulary), columns, block_bytes)
         blocks = store(encoded.withColumn("block", F.monotonically_increasing_id()))
+        members = blocks.selectExpr("block", "posexplode(doc_ids) AS (row, doc_id)")
+        targets = store(members.join(target.select("doc_id"), "doc_id", "left_semi").select("block", "row"))
+
         n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 1
         n_shards = math.ceil(2 * n_tokens * settings.order / block_bytes)
         models = _Models(settings, FIRST_WORD + len(vocabulary.ids), n_shards)
-
         counts = "block long, shard long, in_target binary, in_all binary"
-        requests = blocks.select("block", "targets", "tokens").mapInArrow(models.ask, f"{counts}, gaps binary")
+        requests = _per_block(blocks, targets, models.ask, f"{counts}, gaps binary")
         replies = requests.groupBy("shard").applyInArrow(_add_up, counts)
-        paired = blocks.groupBy("block").cogroup(replies.groupBy("block"))
-        scores = paired.applyInArrow(lambda block, totals: models.score(block, totals), f"doc_id {id_type}, {RESULTS}")
-        return materialize(scores)
+        return materialize(_per_block(blocks, stack([targets, replies]), models.score, f"doc_id {id_type}, {RESULTS}"))
+
+
+def _per_block(
+    blocks: DataFrame, messages: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], returns: str
+) -> DataFrame:
+    """Call `step` with each block and the `messages` for it. Steps in one query share the shuffle of the blocks."""
+
+    def apply(block: pa.Table, own_messages: pa.Table) -> pa.Table:
+        return step(block, own_messages)
+
+    return blocks.groupBy("block").cogroup(messages.groupBy("block")).applyInArrow(apply, returns)
 
 
 class _Vocabulary(NamedTuple):
@@ -113,13 +126,15 @@ class _Vocabulary(NamedTuple):
         return np.where(known, self.ids[index], shapes)
 
 
-def _vocabulary(target: DataFrame, settings: ModelSettings) -> _Vocabulary:
-    def count_words(batch: pa.RecordBatch) -> dict:
-        spellings, which = Words.of(Texts.of(batch["text"])).spelled.distinct()
-        return {"word": hash_each(spellings), "n": np.bincount(which)}
+def _vocabulary(texts: DataFrame, settings: ModelSettings) -> _Vocabulary:
+    def tally(batch: pa.RecordBatch) -> dict:
+        words = Words.of(Texts.of(batch["text"]))
+        spellings, which = words.spelled.distinct()
+        pairs = np.sort(which * np.int64(len(batch)) + owners(words.offsets))
+        return {"word": hash_each(spellings), "n": np.bincount(pairs[run_starts(pairs)] // len(batch))}
 
-    counts = map_texts(target, count_words, "word long, n long", BLOCK_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
-    known = counts.where(F.col("n") >= settings.min_count).orderBy(F.desc("n"), "word").limit(settings.max_words)
+    counts = map_texts(texts, tally, "word long, n long", BLOCK_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
+    known = counts.where(F.col("n") >= settings.min_documents).orderBy(F.desc("n"), "word").limit(settings.max_words)
     hashes = known.toArrow()["word"].to_numpy()
     return _Vocabulary(np.sort(hashes), FIRST_WORD + np.argsort(hashes))
 
@@ -134,7 +149,6 @@ def _encode_block(batch: pa.RecordBatch, vocabulary: _Vocabulary) -> dict:
     whole = np.array([0, len(batch)])
     return {
         "doc_ids": lists(batch["doc_id"], whole),
-        "targets": lists(batch["is_target"], whole),
         "n_tokens": [len(tokens)],
         "tokens": lists(pack(tokens, offsets_of(lengths + (lengths > 0))), whole),
     }
@@ -158,27 +172,27 @@ class _Models:
     n_ids: int
     n_shards: int
 
-    def ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each block and shard: the n-grams, as gaps between ascending keys, and their counts in the block."""
-        for row in (batch[number : number + 1] for batch in batches for number in range(len(batch))):
-            block = self._open(row)
-            firsts = run_starts(block.shards)
-            offsets = np.append(firsts, len(block.keys))
-            gaps = np.diff(block.keys, prepend=0)
-            gaps[firsts] = block.keys[firsts]
-            in_target = np.bincount(block.ending[:, block.in_target].ravel(), minlength=len(block.keys))
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(row["block"][0], len(firsts)),
-                    "shard": block.shards[firsts],
-                    "in_target": pack(in_target, offsets),
-                    "in_all": pack(np.bincount(block.ending.ravel()), offsets),
-                    "gaps": pack(gaps, offsets),
-                }
-            )
-
-    def score(self, row: pa.Table, totals: pa.Table) -> pa.Table:
-        block, totals = self._open(row), totals.sort_by("shard")
+    def ask(self, row: pa.Table, targets: pa.Table) -> pa.Table:
+        """For each shard: the block's n-grams, as gaps between ascending keys, and their counts in the block."""
+        block = self._open(row, targets)
+        firsts = run_starts(block.shards)
+        offsets = np.append(firsts, len(block.keys))
+        gaps = np.diff(block.keys, prepend=0)
+        gaps[firsts] = block.keys[firsts]
+        in_target = np.bincount(block.ending[:, block.in_target].ravel(), minlength=len(block.keys))
+        return pa.table(
+            {
+                "block": pa.repeat(row["block"][0], len(firsts)),
+                "shard": block.shards[firsts],
+                "in_target": pack(in_target, offsets),
+                "in_all": pack(np.bincount(block.ending.ravel()), offsets),
+                "gaps": pack(gaps, offsets),
+            }
+        )
+
+    def score(self, row: pa.Table, targets_and_replies: pa.Table) -> pa.Table:
+        """The result for each document of the block. Sorted by shard, the replies line up with its n-grams."""
+        block, totals = self._open(row, targets_and_replies), targets_and_replies.sort_by("shard")
         in_target, in_all = (unpack(totals[name].combine_chunks())[0] for name in ("in_target", "in_all"))
         document = owners(block.offsets)
         own = np.array([_multiplicity(grams * len(block.offsets) + document) for grams in block.ending])
@@ -209,12 +223,14 @@ class _Models:
             contexts = np.roll(counts[n - 1], 1)
             # As many documents begin as end.
             contexts[firsts] = counts[min(n - 1, 1), lasts]
-            probability = (counts[n] + self.settings.prior * probability) / (contexts + self.settings.prior)
+            prior = self.settings.prior if n > 1 else self.n_ids - 1
+            probability = (counts[n] + prior * probability) / (contexts + prior)
         return -np.log2(probability)
 
-    def _open(self, row: pa.RecordBatch | pa.Table) -> _Block:
+    def _open(self, row: pa.Table, targets: pa.Table) -> _Block:
         tokens, offsets = unpack(row["tokens"][0].values)
-        in_target = np.repeat(row["targets"][0].values.to_numpy(zero_copy_only=False), np.diff(offsets))
+        is_target = np.isin(np.arange(len(offsets) - 1), targets["row"].drop_null().to_numpy())
+        in_target = np.repeat(is_target, np.diff(offsets))
         position = ranges(0, np.diff(offsets))
         grams = np.zeros((self.settings.order + 1, len(tokens)), np.int64)
         for back in range(self.settings.order):
@@ -224,7 +240,8 @@ class _Models:
         encoded = pa.array(grams.ravel()).dictionary_encode()
         keys = encoded.dictionary.to_numpy()
         shards = (keys.view(np.uint64) * GOLDEN >> np.uint64(24)).view(np.int64) % self.n_shards
-        dealt = np.lexsort((keys, shards))
+        by_key = np.argsort(keys)
+        dealt = by_key[np.argsort(shards[by_key].astype(np.min_scalar_type(self.n_shards)), kind="stable")]
         place = np.empty_like(dealt)
         place[dealt] = np.arange(len(dealt))
         ending = place[encoded.indices.to_numpy()].reshape(grams.shape)

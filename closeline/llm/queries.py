@@ -43,9 +43,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document resembles those labelled good and not toxic than the corpus at large."""
-    good = table(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id").distinct()
-    documents = table(spark, folder, "documents").select("doc_id", "text")
-    return score_documents(documents.join(good.withColumn("good", F.lit(True)), "doc_id", "left"), F.col("good"))
+    good = table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
+    return score_documents(table(spark, folder, "documents"), good)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -22,9 +22,9 @@ def shape_of(word: bytes) -> tuple:
 
 def scores_by_hand(rows: list[tuple], settings: ModelSettings) -> list[tuple]:
     texts = [(text or "").encode().split() for _, text, _ in rows]
-    in_target = Counter(word for words, row in zip(texts, rows) if row[2] for word in words)
-    vocabulary = {word for word, count in in_target.items() if count >= settings.min_count}
-    events = []
+    frequencies = Counter(word for words in texts for word in set(words))
+    vocabulary = {word for word, count in frequencies.items() if count >= settings.min_documents}
+    n_ids, events = len(vocabulary) + 2 ** len(BYTE_KINDS) + 1, []
     for words in texts:
         tokens = [word if word in vocabulary else shape_of(word) for word in words] + ["end"] * bool(words)
         padded = ["start"] * settings.order + tokens
@@ -37,9 +37,10 @@ def scores_by_hand(rows: list[tuple], settings: ModelSettings) -> list[tuple]:
     def bits(document: list, counts: Counter) -> float:
         losses = []
         for token in document:
-            chance = 1 / (len(vocabulary) + 2 ** len(BYTE_KINDS) + 1)
+            chance = 1 / n_ids
             for context, word in token:
-                chance = (counts[context, word] + settings.prior * chance) / (counts[context,] + settings.prior)
+                prior = settings.prior if context else n_ids
+                chance = (counts[context, word] + prior * chance) / (counts[context,] + prior)
             losses.append(-math.log2(chance))
         return mean(losses)
 
@@ -73,18 +74,20 @@ def test_scores_are_those_of_counting_by_hand(spark, order, block_bytes):
     ]
     settings = ModelSettings(order=order, prior=5)
     table = with_clashing_columns(documents(spark, rows, ", good boolean"))
-    found = score_documents(table, F.col("good"), settings, block_bytes).orderBy(F.asc_nulls_last("doc_id")).collect()
+    scored = score_documents(table, table.where("good"), settings, block_bytes)
+    found = scored.orderBy(F.asc_nulls_last("doc_id")).collect()
     assert list(map(tuple, found)) == [pytest.approx(row) for row in scores_by_hand(rows, settings)]
 
 
 @pytest.mark.parametrize("rows, lengths", [([], []), ([(1, None), (2, " ")], [0, 0]), ([(1, "a b")], [3])])
 def test_tables_without_text_or_target_are_scored(spark, rows, lengths):
-    assert [row.n_tokens for row in score_documents(documents(spark, rows), F.lit(False)).collect()] == lengths
+    assert [row.n_tokens for row in score_documents(documents(spark, rows), documents(spark, [])).collect()] == lengths
 
 
-def test_the_vocabulary_keeps_the_most_frequent_words(spark):
-    table = documents(spark, [(1, "a a a a b b b c c")])
-    assert score_documents(table, F.lit(True), ModelSettings(max_words=2)).first().n_unknown == 2
+def test_the_vocabulary_keeps_the_words_that_most_documents_have(spark):
+    table = documents(spark, [(1, "a b c c c c"), (2, "a b c"), (3, "a b")])
+    scored = score_documents(table, table, ModelSettings(min_documents=2, max_words=2))
+    assert sorted(row.n_unknown for row in scored.collect()) == [0, 1, 4]
 
 
 def test_poor_documents_score_worse_than_good_ones_outside_the_target(spark, data_dir):
