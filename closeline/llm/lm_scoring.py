@@ -5,8 +5,7 @@ on the documents to resemble, and a background model on all documents. A token's
 first less its loss under the second, averaged over a document, is low for target-like text.
 
 The n-gram counts grow with the corpus, so they are never pruned, collected or broadcast. Blocks
-of documents send their n-grams, counted, to shards; each shard adds them up and returns the
-totals to the blocks that asked. A frequent n-gram thus costs one entry per block. Texts
+of documents count their own n-grams and exchange them for the totals (see `sharded_counts`). Texts
 are never shuffled: blocks hold token ids, and learn from a join on ids which rows are targets.
 """
 
@@ -26,11 +25,12 @@ from closeline.functions.frames import stack
 from closeline.llm.arrays import GOLDEN, find, offsets_of, owners, ranges, run_starts, sums
 from closeline.llm.batches import lists, map_texts
 from closeline.llm.rows import scratch_tables, type_of
+from closeline.llm.sharded_counts import COUNTS, REQUEST, replies_to
 from closeline.llm.texts import Texts, Words, hash_each
 from closeline.llm.varints import pack, unpack
 from closeline.workspace import materialize
 
-# Token ids. None is 0, so that n-grams of different orders, read as numbers, differ.
+# Token ids start at 1, so that n-grams of different orders, read as numbers, differ.
 # A word outside the vocabulary is FIRST_SHAPE plus a bit for each kind of byte in it.
 BYTE_KINDS = (rb"[a-z]", rb"[A-Z]", rb"[0-9]", rb"[.,]", rb"[\x80-\xff]", rb"[^a-zA-Z0-9.,\x80-\xff]")
 BOUNDARY, FIRST_SHAPE = 1, 2
@@ -91,12 +91,10 @@ def score_documents(
         members = blocks.selectExpr("block", "posexplode(doc_ids) AS (row, doc_id)")
         targets = store(members.join(target.select("doc_id"), "doc_id", "left_semi").select("block", "row"))
 
-        n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 1
-        n_shards = math.ceil(2 * n_tokens * settings.order / block_bytes)
+        n_blocks, n_tokens = blocks.agg(F.count("*"), F.sum("n_tokens")).first()
+        n_shards = math.ceil(2 * (n_tokens or 1) * settings.order / block_bytes)
         models = _Models(settings, FIRST_WORD + len(vocabulary.ids), n_shards)
-        counts = "block long, shard long, in_target binary, in_all binary"
-        requests = _per_block(blocks, targets, models.ask, f"{counts}, gaps binary")
-        replies = requests.groupBy("shard").applyInArrow(_add_up, counts)
+        replies = replies_to(_per_block(blocks, targets, models.ask, REQUEST), n_blocks, store)
         return materialize(_per_block(blocks, stack([targets, replies]), models.score, f"doc_id {id_type}, {RESULTS}"))
 
 
@@ -193,7 +191,7 @@ class _Models:
     def score(self, row: pa.Table, targets_and_replies: pa.Table) -> pa.Table:
         """The result for each document of the block. Sorted by shard, the replies line up with its n-grams."""
         block, totals = self._open(row, targets_and_replies), targets_and_replies.sort_by("shard")
-        in_target, in_all = (unpack(totals[name].combine_chunks())[0] for name in ("in_target", "in_all"))
+        in_target, in_all = (unpack(totals[name].combine_chunks())[0] for name in COUNTS)
         document = owners(block.offsets)
         own = np.array([_multiplicity(grams * len(block.offsets) + document) for grams in block.ending])
         target = self._losses(in_target[block.ending] - own * block.in_target, block.offsets)
@@ -248,19 +246,6 @@ class _Models:
         return _Block(tokens, offsets, in_target, keys[dealt], shards[dealt], ending)
 
 
-def _add_up(requests: pa.Table) -> pa.Table:
-    """One shard's requests, with each count replaced by the sum over all blocks."""
-    gaps, offsets = unpack(requests["gaps"].combine_chunks())
-    running = offsets_of(gaps)
-    keys = running[1:] - np.repeat(running[offsets[:-1]], np.diff(offsets))
-    which = pa.array(keys).dictionary_encode().indices.to_numpy()
-    replies = {"block": requests["block"], "shard": requests["shard"]}
-    for name in ("in_target", "in_all"):
-        counts, _ = unpack(requests[name].combine_chunks())
-        replies[name] = pack(np.bincount(which, counts).astype(np.int64)[which], offsets)
-    return pa.table(replies)
-
-
 def _multiplicity(values: np.ndarray) -> np.ndarray:
     which = pa.array(values).dictionary_encode().indices.to_numpy()
     return np.bincount(which)[which]

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from closeline.llm import queries
+from closeline.llm import queries, sharded_counts
 from closeline.llm.arrays import offsets_of
 from closeline.llm.lm_scoring import BYTE_KINDS, ModelSettings, score_documents
 from closeline.llm.varints import pack, unpack
@@ -63,8 +63,9 @@ def test_packed_integers_come_back(lists):
     assert [part.tolist() for part in unpack(pack(values, offsets))] == [values.tolist(), offsets.tolist()]
 
 
-@pytest.mark.parametrize("order, block_bytes", [(1, 1 << 20), (2, 2000), (3, 2000)])
-def test_scores_are_those_of_counting_by_hand(spark, order, block_bytes):
+@pytest.mark.parametrize("order, block_bytes, blocks_per_lane", [(1, 1 << 20, 100), (2, 2000, 100), (3, 2000, 3)])
+def test_scores_are_those_of_counting_by_hand(spark, monkeypatch, order, block_bytes, blocks_per_lane):
+    monkeypatch.setattr(sharded_counts, "BLOCKS_PER_LANE", blocks_per_lane)
     rows = [
         *[(n, text, True) for n, text in enumerate(ODD_TEXTS)],
         *[(10 + n, prose(n, 150, "ab" if n % 2 else "abc"), [False, True, None, True][n % 4]) for n in range(20)],
