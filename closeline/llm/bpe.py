@@ -41,7 +41,7 @@ def decode(rows: DataFrame, tokenizer: "BytePairEncoding") -> DataFrame:
 
 
 class BytePairEncoding:
-    """A byte-level BPE vocabulary as arrays. It is read once, on the driver, and travels with the tasks."""
+    """A byte-level BPE vocabulary as arrays. It is read once and travels with the tasks."""
 
     def __init__(self, path: str):
         spec = json.loads(Path(path).read_text(encoding="utf-8"))

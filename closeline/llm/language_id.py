@@ -37,7 +37,7 @@ def train(
     A language with more than `sample_bytes` of text is learned from a repeatable random sample of
     whole documents of about that size, never fewer than one. The trees hold at most `max_grams`
     different byte sequences between them, those most frequent within their language; this bounds
-    what the driver collects and tasks receive. Repeated rows count each time.
+    what is collected and sent to the tasks. Repeated rows count each time.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")

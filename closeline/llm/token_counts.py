@@ -32,7 +32,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `n_tokens`: the length of `text` under a tokenizers `.json` or sentencepiece `.model` file.
 
     No begin or end tokens are added, nothing is truncated or padded, and special strings in a text
-    count as the library counts them by default. The file is read on the driver.
+    count as the library counts them by default. Executors need no copy of the file.
 
     No token of a byte-level tokenizer spans two of its words. Texts are split there, so that the
     longest text costs the tokenizer no more memory than its longest word, and equal pieces are
