@@ -194,7 +194,7 @@ def _plain_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # Upper case turns the sharp s into two letters, and lower case does not turn them back.
     column = pc.replace_substring(pc.replace_substring_regex(column, _UNSPACED, r" \1 "), "ß", "ss")
     words = Words.of(Texts.of(column), _WORD_BYTES)
-    return words.hashes(), words.offsets
+    return words.spelled.hashes(), words.offsets
 
 
 def _item_grams(column: pa.Array, n: int) -> pa.Array:

@@ -26,7 +26,7 @@ from closeline.llm.arrays import GOLDEN, find, offsets_of, owners, ranges, run_s
 from closeline.llm.batches import lists, map_texts
 from closeline.llm.rows import scratch_tables, type_of
 from closeline.llm.sharded_counts import COUNTS, REQUEST, replies_to
-from closeline.llm.texts import Texts, Words, hash_each
+from closeline.llm.texts import Texts, Words
 from closeline.llm.varints import pack, unpack
 from closeline.workspace import materialize
 
@@ -120,7 +120,7 @@ class _Vocabulary(NamedTuple):
         shapes = FIRST_SHAPE + np.bitwise_or.reduceat(_KIND_BIT[data], offsets[:-1])
         if len(self.ids) == 0:
             return shapes
-        index, known = find(self.hashes, hash_each(spellings))
+        index, known = find(self.hashes, Texts.of(spellings).hashes())
         return np.where(known, self.ids[index], shapes)
 
 
@@ -129,7 +129,7 @@ def _vocabulary(texts: DataFrame, settings: ModelSettings) -> _Vocabulary:
         words = Words.of(Texts.of(batch["text"]))
         spellings, which = words.spelled.distinct()
         pairs = np.sort(which * np.int64(len(batch)) + owners(words.offsets))
-        return {"word": hash_each(spellings), "n": np.bincount(pairs[run_starts(pairs)] // len(batch))}
+        return {"word": Texts.of(spellings).hashes(), "n": np.bincount(pairs[run_starts(pairs)] // len(batch))}
 
     counts = map_texts(texts, tally, "word long, n long", BLOCK_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
     known = counts.where(F.col("n") >= settings.min_documents).orderBy(F.desc("n"), "word").limit(settings.max_words)

@@ -68,7 +68,7 @@ class WordUnits:
 
     def __init__(self, texts: Texts):
         self.words = Words.of(texts)
-        self.values, self.offsets = self.words.hashes(), self.words.offsets
+        self.values, self.offsets = self.words.spelled.hashes(), self.words.offsets
 
     def byte_range(self, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self.words.starts[start], self.words.ends[end - 1]

@@ -7,12 +7,11 @@ segment and to verify the complete distance of what is found. No link is missed.
 
 import math
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from closeline.functions.joins import lookup
 from closeline.llm.arrays import offsets_of, owners, ranges, sums
 from closeline.llm.batches import arrow_function
 from closeline.llm.components import connected_components, spanning_links
+from closeline.llm.hashing import xxh64
 from closeline.llm.rows import Store, origin, scratch_tables, unused_name
 from closeline.llm.texts import Texts, Words
 from closeline.workspace import materialize
@@ -77,7 +77,7 @@ def fingerprints(column: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.Arr
     """
     words = Words.of(Texts.of(column))
     letters, word_offsets = words.spelled
-    spaced = np.insert(letters, word_offsets[1:], ord(" ")).tobytes().lower()
+    spaced = np.frombuffer(np.insert(letters, word_offsets[1:], ord(" ")).tobytes().lower(), np.uint8)
     word_starts = word_offsets + np.arange(len(word_offsets))
 
     n_words = np.diff(words.offsets)
@@ -85,8 +85,7 @@ def fingerprints(column: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.Arr
     offsets = offsets_of(n_shingles)
     first = ranges(words.offsets[:-1], n_shingles)
     after = first + np.minimum(n_words, shingle_words)[owners(offsets)]
-    shingles = map(spaced.__getitem__, map(slice, word_starts[first].data, (word_starts[after] - 1).data))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64, len(first)).view(np.int64)
+    hashes = xxh64(spaced, word_starts[first], word_starts[after] - 1, SEED)
 
     result = np.zeros(len(column), np.int64)
     for bit in range(BITS // 2):

@@ -4,9 +4,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from closeline.llm.arrays import offsets_of
+from closeline.llm.hashing import xxh64
 
 # By byte value: everything but space, tab, line feed, vertical tab, form feed and carriage return.
 NOT_SPACE = np.array([not bytes([value]).isspace() for value in range(256)])
@@ -37,6 +37,10 @@ class Texts(NamedTuple):
         encoded = self.column().dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each text, the same in every batch."""
+        return xxh64(self.data, self.offsets[:-1], self.offsets[1:])
+
 
 class Words(NamedTuple):
     """The words of a batch: their bytes, where each lies in the batch, and each text's first word."""
@@ -57,13 +61,3 @@ class Words(NamedTuple):
         ends = np.flatnonzero(inside & ~joined[1:]) + 1
         spelled = Texts(texts.data[inside], offsets_of(ends - starts))
         return cls(spelled, starts, ends, np.searchsorted(starts, texts.offsets))
-
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every batch."""
-        spellings, which = self.spelled.distinct()
-        return hash_each(spellings)[which]
-
-
-def hash_each(spellings: pa.Array) -> np.ndarray:
-    hashes = map(xxhash.xxh3_64_intdigest, spellings.to_numpy(zero_copy_only=False))
-    return np.fromiter(hashes, np.uint64, len(spellings)).view(np.int64)

@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 
 from closeline.llm import queries, simhash
 from closeline.llm.components import connected_components
+from closeline.llm.hashing import xxh64
 from closeline.llm.rows import scratch_tables
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, numbered, prose, with_clashing_columns
 from tests.llm.sample_tables import duck_documents
@@ -55,6 +57,13 @@ def awkward_rows() -> list[tuple]:
     return [*numbered(texts, 10), *shared_id, (None, base), (None, prose(6, 30))]
 
 
+@pytest.mark.parametrize("seed", [0, 42, 2**64 - 1])
+def test_hashes_of_every_length_are_those_of_the_library(seed):
+    data, starts = random.Random(0).randbytes(200), np.arange(201)
+    hashes = xxh64(np.frombuffer(data, np.uint8), starts, np.full(201, 200), seed).view(np.uint64)
+    assert hashes.tolist() == [xxhash.xxh64_intdigest(data[start:], seed) for start in starts]
+
+
 @settings(deadline=None)
 @given(st.lists(st.one_of(st.none(), st.text("aAbÉé \n\t ", max_size=40)), min_size=1, max_size=6))
 def test_fingerprints_follow_the_definition(texts):
