@@ -56,10 +56,12 @@ def table_inventory(books: Books, tables: Sequence[Table] = TABLES) -> DataFrame
 
 
 def column_profile(books: Books, tables: Sequence[Table] = TABLES) -> DataFrame:
-    """Each column's declared position, type, required flag and key position, with its nulls and its table's rows.
+    """Each column's declared position, type, required flag and key position, with its nulls. One scan per table."""
+    return field_inventory(books, tables).drop("row_count")
 
-    One scan per table.
-    """
+
+def field_inventory(books: Books, tables: Sequence[Table] = TABLES) -> DataFrame:
+    """`column_profile` with each table's `row_count`, which the same scan gives."""
 
     def describe(table: Table, column: str) -> str:
         return f"""{list(table.columns).index(column)} AS column_order,

@@ -18,6 +18,7 @@ from closeline.functions.frames import stack
 from closeline.functions.joins import estimated_bytes
 from closeline.functions.money import MONEY, total
 from closeline.functions.ordering import with_neighbors
+from closeline.operators.receivables import current_invoices
 from closeline.operators.subscriptions import CUSTOMER_MONTH
 from closeline.periods import DEFAULT_CLOSE, add_months
 from closeline.sources.books import CODES, Books
@@ -52,7 +53,7 @@ def upsert_invoices(
 def merge_invoice_delivery(
     path: str, delivery: DataFrame, buckets: int = MIN_INVOICE_BUCKETS, progress: Any = None
 ) -> None:
-    """Insert new invoices and replace those that the delivery, all of one as-of date, has a later snapshot of.
+    """Insert new invoices and replace those that the delivery has a later snapshot of. Others stay.
 
     Ids and dates alone decide what is news. Buckets without any keep their files.
     """
@@ -60,7 +61,7 @@ def merge_invoice_delivery(
     if stored := table.current():
         buckets = StructType.fromJson(stored.schema)["bucket"].metadata["count"]
     bucket = F.pmod(F.hash("invoice_id"), F.lit(buckets)).alias("bucket", metadata={"count": buckets})
-    news = delivery.distinct().select("*", bucket)
+    news = current_invoices(delivery, *delivery.drop("invoice_id").columns).select("*", bucket)
     for rows in table.so_far(touched_by=news):
         known = rows.selectExpr("invoice_id AS known_id", "as_of_date AS known_as_of")
         news = materialize(news.join(known, F.expr("invoice_id = known_id AND as_of_date <= known_as_of"), "left_anti"))

@@ -29,7 +29,7 @@ def audit_sources(books: Books, output: str) -> DataFrame:
     papers = {
         "duplicate_keys": lambda: audit.duplicate_keys(books),
         "broken_links": lambda: integrity.violations(books),
-        "fields": lambda: audit.column_profile(books),
+        "fields": lambda: audit.field_inventory(books),
         "sample_rows": lambda: audit.sample_rows(books),
         "links": lambda: integrity.declared_links(books.spark),
         "subscription_orphans": lambda: integrity.subscription_orphans(books),
