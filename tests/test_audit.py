@@ -16,7 +16,7 @@ from tests.sample_books import TABLES
 
 
 def test_profile_counts_nulls_and_repeats_the_declaration(books):
-    tables = awkward_rows(seed=3)
+    tables = {name: rows for name, rows in awkward_rows(seed=3).items() if TABLES[name] not in schema.SIDE_FEEDS}
     profile = {(row[0], row[2]): (row[1], *row[3:]) for row in audit.column_profile(books(**tables)).collect()}
     assert len(profile) == sum(len(table.columns) for table in schema.TABLES)
     for name, rows in tables.items():
