@@ -3,7 +3,7 @@
 Statistics and verdicts are Spark SQL expressions over each row: no Python on the executors, and no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,8 @@ MAX_TRAINING_ROWS = 20_000
 
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
+_WORKING_COLUMNS = ("words", "lines", "keys", "windows")
+_POSITION_BITS = 31
 
 
 def with_statistics(documents: DataFrame) -> DataFrame:
@@ -29,14 +31,15 @@ def with_statistics(documents: DataFrame) -> DataFrame:
     - `n_lines`: lines with a word, and `n_dup_lines`, those equal to an earlier one;
     - `n_repeat_words`: words inside a three-word sequence that the text has more than once.
     """
-    words, lines, windows = (unused_name(documents, name) for name in ("words", "lines", "windows"))
+    working = words, lines, keys, windows = [unused_name(documents, name) for name in _WORKING_COLUMNS]
     text = F.coalesce("text", F.lit(""))
     split = documents.withColumns(
         {
             words: F.array_remove(F.split(text, f"[{_SPACE}]"), ""),
             lines: F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]")),
         }
-    ).withColumn(windows, _sorted_windows(F.col(words)))
+    )
+    split = split.withColumn(keys, _window_keys(F.col(words))).withColumn(windows, _suspects(F.col(words), F.col(keys)))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
@@ -45,7 +48,7 @@ def with_statistics(documents: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(F.col(windows)),
     }
-    return split.withColumns({name: count.cast("long") for name, count in counts.items()}).drop(words, lines, windows)
+    return split.withColumns({name: count.cast("long") for name, count in counts.items()}).drop(*working)
 
 
 def features() -> dict[str, Column]:
@@ -70,7 +73,7 @@ def features() -> dict[str, Column]:
 def learn_rules(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> list[Rule]:
     """Rules that reject what `labels` (`doc_id`, `quality` 0 or 1) calls poor and the fixed rules let through.
 
-    The driver fits them on the statistics of a repeatable random sample of at most `max_rows`
+    They are fitted in memory, on the statistics of a repeatable random sample of at most `max_rows`
     labelled documents. Null ids and labels are ignored, and the worse of two labels counts.
     Without examples of both kinds there are no rules.
     """
@@ -119,22 +122,34 @@ def _count(text: Column, characters: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every three consecutive words with their position, sorted so that equal ones are neighbours.
+def _window_keys(words: Column) -> Column:
+    """For every three consecutive words, one number: a hash of them, and below it their position. Sorted."""
+
+    def key(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), _POSITION_BITS).bitwiseOR(at)
+
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), key))
 
-    A hash leads the sort key because it is quicker to compare; the words themselves settle a tie.
-    """
 
-    def window(word: Column, at: Column) -> Column:
-        joined = F.concat_ws(" ", word, words[at + 1], words[at + 2])
-        return F.struct(F.xxhash64(joined).alias("hash"), joined.alias("joined"), at.alias("at"))
+def _suspects(words: Column, keys: Column) -> Column:
+    """The few windows that share their hash, spelled out and sorted, so that the words themselves decide."""
 
-    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window))
+    def spelled(key: Column) -> Column:
+        at = key.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at"))
+
+    return F.sort_array(F.transform(_tied(keys, lambda key: F.shiftright(key, _POSITION_BITS)), spelled))
 
 
 def _repeated_words(windows: Column) -> Column:
-    def has_equal(window: Column, slot: Column) -> Column:
-        return window["joined"].isin(F.get(windows, slot - 1)["joined"], F.get(windows, slot + 1)["joined"])
+    starts = _tied(windows, lambda window: window["words"])["at"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+
+
+def _tied(in_order: Column, by: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that equal a neighbour in `by`."""
+
+    def has_equal(element: Column, slot: Column) -> Column:
+        return (by(element) == by(F.get(in_order, slot - 1))) | (by(element) == by(F.get(in_order, slot + 1)))
 
-    covered = F.transform(F.filter(windows, has_equal)["at"], lambda at: F.array(at, at + 1, at + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    return F.filter(in_order, has_equal)

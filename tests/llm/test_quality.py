@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closeline.crosscheck import statement
 from closeline.llm import quality, queries
 from closeline.llm.decision_lists import Condition, Rule, first_match, learn
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, numbered, prose, with_clashing_columns
 from tests.llm.sample_tables import duck_documents
 
@@ -89,8 +89,8 @@ def test_the_report_matches_sql_and_needs_neither_python_nor_a_shuffle(spark, da
     report = queries.quality_verdicts(spark, folder)
     expected = duck_documents(folder).sql(statement("text_statistics")).fetchall()
     assert_same_rows(report.drop("kept", "rejected_by").collect(), expected)
-    plan = report._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Arrow|Exchange", plan) and plan.count("sort_array(") == 1
+    plan = physical_plan(report)
+    assert not re.search("Python|Arrow|Exchange", plan) and plan.count("xxhash64(") == 1
 
 
 def test_held_out_labels_are_predicted(spark, data_dir):
