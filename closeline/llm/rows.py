@@ -25,9 +25,12 @@ def type_of(rows: DataFrame, column: str) -> str:
 
 
 def attach(documents: DataFrame, results: DataFrame, column: str) -> DataFrame:
-    """`documents` with `column` of `results`, which has at most one row per `origin`; null where it has none."""
+    """`documents` with `column` of `results`, which has at most one row per `origin`; null where it has none.
+
+    Such results grow with the corpus, so they are merged in at every size and never broadcast.
+    """
     key = unused_name(documents, "origin")
-    found = results.select(F.col("origin").alias(key), column)
+    found = results.select(F.col("origin").alias(key), column).hint("merge")
     return documents.drop(column).withColumn(key, origin()).join(found, key, "left").drop(key)
 
 

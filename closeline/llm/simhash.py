@@ -67,7 +67,9 @@ def drop_near_duplicates(
         members = _members(documents, shingle_words, max_distance, store)
         first = F.min(F.struct(F.isnull("origin.doc_id"), "origin"))["origin"]
         keepers = materialize(members.groupBy("root").agg(first.alias(key)).select(key))
-    return documents.withColumn(key, origin()).dropDuplicates([key]).join(keepers, key).drop(key)
+    # With exactly the stored key's type, the join needs no cast and can use the shuffle of the step before it.
+    keyed = documents.withColumn(key, origin().cast(keepers.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(keepers.hint("merge"), key).drop(key)
 
 
 def fingerprints(column: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.Array:

@@ -12,6 +12,7 @@ from closeline.llm import queries, simhash
 from closeline.llm.components import connected_components
 from closeline.llm.hashing import xxh64
 from closeline.llm.rows import scratch_tables
+from tests.comparing import physical_plan
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, numbered, prose, with_clashing_columns
 from tests.llm.sample_tables import duck_documents
 
@@ -118,6 +119,8 @@ def test_one_row_of_each_group_stays_with_its_columns(shuffling_spark):
     table = with_clashing_columns(documents(shuffling_spark, awkward_rows()))
     kept = simhash.drop_near_duplicates(table)
     assert kept.columns == table.columns
+    # One shuffle for the documents and one for the keys to keep.
+    assert physical_plan(kept).count("Exchange") == 2
     expected = [(doc_id, "extra") for doc_id in (10, 13, 14, 15, 16, 17, 18, 25, 26, 90, 90, None)]
     assert in_any_order(kept.select("doc_id", "origin").collect()) == in_any_order(expected)
 
