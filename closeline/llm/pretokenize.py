@@ -16,6 +16,10 @@ from closeline.llm.arrays import ranges
 from closeline.llm.texts import Texts
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
+_ALL_OTHERS = {LETTER: r"\P{L}+", NUMBER: r"\P{N}+", SPACE: r"\S+"}
+
+# Code points are classified a block at a time. The surrogates, which are no characters, fill one block.
+_BLOCK, _SURROGATES = 0x800, 0xD800
 
 # What may follow an apostrophe to make a word of its own.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -62,10 +66,13 @@ class WordSplitter:
 
 def _character_classes() -> np.ndarray:
     """The class of every code point. The tokenizers library is asked, as Unicode versions differ on letters."""
-    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
     classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
-    for kind, all_others in ((LETTER, r"\P{L}+"), (NUMBER, r"\P{N}+"), (SPACE, r"\S+")):
-        classes[_code_points(Replace(Regex(all_others), "").normalize_str(characters))] = kind
+    filters = {kind: Replace(Regex(all_others), "") for kind, all_others in _ALL_OTHERS.items()}
+    for first in range(0, len(classes), _BLOCK):
+        if first != _SURROGATES:
+            characters = "".join(map(chr, range(first, first + _BLOCK)))
+            for kind, only_that_kind in filters.items():
+                classes[_code_points(only_that_kind.normalize_str(characters))] = kind
     return classes
 
 
