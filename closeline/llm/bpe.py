@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeline.llm.arrays import find, gather, offsets_of, owners, ranges, run_starts
-from closeline.llm.batches import arrow_function, flat, lists
+from closeline.llm.batches import arrow_function, flat, lists, struct
 from closeline.llm.pretokenize import WordSplitter, is_plain_byte_level
 from closeline.llm.texts import Texts
 
@@ -40,6 +40,18 @@ def decode(rows: DataFrame, tokenizer: "BytePairEncoding") -> DataFrame:
     return rows.withColumn("decoded", arrow_function(rows.sparkSession, tokenizer.decode, "string")("token_ids"))
 
 
+def round_trip(documents: DataFrame, tokenizer: "BytePairEncoding") -> DataFrame:
+    """`encode` and then `decode`. As one step they need one Python worker per task instead of two."""
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        return struct(token_ids=ids, decoded=tokenizer.decode(ids))
+
+    function = arrow_function(documents.sparkSession, encode_and_decode, "token_ids array<int>, decoded string")
+    both = function(F.make_valid_utf8("text"))
+    return documents.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
+
+
 class BytePairEncoding:
     """A byte-level BPE vocabulary as arrays. It is read once and travels with the tasks."""
 

@@ -50,7 +50,7 @@ def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
     tokenizer = bpe.BytePairEncoding(tokenizer_path or default_tokenizer())
-    return bpe.decode(bpe.encode(table(spark, folder, "documents"), tokenizer), tokenizer).select(
+    return bpe.round_trip(table(spark, folder, "documents"), tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

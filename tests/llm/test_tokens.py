@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from closeline.llm import bpe, queries
 from closeline.llm.texts import Texts
 from closeline.llm.token_counts import count_tokens
+from tests.comparing import physical_plan
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, numbered, prose, with_clashing_columns
 from tests.llm.sample_tables import duck_documents
 
@@ -105,5 +106,5 @@ def test_the_reports_match_the_library_across_many_batches(spark, data_dir, libr
 
 
 def test_the_round_trip_encodes_each_text_once(spark, data_dir):
-    plan = queries.bpe_round_trip(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("encode(") == 1 and "Exchange" not in plan
+    plan = physical_plan(queries.bpe_round_trip(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("encode_and_decode(") == plan.count("EvalPython") == 1 and "Exchange" not in plan
