@@ -62,7 +62,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: `doc_id`, `token_ids`, `n_tokens`, and `round_trip`, whether they decode to the text. Null is empty."""
     tokenizer = bpe.BytePairEncoding(default_tokenizer())
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).selectExpr(
+    return bpe.round_trip(docs, tokenizer).selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "decoded = coalesce(text, '') AS round_trip"
     )
 
