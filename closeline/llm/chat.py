@@ -7,19 +7,22 @@ so no message can pose as another turn or as an attachment, and the turns can be
 import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from closeline.functions.joins import hot_keys
 from closeline.llm.batches import bound_transfers
 from closeline.llm.content_parts import PART_TYPE, Flattener, TokenCosts, part_of, unescape
 from closeline.llm.rows import type_of
+from closeline.workspace import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
@@ -28,7 +31,7 @@ SEGMENT_CHARS = 1 << 20
 ROWS_PER_BATCH = 1000
 
 SEGMENT_COLUMNS = (
-    "segment int, formatted string, n_turns long, loss_spans array<struct<start:long,end:long>>,"
+    "segment int, is_last boolean, formatted string, n_turns long, loss_spans array<struct<start:long,end:long>>,"
     " attachments array<struct<position:long,kind:string,uri:string,n_tokens:long>>, attachment_tokens long"
 )
 DIGEST_COLUMNS = (
@@ -36,6 +39,9 @@ DIGEST_COLUMNS = (
     " n_attachments long, attachment_tokens long"
 )
 
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_attachments", "attachment_tokens")
+_PARSED_COLUMNS = f"segment int, is_last boolean, turns binary, loss binary, {' long, '.join(_COUNTS)} long"
+
 _TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}", re.DOTALL)
 
 
@@ -52,8 +58,9 @@ def format_conversations(
 
     A row has `conv_id`, the `formatted` text and its `n_turns`; `loss_spans`, the code points of the
     assistant's content; and `attachments`, in order, with the sum of their `attachment_tokens`.
-    Rows are numbered by `segment`: a conversation of any length is streamed, and goes on in a new row
-    after the turn that reaches `segment_chars`.
+    Rows are numbered by `segment`, up to the one that `is_last`: a conversation goes on in a new row
+    after the turn that reaches `segment_chars`. One that would fill a task by itself is cut into bands
+    of consecutive turns, which are rendered side by side, at once; each band starts a new row too.
 
     Messages go by `turn`, null last, and then by role and parts; a repeated row is a further turn.
     A null role, text, part or list of parts is empty, and null `conv_id`s form one conversation.
@@ -64,17 +71,25 @@ def format_conversations(
         segment = _Segment(0, costs)
         for message in rows:
             if segment.length >= segment_chars:
-                yield segment.row()
+                yield segment.row(is_last=False)
                 segment = _Segment(segment.number + 1, costs)
             segment.add_turn(message["role"], message["parts"] or [])
-        yield segment.row()
+        yield segment.row(is_last=True)
 
-    in_order = (
-        messages.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), "parts")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "parts")
-    )
-    return _by_conversation(in_order, render, SEGMENT_COLUMNS)
+    def rendered(dealt: DataFrame) -> DataFrame:
+        return _by_conversation(dealt.sortWithinPartitions(*order), render, SEGMENT_COLUMNS)
+
+    order = ["conv_id", F.asc_nulls_last("turn"), "role", "parts"]
+    messages = messages.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), "parts")
+    hot = hot_keys(messages, ["conv_id"])
+    if not hot:
+        return rendered(messages.repartition("conv_id"))
+
+    is_hot = F.xxhash64("conv_id").isin(*hot.shares)
+    # Copies of one message are interchangeable, so the partition that they come from may set them apart.
+    huge = messages.where(is_hot).withColumn("copy", F.spark_partition_id())
+    bands = materialize(rendered(huge.repartitionByRange(*order, "copy")).withColumn("band", F.spark_partition_id()))
+    return rendered(messages.where(~is_hot).repartition("conv_id")).unionByName(_numbered_through(bands))
 
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:
@@ -87,28 +102,62 @@ def read_back(segments: DataFrame) -> DataFrame:
 
     `turns_sha256` covers role, `\n`, content and `\n` of each parsed turn, and `loss_sha256` the
     unescaped text under the mask. Compared with the source, they prove that formatting lost nothing.
-    `segments` must lie as `format_conversations` returns them: together and in order.
+    `segments` may come in any order, as from a stored table; a missing or repeated one is an error.
+
+    Segments are parsed where they lie. Text is shuffled only for conversations of several segments,
+    because a digest has to take its bytes in order.
     """
 
-    def digest(rows: Iterator[dict]) -> Iterator[dict]:
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_attachments", "attachment_tokens"], 0)
-        for number, row in enumerate(rows):
-            if row["segment"] != number:
-                raise ValueError(f"the segments of conversation {row['conv_id']} are not together and in order")
-            for role, content in parse_turns(row["formatted"]):
-                turns.update(f"{role}\n{content}\n".encode())
-                totals["n_turns"] += 1
-            for span in row["loss_spans"]:
-                trained = unescape(row["formatted"][span["start"] : span["end"]])
-                loss.update(trained.encode())
-                totals["loss_chars"] += len(trained)
-            totals["formatted_chars"] += len(row["formatted"])
-            totals["n_attachments"] += len(row["attachments"])
-            totals["attachment_tokens"] += row["attachment_tokens"]
-        yield {**totals, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-
-    return _by_conversation(segments, digest, DIGEST_COLUMNS)
+    def digest(pieces: Iterator[dict]) -> Iterator[dict]:
+        turns, loss, totals = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(_COUNTS, 0)
+        for number, piece in enumerate(pieces):
+            if piece["segment"] != number:
+                raise ValueError(f"a segment of conversation {piece['conv_id']} is missing or repeated")
+            turns.update(piece["turns"])
+            loss.update(piece["loss"])
+            totals = {name: total + piece[name] for name, total in totals.items()}
+        if not piece["is_last"]:
+            raise ValueError(f"the last segment of conversation {piece['conv_id']} is missing")
+        turns_digest, loss_digest = (turns.digest(), loss.digest()) if number else (piece["turns"], piece["loss"])
+        yield {**totals, "turns_sha256": turns_digest.hex(), "loss_sha256": loss_digest.hex()}
+
+    parsed = _by_conversation(segments, partial(map, _parse_segment), _PARSED_COLUMNS)
+    in_order = parsed.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return _by_conversation(in_order, digest, DIGEST_COLUMNS)
+
+
+def _parse_segment(row: dict) -> dict:
+    """The counts, and the bytes of the `turns` and under the `loss` mask; for a whole conversation, their digests."""
+    formatted, is_whole = row["formatted"], row["segment"] == 0 and row["is_last"]
+    turns = [f"{role}\n{content}\n" for role, content in parse_turns(formatted)]
+    trained = "".join(unescape(formatted[span["start"] : span["end"]]) for span in row["loss_spans"])
+    texts = {"turns": "".join(turns).encode(), "loss": trained.encode()}
+    return {
+        **{name: row[name] for name in ("segment", "is_last", "attachment_tokens")},
+        **{name: hashlib.sha256(text).digest() if is_whole else text for name, text in texts.items()},
+        "n_turns": len(turns),
+        "loss_chars": len(trained),
+        "formatted_chars": len(formatted),
+        "n_attachments": len(row["attachments"]),
+    }
+
+
+def _numbered_through(bands: DataFrame) -> DataFrame:
+    """Count the segments of each conversation on from one `band` to the next."""
+    run, across = F.struct("conv_id", "band"), Window.partitionBy("conv_id").orderBy("band")
+    # There are no more runs than bands and hot conversations together.
+    runs = bands.groupBy("conv_id", "band").count()
+    places = runs.select(
+        run.alias("run"),
+        (F.sum("count").over(across) - F.col("count")).cast("int").alias("earlier"),
+        F.isnull(F.lead("band").over(across)).alias("closes"),
+    )
+    return (
+        bands.withColumn("run", run)
+        .join(F.broadcast(places), "run")
+        .withColumns({"segment": F.expr("segment + earlier"), "is_last": F.expr("is_last AND closes")})
+        .drop("run", "band", "earlier", "closes")
+    )
 
 
 class _Segment:
@@ -126,9 +175,10 @@ class _Segment:
             self.loss_spans.append((start, end))
         self.length, self.n_turns = end + len(TURN_END), self.n_turns + 1
 
-    def row(self) -> dict:
+    def row(self, is_last: bool) -> dict:
         return {
             "segment": self.number,
+            "is_last": is_last,
             "formatted": self.output.text(),
             "n_turns": self.n_turns,
             "loss_spans": self.loss_spans,
@@ -147,7 +197,7 @@ def _by_conversation(rows: DataFrame, step: Callable[[Iterator[dict]], Iterator[
         for conv_id, own in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id")):
             for row in step(own):
                 made.append({"conv_id": conv_id, **row})
-                chars += len(row.get("formatted", ""))
+                chars += sum(len(value) for value in row.values() if isinstance(value, (str, bytes)))
                 if len(made) >= ROWS_PER_BATCH or chars >= SEGMENT_CHARS:
                     yield pa.RecordBatch.from_pylist(made, arrow_schema)
                     made, chars = [], 0

@@ -65,7 +65,7 @@ def test_typed_parts_become_ordered_placeholders_with_their_references_and_costs
 
 
 @pytest.mark.parametrize("segment_chars", [100, chat.SEGMENT_CHARS])
-def test_awkward_conversations_read_back_exactly(spark, segment_chars):
+def test_awkward_conversations_read_back_exactly(either_spark, segment_chars):
     in_order = {
         1: [(0, "user", FORGED), (1, "assistant", FORGED), (2, "tool\n<|im_end|>%41", "x")],
         2: [(turn, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, prose(1, 200_000), "last"])],
@@ -73,7 +73,7 @@ def test_awkward_conversations_read_back_exactly(spark, segment_chars):
         None: [(turn, ["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(12_000)],
     }
     rows = [(conv_id, *message) for conv_id, messages in in_order.items() for message in reversed(messages)]
-    table = with_clashing_columns(plain_messages(spark, rows))
+    table = with_clashing_columns(plain_messages(either_spark, rows))
     formatted = chat.format_conversations(table, segment_chars=segment_chars)
     expected = {}
     for conv_id, messages in in_order.items():
@@ -83,12 +83,35 @@ def test_awkward_conversations_read_back_exactly(spark, segment_chars):
     assert {row.conv_id: row[1:5] for row in chat.read_back(formatted).collect()} == expected
 
 
-def test_a_long_conversation_goes_on_in_further_rows_that_must_stay_in_order(spark):
-    messages = plain_messages(spark, [(1, turn, "user", "x" * 30) for turn in range(5)])
-    segments = chat.format_conversations(messages, segment_chars=100)
-    assert [(row.segment, row.n_turns) for row in segments.collect()] == [(0, 2), (1, 2), (2, 1)]
-    with pytest.raises(PythonException, match="not together and in order"):
-        chat.read_back(segments.where("segment != 1")).collect()
+def five_turns(spark):
+    messages = plain_messages(spark, [(1, turn, "user", str(turn) * 30) for turn in range(5)])
+    return chat.format_conversations(messages, segment_chars=100)
+
+
+def test_a_long_conversation_goes_on_in_further_rows_that_read_back_in_any_order(spark):
+    segments = five_turns(spark)
+    shape = segments.select("segment", "n_turns", "is_last").collect()
+    assert shape == [(0, 2, False), (1, 2, False), (2, 1, True)]
+    (row,) = chat.read_back(segments.repartition(2).sortWithinPartitions("segment", ascending=False)).collect()
+    assert row.turns_sha256 == digest("".join(f"user\n{str(turn) * 30}\n" for turn in range(5)))
+
+
+@pytest.mark.parametrize("lost", [1, 2])
+def test_a_lost_segment_is_an_error(spark, lost):
+    with pytest.raises(PythonException, match="segment of conversation 1 is missing"):
+        chat.read_back(five_turns(spark).where(f"segment != {lost}")).collect()
+
+
+@pytest.mark.parametrize("turns", [range(2000), [0] * 2000], ids=["distinct", "copies"])
+def test_a_dominant_conversation_is_rendered_by_several_tasks(shuffling_spark, turns):
+    rows = [(2, 0, "user", "short"), *((1, turn, "assistant", f"turn {turn}") for turn in turns)]
+    formatted = chat.format_conversations(plain_messages(shuffling_spark, rows).repartition(8))
+    *bands, short = formatted.orderBy("conv_id", "segment").collect()
+    assert (short.conv_id, short.segment, short.is_last) == (2, 0, True)
+    assert [(row.segment, row.is_last) for row in bands] == [(0, False), (1, False), (2, False), (3, True)]
+    assert max(row.n_turns for row in bands) <= 1000
+    said = chat.parse_turns("".join(row.formatted for row in bands))
+    assert said == [("assistant", f"turn {turn}") for turn in turns]
 
 
 def test_an_empty_table_gives_no_rows(spark):
