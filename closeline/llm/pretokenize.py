@@ -3,6 +3,8 @@
 A word is an added token, an English contraction, or a run of letters, of numbers, of white space
 or of anything else. The last white space before other text stands apart, and joins that text if it
 is a blank. No token spans two words, and a word on its own is not cut any further.
+
+Tokenizers of other kinds can often be cut at blanks instead.
 """
 
 import re
@@ -64,6 +66,23 @@ class WordSplitter:
         return np.array(spans, np.int64).reshape(-1, 2).T
 
 
+class BlankSplitter:
+    """The cuts of a tokenizer to which a lone blank between letters or numbers is the same as a new text."""
+
+    def __init__(self):
+        self.is_alphanumeric = np.isin(_character_classes(), (LETTER, NUMBER))
+
+    def cut(self, texts: Texts) -> tuple[Texts, np.ndarray]:
+        """The pieces between those blanks, and each text's first piece."""
+        solid = self.is_alphanumeric[_code_points(texts.data.tobytes().decode())]
+        inner = np.flatnonzero(texts.data & 0xC0 != 0x80)[1:-1]
+        blanks = inner[(texts.data[inner] == ord(" ")) & solid[:-2] & solid[2:]]
+        blanks = blanks[~np.isin(blanks, [texts.offsets, texts.offsets - 1])]
+        text_starts = texts.offsets - np.searchsorted(blanks, texts.offsets)
+        edges = np.union1d(text_starts, blanks - np.arange(len(blanks)))
+        return Texts(np.delete(texts.data, blanks), edges), np.searchsorted(edges, text_starts)
+
+
 def _character_classes() -> np.ndarray:
     """The class of every code point. The tokenizers library is asked, as Unicode versions differ on letters."""
     classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)

@@ -1,6 +1,5 @@
 """Counting the tokens of whole texts. Only lengths leave Python; the ids are dropped batch by batch."""
 
-import json
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from closeline.llm import safe_cuts
 from closeline.llm.arrays import sums
 from closeline.llm.batches import bound_transfers, slices
-from closeline.llm.pretokenize import WordSplitter, is_plain_byte_level
 from closeline.llm.texts import Texts
 
 # Text that is cut into pieces at a time, and text that the tokenizer gets in one call.
@@ -34,19 +33,19 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     No begin or end tokens are added, nothing is truncated or padded, and special strings in a text
     count as the library counts them by default. Executors need no copy of the file.
 
-    No token of a byte-level tokenizer spans two of its words. Texts are split there, so that the
-    longest text costs the tokenizer no more memory than its longest word, and equal pieces are
-    encoded once. For other tokenizers no boundary is known to be safe, and texts stay whole.
+    Texts are split where no token can span the cut (see `safe_cuts`), so that the longest text costs
+    the tokenizer no more memory than its longest piece, and equal pieces are encoded once. If a
+    tokenizer has no boundary that is known to be safe, its texts stay whole.
 
     A null or empty text has 0 tokens. Rows are independent, so repeated rows and null ids pass
     through, like all other columns unless named `n_tokens`. An empty table gives no rows.
     """
     path = Path(tokenizer_path)
-    if path.suffix not in _OPENERS:
+    if path.suffix not in _FORMATS:
         raise ValueError(f"expected a .json or .model file, not {path.name}")
-    content, opener = path.read_bytes(), _OPENERS[path.suffix]
-    spec = json.loads(content) if path.suffix == ".json" else None
-    splitter = WordSplitter(spec) if spec and is_plain_byte_level(spec) else None
+    content = path.read_bytes()
+    opener, find_splitter = _FORMATS[path.suffix]
+    splitter = find_splitter(content)
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -60,7 +59,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 class _Counter:
-    def __init__(self, lengths: Lengths, splitter: WordSplitter | None):
+    def __init__(self, lengths: Lengths, splitter: safe_cuts.Splitter | None):
         self.lengths, self.splitter = lengths, splitter
         self.known_pieces, self.known_counts = pa.array([], pa.large_binary()), np.zeros(0, np.int64)
 
@@ -98,4 +97,7 @@ def _open_sentencepiece(content: bytes) -> Lengths:
     return lambda texts: list(map(len, processor.encode(texts, num_threads=1)))
 
 
-_OPENERS = {".json": _open_tokenizers, ".model": _open_sentencepiece}
+_FORMATS = {
+    ".json": (_open_tokenizers, safe_cuts.for_tokenizers),
+    ".model": (_open_sentencepiece, safe_cuts.for_sentencepiece),
+}

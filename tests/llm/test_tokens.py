@@ -1,5 +1,8 @@
+import json
 import random
+from functools import partial
 from hashlib import sha256
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -8,7 +11,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from closeline.llm import bpe, queries
+from closeline.llm import bpe, queries, safe_cuts
 from closeline.llm.texts import Texts
 from closeline.llm.token_counts import count_tokens
 from tests.comparing import physical_plan
@@ -53,6 +56,40 @@ def test_cuts_between_words_change_no_token(byte_bpe, library, texts):
     assert joined == [ids_of(library, text) for text in texts]
 
 
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "piece_bpe_32k.model"])
+def cut_at_blanks(request, tokenizer_dir) -> tuple:
+    """A splitter, and the library's encoding function that it must agree with."""
+    content = Path(tokenizer_dir, request.param).read_bytes()
+    if request.param.endswith(".json"):
+        return safe_cuts.for_tokenizers(content), partial(ids_of, Tokenizer.from_buffer(content))
+    return safe_cuts.for_sentencepiece(content), SentencePieceProcessor(model_proto=content).encode
+
+
+@settings(deadline=None, max_examples=300)
+@given(texts=st.lists(tricky_texts.map(" ".join), min_size=1, max_size=3))
+def test_cuts_at_blanks_change_no_token(cut_at_blanks, texts):
+    splitter, encode = cut_at_blanks
+    pieces, offsets = splitter.cut(Texts.of(pa.array(texts)))
+    encoded = [encode(piece.decode()) for piece in pieces.column().to_pylist()]
+    assert [sum(encoded[first:end], []) for first, end in zip(offsets, offsets[1:])] == list(map(encode, texts))
+
+
+def test_only_a_lone_blank_inside_a_text_is_a_cut(cut_at_blanks):
+    splitter, _ = cut_at_blanks
+    pieces, offsets = splitter.cut(Texts.of(pa.array(["a б 1  c, d ", None, "e", " f"])))
+    assert [piece.decode() for piece in pieces.column().to_pylist()] == ["a", "б", "1  c, d ", "e", " f"]
+    assert offsets.tolist() == [0, 3, 3, 4, 5]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [{"pre_tokenizer": None}, {"normalizer": {"type": "Prepend"}}, {"added_tokens": [{"content": "two words"}]}],
+)
+def test_a_tokenizer_that_may_span_a_blank_gets_whole_texts(tokenizer_dir, change):
+    spec = json.loads(Path(tokenizer_dir, "word_bpe_49k.json").read_bytes())
+    assert safe_cuts.for_tokenizers(json.dumps(spec | change).encode()) is None
+
+
 def test_any_ids_decode_as_in_the_library(byte_bpe, library):
     generator = random.Random(0)
     sequences = [generator.choices([*range(300), 50256, 60000], k=length) for length in range(200)]
