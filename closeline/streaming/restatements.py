@@ -1,8 +1,9 @@
 """Each customer's months in Spark's state store, as a stream of what every batch takes back and puts in place.
 
 Spark's streaming aggregates cannot retract, so a restatement needs a stateful step of its own.
-The state is keyed by customer and holds one entry per month, so a batch reads and writes only the
-state of the customers that it names, however long the stream has run.
+Python is called once per key of the state, so a key is one month of a block of customers whose ids
+differ only at the end: at most a thousand, if ids are numbered. A batch reads and writes only the
+blocks that it names, and no block grows with the customer base or with the age of the stream.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,9 +17,11 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from closeline.functions.money import MONEY
 
-# An entry is a list of whole numbers: the month as a day number, the first and the last time of loading
-# in microseconds, the cents posted to the ledger, and then the cents of each column as last loaded.
-MONTH, FIRST_LOADED, LAST_LOADED, POSTED, LOADED_COLUMNS = range(5)
+ID_END_BYTES = 3
+
+# An entry is a list of whole numbers: the month as a day number, the end of the customer's id, the first and the
+# last time of loading in microseconds, the cents posted to the ledger, and the cents of each column as last loaded.
+MONTH, ID_END, FIRST_LOADED, LAST_LOADED, POSTED, LOADED_COLUMNS = range(6)
 END_OF_TIME = 2**63 - 1
 
 
@@ -34,40 +37,36 @@ def changes(lines: DataFrame, loaded_columns: Sequence[str]) -> DataFrame:
         """Combine before the shuffle, so that a dominant customer sends a few entries per batch, not all its rows."""
         for batch in batches:
             entries = batch["entry"].flatten().to_numpy().reshape(len(batch), -1)
-            customers = batch["customer_id"].dictionary_encode().indices.to_numpy()
-            order = np.lexsort((entries[:, LAST_LOADED], entries[:, MONTH], customers))
-            entries = entries[order]
-            ends = np.flatnonzero(np.append(np.diff(customers[order]) | np.diff(entries[:, MONTH]), 1))
-            starts, combined = np.append(0, ends[:-1] + 1), entries[ends]
-            combined[:, FIRST_LOADED] = np.minimum.reduceat(entries[:, FIRST_LOADED], starts)
-            combined[:, POSTED] = np.add.reduceat(entries[:, POSTED], starts)
+            blocks = batch["block"].dictionary_encode().indices.to_numpy()
+            combined, rows = _combined(entries, blocks, entries[:, MONTH])
             listed = pa.FixedSizeListArray.from_arrays(combined.ravel(), combined.shape[1]).cast(batch["entry"].type)
-            yield pa.record_batch([batch["customer_id"].take(order[ends]), listed], batch.schema.names)
+            yield pa.record_batch([batch["block"].take(rows), listed], batch.schema.names)
 
     def update(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = {entry[MONTH]: list(entry) for entry in (state.get[0] if state.exists else [])}
-        after = dict(before)
-        for entry in (entry.tolist() for frame in arrivals for entry in frame["entry"]):
-            if known := after.get(entry[MONTH]):
-                first, posted = min(known[FIRST_LOADED], entry[FIRST_LOADED]), known[POSTED] + entry[POSTED]
-                entry = list(entry if entry[LAST_LOADED] > known[LAST_LOADED] else known)
-                entry[FIRST_LOADED], entry[POSTED] = first, posted
-            after[entry[MONTH]] = entry
-        if altered := [month for month in after if after[month] != before.get(month)]:
-            state.update((list(after.values()),))
-            old, new = ([side[month] for month in altered if month in side] for side in (before, after))
-            yield pd.DataFrame({"sign": [-1] * len(old) + [1] * len(new), "entry": old + new})
+        known = state.get[0] if state.exists else []
+        before = after = np.array(known, np.int64).reshape(-1, LOADED_COLUMNS + len(loaded_columns))
+        for frame in arrivals:
+            after, _ = _combined(np.vstack([*frame["entry"], after]))
+        place = np.searchsorted(after[:, ID_END], before[:, ID_END])
+        unaltered = (after[place] == before).all(axis=1)
+        old, new = before[~unaltered], np.delete(after, place[unaltered], axis=0)
+        if len(new):
+            state.update((after.tolist(),))
+            yield pd.DataFrame({"sign": [-1] * len(old) + [1] * len(new), "entry": [*old, *new]})
 
+    # A leading 1 keeps the length of the id's end in its number.
+    id_end = f"bigint(conv('1' || right(hex(customer_id), {2 * ID_END_BYTES}), 16, 10))"
     loaded = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', loaded_at)"
     cents = ", ".join(f"coalesce(bigint({column} * 100), 0)" for column in ("posted_usd", *loaded_columns))
     entries = lines.selectExpr(
-        "customer_id",
-        f"""array(unix_date(month_start), coalesce({loaded}, {END_OF_TIME}), coalesce({loaded}, -{END_OF_TIME}),
-            {cents}) AS entry""",
+        f"left(hex(customer_id), 2 * (octet_length(customer_id) - {ID_END_BYTES})) AS block",
+        f"""array(unix_date(month_start), {id_end},
+            coalesce({loaded}, {END_OF_TIME}), coalesce({loaded}, -{END_OF_TIME}), {cents}) AS entry""",
     )
     signed = (
         entries.mapInArrow(thin_out, entries.schema)
-        .groupBy("customer_id")
+        .withColumn("month", F.col("entry")[MONTH])
+        .groupBy("block", "month")
         .applyInPandasWithState(
             update, "sign int, entry array<long>", "entries array<array<long>>", "append", GroupStateTimeout.NoTimeout
         )
@@ -78,8 +77,20 @@ def changes(lines: DataFrame, loaded_columns: Sequence[str]) -> DataFrame:
 def current(spark: SparkSession, checkpoint: str, loaded_columns: Sequence[str]) -> DataFrame:
     """Every customer month as the stream of `changes` with this checkpoint last knew it."""
     state = spark.read.format("statestore").load(checkpoint)
-    entries = state.select("key.customer_id", F.explode("value.groupState.entries").alias("entry"))
-    return _unpacked(entries, loaded_columns)
+    entries = state.select("key.block", F.explode("value.groupState.entries").alias("entry"))
+    customer_id = f"string(unhex(block || substr(hex(entry[{ID_END}]), 2))) AS customer_id"
+    return _unpacked(entries.selectExpr(customer_id, "entry"), loaded_columns)
+
+
+def _combined(entries: np.ndarray, *groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One entry per customer within `groups`, in order of the id's end, and the row of its latest version."""
+    keys = np.array([*groups, entries[:, ID_END]])
+    order = np.lexsort([entries[:, LAST_LOADED], *keys])
+    ends = np.flatnonzero(np.append(np.diff(keys[:, order]).any(axis=0), True))
+    starts, combined = np.append(0, ends[:-1] + 1), entries[order[ends]]
+    combined[:, FIRST_LOADED] = np.minimum.reduceat(entries[order, FIRST_LOADED], starts)
+    combined[:, POSTED] = np.add.reduceat(entries[order, POSTED], starts)
+    return combined, order[ends]
 
 
 def _unpacked(entries: DataFrame, loaded_columns: Sequence[str]) -> DataFrame:

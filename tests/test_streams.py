@@ -69,7 +69,7 @@ def test_only_a_later_version_restates_the_bridge(spark, tmp_path):
     assert bridge_after(9, None) == [(0, 0, 1)]
 
 
-def test_a_restatement_touches_the_state_of_its_own_customer_only(spark, tmp_path):
+def test_a_restatement_touches_the_state_of_its_own_month_and_block_only(spark, tmp_path):
     billing, output = Feed(spark, tmp_path, schema.SUBSCRIPTIONS), f"{tmp_path}/out"
 
     def state_traffic(*rows):
@@ -79,9 +79,19 @@ def test_a_restatement_touches_the_state_of_its_own_customer_only(spark, tmp_pat
         (state,) = query.lastProgress.stateOperators
         return state.numShufflePartitions, state.numRowsUpdated, state.customMetrics["rocksdbGetCount"]
 
-    state_traffic(*({"customer_id": f"C{n}", "ending_mrr_usd": 1} for n in range(200)))
-    assert state_traffic({"customer_id": "C7", "ending_mrr_usd": 3, "loaded_at": "2026-07-09"}) == (3, 1, 1)
-    assert plain(StoredTable(spark, f"{output}/arr_bridge").read(), "ending_arr_usd") == [12 * 202]
+    june = [{"customer_id": f"C{n:06d}", "ending_mrr_usd": 1} for n in range(3000)]
+    assert state_traffic(*june, *({**row, "month_start": "2026-05-01"} for row in june)) == (3, 6, 6)
+    assert state_traffic({"customer_id": "C000007", "ending_mrr_usd": 3, "loaded_at": "2026-07-09"}) == (3, 1, 1)
+    assert unordered(StoredTable(spark, f"{output}/arr_bridge").read(), "ending_arr_usd") == [12 * 3000, 12 * 3002]
+
+
+def test_ids_of_any_shape_keep_a_state_of_their_own(spark, tmp_path):
+    billing, ledger = Feed(spark, tmp_path, schema.SUBSCRIPTIONS), Feed(spark, tmp_path, schema.LEDGER)
+    ids, output = ["", "\x00", "1", "01", "C1", "c1", "C1 ", "C1001", "C2001", "éé", "🙂"], f"{tmp_path}/out"
+    expected = [(name, amount) for amount, name in enumerate(ids, 1)]
+    billing.deliver(*({"customer_id": name, "recognized_revenue_usd": amount} for name, amount in expected))
+    runtime.catch_up(spark, recurring.revenue_tie_out(billing.stream, ledger.stream, output), output)
+    assert unordered(recurring.open_breaks(spark, output), "customer_id", "subledger_usd") == sorted(expected)
 
 
 def test_a_break_clears_when_its_other_side_arrives(spark, tmp_path):
