@@ -147,6 +147,7 @@ def _passages(texts: DataFrame, seeds: DataFrame, sensitivity: Sensitivity, stor
     """The `words`, from `start` on, in which an `item` may lie. Stretches for one item that overlap are united.
 
     Only documents that may hold a seed go on from the scan, so clean text is never shuffled.
+    The seeds of an item that leaked widely are hot keys, and are salted.
     """
     kernel = partial(_probe, n=sensitivity.seed_words, wanted=HashFilter(seeds, "seed"))
     columns = f"origin {type_of(texts, 'origin')}, words array<long>, probes array<struct<seed:long,position:long>>"
@@ -155,7 +156,7 @@ def _passages(texts: DataFrame, seeds: DataFrame, sensitivity: Sensitivity, stor
     # An alignment that is similar enough cannot afford more added words than this.
     slack = F.ceil(F.col("length") * MATCH * (1 - sensitivity.min_similarity) / -GAP)
     start = F.col("position") - F.col("offset")
-    hits = probes.join(seeds, "seed").select(
+    hits = lookup(probes, seeds, "seed").select(
         "origin", "item", (start - slack).alias("start"), (start + F.col("length") + slack).alias("end")
     )
     in_order = Window.partitionBy("origin", "item").orderBy("start")

@@ -72,10 +72,10 @@ def test_copies_and_edited_copies_are_found_and_clean_texts_left_alone(either_sp
     )
 
 
-def test_an_item_in_most_documents_is_found_even_if_the_filters_are_full(spark, monkeypatch):
+def test_an_item_in_most_documents_is_found_even_if_the_filters_are_full(either_spark, monkeypatch):
     monkeypatch.setattr(HashFilter, "MAX_BITS", 64)
     rows = [(n, f"{prose(10 + n, 5)} {ITEM if n else ''}") for n in range(200)]
-    assert drop_contaminated(documents(spark, rows), benchmark(spark, [(1, ITEM)])).collect() == rows[:1]
+    assert drop_contaminated(documents(either_spark, rows), benchmark(either_spark, [(1, ITEM)])).collect() == rows[:1]
 
 
 @pytest.mark.parametrize("rows, items", [([], [(1, ITEM)]), ([(1, ITEM)], [])])
