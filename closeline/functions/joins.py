@@ -60,7 +60,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
 def lookup(
     rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join `rows` to a `table` with one row per key; `how` is inner, left, left_semi or left_anti.
+    """Join `rows` to a `table` with one or a few rows per key; `how` is inner, left, left_semi or left_anti.
 
     A table that fits the broadcast limit is broadcast. Otherwise both sides are shuffled, and the
     rows of each of the `hot_keys` are spread over partitions in proportion to their number. Where
