@@ -4,9 +4,10 @@ Two word n-gram models with the same vocabulary, order and smoothing are counted
 on the documents to resemble, and a background model on all documents. A token's loss under the
 first less its loss under the second, averaged over a document, is low for target-like text.
 
-The n-gram counts grow with the corpus, so they are never pruned, collected or broadcast. Blocks
-of documents count their own n-grams and exchange them for the totals (see `sharded_counts`). Texts
-are never shuffled: blocks hold token ids, and learn from a join on ids which rows are targets.
+The vocabulary and the n-gram counts grow with the corpus, so they are never pruned to a size,
+collected or broadcast. Blocks of documents look up the ids of their words (see `vocabulary`), count
+their own n-grams and exchange them for the totals (see `sharded_counts`). Texts are never shuffled:
+blocks hold token ids, and learn from a join on ids which rows are targets.
 """
 
 import math
@@ -22,12 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeline.functions.frames import stack
-from closeline.llm.arrays import GOLDEN, find, offsets_of, owners, ranges, run_starts, sums
+from closeline.llm.arrays import GOLDEN, offsets_of, owners, ranges, run_starts, sums
 from closeline.llm.batches import lists, map_texts
-from closeline.llm.rows import scratch_tables, type_of
+from closeline.llm.rows import Store, scratch_tables, type_of
 from closeline.llm.sharded_counts import COUNTS, REQUEST, replies_to
 from closeline.llm.texts import Texts, Words
 from closeline.llm.varints import pack, unpack
+from closeline.llm.vocabulary import UNKNOWN, Vocabulary, ids_of
 from closeline.workspace import materialize
 
 # Token ids start at 1, so that n-grams of different orders, read as numbers, differ.
@@ -43,6 +45,11 @@ _KIND_BIT = np.array(
 # The text in one block. On average, a shard receives at most half as many n-grams.
 BLOCK_BYTES = 2 << 20
 
+# A shard of the vocabulary takes about as much room as a block.
+BYTES_PER_WORD = 32
+
+MAX_KEY = 2**63 - 1
+
 RESULTS = "n_tokens long, n_unknown long, target_bits double, background_bits double, score double"
 
 
@@ -50,21 +57,20 @@ RESULTS = "n_tokens long, n_unknown long, target_bits double, background_bits do
 class ModelSettings:
     """What both models share.
 
-    The vocabulary is the `max_words` words that most documents have, and at least `min_documents`; it is
-    the only table that tasks receive. Any other word counts as its shape, the kinds of characters in
-    it, which keeps a rare ordinary word apart from `SALE!!` or `$$$`, however often one text repeats it.
+    The vocabulary is every word that at least `min_documents` have, however many those words are.
+    Any other word counts as its shape, the kinds of characters in it, which keeps a rare ordinary
+    word apart from `SALE!!` or `$$$`, however often one text repeats it.
     Single tokens get one added count, and each higher order is smoothed towards the one below with
     the weight of `prior` observations.
     """
 
     order: int = 2
     min_documents: int = 5
-    max_words: int = 1_000_000
     prior: float = 1000.0
 
     def __post_init__(self):
-        if self.order < 1 or (self.max_words + FIRST_WORD) ** self.order >= 2**63:
-            raise ValueError("order must be positive, and an n-gram of max_words must fit 63 bits")
+        if self.order < 1:
+            raise ValueError("order must be positive")
 
 
 def score_documents(
@@ -83,17 +89,15 @@ def score_documents(
     rows. The job runs at once.
     """
     rows = documents.select("doc_id", "text")
-    vocabulary, id_type = _vocabulary(rows.select("text"), settings), type_of(rows, "doc_id")
+    id_type = type_of(rows, "doc_id")
     with scratch_tables(documents.sparkSession) as store:
-        columns = f"doc_ids array<{id_type}>, n_tokens long, tokens array<binary>"
-        encoded = map_texts(rows, partial(_encode_block, vocabulary=vocabulary), columns, block_bytes)
-        blocks = store(encoded.withColumn("block", F.monotonically_increasing_id()))
+        blocks, n_ids, id_limit = _encode(rows, settings, block_bytes, store)
         members = blocks.selectExpr("block", "posexplode(doc_ids) AS (row, doc_id)")
         targets = store(members.join(target.select("doc_id"), "doc_id", "left_semi").select("block", "row"))
 
         n_blocks, n_tokens = blocks.agg(F.count("*"), F.sum("n_tokens")).first()
         n_shards = math.ceil(2 * (n_tokens or 1) * settings.order / block_bytes)
-        models = _Models(settings, FIRST_WORD + len(vocabulary.ids), n_shards)
+        models = _Models(settings, n_ids, id_limit, n_shards)
         replies = replies_to(_per_block(blocks, targets, models.ask, REQUEST), n_blocks, store)
         return materialize(_per_block(blocks, stack([targets, replies]), models.score, f"doc_id {id_type}, {RESULTS}"))
 
@@ -109,49 +113,49 @@ def _per_block(
     return blocks.groupBy("block").cogroup(messages.groupBy("block")).applyInArrow(apply, returns)
 
 
-class _Vocabulary(NamedTuple):
-    """The sorted hashes of the known words, and their ids. Frequent words have low ids, which pack small."""
-
-    hashes: np.ndarray
-    ids: np.ndarray
-
-    def ids_of(self, spellings: pa.Array) -> np.ndarray:
-        data, offsets = Texts.of(spellings)
-        shapes = FIRST_SHAPE + np.bitwise_or.reduceat(_KIND_BIT[data], offsets[:-1])
-        if len(self.ids) == 0:
-            return shapes
-        index, known = find(self.hashes, Texts.of(spellings).hashes())
-        return np.where(known, self.ids[index], shapes)
-
+def _encode(rows: DataFrame, settings: ModelSettings, block_bytes: int, store: Store) -> tuple[DataFrame, int, int]:
+    """The blocks of token ids, how many ids there are, and a number above them all."""
+    columns = f"doc_ids array<{type_of(rows, 'doc_id')}>, n_tokens long, tokens array<binary>"
+    with scratch_tables(rows.sparkSession) as store_briefly:
+        word_columns = "shapes binary, words array<long>, n_documents array<int>"
+        split = map_texts(rows, _split_block, f"{columns}, {word_columns}", block_bytes)
+        blocks = store_briefly(split.withColumn("block", F.monotonically_increasing_id()))
+        shard_words = math.ceil(block_bytes / BYTES_PER_WORD)
+        vocabulary = Vocabulary.of(blocks, settings.min_documents, FIRST_WORD, shard_words, store_briefly)
+        replies = store_briefly(vocabulary.look_up(blocks))
+        renumber = partial(_renumber_block, n_shards=vocabulary.n_shards)
+        encoded = store(_per_block(blocks.drop("n_documents"), replies, renumber, f"block long, {columns}"))
+        return encoded, FIRST_WORD + vocabulary.size, vocabulary.id_limit
 
-def _vocabulary(texts: DataFrame, settings: ModelSettings) -> _Vocabulary:
-    def tally(batch: pa.RecordBatch) -> dict:
-        words = Words.of(Texts.of(batch["text"]))
-        spellings, which = words.spelled.distinct()
-        pairs = np.sort(which * np.int64(len(batch)) + owners(words.offsets))
-        return {"word": Texts.of(spellings).hashes(), "n": np.bincount(pairs[run_starts(pairs)] // len(batch))}
 
-    counts = map_texts(texts, tally, "word long, n long", BLOCK_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
-    known = counts.where(F.col("n") >= settings.min_documents).orderBy(F.desc("n"), "word").limit(settings.max_words)
-    hashes = known.toArrow()["word"].to_numpy()
-    return _Vocabulary(np.sort(hashes), FIRST_WORD + np.argsort(hashes))
-
-
-def _encode_block(batch: pa.RecordBatch, vocabulary: _Vocabulary) -> dict:
-    """One row for the whole batch, with the token ids of each document."""
+def _split_block(batch: pa.RecordBatch) -> dict:
+    """One row for the whole batch. A token is 0 at a document's end, or else its place among `words`, from 1."""
     words = Words.of(Texts.of(batch["text"]))
-    spellings, which = words.spelled.distinct()
-    ids = vocabulary.ids_of(spellings)
-    lengths = np.diff(words.offsets)
-    tokens = np.insert(ids[which], words.offsets[1:][lengths > 0], BOUNDARY)
-    whole = np.array([0, len(batch)])
+    distinct, which = words.spelled.distinct()
+    spellings, lengths = Texts.of(distinct), np.diff(words.offsets)
+    pairs = np.sort(which * np.int64(len(batch)) + owners(words.offsets))
+    tokens = np.insert(which + np.int64(1), words.offsets[1:][lengths > 0], 0)
+    all_rows, all_words = np.array([0, len(batch)]), np.array([0, len(distinct)])
     return {
-        "doc_ids": lists(batch["doc_id"], whole),
+        "doc_ids": lists(batch["doc_id"], all_rows),
         "n_tokens": [len(tokens)],
-        "tokens": lists(pack(tokens, offsets_of(lengths + (lengths > 0))), whole),
+        "tokens": lists(pack(tokens, offsets_of(lengths + (lengths > 0))), all_rows),
+        "shapes": pack(np.bitwise_or.reduceat(_KIND_BIT[spellings.data], spellings.offsets[:-1]), all_words),
+        "words": lists(spellings.hashes(), all_words),
+        "n_documents": lists(np.bincount(pairs[run_starts(pairs)] // len(batch)).astype(np.int32), all_words),
     }
 
 
+def _renumber_block(row: pa.Table, replies: pa.Table, n_shards: int) -> pa.Table:
+    """The block with the token ids that all blocks share in place of its own."""
+    ids = ids_of(row["words"][0].values.to_numpy(), replies, n_shards)
+    shapes = FIRST_SHAPE + unpack(row["shapes"].combine_chunks())[0]
+    places, offsets = unpack(row["tokens"][0].values)
+    tokens = pack(np.append(BOUNDARY, np.where(ids == UNKNOWN, shapes, ids))[places], offsets)
+    kept = row.select(["block", "doc_ids", "n_tokens"])
+    return kept.append_column("tokens", lists(tokens, np.array([0, len(tokens)])))
+
+
 class _Block(NamedTuple):
     """A block's tokens and its distinct n-grams of all orders, sorted by shard and then by key."""
 
@@ -168,6 +172,7 @@ class _Block(NamedTuple):
 class _Models:
     settings: ModelSettings
     n_ids: int
+    id_limit: int
     n_shards: int
 
     def ask(self, row: pa.Table, targets: pa.Table) -> pa.Table:
@@ -233,7 +238,7 @@ class _Models:
         grams = np.zeros((self.settings.order + 1, len(tokens)), np.int64)
         for back in range(self.settings.order):
             earlier = np.where(position < back, BOUNDARY, np.roll(tokens, back))
-            grams[back + 1] = grams[back] + earlier * self.n_ids**back
+            grams[back + 1] = self._extended(grams[back], back, earlier)
 
         encoded = pa.array(grams.ravel()).dictionary_encode()
         keys = encoded.dictionary.to_numpy()
@@ -245,6 +250,13 @@ class _Models:
         ending = place[encoded.indices.to_numpy()].reshape(grams.shape)
         return _Block(tokens, offsets, in_target, keys[dealt], shards[dealt], ending)
 
+    def _extended(self, keys: np.ndarray, length: int, earlier: np.ndarray) -> np.ndarray:
+        """The keys of n-grams of `length` with an `earlier` token each: their ids as digits, or a hash if too long."""
+        if self.id_limit ** (length + 1) <= MAX_KEY:
+            return keys + earlier * self.id_limit**length
+        pairs = np.column_stack([keys, earlier * self.settings.order + length]).ravel().view(np.uint8)
+        return Texts(pairs, 16 * np.arange(len(keys) + 1)).hashes() & MAX_KEY
+
 
 def _multiplicity(values: np.ndarray) -> np.ndarray:
     which = pa.array(values).dictionary_encode().indices.to_numpy()

@@ -63,7 +63,9 @@ def test_packed_integers_come_back(lists):
     assert [part.tolist() for part in unpack(pack(values, offsets))] == [values.tolist(), offsets.tolist()]
 
 
-@pytest.mark.parametrize("order, block_bytes, blocks_per_lane", [(1, 1 << 20, 100), (2, 2000, 100), (3, 2000, 3)])
+@pytest.mark.parametrize(
+    "order, block_bytes, blocks_per_lane", [(1, 1 << 20, 100), (2, 2000, 100), (3, 2000, 3), (7, 1 << 20, 100)]
+)
 def test_scores_are_those_of_counting_by_hand(spark, monkeypatch, order, block_bytes, blocks_per_lane):
     monkeypatch.setattr(sharded_counts, "BLOCKS_PER_LANE", blocks_per_lane)
     rows = [
@@ -85,12 +87,29 @@ def test_tables_without_text_or_target_are_scored(spark, rows, lengths):
     assert [row.n_tokens for row in score_documents(documents(spark, rows), documents(spark, [])).collect()] == lengths
 
 
-def test_the_vocabulary_keeps_the_words_that_most_documents_have(spark):
+def test_the_vocabulary_goes_by_documents_not_by_occurrences(spark):
     table = documents(spark, [(1, "a b c c c c"), (2, "a b c"), (3, "a b")])
-    scored = score_documents(table, table, ModelSettings(min_documents=2, max_words=2))
+    scored = score_documents(table, table, ModelSettings(min_documents=3))
     assert sorted(row.n_unknown for row in scored.collect()) == [0, 1, 4]
 
 
+def test_each_of_over_a_million_words_keeps_its_own_counts(spark):
+    n_texts, length, settings = 21, 50_000, ModelSettings(min_documents=2)
+    words = f"transform(sequence(1, {length}), n -> concat(id % {n_texts}, 'w', n))"
+    table = spark.range(2 * n_texts).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    scored = score_documents(table, table, settings).collect()
+    assert [row.n_unknown for row in scored] == [0] * 2 * n_texts
+
+    def bits(count: int, context_count: int) -> float:
+        alone = (count + 1) / (others * (length + 1) + n_texts * length + 2 ** len(BYTE_KINDS) + 1)
+        return -math.log2((1 + settings.prior * alone) / (context_count + settings.prior))
+
+    # A text's words and pairs occur once more, in its twin; every other text starts and ends too.
+    others = 2 * n_texts - 1
+    expected = (bits(1, others) + (length - 1) * bits(1, 1) + bits(others, 1)) / (length + 1)
+    assert [row.background_bits for row in scored] == pytest.approx([expected] * 2 * n_texts, rel=1e-9)
+
+
 def test_poor_documents_score_worse_than_good_ones_outside_the_target(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     labels = queries.table(spark, folder, "labels")
