@@ -37,16 +37,20 @@ class Sensitivity:
     A seed is `seed_words` consecutive words of an item that would stand at any one place with at
     most `max_chance`, if words fell at random with their frequency in the whole corpus. The frequency
     of the n-gram itself is not used, for an item that leaked widely would hide behind it. The
-    `rarest_share` of an item's n-grams are seeds in any case.
+    `rarest_share` of an item's n-grams are seeds in any case, and so is the rarest within any
+    `min_words` consecutive words, so that no quotation of that length is without a seed.
 
     An alignment earns 2 per equal word and loses 1 per changed, added or dropped word. Similarity is
     its share of the item's full score: 0.5 is half the item, or all of it with a third replaced.
+    A leak reaches `min_similarity`, or the score of `min_words` equal words however long the item is.
+    In scripts without spaces each character is a word, so such items may call for more `min_words`.
     """
 
     seed_words: int = 3
     max_chance: float = 1e-7
     rarest_share: float = 0.5
     min_similarity: float = 0.5
+    min_words: int = 13
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
@@ -111,7 +115,9 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity)
         items = store(distinct.withColumn("item", F.xxhash64(F.isnull("item_id"), "item_id", "item_words")))
         seeds = store(_seeds(texts, items, sensitivity, store))
         passages = store(_passages(texts, seeds, sensitivity, store))
-        scored = _align(lookup(passages, items, "item")).where(F.col("similarity") >= sensitivity.min_similarity)
+        is_similar = F.col("similarity") >= sensitivity.min_similarity
+        is_long = F.col("score") >= MATCH * sensitivity.min_words
+        scored = _align(lookup(passages, items, "item")).where(is_similar | is_long)
 
         leak = F.struct("item_id", "similarity", "start", "end").alias("leak")
         best = scored.groupBy("origin", "item_id").agg(F.min(F.struct(-F.col("similarity"), leak)).alias("ranked"))
@@ -133,12 +139,16 @@ def _seeds(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity, store:
 
     frequency = (F.coalesce("n", F.lit(0)) + 1) / (corpus_words + 1)
     item = Window.partitionBy("item")
+    in_order, reach = item.orderBy("offset"), max(sensitivity.min_words - n, 0)
+    opens_quotation = F.col("offset") + sensitivity.min_words <= F.col("length")
     return (
         lookup(words, counts, "word", "left")
-        .withColumn("chance", F.product(frequency).over(item.orderBy("offset").rowsBetween(0, n - 1)))
+        .withColumn("chance", F.product(frequency).over(in_order.rowsBetween(0, n - 1)))
         .where("seed IS NOT NULL")
+        .withColumn("least", F.when(opens_quotation, F.min("chance").over(in_order.rowsBetween(0, reach))))
+        .withColumn("needed", F.col("chance") == F.max("least").over(in_order.rowsBetween(-reach, 0)))
         .withColumn("rarer", F.percent_rank().over(item.orderBy("chance")))
-        .where((F.col("chance") <= sensitivity.max_chance) | (F.col("rarer") <= sensitivity.rarest_share))
+        .where(F.col("needed") | (F.col("chance") <= sensitivity.max_chance) | (F.col("rarer") <= sensitivity.rarest_share))
         .select("seed", "item", "length", "offset")
     )
 
@@ -153,8 +163,9 @@ def _passages(texts: DataFrame, seeds: DataFrame, sensitivity: Sensitivity, stor
     columns = f"origin {type_of(texts, 'origin')}, words array<long>, probes array<struct<seed:long,position:long>>"
     suspects = store(map_texts(texts, kernel, columns))
     probes = suspects.select("origin", F.inline("probes"))
-    # An alignment that is similar enough cannot afford more added words than this.
-    slack = F.ceil(F.col("length") * MATCH * (1 - sensitivity.min_similarity) / -GAP)
+    # An alignment that scores enough for a leak cannot afford more added words than this.
+    enough = F.least(F.col("length") * sensitivity.min_similarity, F.lit(sensitivity.min_words))
+    slack = F.ceil((F.col("length") - enough) * MATCH / -GAP)
     start = F.col("position") - F.col("offset")
     hits = lookup(probes, seeds, "seed").select(
         "origin", "item", (start - slack).alias("start"), (start + F.col("length") + slack).alias("end")
@@ -189,10 +200,11 @@ def _align(pairs: DataFrame) -> DataFrame:
                 results[:, rows] = align(item, *gather(words.to_numpy(), offsets, rows))
             full_score, base = MATCH * pc.list_value_length(batch["item_words"]).to_numpy(), batch["start"].to_numpy()
             measures = {"similarity": results[0] / full_score, "start": base + results[1], "end": base + results[2]}
-            yield pa.record_batch({"origin": batch["origin"], "item_id": batch["item_id"], **measures})
+            pair = {"origin": batch["origin"], "item_id": batch["item_id"]}
+            yield pa.record_batch({**pair, "score": results[0], **measures})
 
     keys = ", ".join(f"{name} {type_of(pairs, name)}" for name in ("origin", "item_id"))
-    return pairs.mapInArrow(score, f"{keys}, similarity double, start long, end long")
+    return pairs.mapInArrow(score, f"{keys}, score long, similarity double, start long, end long")
 
 
 def _plain_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -65,6 +65,7 @@ def test_copies_and_edited_copies_are_found_and_clean_texts_left_alone(either_sp
             (3, 7, 56 / 80, 10, 50),
             (4, 7, 75 / 80, 0, 45),
             (5, 7, 0.5, 0, 20),
+            (6, 7, 38 / 80, 0, 19),
             (8, None, 1.0, 2, 14),
             (9, 7, 1.0, 200_025, 200_065),
             *[(doc_id, 7, 1.0, 0, 40) for doc_id in (10, 10, None)],
@@ -72,6 +73,21 @@ def test_copies_and_edited_copies_are_found_and_clean_texts_left_alone(either_sp
     )
 
 
+def test_long_quotations_are_leaks_however_long_the_item_is(spark):
+    words = prose(7, 500).split()
+    rows = [(n, f"{prose(8, 30)} {' '.join(words[100 : 100 + n])} {prose(9, 30)}") for n in (12, 13, 240)]
+    found = find_leaks(documents(spark, rows), benchmark(spark, [(1, " ".join(words))])).collect()
+    leaks = sorted((row.doc_id, *leak) for row in found for leak in row.leaks)
+    assert leaks == [(13, 1, 13 / 500, 30, 43), (240, 1, 240 / 500, 30, 270)]
+
+
+def test_a_quotation_of_only_common_words_is_found(spark):
+    common = prose(7, 13)
+    rows = [(1, " ".join(common.split()[::-1] * 50)), (2, common)]
+    items = benchmark(spark, [(1, f"{prose(8, 50)} {common} {prose(9, 50)}")])
+    assert drop_contaminated(documents(spark, rows), items).collect() == rows[:1]
+
+
 def test_an_item_in_most_documents_is_found_even_if_the_filters_are_full(either_spark, monkeypatch):
     monkeypatch.setattr(HashFilter, "MAX_BITS", 64)
     rows = [(n, f"{prose(10 + n, 5)} {ITEM if n else ''}") for n in range(200)]
