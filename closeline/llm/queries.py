@@ -59,7 +59,7 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_path: str | None
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds a benchmark item, with the best match."""
+    """Whether each document holds a benchmark item, with the best match and all of its `leaks`."""
     found = find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     best = F.get("leaks", 0)
     return found.select(
@@ -68,6 +68,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.size("leaks").cast("long").alias("n_items"),
         best["item_id"].alias("item_id"),
         F.coalesce(best["similarity"], F.lit(0.0)).alias("similarity"),
+        "leaks",
     )
 
 

@@ -100,6 +100,17 @@ def test_empty_tables_hold_no_leaks(spark, rows, items):
     assert [row.contaminated for row in found] == [False] * len(rows)
 
 
+def test_the_report_lists_every_item_that_a_document_holds(spark, tmp_path):
+    other = prose(2, 30)
+    rows = [(1, f"{' '.join(WORDS[:30])} {other}"), (2, prose(3, 30))]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, [(7, ITEM), (8, other)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert in_any_order(queries.benchmark_leaks(spark, str(tmp_path)).collect()) == [
+        (1, True, 2, 8, 1.0, [(8, 1.0, 30, 60), (7, 0.75, 0, 30)]),
+        (2, False, 0, None, 0.0, []),
+    ]
+
+
 def test_the_report_flags_exactly_the_documents_that_quote_an_item(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     quoting = "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(lower(d.text), lower(b.text))"
