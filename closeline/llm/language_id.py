@@ -24,20 +24,17 @@ from closeline.llm.texts import Texts
 UNDETERMINED = "und"
 ORDER = 4
 SAMPLE_BYTES = 8 << 20
-MAX_GRAMS = 1_000_000
 
 RESULTS = {"lang_pred": "string", "score": "double", "bits_per_byte": "double"}
 
 
-def train(
-    labelled: DataFrame, order: int = ORDER, sample_bytes: int = SAMPLE_BYTES, max_grams: int = MAX_GRAMS
-) -> "LanguageModels":
+def train(labelled: DataFrame, order: int = ORDER, sample_bytes: int = SAMPLE_BYTES) -> "LanguageModels":
     """Count, per `lang`, which byte follows each `order` bytes of `text`. Rows that lack either are skipped.
 
     A language with more than `sample_bytes` of text is learned from a repeatable random sample of
-    whole documents of about that size, never fewer than one. The trees hold at most `max_grams`
-    different byte sequences between them, those most frequent within their language; this bounds
-    what is collected and sent to the tasks. Repeated rows count each time.
+    whole documents of about that size, never fewer than one. The trees hold every byte sequence of
+    the sample, at most one per byte, so the sample bounds what is collected and sent to the tasks
+    for each language. Repeated rows count each time.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
@@ -45,17 +42,10 @@ def train(
     rows = labelled.where("lang IS NOT NULL AND text != ''").select("lang", "text", draw.alias("draw"))
     with scratch_tables(labelled.sparkSession) as store:
         size = F.sum(F.octet_length("text"))
-        quotas = store(
-            rows.groupBy("lang").agg(
-                F.greatest(sample_bytes / size, F.min("draw")).alias("share"),
-                F.least(size, F.lit(sample_bytes)).alias("sampled"),
-            )
-        )
+        quotas = store(rows.groupBy("lang").agg(F.greatest(sample_bytes / size, F.min("draw")).alias("share")))
         sample = lookup(rows, quotas, "lang").where("draw <= share").select("lang", "text")
         counts = map_texts(sample, partial(_count_grams, order=order), "lang string, gram long, count long")
-        totals = lookup(store(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))), quotas, "lang")
-        frequent = totals.orderBy(F.desc(F.col("count") / F.col("sampled")), "lang", "gram").limit(max_grams)
-        table = frequent.select("lang", "gram", "count").toArrow()
+        table = store(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))).toArrow()
     trees = {}
     for language in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.equal(table["lang"], language))

@@ -1,4 +1,5 @@
 import math
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -48,6 +49,15 @@ def code_length_by_hand(training: list[str], text: str, order: int) -> float:
     return bits
 
 
+def grams_by_hand(text: str, depth: int) -> dict[int, int]:
+    padded = b" " * depth + text.encode()
+    return dict(Counter(int.from_bytes(padded[at - depth : at + 1]) for at in range(depth, len(padded))))
+
+
+def counts_in(tree: language_id.ContextTree, depth: int) -> dict[int, int]:
+    return dict(zip(tree.levels[depth].grams.tolist(), tree.levels[depth].counts.tolist()))
+
+
 def test_code_lengths_are_those_of_coding_byte_by_byte(models):
     texts = ["", "a", "ab", prose(99, 40, "abcdefgxyzö"), "日本 \x00"]
     known = [[text for _, text, lang in TRAINING if lang == language] for language in LETTERS]
@@ -85,9 +95,19 @@ def test_without_training_rows_everything_is_undetermined(spark, models):
 
 
 def test_the_bounds_on_training_leave_no_language_out(shuffling_spark):
-    small = language_id.train(labelled(shuffling_spark, TRAINING), sample_bytes=1, max_grams=400)
+    small = language_id.train(labelled(shuffling_spark, TRAINING), sample_bytes=1)
     assert list(small.trees) == ["north", "south"]
-    assert sum(len(tree.levels[-1].grams) for tree in small.trees.values()) == 400
+    for language, tree in small.trees.items():
+        assert counts_in(tree, 4) in [grams_by_hand(text, 4) for _, text, lang in TRAINING if lang == language]
+
+
+def test_over_a_million_grams_are_all_kept_at_every_depth(spark):
+    # Two made-up languages of random letters, in which few sequences repeat.
+    rows = [(n, prose(n, 130_000, string.ascii_letters), lang) for n, lang in enumerate(LETTERS)]
+    trees = language_id.train(labelled(spark, rows)).trees
+    assert sum(len(tree.levels[-1].grams) for tree in trees.values()) > 1_000_000
+    for _, text, lang in rows:
+        assert all(counts_in(trees[lang], depth) == grams_by_hand(text, depth) for depth in range(5))
 
 
 def test_held_out_documents_are_recognized(spark, data_dir):
