@@ -17,7 +17,8 @@ from closeline.workspace import materialize
 _EARLIER_BANDS = "OVER (ORDER BY _band ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
-def _in_bands(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def in_bands(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows, written down with their `_band` and a `_position`. Both rise with `order`; positions have gaps."""
     placed = {"_band": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     return materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(placed))
 
@@ -27,7 +28,7 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str, total_o
 
     Every row also gets `grand_total`, the sum of the expression `total_of` over all rows.
     """
-    banded = _in_bands(rows, order)
+    banded = in_bands(rows, order)
     offsets = (
         banded.groupBy("_band")
         .agg(F.expr("count(*) AS size"), F.expr("min(_position) AS first"), F.expr(f"sum({total_of}) AS amount"))
@@ -43,7 +44,7 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str, total_o
 
 def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -> DataFrame:
     """Add `running_total` of `amount` up to and including each row, and its `grand_total`."""
-    banded = _in_bands(rows, order)
+    banded = in_bands(rows, order)
     offsets = (
         banded.groupBy("_band")
         .agg(F.sum(amount).alias("amount"))
@@ -75,7 +76,7 @@ def with_running_sums(
     if not hot_keys(rows, key):
         return rows.withColumns(so_far(*key))
 
-    banded, run = _in_bands(rows, [*key, *order]), ["_band", *key]
+    banded, run = in_bands(rows, [*key, *order]), ["_band", *key]
     earlier = Window.partitionBy(*key).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         banded.groupBy(*run)
@@ -110,7 +111,7 @@ def with_neighbors(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame
     if not hot_keys(rows, key):
         return rows.distinct().withColumns(neighbors(*key))
 
-    banded, run = _in_bands(rows.distinct(), [*key, order]), ["_band", *key]
+    banded, run = in_bands(rows.distinct(), [*key, order]), ["_band", *key]
     across = Window.partitionBy(*key).orderBy("_band")
     cut_runs = (
         banded.groupBy(*run)
