@@ -1,12 +1,15 @@
 """Running numpy code on Arrow batches whose size is bounded in bytes, however long the texts are."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from closeline.llm.arrays import balanced, offsets_of, run_starts
 
@@ -16,6 +19,8 @@ TRANSFER_BYTES = 8 << 20
 # A kernel needs some tens of bytes of working memory per byte of text.
 SLICE_BYTES = 1 << 20
 
+ROWS_PER_BATCH = 1000
+
 
 def bound_transfers(spark: SparkSession) -> None:
     """Have the session send Python at most `TRANSFER_BYTES` at a time, unless it has a limit of its own."""
@@ -59,6 +64,32 @@ def map_texts(
     return rows.mapInArrow(apply, returns)
 
 
+def map_runs(
+    rows: DataFrame, key: Sequence[str], step: Callable[[Iterator[dict]], Iterator[dict]], returns: str
+) -> DataFrame:
+    """Stream each run of rows with one `key` through `step`, and put the key before what it yields.
+
+    No run is ever held whole.
+    """
+    schema = StructType([*rows.select(*key).schema.toNullable(), *StructType.fromDDL(returns)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made, size = [], 0
+        given = (row for batch in batches for row in batch.to_pylist())
+        for shared, run in groupby(given, lambda row: {name: row[name] for name in key}):
+            for row in step(run):
+                made.append({**shared, **row})
+                size += sum(len(value) for value in row.values() if isinstance(value, (str, bytes)))
+                if len(made) >= ROWS_PER_BATCH or size >= SLICE_BYTES:
+                    yield pa.RecordBatch.from_pylist(made, arrow_schema)
+                    made, size = [], 0
+        yield pa.RecordBatch.from_pylist(made, arrow_schema)
+
+    bound_transfers(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, max_rows: int) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by `key`, in batches of at most `max_rows` or one key. No key is split."""
     unfinished = []
