@@ -18,6 +18,7 @@ from closeline.functions.joins import lookup
 from closeline.llm.alignment import GAP, MATCH, align
 from closeline.llm.arrays import gather, gram_hashes, offsets_of, ranges, run_starts
 from closeline.llm.batches import arrow_function, flat, lists, map_texts, struct
+from closeline.llm.hash_filter import HashFilter
 from closeline.llm.rows import Store, attach, origin, scratch_tables, type_of
 from closeline.llm.texts import Texts, Words
 from closeline.workspace import materialize
@@ -76,35 +77,6 @@ def drop_contaminated(
     return documents.join(leaks, origin() == leaks["origin"], "left_anti")
 
 
-class HashFilter:
-    """A bitmap of at most `MAX_BITS` that spares a join most rows without a partner and loses none.
-
-    It grows with the keys up to that size. Beyond, it only lets more rows through. A key sets two bits,
-    so that false alarms stay rare even over the hundreds of n-grams of a document.
-    """
-
-    BITS_PER_KEY = 1024
-    MAX_BITS = 1 << 27
-
-    def __init__(self, rows: DataFrame, key: str):
-        size = min(1 << (self.BITS_PER_KEY * (rows.count() + 1)).bit_length(), self.MAX_BITS)
-        self.mask = size - 1
-        bits = rows.selectExpr(f"explode(array({key} & {self.mask}, shiftright({key}, 32) & {self.mask})) AS bit")
-        cells = bits.groupBy(F.expr("bit DIV 64 AS cell")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
-        filled = cells.toArrow()
-        self.cells = np.zeros(size // 64, np.int64)
-        self.cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-
-    def passes(self, hashes: np.ndarray) -> np.ndarray:
-        passing = self._is_set(hashes >> 32 & self.mask)
-        so_far = np.flatnonzero(passing)
-        passing[so_far] = self._is_set(hashes[so_far] & self.mask)
-        return passing
-
-    def _is_set(self, bits: np.ndarray) -> np.ndarray:
-        return (self.cells[bits >> 6] >> (bits & 63) & 1).astype(bool)
-
-
 def _leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """`origin` and `leaks` of the contaminated documents."""
     spark = documents.sparkSession

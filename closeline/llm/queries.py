@@ -1,7 +1,7 @@
 """The text operators with production settings, as functions of a session and a folder of Parquet tables.
 
-Each returns one row per document. Texts and token ids are reported as lengths and SHA-256 digests,
-so that two runs can be compared without storing the corpus twice.
+All but the search return one row per document. Texts and token ids are reported as lengths and SHA-256
+digests, so that two runs can be compared without storing the corpus twice.
 """
 
 import os
@@ -9,8 +9,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeline.llm import bpe, language_id, quality
+from closeline.llm import bpe, language_id, lexical_search, personal_data, quality
 from closeline.llm.decontamination import find_leaks
+from closeline.llm.detectors import STANDARD_DETECTORS
 from closeline.llm.lm_scoring import score_documents
 from closeline.llm.simhash import group_near_duplicates
 from closeline.llm.substring_dedup import remove_repeated_words
@@ -106,6 +107,32 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How much personal data each document holds, and where. `spans` also has the words that would give it away."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    detected = F.filter("spans", lambda span: span["kind"] != personal_data.TERM_KIND)
+    return personal_data.sanitize(table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *[count(detector.kind) for detector in STANDARD_DETECTORS],
+        F.sha2(listed(detected), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(personal_data.TERM_KIND),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(F.coalesce("sanitized_text", F.lit("")), 256).alias("sanitized_sha256"),
+    )
+
+
+def best_documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the 50 documents that match its terms best."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def _n_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
 
