@@ -27,6 +27,11 @@ def one_of(column: str, *values: Value) -> str:
     return f"{column} IN ({', '.join(map(literal, values))})"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`body` with `name` standing for `value`, which is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def or_unknown(column: str) -> str:
     """The attribute under its own name, with a label in place of null."""
     return f"coalesce({column}, {literal(UNKNOWN)}) AS {column}"

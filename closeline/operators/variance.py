@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from closeline import chart
 from closeline.functions.expressions import literal, one_of, or_unknown
 from closeline.functions.frames import shaped, stack
+from closeline.functions.lattice import largest_slices
 from closeline.functions.money import MONEY, quotient, ratio, total
 from closeline.operators import pnl
 from closeline.periods import Close, Period
@@ -32,6 +33,7 @@ SEGMENT_GAPS = """region_id string, segment string, stream string, current_usd d
     change_usd decimal(18,2), implied_budget_usd decimal(18,2), gap_usd decimal(18,2)"""
 
 DRILL_COLUMNS = ("business_line", "region_id", "department_id", "account_id")
+ROOT_CAUSES = 10
 LINE = ("pnl_line", "statement_section")
 REVENUE_LINES = (chart.SUBSCRIPTION_REVENUE, chart.SERVICES_REVENUE)
 STREAM = f"IF({one_of('pnl_line', chart.SUBSCRIPTION_REVENUE)}, 'recurring', 'services') AS stream"
@@ -96,6 +98,20 @@ def drilldown(books: Books, period: Period, by: Sequence[str] = DRILL_COLUMNS) -
     return shaped(variances.fillna(chart.ALL, list(by)), f"pnl_line string, {labels}{VARIANCE}")
 
 
+def root_causes(books: Books, period: Period, count: int = ROOT_CAUSES, by: Sequence[str] = DRILL_COLUMNS) -> DataFrame:
+    """The at most `count` slices that do not overlap and together explain the most variance, favorable or not.
+
+    Slices come from drilling down by P&L line and the columns `by`, in any order and differently in each
+    branch. A miss that runs through a whole region is thus named once, and a gain cannot hide a loss beside
+    it. The leaves are the finest rows of `drilldown`; `largest_slices` has the rules for ties and labels.
+    """
+    coded = _compared_cells(books, period, "business_line").fillna(chart.UNKNOWN, "business_line")
+    leaves = _with_variance(coded.groupBy(*LINE, *by).agg(*_sides(books)))
+    labels, sides = ["pnl_line", *by], ["actual_ytd_usd", "budget_ytd_usd"]
+    slices = largest_slices(leaves, labels, "favorable_variance_usd", count, also=sides)
+    return slices.orderBy(F.abs("favorable_variance_usd").desc(), *labels)
+
+
 def full_year_outlook(books: Books, close: Close) -> DataFrame:
     """Forecast against budget for revenue and adjusted EBITDA. Closed months are as the forecast states them."""
     is_forecast = one_of("scenario", books.chart.forecast_scenario)
