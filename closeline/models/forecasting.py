@@ -1,5 +1,7 @@
 """A forecast of the ledger from its own history, as a second opinion on the submitted plans."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +28,17 @@ def forecast_ledger(books: Books, close: Close) -> DataFrame:
     neither seasons nor one-offs disturb. The level is fitted to running medians of three months, which
     pass over a lone spike and follow a change of any size that lasts. A series is one short array.
     """
+    return shaped(forecast_series(pnl.monthly_series(books, close), CODES, close), FORECAST)
+
+
+def forecast_series(monthly: DataFrame, key: Sequence[str], close: Close) -> DataFrame:
+    """The runs of `forecast_ledger` for any series of `amount_usd` without gaps up to the close.
+
+    Each prediction comes with its series' `typical_error`: the mean miss of the fit, one month ahead.
+    """
     closed, still_open = close.year_to_date, close.rest_of_year
     series = (
-        pnl.monthly_series(books, close)
-        .groupBy(*CODES)
+        monthly.groupBy(*key)
         .agg(F.expr("sort_array(collect_list(struct(month_start, amount_usd))).amount_usd AS amounts"))
         .withColumn("earlier_months", F.expr(f"size(amounts) - {closed.months}"))
         .where("earlier_months > 0")
@@ -40,18 +49,18 @@ def forecast_ledger(books: Books, close: Close) -> DataFrame:
             {_run("backtest", closed, "earlier_months")},
             {_run("forecast", still_open, "size(amounts)")}))""",
     )
-    predictions = (
+    return (
         _with_fit(runs.selectExpr("*", "CAST(slice(amounts, 1, known_months) AS array<double>) AS history"))
         .selectExpr("*", f"explode({offsets_to('horizon - 1')}) AS ahead")
         .selectExpr(
-            *CODES,
+            *key,
             "add_months(first_month, ahead) AS month_start",
             "run",
             "get(amounts, known_months + ahead) AS actual_usd",
-            "level + drift * (ahead + 1) AS predicted_usd",
+            "fit.level + drift * (ahead + 1) AS predicted_usd",
+            "fit.error / greatest(known_months - 1, 1) AS typical_error",
         )
     )
-    return shaped(predictions, FORECAST)
 
 
 def _run(name: str, period: Period, known_months: str) -> str:
@@ -60,7 +69,7 @@ def _run(name: str, period: Period, known_months: str) -> str:
 
 
 def _with_fit(rows: DataFrame) -> DataFrame:
-    """Add the last `level` and the monthly `drift` of the array `history`."""
+    """Add the monthly `drift` of the array `history`, and the `fit`: its summed `error` and last `level`."""
     smooth = """aggregate(
         slice(cleaned, 2, size(cleaned)),
         struct(0D AS error, cleaned[0] AS level),
@@ -76,7 +85,7 @@ def _with_fit(rows: DataFrame) -> DataFrame:
         "cleaned": f"transform(medians, (amount, i) -> IF(i = size(history) - 1, {last_month}, amount))",
         "changes": "sort_array(array_compact(transform(cleaned, (amount, i) -> amount - get(cleaned, i - 12))))",
         "drift": "coalesce(get(changes, int(size(changes) / 2)) / 12, 0)",
-        "level": f"array_min(transform(array({choices}), smoothing -> {smooth})).level",
+        "fit": f"array_min(transform(array({choices}), smoothing -> {smooth}))",
     }
     for name, expression in steps.items():
         rows = rows.withColumn(name, F.expr(expression))
