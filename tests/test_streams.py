@@ -9,7 +9,7 @@ from closeline import crosscheck
 from closeline.periods import DEFAULT_CLOSE
 from closeline.sources import schema
 from closeline.sources.stored import StoredTable
-from closeline.streaming import actuals, recurring, runtime
+from closeline.streaming import actuals, recurring, runtime, sessions
 from tests.awkward_books import awkward_rows
 from tests.comparing import assert_same_rows, duck, plain, unordered
 from tests.sample_books import write_table
@@ -118,6 +118,7 @@ def test_a_break_clears_when_its_other_side_arrives(spark, tmp_path):
         (actuals.replay_budget_overruns, "budget_overruns", "budget_overruns"),
         (recurring.replay_arr_bridge, "arr_bridge", "restated_arr_bridge"),
         (recurring.replay_revenue_tie_out, "revenue_tie_out", "revenue_tie_out"),
+        (sessions.replay_posting_sessions, "posting_sessions", "posting_sessions"),
     ],
 )
 def test_a_stop_in_mid_batch_loses_and_doubles_nothing(
