@@ -30,12 +30,16 @@ class RenewalTerms:
     retention: Mapping[str, Decimal]
     otherwise: Decimal
 
+    def share_kept(self) -> str:
+        """SQL for the retention of a customer's segment."""
+        share = literal(self.otherwise)
+        for segment, kept in self.retention.items():
+            share = f"IF({one_of('segment', segment)}, {literal(kept)}, {share})"
+        return share
+
     def factor(self) -> str:
         """SQL for what a dollar of a customer's MRR is expected to be after its renewal."""
-        factor = literal((1 + self.uplift) * self.otherwise)
-        for segment, kept in self.retention.items():
-            factor = f"IF({one_of('segment', segment)}, {literal((1 + self.uplift) * kept)}, {factor})"
-        return factor
+        return f"({literal(1 + self.uplift)} * {self.share_kept()})"
 
 
 # The contractual uplift and management's retention assumptions.
