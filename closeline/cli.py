@@ -11,8 +11,12 @@ from closeline import reports
 from closeline.periods import DEFAULT_CLOSE, Close
 from closeline.plans import (
     cash_receipts,
+    clean_books,
+    customer_layout,
     derivations,
+    duplicate_customers,
     enforced_load,
+    forecasts,
     incremental,
     publishing,
     review,
@@ -22,7 +26,7 @@ from closeline.plans import (
 from closeline.session import build_session
 from closeline.sources.delivery import CSV_DIALECT
 from closeline.sources.stored import StoredTable
-from closeline.streaming import actuals, recurring
+from closeline.streaming import actuals, recurring, sessions
 from closeline.workspace import discard_materialized
 
 REPORTS = dict(inspect.getmembers(reports, inspect.isfunction))
@@ -33,6 +37,9 @@ JOBS = {
         typed_load.load_csv_delivery,
         enforced_load.load_enforcing_links,
         source_audit.run_source_audit,
+        clean_books.rebuild_clean_books,
+        duplicate_customers.find_duplicate_customers,
+        customer_layout.bucket_by_customer,
         publishing.export_extracts,
         cash_receipts.apply_cash_receipts,
         derivations.rebuild_mrr_movements,
@@ -40,6 +47,7 @@ JOBS = {
         derivations.rebuild_invoice_status,
         derivations.build_budget,
         derivations.build_forecast,
+        forecasts.reconcile_forecasts,
         incremental.upsert_invoices,
         incremental.track_restatements,
         incremental.refresh_actuals,
@@ -47,6 +55,7 @@ JOBS = {
         actuals.replay_budget_overruns,
         recurring.replay_arr_bridge,
         recurring.replay_revenue_tie_out,
+        sessions.replay_posting_sessions,
     )
 }
 

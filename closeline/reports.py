@@ -7,14 +7,17 @@ sources, call the operators with your own `Books`. Jobs that store their results
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closeline.models import cash, churn, forecasting, late_payment, margin_regression
+from closeline.models import cash, churn, forecasting, late_payment, margin_regression, renewal_risk
 from closeline.operators import (
     allocation,
     audit,
+    change_points,
     controls,
     coverage,
     customers,
+    dependencies,
     integrity,
+    known_billing,
     kpi,
     ledger,
     pnl,
@@ -97,6 +100,11 @@ def approx_column_cardinality(spark: SparkSession, source: str) -> DataFrame:
     return sketches.column_cardinality(Books.open(spark, source))
 
 
+def discovered_dependencies(spark: SparkSession, source: str) -> DataFrame:
+    """Which columns of each table determine others, and how many rows break each such rule."""
+    return dependencies.in_books(Books.open(spark, source))
+
+
 # Row-level validation
 
 
@@ -213,6 +221,11 @@ def billed_versus_recognized(spark: SparkSession, source: str) -> DataFrame:
     return reconciliation.billed_versus_recognized(Books.open(spark, source))
 
 
+def postings_against_mrr_as_known(spark: SparkSession, source: str) -> DataFrame:
+    """Each customer posting beside the subscription figures that were known when it was booked."""
+    return known_billing.postings_as_known(Books.open(spark, source))
+
+
 # Ledger scrutiny
 
 
@@ -294,6 +307,11 @@ def report_variance_drilldown(spark: SparkSession, source: str, close: Close = D
     return variance.drilldown(Books.open(spark, source), close.year_to_date)
 
 
+def variance_root_causes(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
+    """The ten separate slices of the business that together explain the most year-to-date variance."""
+    return variance.root_causes(Books.open(spark, source), close.year_to_date)
+
+
 def report_full_year_outlook(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
     """The full-year forecast of revenue and adjusted EBITDA against budget."""
     return variance.full_year_outlook(Books.open(spark, source), close)
@@ -352,6 +370,11 @@ def margin_rate_effects(spark: SparkSession, source: str) -> DataFrame:
     return kpi.rate_effects(Books.open(spark, source))
 
 
+def cost_change_points(spark: SparkSession, source: str) -> DataFrame:
+    """The months in which each cost ratio and utilization moved to a new level, by region."""
+    return change_points.levels(change_points.monthly_ratios(Books.open(spark, source)))
+
+
 # Recurring revenue
 
 
@@ -529,6 +552,11 @@ def churn_risk_scores(spark: SparkSession, source: str, close: Close = DEFAULT_C
     return churn.risk_scores(Books.open(spark, source), close)
 
 
+def arr_renewal_risk_range(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
+    """The range in which the ARR of today's customers may lie through next year, if renewals can be lost."""
+    return renewal_risk.arr_range(Books.open(spark, source), close)
+
+
 def late_payment_scores(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
     """The probability of late payment for each invoice of the plan year."""
     return late_payment.late_scores(Books.open(spark, source), close.plan_year.first)

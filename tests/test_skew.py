@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from closeline import crosscheck, reports
-from closeline.plans import cash_receipts, derivations, enforced_load, incremental
+from closeline.plans import cash_receipts, clean_books, derivations, enforced_load, incremental
 from closeline.streaming import recurring
 from tests.awkward_books import awkward_rows
 from tests.comparing import assert_same_rows, duck, physical_plan
@@ -60,6 +60,8 @@ def test_a_report_salts_its_hot_keys_and_loses_nothing(shuffling_spark, skewed,
         (derivations.rebuild_invoice_status, "invoice_status_differences"),
         (enforced_load.load_enforcing_links, "enforced_load_outcomes"),
         (incremental.track_restatements, "mrr_history"),
+        (reports.postings_against_mrr_as_known, "postings_against_mrr_as_known"),
+        (clean_books.rebuild_clean_books, "cleaning_outcomes"),
     ],
 )
 def test_results_built_in_steps_are_whole(shuffling_spark, skewed, run, statement):
