@@ -12,6 +12,13 @@ from closeline.workspace import concurrently
 PART = "part-{:05d}.csv"
 PART_PATTERN = r"part-\d{5,}\.csv"
 
+# What a reader of the folder would take for rows of the extract: any CSV file or Spark part, also compressed.
+DATA_PATTERN = r"(?i)part-.*|.*\.csv(\.\w+)?"
+
+
+class ForeignFiles(FileExistsError):
+    """An extract's folder holds data files that no export of this library wrote."""
+
 
 def write_extract(rows: DataFrame, folder: str) -> DataFrame:
     """Make `rows` the content of `folder`, as headed files `part-00000.csv` and so on, and read them back.
@@ -20,9 +27,14 @@ def write_extract(rows: DataFrame, folder: str) -> DataFrame:
     Each part then takes the place of the one with its number. No path in `folder` is removed: a part that
     is no longer needed keeps only its header. Parts change one at a time, so an extract of several that
     is stopped just then is mixed until the next export.
+
+    Data files of any other origin would be read together with the extract and double its rows. They are
+    not ours to replace, so the export refuses such a folder before it writes anything.
     """
     spark, pending = rows.sparkSession, f"{folder}/.pending-{uuid.uuid4().hex}"
-    earlier = {name for name in files.children(spark, folder) if re.fullmatch(PART_PATTERN, name)}
+    earlier = {name for name in files.children(spark, folder) if re.fullmatch(DATA_PATTERN, name)}
+    if foreign := sorted(name for name in earlier if not re.fullmatch(PART_PATTERN, name)):
+        raise ForeignFiles(f"{folder} holds {foreign[0]}, which is not part of an extract; move it or export elsewhere")
     try:
         rows.write.options(**CSV_DIALECT).csv(pending)
         parts = {PART.format(number): name for number, name in enumerate(files.children(spark, pending))}

@@ -11,7 +11,7 @@ from closeline.plans.typed_load import load_csv_delivery
 from closeline.sources import schema
 from closeline.sources.books import Books, MissingColumns
 from closeline.sources.delivery import IncompleteDelivery, load_delivery, read_csv, write_delivery
-from closeline.sources.extracts import write_extract
+from closeline.sources.extracts import ForeignFiles, write_extract
 from tests.awkward_books import awkward_rows
 from tests.comparing import assert_same_rows, plain, unordered
 
@@ -141,6 +141,16 @@ def test_a_smaller_extract_leaves_no_stale_rows_and_other_files_alone(spark, tmp
     assert rows_in(tmp_path) == [{"id": "0"}] and (tmp_path / "notes.txt").read_text() == "not an extract"
 
 
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_an_extract_is_refused_where_another_export_would_double_its_rows(spark, tmp_path, compression):
+    rows, folder = spark.range(9, numPartitions=2), tmp_path / "extract"
+    rows.write.csv(str(folder), header=True, compression=compression)
+    before = {path: path.read_bytes() for path in folder.iterdir()}
+    with pytest.raises(ForeignFiles, match="part-00000-"):
+        write_extract(rows, str(folder))
+    assert {path: path.read_bytes() for path in folder.iterdir()} == before
+
+
 def test_extracts_are_plain_csv_at_one_path_however_exports_end(spark, source, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError("stopped by the test")
