@@ -4,18 +4,15 @@ Each `merge_...` function applies one load and can be repeated without effect. E
 source table into its loads and applies those that are new, or whose content has changed, since the last commit.
 """
 
-import math
 from collections.abc import Iterator
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from closeline.functions.expressions import literal, one_of
 from closeline.functions.frames import stack
-from closeline.functions.joins import estimated_bytes
 from closeline.functions.money import MONEY, total
 from closeline.functions.ordering import with_neighbors
 from closeline.operators.receivables import current_invoices
@@ -28,45 +25,42 @@ from closeline.workspace import materialize, new_folder
 # Everything that arrived before this month is taken on as one first load.
 FIRST_MONTHLY_LOAD = add_months(DEFAULT_CLOSE.month, -1)
 
-# Invoices are stored in buckets by the hash of their id, so that a merge rewrites only those that it changes.
-INVOICE_BUCKET_BYTES = 256 << 20
-MIN_INVOICE_BUCKETS = 8
+# The invoice table is rewritten without its replaced rows once it consists of more writes than this.
+MERGES_PER_COMPACTION = 12
 
 VERSION_COLUMNS = (*CUSTOMER_MONTH, "loaded_at", "ending_mrr_usd", "recognized_revenue_usd")
 
 
-def upsert_invoices(
-    spark: SparkSession, source: str, output: str | None = None, buckets: int | None = None
-) -> DataFrame:
+def upsert_invoices(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep and return `current_invoices`, with each invoice's latest snapshot. An as-of date is one delivery.
 
-    The first run fixes the number of `buckets`, by default from the size of the source.
+    Read the stored table with `read_invoices`.
     """
-    path = f"{output or new_folder(spark, 'invoices')}/current_invoices"
+    table = StoredTable(spark, f"{output or new_folder(spark, 'invoices')}/current_invoices")
     invoices = Books.open(spark, source).invoices
-    buckets = buckets or max(math.ceil(estimated_bytes(invoices) / INVOICE_BUCKET_BYTES), MIN_INVOICE_BUCKETS)
-    for as_of, progress in _pending_loads(StoredTable(spark, path), invoices, "as_of_date"):
-        merge_invoice_delivery(path, invoices.where(one_of("as_of_date", as_of)), buckets, progress)
-    return StoredTable(spark, path).read().drop("bucket")
+    for as_of, progress in _pending_loads(table, invoices, "as_of_date"):
+        merge_invoice_delivery(table, invoices.where(one_of("as_of_date", as_of)), progress)
+    return read_invoices(table)
 
 
-def merge_invoice_delivery(
-    path: str, delivery: DataFrame, buckets: int = MIN_INVOICE_BUCKETS, progress: Any = None
-) -> None:
+def merge_invoice_delivery(table: StoredTable, delivery: DataFrame, progress: Any = None) -> None:
     """Insert new invoices and replace those that the delivery has a later snapshot of. Others stay.
 
-    Ids and dates alone decide what is news. Buckets without any keep their files.
+    Ids and dates alone decide what is news, and only the news is written. The rows that it replaces
+    are hidden from `read_invoices` at once, and leave the files at the next compaction.
     """
-    table = StoredTable(delivery.sparkSession, path, partition_by="bucket")
-    if stored := table.current():
-        buckets = StructType.fromJson(stored.schema)["bucket"].metadata["count"]
-    bucket = F.pmod(F.hash("invoice_id"), F.lit(buckets)).alias("bucket", metadata={"count": buckets})
-    news = current_invoices(delivery, *delivery.drop("invoice_id").columns).select("*", bucket)
-    for rows in table.so_far(touched_by=news):
+    news = _latest_snapshots(delivery)
+    for rows in table.so_far():
         known = rows.selectExpr("invoice_id AS known_id", "as_of_date AS known_as_of")
-        news = materialize(news.join(known, F.expr("invoice_id = known_id AND as_of_date <= known_as_of"), "left_anti"))
-    unchanged = [rows.join(news, "invoice_id", "left_anti") for rows in table.so_far(touched_by=news)]
-    table.replace_partitions(stack([news, *unchanged]), progress)
+        news = news.join(known, F.expr("invoice_id = known_id AND as_of_date <= known_as_of"), "left_anti")
+    table.append(news, progress)
+    if len(table.locations()) > MERGES_PER_COMPACTION:
+        table.replace(read_invoices(table), progress)
+
+
+def read_invoices(table: StoredTable) -> DataFrame:
+    """The table of `merge_invoice_delivery`, with one row per invoice."""
+    return _latest_snapshots(table.read())
 
 
 def track_restatements(
@@ -161,6 +155,10 @@ def read_actuals(table: StoredTable) -> DataFrame:
     )
 
 
+def _latest_snapshots(invoices: DataFrame) -> DataFrame:
+    return current_invoices(invoices, *invoices.drop("invoice_id").columns)
+
+
 def _pending_loads(
     table: StoredTable, rows: DataFrame, load_of_row: str, check_complete: bool = False
 ) -> Iterator[tuple[date | None, dict]]:

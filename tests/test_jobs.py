@@ -142,20 +142,26 @@ def test_an_older_delivery_cannot_replace_a_newer_one(spark, books, tmp_path):
     unpaid_in_may = {"as_of_date": "2026-05-31", "outstanding_usd": 9}
     may = books(invoices=[{"invoice_id": key, **unpaid_in_may} for key in "AB"]).invoices
     for delivery in (june, may, june):
-        incremental.merge_invoice_delivery(table.path, delivery)
-    assert unordered(table.read(), "invoice_id", "outstanding_usd") == [("A", None), ("B", 9)]
+        incremental.merge_invoice_delivery(table, delivery)
+    assert unordered(incremental.read_invoices(table), "invoice_id", "outstanding_usd") == [("A", None), ("B", 9)]
 
 
-def test_a_small_delivery_rewrites_only_the_bucket_that_it_changes(spark, source, tmp_path):
-    in_may = [{"invoice_id": f"INV{n}", "as_of_date": "2026-05-31", "outstanding_usd": 1} for n in range(200)]
+def test_a_delivery_writes_only_the_invoices_that_it_changes(spark, source, tmp_path, monkeypatch):
+    in_may = [{"invoice_id": f"INV{n}", "as_of_date": "2026-05-31", "outstanding_usd": 1} for n in range(1000)]
     table = StoredTable(spark, f"{tmp_path}/current_invoices")
-    incremental.upsert_invoices(spark, source(invoices=in_may), str(tmp_path), buckets=12)
+    incremental.upsert_invoices(spark, source(invoices=in_may), str(tmp_path))
     before = set(table.locations())
 
-    later = [{"invoice_id": "INV7"}, *({**row, "as_of_date": "2026-04-30"} for row in in_may)]
-    current = incremental.upsert_invoices(spark, source(invoices=later), str(tmp_path))
-    assert unordered(current, "outstanding_usd") == [0] + [1] * 199
-    assert len(before) == len(table.locations()) == 12 and len(before - set(table.locations())) == 1
+    scattered = [{"invoice_id": f"INV{n}"} for n in range(7, 1000, 100)]
+    outdated = [{**row, "as_of_date": "2026-04-30"} for row in in_may]
+    current = incremental.upsert_invoices(spark, source(invoices=scattered + outdated), str(tmp_path))
+    assert unordered(current, "outstanding_usd") == [0] * 10 + [1] * 990
+    assert before < set(table.locations()) and spark.read.parquet(*set(table.locations()) - before).count() == 10
+
+    monkeypatch.setattr(incremental, "MERGES_PER_COMPACTION", 3)
+    incremental.upsert_invoices(spark, source(invoices=[{"as_of_date": "2026-07-31"}]), str(tmp_path))
+    assert unordered(table.read(), "outstanding_usd") == [0] * 11 + [1] * 989
+    assert len(table.locations()) == 1 and len(table.superseded()) == 4
 
 
 def test_other_invoices_of_the_same_number_and_date_are_taken_in(spark, source, tmp_path):
