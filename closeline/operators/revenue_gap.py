@@ -20,9 +20,9 @@ UNEXPLAINED = "unexplained"
 CAUSES = {
     chart.SUBSCRIPTION_STREAM: (
         ("Opening run rate against budget", RECURRING, "run_rate - budgeted_run_rate"),
-        ("Customer churn", RECURRING, "-churn"),
-        ("Contraction", RECURRING, "-contraction"),
-        ("New and expansion business against budgeted growth", RECURRING, "growth - budgeted_growth"),
+        ("Gross customer churn", RECURRING, "-churn"),
+        ("Gross contraction", RECURRING, "-contraction"),
+        ("New and expansion business against budgeted net growth", RECURRING, "growth - budgeted_growth"),
         ("Proration and posting", UNEXPLAINED, "subscription_actual - (run_rate + growth - contraction - churn)"),
     ),
     chart.SERVICES_STREAM: (
@@ -52,6 +52,7 @@ def attribute(books: Books, close: Close) -> DataFrame:
 
     A revenue budget names no opening MRR. It is taken to be the first month's budget less what MRR really
     moved in that month, and the rest of the budget is its growth, net of whatever churn it allowed for.
+    Churn and contraction are therefore gross amounts here, not gaps to the budget.
     `driver_variance` compares each movement with the budget's own assumptions, where those are known.
     """
     period = close.year_to_date

@@ -167,7 +167,7 @@ def test_churn_is_recurring_and_late_starts_are_timing(books):
     )
     causes = revenue_gap.attribute(gap, DEFAULT_CLOSE).where("amount_usd <> 0")
     assert plain(causes, "cause", "nature", "amount_usd") == [
-        ("Customer churn", "recurring", -250),
+        ("Gross customer churn", "recurring", -250),
         ("Projects that started late", "timing", -200),
         ("Projects that have yet to start", "timing", -400),
     ]
