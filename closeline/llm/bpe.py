@@ -41,7 +41,12 @@ def decode(rows: DataFrame, tokenizer: "BytePairEncoding") -> DataFrame:
 
 
 def round_trip(documents: DataFrame, tokenizer: "BytePairEncoding") -> DataFrame:
-    """`encode` and then `decode`. As one step they need one Python worker per task instead of two."""
+    """`encode` and then `decode`. As one step they need one Python worker per task instead of two.
+
+    A null or empty text has no `token_ids` and an empty `decoded`. Nothing is truncated. Rows are independent,
+    so repeated rows and null ids pass through, like all other columns unless named like a result. An empty
+    table gives no rows.
+    """
 
     def encode_and_decode(texts: pa.Array) -> pa.Array:
         ids = tokenizer.encode(texts)

@@ -57,7 +57,8 @@ def learn(features: Features, positive: np.ndarray, min_precision: float = 0.8,
     """Rules for the `positive` rows, in the order in which they apply. Rows should come in random order.
 
     Learning ends with the first rule that covers fewer than `min_support` of the remaining positive
-    rows, or is right on less than `min_precision` of all that it covers.
+    rows, or is right on less than `min_precision` of all that it covers. Of equally good conditions, that
+    on the first feature wins, then one that looks above its threshold, and then the lowest threshold.
     """
     rules, remaining = [], np.ones(len(positive), bool)
     while (positive & remaining).any():

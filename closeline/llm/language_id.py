@@ -25,16 +25,22 @@ UNDETERMINED = "und"
 ORDER = 4
 SAMPLE_BYTES = 8 << 20
 
+# Every task holds all trees, at some tens of bytes per gram.
+MAX_GRAMS = 20_000_000
+
 RESULTS = {"lang_pred": "string", "score": "double", "bits_per_byte": "double"}
 
 
-def train(labelled: DataFrame, order: int = ORDER, sample_bytes: int = SAMPLE_BYTES) -> "LanguageModels":
+def train(
+    labelled: DataFrame, order: int = ORDER, sample_bytes: int = SAMPLE_BYTES, max_grams: int = MAX_GRAMS
+) -> "LanguageModels":
     """Count, per `lang`, which byte follows each `order` bytes of `text`. Rows that lack either are skipped.
 
     A language with more than `sample_bytes` of text is learned from a repeatable random sample of
     whole documents of about that size, never fewer than one. The trees hold every byte sequence of
     the sample, at most one per byte, so the sample bounds what is collected and sent to the tasks
-    for each language. Repeated rows count each time.
+    for each language. More than `max_grams` for all languages together are an error, raised before any is
+    fetched; nothing is ever pruned. Repeated rows count each time.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be between 0 and 6")
@@ -45,7 +51,10 @@ def train(labelled: DataFrame, order: int = ORDER, sample_bytes: int = SAMPLE_BY
         quotas = store(rows.groupBy("lang").agg(F.greatest(sample_bytes / size, F.min("draw")).alias("share")))
         sample = lookup(rows, quotas, "lang").where("draw <= share").select("lang", "text")
         counts = map_texts(sample, partial(_count_grams, order=order), "lang string, gram long, count long")
-        table = store(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))).toArrow()
+        grams = store(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
+        if (n_grams := grams.count()) > max_grams:
+            raise ValueError(f"the models would hold {n_grams} grams; lower sample_bytes or order, or raise max_grams")
+        table = grams.toArrow()
     trees = {}
     for language in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.equal(table["lang"], language))

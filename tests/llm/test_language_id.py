@@ -1,6 +1,7 @@
 import math
 import string
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -110,6 +111,22 @@ def test_over_a_million_grams_are_all_kept_at_every_depth(spark):
         assert all(counts_in(trees[lang], depth) == grams_by_hand(text, depth) for depth in range(5))
 
 
+def test_models_that_would_be_too_large_are_refused_rather_than_pruned(spark):
+    with pytest.raises(ValueError, match="lower sample_bytes"):
+        language_id.train(labelled(spark, TRAINING), max_grams=100)
+
+
+def test_the_checksum_of_the_id_holds_documents_out_and_their_labels_change_nothing(spark, tmp_path):
+    rows = [(number, text, lang) for number, (_, text, lang) in enumerate(TRAINING)]
+    held_out = {number for number, _, _ in rows if crc32(str(number).encode()) % 4 == 2}
+    mislabelled = [(number, text, "west" if number in held_out else lang) for number, text, lang in rows]
+    results = []
+    for name, given in (("true", rows), ("false", mislabelled)):
+        labelled(spark, given).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        results.append(sorted(queries.predicted_languages(spark, f"{tmp_path}/{name}").collect()))
+    assert results[0] == results[1] and held_out and {row.doc_id for row in results[0] if row.held_out} == held_out
+
+
 def test_held_out_documents_are_recognized(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     predicted = queries.predicted_languages(spark, folder).join(queries.table(spark, folder, "documents"), "doc_id")

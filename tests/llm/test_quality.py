@@ -64,6 +64,12 @@ def test_rows_that_cannot_be_told_apart_give_no_rule():
     assert learn({"a": np.ones(10)}, np.arange(10) < 5) == []
 
 
+def test_equally_good_conditions_go_by_feature_and_then_by_direction():
+    values, at_either_end = np.repeat([0.0, 1.0, 2.0], 6), np.repeat([True, False, True], 6)
+    rules = learn({"b": values, "a": values}, at_either_end)
+    assert rules == [Rule((Condition("b", True, 1.5),)), Rule((Condition("b", False, 0.5),))]
+
+
 def test_the_first_rule_that_applies_is_reported(spark):
     rules = [Rule((Condition("id", True, 1), Condition("id", False, 2))), Rule((Condition("id", True, 0),))]
     verdicts = spark.range(4).select(first_match(rules, {"id": F.col("id")})).collect()

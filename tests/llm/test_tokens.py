@@ -104,9 +104,12 @@ def test_other_kinds_of_bpe_are_refused(tokenizer_dir):
 
 def test_awkward_rows_survive_the_round_trip(spark, byte_bpe, library):
     rows = awkward_rows(200_000)
-    result = bpe.decode(bpe.encode(with_clashing_columns(documents(spark, rows)), byte_bpe), byte_bpe)
+    table = with_clashing_columns(documents(spark, rows))
     expected = [(doc_id, ids_of(library, text), text or "", "extra") for doc_id, text in rows]
-    assert in_any_order(result.select("doc_id", "token_ids", "decoded", "origin").collect()) == in_any_order(expected)
+    for result in (bpe.decode(bpe.encode(table, byte_bpe), byte_bpe), bpe.round_trip(table, byte_bpe)):
+        found = result.select("doc_id", "token_ids", "decoded", "origin").collect()
+        assert in_any_order(found) == in_any_order(expected)
+    assert bpe.round_trip(documents(spark, []), byte_bpe).collect() == []
 
 
 @pytest.mark.parametrize("name, long_words", [("byte_bpe_50k.json", 200_000), ("word_bpe_49k.json", 20_000)])
