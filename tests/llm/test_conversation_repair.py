@@ -25,8 +25,8 @@ def random_rows(seed: int, conv_id: int | None, length: int) -> list[tuple]:
 
     def row(number: int) -> tuple:
         turn = generator.choice([number] * 8 + [number + 2, None])
-        text = generator.choice([f"Say {number}."] * 5 + [f"cut {number}", "Again!", "So? \n", "é.\xa0", " \t", "", None])
-        return conv_id, turn, generator.choice(ROLES), text
+        texts = [f"Say {number}."] * 5 + [f"cut {number}", "Again!", "So? \n", "é.\xa0", " \t", "", None]
+        return conv_id, turn, generator.choice(ROLES), generator.choice(texts)
 
     rows = [row(number) for number in range(length)]
     return rows + generator.sample(rows, length // 8)
@@ -97,7 +97,7 @@ def test_the_edit_rows_are_the_repaired_conversation(spark):
 
 
 def test_reports_equal_the_plain_version_on_odd_rows(spark):
-    rows = [row for seed, conv_id in enumerate([None, *range(300)]) for row in random_rows(seed, conv_id, seed % 14 + 1)]
+    rows = [row for n, conv_id in enumerate([None, *range(300)]) for row in random_rows(n, conv_id, n % 14 + 1)]
     rows += [(-5, 0, "user", "long " * 400_000 + "?"), (-5, 1, "assistant", "." + " " * 1_000_000)]
     found = repair_reports(with_clashing_columns(table(spark, rows)).selectExpr("*", "1 AS fault", "2 AS route"))
     assert in_any_order(found.collect()) == expected_reports(rows)

@@ -63,7 +63,7 @@ def test_rankings_equal_scoring_every_document(either_spark, top_k, scoring, blo
     asked += [(100, "école X"), (100, "NEEDLE"), (None, "needle"), (101, "unheard"), asked[2]]
     generator.shuffle(docs)
 
-    corpus, questions = (with_clashing_columns(rows) for rows in (documents(either_spark, docs), items(either_spark, asked)))
+    corpus, questions = map(with_clashing_columns, (documents(either_spark, docs), items(either_spark, asked)))
     found = search(corpus, questions, top_k, scoring, block_bytes)
     assert found.schema.simpleString() == "struct<item_id:bigint,rank:int,doc_id:bigint,score:bigint>"
     assert in_any_order(found.collect()) == scored_one_by_one(docs, asked, top_k, scoring)
