@@ -52,7 +52,8 @@ class BucketedBooks:
 
         def store(table: Table) -> tuple:
             name, location = f"{table.name}_{edition}", f"{folder}/{table.name}/{edition}"
-            lane = f"int(pmod(xxhash64({', '.join(table.columns)}), lanes))"
+            # The input partition sets apart the rows of one key, should that dominate too.
+            lane = f"int(pmod(xxhash64({', '.join(table.key)}, spark_partition_id()), lanes))"
             rows = (
                 books.table(table)
                 .join(split, F.expr("customer_id <=> split_id"), "left")
