@@ -1,7 +1,7 @@
 """The continuous close: the ledger and billing as streams.
 
-No row is ever too late, because a posting counts in its own month whenever it arrives, so there are
-no watermarks. Results do not depend on batch boundaries, arrival order or restarts.
+No row is ever too late, because a posting counts in its own month whenever it arrives, so no
+watermark drops any. Results do not depend on batch boundaries, arrival order or restarts.
 
 Each module has a function that wires streaming DataFrames from any source to stored tables and
 returns the writer, to be started with any trigger; and a `replay_...` job that runs it over the
