@@ -45,8 +45,17 @@ class Spans(NamedTuple):
     end: np.ndarray
 
 
+class OrderedSpans(NamedTuple):
+    """`Spans` that also tell whether their windows have occurred before, or are the first of their kind."""
+
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    is_later: np.ndarray
+
+
 # Given whole buckets of passages and the window, finds spans that together cover exactly the repeated windows.
-Matcher = Callable[[Texts, int], Spans]
+Matcher = Callable[[Texts, int], Spans | OrderedSpans]
 
 
 class ByteUnits:
@@ -84,18 +93,38 @@ Units = type[ByteUnits] | type[WordUnits]
 def with_repeated_spans(
     documents: DataFrame, units: Units, window: int, matcher: Matcher, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
-    """`documents` with `spans`: in order, the longest runs of units that repeated windows cover.
+    """`documents` with the `repeated_spans` of their whole texts."""
+    return with_spans(documents, repeated_spans(whole_texts(documents), units, window, matcher, max_bucket))
+
+
+def whole_texts(documents: DataFrame) -> DataFrame:
+    """Each document as one stretch of `text` that begins at unit `base` of its `origin`."""
+    return documents.select(
+        origin().alias("origin"), F.lit(0).cast("long").alias("base"), F.col("text").cast("binary").alias("text")
+    )
+
+
+def with_spans(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """`documents` with the lists of spans that were `found` for their `origin`, or empty ones."""
+    names = found.drop("origin").columns
+    return attach(documents, found, *names).withColumns({name: F.coalesce(name, F.array()) for name in names})
+
+
+def repeated_spans(
+    texts: DataFrame, units: Units, window: int, matcher: Matcher, max_bucket: int, ordered: bool = False
+) -> DataFrame:
+    """For each `origin` that has any, its `spans`: in order, the longest runs of units that repeated windows cover.
 
     Spans have a `start` and an exclusive `end`, counted from 0. Buckets of more than `max_bucket`
     passages are split, which bounds a task's memory and does not change the result. The search runs at once.
+
+    If `ordered`, rows of one origin count as one, and `later_spans` cover only the windows that have occurred
+    before, by origin and position. The matcher gets each bucket in that order and returns `OrderedSpans`.
     """
     if window < 1 or max_bucket < 1:
         raise ValueError("window and max_bucket must be positive")
-    texts = documents.select(
-        origin().alias("origin"), F.lit(0).cast("long").alias("base"), F.col("text").cast("binary").alias("text")
-    )
     buckets, copies = [], []
-    with scratch_tables(documents.sparkSession) as store:
+    with scratch_tables(texts.sparkSession) as store:
         for gram in sorted({max(int(window * share), 1) for share in GRAM_SHARES}):
             passages = store(_shared_passages(texts, units, window, gram, store))
             buckets.append(passages.where(F.col("bucket_size") <= max_bucket))
@@ -103,14 +132,12 @@ def with_repeated_spans(
             if crowded.isEmpty():
                 break
             folded = store(_fold_copies(crowded, units))
-            singles = folded.where("copies = 1")
-            copies.append(crowded.select("origin", "start", "end").join(singles, ["origin", "start"], "left_anti"))
+            copies.append(_copied(crowded, folded, ordered))
             texts = folded.selectExpr("origin", "start AS base", "text")
         else:
             buckets.append(folded)
-        matched = _match(stack(buckets), window, matcher, max_bucket)
-        spans = materialize(_merge(stack([matched, *copies])))
-    return attach(documents, spans, "spans").withColumn("spans", F.coalesce("spans", F.array()))
+        found = stack([_match(stack(buckets), window, matcher, max_bucket, ordered), *copies])
+        return materialize(_merge_ordered(found) if ordered else _merge(found, "origin"))
 
 
 def outside(sequence: Sequence, spans: list[dict]) -> list[Sequence]:
@@ -188,34 +215,56 @@ def _anchor_runs(values: np.ndarray, window: int, gram: int) -> tuple[np.ndarray
 
 def _fold_copies(passages: DataFrame, units: Units) -> DataFrame:
     """Each different passage once, at its first place. The aggregate combines copies before the shuffle."""
+    place = F.struct("origin", "start")
     return (
         passages.groupBy("anchor", units.canonical(F.col("text")).alias("text"))
-        .agg(F.count("*").alias("copies"), F.min(F.struct("origin", "start")).alias("place"))
-        .select("anchor", "place.*", "text", "copies")
+        .agg(F.count("*").alias("copies"), F.min(place).alias("place"), F.max(place).alias("last_place"))
+        .selectExpr("anchor", "place.*", "text", "copies", "place = last_place AS has_one_place")
     )
 
 
-def _match(passages: DataFrame, window: int, matcher: Matcher, max_bucket: int) -> DataFrame:
+def _copied(passages: DataFrame, folded: DataFrame, ordered: bool) -> DataFrame:
+    """The spans of the passages that folding has shown to be repeated in full."""
+    firsts = folded.selectExpr("origin", "start", f"{'has_one_place' if ordered else 'copies = 1'} AS is_alone")
+    marked = passages.join(firsts, ["origin", "start"], "left").where("is_alone IS NOT true")
+    return marked.selectExpr("origin", "start", "end", "is_alone IS NULL AS is_later")
+
+
+def _match(passages: DataFrame, window: int, matcher: Matcher, max_bucket: int, ordered: bool) -> DataFrame:
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "anchor", max_bucket):
-            row, start, end = matcher(Texts.of(block["text"]), window)
-            base = block["start"].to_numpy()[row]
-            yield pa.record_batch({"origin": block["origin"].take(row), "start": base + start, "end": base + end})
+            found = matcher(Texts.of(block["text"]), window)
+            base = block["start"].to_numpy()[found.row]
+            spans = {"origin": block["origin"].take(found.row), "start": base + found.start, "end": base + found.end}
+            yield pa.record_batch({**spans, "is_later": found.is_later} if ordered else spans)
 
     by_bucket = passages.select("anchor", "origin", "start", "text").repartition("anchor")
-    columns = f"origin {type_of(passages, 'origin')}, start long, end long"
-    return by_bucket.sortWithinPartitions("anchor").mapInArrow(match, columns)
+    if ordered:
+        place = F.struct("origin", "start")
+        before = F.lag(place).over(Window.partitionBy("anchor").orderBy("origin", "start"))
+        by_bucket = by_bucket.withColumn("again", place.eqNullSafe(before)).where("NOT again").drop("again")
+    columns = f"origin {type_of(passages, 'origin')}, start long, end long{', is_later boolean' if ordered else ''}"
+    return by_bucket.sortWithinPartitions("anchor", "origin", "start").mapInArrow(match, columns)
+
+
+def _merge_ordered(spans: DataFrame) -> DataFrame:
+    listed = spans.selectExpr("*", "explode(array_distinct(array(false, is_later))) AS only_later")
+    lists = _merge(listed, "origin", "only_later").groupBy("origin")
+    return lists.agg(
+        F.expr("first(spans) FILTER (WHERE NOT only_later) AS spans"),
+        F.expr("first(spans) FILTER (WHERE only_later) AS later_spans"),
+    )
 
 
-def _merge(spans: DataFrame) -> DataFrame:
-    """One row per document, with its overlapping and touching spans united."""
-    in_order = Window.partitionBy("origin").orderBy("start", "end")
+def _merge(spans: DataFrame, *key: str) -> DataFrame:
+    """One row per key, with its overlapping and touching spans united."""
+    in_order = Window.partitionBy(*key).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("opens", F.col("start") > reached)
         .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy("origin", "run")
+        .groupBy(*key, "run")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-        .groupBy("origin")
+        .groupBy(*key)
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )

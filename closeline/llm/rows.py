@@ -24,14 +24,14 @@ def type_of(rows: DataFrame, column: str) -> str:
     return rows.schema[column].dataType.simpleString()
 
 
-def attach(documents: DataFrame, results: DataFrame, column: str) -> DataFrame:
-    """`documents` with `column` of `results`, which has at most one row per `origin`; null where it has none.
+def attach(documents: DataFrame, results: DataFrame, *columns: str) -> DataFrame:
+    """`documents` with `columns` of `results`, which has at most one row per `origin`; null where it has none.
 
     Such results grow with the corpus, so they are merged in at every size and never broadcast.
     """
     key = unused_name(documents, "origin")
-    found = results.select(F.col("origin").alias(key), column).hint("merge")
-    return documents.drop(column).withColumn(key, origin()).join(found, key, "left").drop(key)
+    found = results.select(F.col("origin").alias(key), *columns).hint("merge")
+    return documents.drop(*columns).withColumn(key, origin()).join(found, key, "left").drop(key)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -52,7 +52,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
     def store(rows: DataFrame) -> DataFrame:
         path = f"{folder}/{next(numbers)}"
-        with _shuffles_released(spark):
+        with shuffles_released(spark):
             rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
@@ -63,7 +63,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
     is_open = spark.conf.get(RELEASE_SETTING, None) is None
     if is_open:

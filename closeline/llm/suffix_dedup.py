@@ -5,38 +5,66 @@ first `min_bytes` meet (see `passages`), each task sorts its buckets (see `deep_
 suffixes that tie to that depth are repeats.
 """
 
+import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closeline.llm.arrays import ranges, run_starts
 from closeline.llm.batches import arrow_function
 from closeline.llm.deep_shallow import is_tied, suffix_ranks
-from closeline.llm.passages import MAX_BUCKET, ByteUnits, Spans, outside, with_repeated_spans
+from closeline.llm.passages import (
+    MAX_BUCKET,
+    ByteUnits,
+    OrderedSpans,
+    Spans,
+    outside,
+    repeated_spans,
+    whole_texts,
+    with_spans,
+)
+from closeline.llm.rows import attach, scratch_tables, shuffles_released, unused_name
 from closeline.llm.texts import Texts
 
 MIN_BYTES = 400
 
+# Fifty words of three letters each fill this many bytes, so any longer passage of ordinary prose does.
+PASSAGE_BYTES = 200
 
-def remove_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES, max_bucket: int = MAX_BUCKET) -> DataFrame:
+# A cut gives back the end or the beginning of a word. Longer runs are taken for a script without spaces.
+_LONGEST_WORD = 40
+_WORD_END = re.compile(rb"(?<=\S)\S{1,%d}(?=\s)" % _LONGEST_WORD)
+_WORD_BEGINNING = re.compile(rb"(?<=\s)\S{2,}\Z")
+
+
+def remove_repeated_bytes(
+    documents: DataFrame, min_bytes: int = MIN_BYTES, max_bucket: int = MAX_BUCKET, shorter_bytes: int | None = None
+) -> DataFrame:
     """Cut out every byte of a `min_bytes` string that also starts elsewhere, in any document or the same.
 
     All occurrences go, overlapping ones too, and strings are judged on the input. Adds:
 
     - `spans`: the removed runs, as `start` and exclusive `end` in the text's UTF-8 bytes;
     - `kept_bytes`: exactly the remaining bytes;
-    - `kept_text`: the same as a string, without the pieces of characters that a cut went through.
+    - `kept_text`: the same as a string, without the pieces of characters that a cut went through;
+    - with `shorter_bytes`, also `shorter_spans`: what strings of that length would remove. They are found
+      first, and since they contain every longer repeat, only they are then searched again.
 
     A null text counts as empty, and a shorter text than `min_bytes` stays whole. Rows are told
     apart by position, not by id: a repeated row is a copy, and null or shared ids are harmless.
     Texts of any length are searched in full. Other columns pass through unless named like a result,
     and an empty table gives no rows.
     """
-    marked = with_repeated_spans(documents, ByteUnits, min_bytes, tied_suffixes, max_bucket)
-    spark = documents.sparkSession
-    return marked.withColumns(
+    spark, texts = documents.sparkSession, whole_texts(documents)
+    if shorter_bytes is None:
+        found = repeated_spans(texts, ByteUnits, min_bytes, tied_suffixes, max_bucket)
+    else:
+        found = _nested_spans(texts, shorter_bytes, min_bytes, max_bucket)
+    return with_spans(documents, found).withColumns(
         {
             "kept_bytes": arrow_function(spark, _kept_bytes, "binary")("text", "spans"),
             "kept_text": arrow_function(spark, _kept_text, "string")("text", "spans"),
@@ -44,37 +72,87 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = MIN_BYTES, max_
     )
 
 
+def remove_shared_passages(
+    documents: DataFrame, min_bytes: int = PASSAGE_BYTES, max_bucket: int = MAX_BUCKET, max_share: float = 0.5
+) -> DataFrame:
+    """Cut out repeated `min_bytes` strings, without erasing every copy of a text and without breaking words.
+
+    Repeats that make up at most `max_share` of a document are boilerplate, and all go. A document with more
+    is a near copy of something, and loses only what has occurred before: in a lower `doc_id`, null first,
+    or further up in the same text. Texts that share an id go by their hash. At 0, every first occurrence stays.
+
+    Adds the removed `spans` as `remove_repeated_bytes` does, and `kept_text`. There a cut spares the words
+    that it would go through, and what is left on either side is parted by a line break.
+
+    A null text counts as empty, and a text without spans stays as it is. Repeated rows are one document
+    and get the same result. Texts of any length are searched in full. Other columns pass through unless
+    named like a result, and an empty table gives no rows.
+    """
+    with shuffles_released(documents.sparkSession):
+        found = repeated_spans(whole_texts(documents), ByteUnits, min_bytes, ordered_ties, max_bucket, ordered=True)
+    name = unused_name(documents, "found")
+    marked = attach(documents, found.select("origin", F.struct("spans", "later_spans").alias(name)), name)
+    repeated = F.aggregate(F.col(name)["spans"], F.lit(0.0), lambda total, span: total + span["end"] - span["start"])
+    is_boilerplate = repeated <= max_share * F.octet_length("text")
+    spans = F.coalesce(F.when(is_boilerplate, F.col(name)["spans"]), F.col(name)["later_spans"], F.array())
+    kept_words = arrow_function(documents.sparkSession, _kept_words, "string")
+    return marked.withColumn("spans", spans).drop(name).withColumn("kept_text", kept_words("text", "spans"))
+
+
 def tied_suffixes(passages: Texts, window: int) -> Spans:
-    """The stretches covered by suffixes that tie with another one over `window` bytes.
+    """The stretches covered by suffixes that tie with another one over `window` bytes."""
+    return Spans(*ordered_ties(passages, window)[:3])
+
+
+def ordered_ties(passages: Texts, window: int) -> OrderedSpans:
+    """`tied_suffixes`, with the stretches of the first suffix of each tie apart from those of the later ones.
 
     A first, sparse sort takes one suffix per passage and follows it to the passage's end. Passages
-    that tie there repeat in full, and one of each kind stands for them in the sort of all suffixes.
+    that tie there repeat in full, and the first of each kind stands for them in the sort of all suffixes.
     """
     data, offsets = passages
     lengths = np.diff(offsets)
     by_length = np.argsort(lengths, kind="stable")
     depths, sizes = np.unique(lengths, return_counts=True)
-    ranks = suffix_ranks(data, offsets[by_length], sizes, depths)
-    copied = by_length[is_tied(ranks)]
-    kinds = np.sort(by_length[np.unique(ranks, return_index=True)[1]])
+    originals, copies = _first_and_later(by_length, suffix_ranks(data, offsets[by_length], sizes, depths))
+    kinds = np.delete(np.arange(len(lengths)), copies)
 
-    n_windows = lengths[kinds] - window + 1
-    starts = ranges(offsets[kinds], n_windows)
+    starts = ranges(offsets[kinds], lengths[kinds] - window + 1)
     # As in the original algorithm, a counting sort on two bytes makes the first buckets.
     heads = data[starts].astype(np.uint16) << 8 | data[starts + min(window - 1, 1)]
     starts, sizes = starts[np.argsort(heads, kind="stable")], np.bincount(heads)
     sizes = sizes[sizes > 0]
-    tied = np.sort(starts[is_tied(suffix_ranks(data, starts, sizes, np.full(len(sizes), window)))])
-
-    row = np.searchsorted(offsets, tied, "right") - 1
-    first = run_starts(tied - np.arange(len(tied)) + row)
-    start = tied[first] - offsets[row[first]]
-    end = start + np.diff(first, append=len(tied)) + window - 1
-    return Spans(
-        np.concatenate([copied, row[first]]),
-        np.concatenate([np.zeros_like(copied), start]),
-        np.concatenate([lengths[copied], end]),
-    )
+    firsts, laters = _first_and_later(starts, suffix_ranks(data, starts, sizes, np.full(len(sizes), window)))
+
+    def covered(whole: np.ndarray, tied: np.ndarray, is_later: bool) -> OrderedSpans:
+        row = np.searchsorted(offsets, tied, "right") - 1
+        first = run_starts(tied - np.arange(len(tied)) + row)
+        start = tied[first] - offsets[row[first]]
+        end = start + np.diff(first, append=len(tied)) + window - 1
+        places = np.r_[whole, row[first]], np.r_[np.zeros_like(whole), start], np.r_[lengths[whole], end]
+        return OrderedSpans(*places, np.full(len(whole) + len(first), is_later))
+
+    return OrderedSpans(*map(np.concatenate, zip(covered(originals, firsts, False), covered(copies, laters, True))))
+
+
+def _first_and_later(places: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the `places` that tie in rank, the lowest of each tie and all others, both in ascending order."""
+    tied = np.flatnonzero(is_tied(ranks))
+    lowest = np.full(len(ranks), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, ranks[tied], places[tied])
+    is_first = places[tied] == lowest[ranks[tied]]
+    return np.sort(places[tied[is_first]]), np.sort(places[tied[~is_first]])
+
+
+def _nested_spans(texts: DataFrame, shorter_bytes: int, min_bytes: int, max_bucket: int) -> DataFrame:
+    if shorter_bytes > min_bytes:
+        raise ValueError("shorter_bytes may not exceed min_bytes")
+    with scratch_tables(texts.sparkSession) as store, shuffles_released(texts.sparkSession):
+        shorter = repeated_spans(texts, ByteUnits, shorter_bytes, tied_suffixes, max_bucket)
+        covered = texts.join(shorter, "origin").select("origin", "text", F.inline("spans"))
+        pieces = store(covered.selectExpr("origin", "start AS base", "substr(text, start + 1, end - start) AS text"))
+        longer = repeated_spans(pieces, ByteUnits, min_bytes, tied_suffixes, max_bucket)
+    return shorter.withColumnRenamed("spans", "shorter_spans").join(longer, "origin", "left")
 
 
 def _kept_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -86,5 +164,23 @@ def _kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(kept, pa.string())
 
 
+def _kept_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def kept(text: bytes, cuts: list[dict]) -> str:
+        if cuts:
+            pieces = outside(text, [_between_words(text, **cut) for cut in cuts])
+            text = b"\n".join(filter(None, map(bytes.strip, pieces)))
+        return text.decode(errors="ignore")
+
+    return pa.array(map(kept, Texts.of(texts).column().to_pylist(), spans.to_pylist()), pa.string())
+
+
+def _between_words(text: bytes, start: int, end: int) -> dict:
+    if ending := _WORD_END.match(text, start, end):
+        start = ending.end()
+    if end < len(text) and (beginning := _WORD_BEGINNING.search(text, max(end - _LONGEST_WORD, start), end + 1)):
+        end = beginning.start()
+    return {"start": start, "end": end}
+
+
 def _remainders(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
     return map(outside, Texts.of(texts).column().to_pylist(), spans.to_pylist())
