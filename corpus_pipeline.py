@@ -14,7 +14,7 @@ from closeline.llm import bpe, language_id
 from closeline.llm.decontamination import drop_contaminated
 from closeline.llm.queries import default_tokenizer, table
 from closeline.llm.simhash import drop_near_duplicates
-from closeline.llm.suffix_dedup import remove_repeated_bytes
+from closeline.llm.suffix_dedup import remove_shared_passages
 from closeline.session import build_session
 from closeline.workspace import discard_materialized, materialize
 
@@ -22,16 +22,24 @@ from closeline.workspace import discard_materialized, materialize
 MIN_LANGUAGE_SCORE = 0.5
 MAX_BITS_PER_BYTE = 8.0
 
+# What is left of a text that repeats others almost throughout is a few scattered words, not a document.
+MIN_SHARE_LEFT = 0.1
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in none of the languages that the rows with a `lang` teach.
+    """Drop documents that are in none of the languages that the rows with a `lang` teach, and label the others.
 
-    Null, empty and letterless texts go, as do all if no row has a `lang`. A row's own `lang` may be
-    null and is left as it is. Repeated rows stay or go together.
+    Null, empty and letterless texts go. A null `lang` becomes the predicted one, and a given one stays.
+    If no row has a `lang`, there is nothing to judge by and every text with a letter stays.
+    Repeated rows stay or go together.
     """
-    judged = language_id.identify(_packed(docs), language_id.train(docs))
+    models = language_id.train(docs)
+    if not models.trees:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     known = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("bits_per_byte") < MAX_BITS_PER_BYTE)
-    return judged.where(known).select("row.*")
+    labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    # A filter and a projection would each run the models.
+    return language_id.identify(_packed(docs), models).select(F.inline(F.when(known, F.array(labelled))))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,17 +48,19 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long repeated strings out of `text`, and bring `n_chars` up to date.
+    """Cut repeated passages of 200 bytes or more out of `text`, and bring `n_chars` up to date.
 
-    A document that this leaves blank goes, as repeated rows of that length do. Texts without a repeat,
-    null and empty ones included, stay as they are.
+    Of texts that mostly repeat each other, the lowest id keeps its copy. No cut joins two words, and a document
+    that keeps less than `MIN_SHARE_LEFT` goes. Texts without a repeat, null and empty ones included, stay as
+    they are, and repeated rows get the same result.
     """
-    cut = remove_repeated_bytes(_packed(docs))
+    cut = remove_shared_passages(_packed(docs))
     untouched = F.size("spans") == 0
     edited = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         edited = edited.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    kept = F.when(untouched, F.array("row")).when(F.col("kept_text").rlike(r"\S"), F.array(edited))
+    is_enough = F.length("kept_text") >= MIN_SHARE_LEFT * F.length("text")
+    kept = F.when(untouched, F.array("row")).when(is_enough, F.array(edited))
     return cut.select(F.inline(kept))
 
 
