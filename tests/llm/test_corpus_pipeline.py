@@ -1,12 +1,13 @@
 import pytest
 
 import corpus_pipeline
+from tests.comparing import physical_plan
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
 COLUMNS = ", lang string, source string, n_chars long"
 
 # A made-up test item, and a passage that two documents share.
-ITEM, PASSAGE = prose(1, 30), prose(2, 100)
+ITEM, PASSAGE = prose(1, 30), prose(2, 51)
 
 TEXTS = {
     1: prose(11, 800),
@@ -20,6 +21,7 @@ TEXTS = {
     9: "12 34 -- 56",
     None: prose(17, 50),
 }
+KEPT_TEXTS = {**TEXTS, 3: TEXTS[3].removesuffix(f" {PASSAGE}"), 4: TEXTS[4].removeprefix(f"{PASSAGE} ")}
 
 
 def table(spark, texts):
@@ -45,19 +47,44 @@ def test_each_stage_takes_effect_and_keeps_the_columns_that_it_is_given(spark, f
         assert docs.dtypes == columns and {value for row in rows for value in row[5:]} == {"extra"}
         kept.append([row.doc_id for row in rows])
     assert kept == [[None, 1, 1, 2, 3, 4, 5, 6], [None, 1, 3, 4, 5, 6], [None, 1, 3, 4, 5, 6], [None, 1, 3, 4, 6]]
-    assert all(row.text == TEXTS[row.doc_id].replace(PASSAGE, "") and row.n_chars == len(row.text) for row in rows)
+    assert all(row.text == KEPT_TEXTS[row.doc_id] and row.n_chars == len(row.text) for row in rows)
 
 
 def test_the_whole_run_ends_with_the_tokens_of_what_is_left(spark, folder, byte_bpe):
     result = corpus_pipeline.run(spark, folder).orderBy("doc_id").toArrow()
-    expected = [TEXTS[doc_id].replace(PASSAGE, "") for doc_id in (None, 1, 3, 4, 6)]
+    expected = [KEPT_TEXTS[doc_id] for doc_id in (None, 1, 3, 4, 6)]
     assert byte_bpe.decode(result["token_ids"].combine_chunks()).to_pylist() == expected
     assert all(result["round_trip"].to_pylist())
 
 
-@pytest.mark.parametrize("number, n_kept", [*enumerate([2, 2, 4, 4, 4])])
-def test_each_stage_takes_missing_texts_repeated_rows_and_an_empty_table(spark, folder, number, n_kept):
+def test_one_copy_of_a_missed_near_duplicate_survives_and_no_words_are_glued(spark, folder):
+    words = prose(20, 600).split()
+    near_copy = [f"{word}s" if at % 120 == 60 else word for at, word in enumerate(words)]
+    quoting = f"{prose(21, 20)} un{' '.join(words[100:160])}ly {prose(22, 20)}"
+    docs = table(spark, [(2, " ".join(near_copy)), (1, " ".join(words)), (3, quoting)])
+    assert dict(corpus_pipeline.cut_repeated_passages(spark, docs, folder).select("doc_id", "text").collect()) == {
+        1: " ".join(words),
+        3: f"{prose(21, 20)} un{words[100]}\n{words[159]}ly {prose(22, 20)}",
+    }
+
+
+def test_a_missing_language_is_filled_in_and_a_corpus_without_labels_is_not_emptied(spark, folder):
+    rows = [(1, prose(1, 300), "xx"), (2, prose(2, 30), None), (3, "日本語の文章", None), (4, "12 34", None)]
+    docs = documents(spark, rows, ", lang string")
+    labelled = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert physical_plan(labelled).count("ArrowEvalPython") == 1
+    assert sorted(labelled.collect()) == [rows[0], (2, rows[1][1], "xx")]
+    assert sorted(corpus_pipeline.keep_known_languages(spark, docs.where("doc_id > 1"), folder).collect()) == rows[1:3]
+
+
+@pytest.mark.parametrize("number, ids", [*enumerate([[3, 3], [1, 3], *[[1, 2, 3, 3]] * 3])])
+def test_each_stage_takes_missing_texts_repeated_rows_and_an_empty_table(spark, folder, number, ids):
     _, stage = corpus_pipeline.STAGES[number]
-    odd = table(spark, [(1, None), (2, ""), (3, "twice over"), (3, "twice over")])
-    assert len(stage(spark, with_clashing_columns(odd), folder).collect()) == n_kept
+    texts = {1: None, 2: "", 3: "twice over"}
+    odd = with_clashing_columns(table(spark, [*texts.items(), (3, texts[3])]))
+    rows = stage(spark, odd, folder).orderBy("doc_id").collect()
+    if stage is corpus_pipeline.tokenize:
+        assert [(row.doc_id, row.n_tokens > 0, row.round_trip) for row in rows] == [(n, n == 3, True) for n in ids]
+    else:
+        assert [row[:3] for row in rows] == [(doc_id, texts[doc_id], "xx") for doc_id in ids]
     assert stage(spark, table(spark, []), folder).collect() == []
