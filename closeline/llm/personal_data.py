@@ -22,6 +22,9 @@ PREFIX_LENGTHS = (6, 3)
 
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 
+# Stands for each character of an entity in a text's context.
+_BLANK = "\N{OBJECT REPLACEMENT CHARACTER}"
+
 
 def prefixes(term: Column) -> Column:
     """Ever shorter beginnings of a term, such as 'zurbri*' and 'zur*'. This hierarchy needs no dictionary."""
@@ -34,8 +37,9 @@ class Policy:
     """What is protected, and how much of it a word may give away.
 
     A term is risky beside an entity if it discloses at least the share `max_disclosure` of it; at 1, the
-    term never occurs without the entity. The two must also meet in `min_support` different texts: with
-    2, some other text than the one at hand, and no mere copy of it, has to show the link.
+    term never occurs without the entity. Sharing one text, or its copies, links them only if the term is
+    among the `nearby_words` on either side of an entity there, as a name is in a signature. Else every rare
+    word of a long text would go. Two different texts link them at any distance.
 
     `broader` maps a term to an array of ever more general ones; nulls are passed over. A document counts
     for a general term if it holds any term under it.
@@ -43,12 +47,12 @@ class Policy:
 
     detectors: Sequence[Detector] = STANDARD_DETECTORS
     max_disclosure: float = 0.9
-    min_support: int = 2
+    nearby_words: int = 5
     broader: Callable[[Column], Column] = prefixes
 
     def __post_init__(self) -> None:
-        if not self.detectors or not 0 < self.max_disclosure <= 1:
-            raise ValueError("a policy needs a detector, and a max_disclosure above 0 and at most 1")
+        if not self.detectors or not 0 < self.max_disclosure <= 1 or self.nearby_words < 0:
+            raise ValueError("a policy needs a detector, a max_disclosure in (0, 1], and nearby_words of 0 or more")
 
 
 def sanitize(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -71,7 +75,7 @@ def sanitize(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     carriers = materialize(found.where("size(mentions) > 0").withColumn("digest", F.unhex(F.sha2("row.text", 256))))
     with scratch_tables(documents.sparkSession) as store:
         texts = store(_distinct_texts(carriers))
-        secrets = store(_secrets(texts, policy, store))
+        secrets = store(_secrets(texts, store))
         exposed = store(texts.join(secrets.groupBy("digest").agg(F.collect_list("secret").alias("secrets")), "digest"))
         corpus = clean.selectExpr("row.text AS context", "1L AS copies").union(texts.select("context", "copies"))
         risky = store(_risky_terms(exposed, corpus, documents.count(), policy, store))
@@ -90,7 +94,8 @@ def sanitize(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def _distinct_texts(carriers: DataFrame) -> DataFrame:
     """Each text once: its `copies`, its `entities`, and the `context`, in which these are blanked out."""
-    context = rewritten(F.col("row.text"), F.col("mentions"), lambda _, length: F.repeat(F.lit(" "), length))
+    text = F.replace("row.text", F.lit(_BLANK), F.lit(" "))
+    context = rewritten(text, F.col("mentions"), lambda _, length: F.repeat(F.lit(_BLANK), length))
     return (
         carriers.select("digest", context.alias("context"), F.array_distinct("mentions.entity").alias("entities"))
         .groupBy("digest", "context", "entities")
@@ -98,20 +103,17 @@ def _distinct_texts(carriers: DataFrame) -> DataFrame:
     )
 
 
-def _secrets(texts: DataFrame, policy: Policy, store: Store) -> DataFrame:
-    """The `secret`s of each text's `digest`, among the entities that enough texts hold.
+def _secrets(texts: DataFrame, store: Store) -> DataFrame:
+    """The `secret`s of each text's `digest`. A secret knows how many `documents` and different `texts` hold it.
 
     Entities that occur in just the same texts have the same statistics, and are one secret. A directory
-    of addresses thus meets its words once, not once per address. A secret knows how many `documents` hold it.
+    of addresses thus meets its words once, not once per address.
     """
     held = texts.select("digest", "copies", F.explode("entities").alias("entity"))
-    checksums = [F.bit_xor(F.xxhash64("digest", F.lit(seed))).alias(f"checksum_{seed}") for seed in range(2)]
-    entities = (
-        held.groupBy("entity")
-        .agg(F.count("*").alias("support"), F.struct(*checksums, F.sum("copies").alias("documents")).alias("secret"))
-        .where(F.col("support") >= policy.min_support)
-    )
-    return lookup(held, store(entities), "entity").select("digest", "secret").distinct()
+    checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "digest")).alias(f"checksum_{seed}") for seed in range(2)]
+    secret = F.struct(*checksums, F.sum("copies").alias("documents"), F.count("*").alias("texts"))
+    entities = store(held.groupBy("entity").agg(secret.alias("secret")))
+    return lookup(held, entities, "entity").select("digest", "secret").distinct()
 
 
 def _risky_terms(exposed: DataFrame, corpus: DataFrame, n_documents: int, policy: Policy, store: Store) -> DataFrame:
@@ -119,11 +121,11 @@ def _risky_terms(exposed: DataFrame, corpus: DataFrame, n_documents: int, policy
     meetings = store(
         _meetings(exposed, policy)
         .groupBy("secret", "term")
-        .agg(F.count("*").alias("support"), F.sum("copies").alias("together"))
-        .where(F.col("support") >= policy.min_support)
+        .agg(F.expr("count(*) > 1 OR bool_or(is_nearby) AS is_linked"), F.sum("copies").alias("together"))
+        .where("is_linked")
     )
     frequencies = (
-        corpus.select("copies", F.explode(_terms(F.col("context"), policy)).alias("term"))
+        corpus.select("copies", F.explode(_terms(_words(F.col("context")), policy)).alias("term"))
         .groupBy("term")
         .agg(F.sum("copies").alias("frequency"))
         .join(meetings.select("term").distinct(), "term", "left_semi")
@@ -163,19 +165,42 @@ def _term_spans(exposed: DataFrame, unsafe: DataFrame, policy: Policy) -> DataFr
 
 
 def _meetings(exposed: DataFrame, policy: Policy) -> DataFrame:
-    terms = exposed.select("digest", "copies", "secrets", F.explode(_terms(F.col("context"), policy)).alias("term"))
-    return terms.where("term IS NOT NULL").select("digest", "copies", "term", F.explode("secrets").alias("secret"))
+    """Each text's terms with each `secret` that they may be linked to: the distant ones only with those that recur."""
+    nearby = _terms(_nearby_words(F.col("context"), policy.nearby_words), policy)
+    distant = F.array_except(_terms(_words(F.col("context")), policy), nearby)
+    recurring = exposed.withColumn("secrets", F.filter("secrets", lambda secret: secret["texts"] > 1))
+
+    def met(texts: DataFrame, terms: Column, is_nearby: bool) -> DataFrame:
+        listed = texts.withColumn("term", F.explode(terms)).withColumn("secret", F.explode("secrets"))
+        return listed.select("digest", "copies", "secret", "term", F.lit(is_nearby).alias("is_nearby")).dropna()
+
+    return met(exposed, nearby, True).union(met(recurring.where("size(secrets) > 0"), distant, False))
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _nearby_words(context: Column, count: int) -> Column:
+    """The `count` words before and after each entity."""
+
+    def edges(gaps: Column) -> Column:
+        n_entities = F.size(gaps) - 1
+        before = F.transform(F.slice(gaps, 1, n_entities), lambda words: F.slice(F.reverse(words), 1, count))
+        after = F.transform(F.slice(gaps, 2, n_entities), lambda words: F.slice(words, 1, count))
+        return F.flatten(F.concat(before, after))
+
+    return given(F.transform(F.split(context, f"{_BLANK}++"), _words), edges)
 
 
-def _terms(text: Column, policy: Policy) -> Column:
-    """The words of a text and all general terms above them, each once. A null may be among them."""
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))
-    lineages = F.transform(words, lambda word: given(F.lower(word), lambda term: _lineage(term, policy)))
-    return F.array_distinct(F.flatten(lineages))
+def _terms(words: Column, policy: Policy) -> Column:
+    """The words in lower case and all general terms above them, each once. A null may be among them."""
 
+    def with_general(terms: Column) -> Column:
+        general = F.transform(terms, lambda term: F.coalesce(policy.broader(term), F.array()))
+        return F.array_union(terms, F.flatten(general))
 
-def _lineage(term: Column, policy: Policy) -> Column:
-    return F.concat(F.array(term), F.coalesce(policy.broader(term), F.array()))
+    return given(F.transform(F.array_distinct(words), lambda word: F.lower(word)), with_general)
 
 
 def _span(place: Column, kind: Column, general: Column, disclosure: Column) -> Column:

@@ -24,14 +24,15 @@ def digits(value: str) -> str:
     return re.sub("[^0-9]", "", value)
 
 
-def passes_luhn(number: str) -> bool:
-    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(number[::-1])) % 10 == 0
+def is_card_number(number: str) -> bool:
+    checksum = sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(number[::-1]))
+    return 16 <= len(number) <= 19 and checksum % 10 == 0
 
 
 PLAIN_DETECTORS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool, str.lower),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda ip: max(map(int, ip.split("."))) <= 255, str),
-    "card": (r"[0-9]([\x20-]?[0-9])+", lambda card: 16 <= len(digits(card)) <= 19 and passes_luhn(digits(card)), digits),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda card: is_card_number(digits(card)), digits),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda phone: 8 <= len(digits(phone)) <= 15, digits),
 }
 
@@ -51,7 +52,7 @@ def plain_spans(texts: list[str | None], policy: Policy = Policy()) -> dict[str
     def lineage(term: str) -> list[str]:
         return [term, *(f"{term[:n]}*" for n in (6, 3) if len(term) >= n)]
 
-    words, found, frequency, support = {}, {}, Counter(), Counter()
+    words, found, frequency, support, beside = {}, {}, Counter(), Counter(), set()
     for text, copies in Counter(texts).items():
         found[text], context = plain_mentions(text), list(text or "")
         for start, end, _, _ in found[text]:
@@ -62,11 +63,16 @@ def plain_spans(texts: list[str | None], policy: Policy = Policy()) -> dict[str
         pairs = [(entity, term) for entity in entities for term in terms]
         frequency.update(dict.fromkeys([*terms, *entities, *pairs], copies))
         support.update(pairs)
+        for start, *_ in found[text]:
+            after = sum(word.start() < start for word in words[text])
+            nearby = words[text][max(after - policy.nearby_words, 0) : after + policy.nearby_words]
+            beside |= {(entity, term) for entity in entities for word in nearby for term in lineage(word[0].lower())}
 
     def is_risky(entity: str, term: str) -> bool:
         information = math.log(len(texts) / frequency[entity])
         mutual = math.log(len(texts) * frequency[entity, term] / (frequency[entity] * frequency[term]))
-        return support[entity, term] >= policy.min_support and 0 < policy.max_disclosure * information <= mutual
+        is_linked = support[entity, term] > 1 or (entity, term) in beside
+        return is_linked and 0 < policy.max_disclosure * information <= mutual
 
     spans = defaultdict(list)
     for text, own in found.items():
@@ -80,11 +86,12 @@ def plain_spans(texts: list[str | None], policy: Policy = Policy()) -> dict[str
 
 
 def sanitized(spark, texts: list, policy: Policy = Policy()) -> list:
-    return [row.sanitized_text for row in sanitize(documents(spark, numbered(texts)), policy).orderBy("doc_id").collect()]
+    rows = sanitize(documents(spark, numbered(texts)), policy).orderBy("doc_id")
+    return [row.sanitized_text for row in rows.collect()]
 
 
 def test_detectors_equal_the_plain_patterns_on_random_strings(spark):
-    pieces = [*"0125.. -+@_(a🙂é\n", "255", "256", "007", "1.2.3.4", "a@b.c", "+1 ", CARD, "4111111111111111", "12345678"]
+    pieces = [*"0125.. -+@_(a🙂é\n", "255", "256", "007", "1.2.3.4", "a@b.c", "+1 ", CARD, digits(CARD), "12345678"]
     generator = random.Random(1)
     texts = ["".join(generator.choices(pieces, k=generator.randint(1, 25))) for _ in range(5000)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0" * 40 + "1.0.00.255", f"{CARD} 1"]
@@ -95,15 +102,15 @@ def test_detectors_equal_the_plain_patterns_on_random_strings(spark):
 
 def test_words_that_give_an_entity_away_are_generalized_or_removed(spark):
     texts = [
-        "Ask Zurbriggen of Qxville at ZZ@example.org today",
+        "Qxville says who left: Ask Zurbriggen at ZZ@example.org today",
         "today zurbriggen left Qxville, says zz@example.org",
-        "Only Once: once@example.org",
+        "Xylophones left Zurich today, says Zuravlev at once@example.org",
         *[f"Ask of Zurich today, at {number}, says who left" for number in range(40)],
     ]
     assert sanitized(spark, texts) == [
-        "Ask zur* of [term] at [email] today",
+        "[term] says who left: Ask zur* at [email] today",
         "today zur* left [term], says [email]",
-        "Only Once: [email]",
+        "Xylophones left Zurich today, says zur* at [email]",
         *texts[3:],
     ]
 
@@ -117,7 +124,7 @@ def test_a_policy_can_bring_its_own_entities_and_taxonomy(spark):
     assert sanitized(spark, texts, policy) == ["takes drug for [diagnosis]", "[diagnosis] needs drug", *texts[2:]]
 
 
-@pytest.mark.parametrize("policy", [Policy(), Policy(max_disclosure=0.4, min_support=1)])
+@pytest.mark.parametrize("policy", [Policy(), Policy(max_disclosure=0.4, nearby_words=1)])
 def test_spans_equal_counting_every_pair(shuffling_spark, policy):
     generator = random.Random(2)
     entities = ["help@example.org"] * 8 + [f"10.0.0.{n}" for n in range(12)] + [CARD, f"+{CARD[:14]}", f"+1 {CARD}"]
@@ -126,7 +133,7 @@ def test_spans_equal_counting_every_pair(shuffling_spark, policy):
         chosen = generator.sample(entities, generator.choice([0, 0, 1, 1, 2]))
         hints = [prose(entities.index(entity), 3).split()[generator.randrange(3)] for entity in chosen]
         words = [*chosen, *hints, *(prose(generator.randrange(100, 160), 1, "abÉ") for _ in range(4))]
-        return generator.choice([" ; ", "\n"]).join(generator.sample(words, len(words)))
+        return generator.choice([" ; ", "\n", "\ufffc"]).join(generator.sample(words, len(words)))
 
     texts = [text() for _ in range(1500)] + [*ODD_TEXTS, *[f"copied often {CARD} 1.2.3.4@example.org"] * 700]
     rows = [*numbered(texts[:-2]), (None, texts[-1]), (None, texts[-1])]
@@ -142,14 +149,15 @@ def test_spans_equal_counting_every_pair(shuffling_spark, policy):
 
 def test_overlapping_spans_and_odd_characters_are_rewritten_once(spark):
     texts = ["\ufeff🙂 1.2.3.4@example.org\ufeff, é", f"a.{CARD}.1.2.3 b", "\x00+41 44 668 18 00", None, ""]
-    assert sanitized(spark, texts) == ["\ufeff🙂 [ip][email]\ufeff, é", "a.[card].1.2.3 b", "\x00[phone]", None, ""]
+    masked = sanitized(spark, texts, Policy(nearby_words=0))
+    assert masked == ["\ufeff🙂 [ip][email]\ufeff, é", "a.[card].1.2.3 b", "\x00[phone]", None, ""]
 
 
 def test_very_long_runs_and_directories_take_no_quadratic_time(spark):
     directory = " ".join(f"name{number} u{number}@example.org" for number in range(20_000))
     runs = ["a" * 1_000_000 + " @", "7" * 1_000_000, "1 " * 200_000, "x@y" + ".z" * 200_000, "+1" + "(" * 500_000]
     found = sanitize(documents(spark, numbered([directory, f"{directory} too", *runs]))).orderBy("doc_id")
-    assert [size for (size,) in found.select(F.size("spans")).collect()] == [40_000, 40_000, 0, 0, 0, 1, 0]
+    assert [size for (size,) in found.select(F.size("spans")).collect()] == [40_000, 40_001, 0, 0, 0, 1, 0]
     assert found.first().sanitized_text == " ".join(["[term] [email]"] * 20_000)
 
 
@@ -170,4 +178,5 @@ def test_the_query_equals_the_plain_version_and_runs_no_python(spark, data_dir):
         expected[row["doc_id"]] = (*counts, sha256(listed(base).encode()).hexdigest(), listed(spans[row["text"]]))
     result = queries.personal_data_spans(spark, f"{data_dir}/sf0.01")
     assert {row.doc_id: row[1:7] for row in result.collect()} == expected
+    assert any("term" in spans for *_, spans in expected.values())
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
