@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeline.functions.frames import stack
-from closeline.llm.arrays import GOLDEN, offsets_of, owners, ranges, run_starts, sums
+from closeline.llm.arrays import offsets_of, owners, ranges, run_starts, sums
 from closeline.llm.batches import lists, map_texts
 from closeline.llm.rows import Store, scratch_tables, type_of
-from closeline.llm.sharded_counts import COUNTS, REQUEST, replies_to
+from closeline.llm.sharded_counts import COUNTS, REQUEST, at_most_fan_out, replies_to, requests_of, shards_of
 from closeline.llm.texts import Texts, Words
 from closeline.llm.varints import pack, unpack
 from closeline.llm.vocabulary import UNKNOWN, Vocabulary, ids_of
@@ -93,10 +93,11 @@ def score_documents(
     with scratch_tables(documents.sparkSession) as store:
         blocks, n_ids, id_limit = _encode(rows, settings, block_bytes, store)
         members = blocks.selectExpr("block", "posexplode(doc_ids) AS (row, doc_id)")
-        targets = store(members.join(target.select("doc_id"), "doc_id", "left_semi").select("block", "row"))
+        chosen = members.join(target.select("doc_id"), "doc_id", "left_semi")
+        targets = store(chosen.groupBy("block").agg(F.collect_list("row").alias("rows")))
 
         n_blocks, n_tokens = blocks.agg(F.count("*"), F.sum("n_tokens")).first()
-        n_shards = math.ceil(2 * (n_tokens or 1) * settings.order / block_bytes)
+        n_shards = at_most_fan_out(math.ceil(2 * (n_tokens or 1) * settings.order / block_bytes))
         models = _Models(settings, n_ids, id_limit, n_shards)
         replies = replies_to(_per_block(blocks, targets, models.ask, REQUEST), n_blocks, store)
         return materialize(_per_block(blocks, stack([targets, replies]), models.score, f"doc_id {id_type}, {RESULTS}"))
@@ -122,7 +123,7 @@ def _encode(rows: DataFrame, settings: ModelSettings, block_bytes: int, store: S
         blocks = store_briefly(split.withColumn("block", F.monotonically_increasing_id()))
         shard_words = math.ceil(block_bytes / BYTES_PER_WORD)
         vocabulary = Vocabulary.of(blocks, settings.min_documents, FIRST_WORD, shard_words, store_briefly)
-        replies = store_briefly(vocabulary.look_up(blocks))
+        replies = store_briefly(vocabulary.look_up(blocks, store_briefly))
         renumber = partial(_renumber_block, n_shards=vocabulary.n_shards)
         encoded = store(_per_block(blocks.drop("n_documents"), replies, renumber, f"block long, {columns}"))
         return encoded, FIRST_WORD + vocabulary.size, vocabulary.id_limit
@@ -178,20 +179,9 @@ class _Models:
     def ask(self, row: pa.Table, targets: pa.Table) -> pa.Table:
         """For each shard: the block's n-grams, as gaps between ascending keys, and their counts in the block."""
         block = self._open(row, targets)
-        firsts = run_starts(block.shards)
-        offsets = np.append(firsts, len(block.keys))
-        gaps = np.diff(block.keys, prepend=0)
-        gaps[firsts] = block.keys[firsts]
         in_target = np.bincount(block.ending[:, block.in_target].ravel(), minlength=len(block.keys))
-        return pa.table(
-            {
-                "block": pa.repeat(row["block"][0], len(firsts)),
-                "shard": block.shards[firsts],
-                "in_target": pack(in_target, offsets),
-                "in_all": pack(np.bincount(block.ending.ravel()), offsets),
-                "gaps": pack(gaps, offsets),
-            }
-        )
+        counts = {"in_target": in_target, "in_all": np.bincount(block.ending.ravel())}
+        return requests_of(row["block"][0], block.shards, block.keys, counts)
 
     def score(self, row: pa.Table, targets_and_replies: pa.Table) -> pa.Table:
         """The result for each document of the block. Sorted by shard, the replies line up with its n-grams."""
@@ -232,7 +222,7 @@ class _Models:
 
     def _open(self, row: pa.Table, targets: pa.Table) -> _Block:
         tokens, offsets = unpack(row["tokens"][0].values)
-        is_target = np.isin(np.arange(len(offsets) - 1), targets["row"].drop_null().to_numpy())
+        is_target = np.isin(np.arange(len(offsets) - 1), targets["rows"].combine_chunks().flatten().to_numpy())
         in_target = np.repeat(is_target, np.diff(offsets))
         position = ranges(0, np.diff(offsets))
         grams = np.zeros((self.settings.order + 1, len(tokens)), np.int64)
@@ -242,7 +232,7 @@ class _Models:
 
         encoded = pa.array(grams.ravel()).dictionary_encode()
         keys = encoded.dictionary.to_numpy()
-        shards = (keys.view(np.uint64) * GOLDEN >> np.uint64(24)).view(np.int64) % self.n_shards
+        shards = shards_of(keys, self.n_shards)
         by_key = np.argsort(keys)
         dealt = by_key[np.argsort(shards[by_key].astype(np.min_scalar_type(self.n_shards)), kind="stable")]
         place = np.empty_like(dealt)

@@ -3,6 +3,9 @@
 A request is one row: a `block`, a `shard`, the block's keys of that shard as packed `gaps` between
 ascending values, and a packed column for each kind of count. Its reply is the same row without the
 keys, and with every count replaced by its sum over all blocks.
+
+No block sends more than `FAN_OUT` rows, and no task hears from many more blocks than that. A larger
+corpus takes further levels instead, each of which adds up what it has heard before passing it on.
 """
 
 import math
@@ -12,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeline.llm.arrays import offsets_of
+from closeline.llm.arrays import GOLDEN, offsets_of, run_starts
 from closeline.llm.rows import Store
 from closeline.llm.varints import pack, unpack
 
@@ -20,21 +23,57 @@ COUNTS = ("in_target", "in_all")
 REPLY = f"block long, shard long, {' binary, '.join(COUNTS)} binary"
 REQUEST = f"{REPLY}, gaps binary"
 
-BLOCKS_PER_LANE = 100_000
+FAN_OUT = 1024
+
+
+def at_most_fan_out(n_shards: int) -> int:
+    return min(n_shards, FAN_OUT)
+
+
+def shards_of(keys: np.ndarray, n_shards: int, level: int = 0) -> np.ndarray:
+    """Which of `n_shards` each key goes to. Every level reads other bits of the key's hash."""
+    return (keys.view(np.uint64) * GOLDEN >> np.uint64(24)).view(np.int64) // FAN_OUT**level % n_shards
 
 
-def replies_to(requests: DataFrame, n_blocks: int, store: Store) -> DataFrame:
+def replies_to(requests: DataFrame, n_blocks: int, store: Store, level: int = 1) -> DataFrame:
     """The reply to every request.
 
-    Every block asks for the most frequent keys. So that no task hears from more than about
-    `BLOCKS_PER_LANE`, more blocks than that are dealt into lanes, and each lane asks as one block.
+    More than `FAN_OUT` blocks are dealt into lanes. For each shard, a lane asks as one block, of finer shards.
     """
-    n_lanes = math.ceil(n_blocks / BLOCKS_PER_LANE)
+    n_lanes = math.ceil(n_blocks / FAN_OUT)
     if n_lanes <= 1:
         return requests.groupBy("shard").applyInArrow(_add_up, REPLY)
+
+    def dealt(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order in which a lane asks for its keys, and their finer shards in that order."""
+        finer = shards_of(keys, at_most_fan_out(n_lanes), level)
+        order = np.lexsort((keys, finer))
+        return order, finer[order]
+
+    def ask_jointly(own: pa.Table) -> pa.Table:
+        tally = _Tally(own)
+        order, finer = dealt(tally.keys)
+        counts = {count: tally.sum_of(count)[order] for count in COUNTS}
+        return requests_of(own["lane"][0], own["shard"][0].as_py() * FAN_OUT + finer, tally.keys[order], counts)
+
+    def hand_back(own: pa.Table, joint_replies: pa.Table) -> pa.Table:
+        tally, totals = _Tally(own), joint_replies.sort_by("shard")
+        place = np.argsort(dealt(tally.keys)[0])
+        return tally.reply({count: unpack(totals[count].combine_chunks())[0][place] for count in COUNTS})
+
     by_lane = store(requests.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(n_lanes)))).groupBy("shard", "lane")
-    totals = store(replies_to(by_lane.applyInArrow(_joint_request, REQUEST), n_lanes, store))
-    return by_lane.cogroup(totals.groupBy("shard", "block")).applyInArrow(_hand_back, REPLY)
+    totals = store(replies_to(by_lane.applyInArrow(ask_jointly, REQUEST), n_lanes, store, level + 1))
+    by_asker = totals.withColumn("coarser", F.expr(f"shard div {FAN_OUT}")).groupBy("coarser", "block")
+    return by_lane.cogroup(by_asker).applyInArrow(hand_back, REPLY)
+
+
+def requests_of(block: pa.Scalar, shards: np.ndarray, keys: np.ndarray, counts: dict[str, np.ndarray]) -> pa.Table:
+    """A block's requests, from its keys with their counts, sorted by shard and then by key."""
+    firsts = run_starts(shards)
+    gaps = np.diff(keys, prepend=0)
+    gaps[firsts] = keys[firsts]
+    packed = {name: pack(values, np.append(firsts, len(keys))) for name, values in {**counts, "gaps": gaps}.items()}
+    return pa.table({"block": pa.repeat(block, len(firsts)), "shard": shards[firsts], **packed})
 
 
 class _Tally:
@@ -59,17 +98,3 @@ class _Tally:
 def _add_up(requests: pa.Table) -> pa.Table:
     tally = _Tally(requests)
     return tally.reply({count: tally.sum_of(count) for count in COUNTS})
-
-
-def _joint_request(requests: pa.Table) -> pa.Table:
-    tally = _Tally(requests)
-    ascending, whole = np.argsort(tally.keys), np.array([0, len(tally.keys)])
-    counts = {count: pack(tally.sum_of(count)[ascending], whole) for count in COUNTS}
-    gaps = pack(np.diff(tally.keys[ascending], prepend=0), whole)
-    return pa.table({"block": requests["lane"][:1], "shard": requests["shard"][:1], **counts, "gaps": gaps})
-
-
-def _hand_back(requests: pa.Table, joint_reply: pa.Table) -> pa.Table:
-    tally = _Tally(requests)
-    place = np.searchsorted(np.sort(tally.keys), tally.keys)
-    return tally.reply({count: unpack(joint_reply[count].combine_chunks())[0][place] for count in COUNTS})

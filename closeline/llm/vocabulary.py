@@ -6,7 +6,7 @@ A block is one row: its number `block`, the hashes of its distinct `words`, and
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closeline.llm import sharded_counts
 from closeline.llm.arrays import run_starts
 from closeline.llm.batches import flat, lists
 from closeline.llm.rows import Store
@@ -25,6 +26,9 @@ UNKNOWN = 0
 # A copy of a shard answers for about this many times as many words as it holds.
 LOOKUPS_PER_WORD = 8
 
+_REQUEST = "block long, shard long, words array<long>"
+_REPLY = "block long, shard long, ids binary"
+
 
 class Vocabulary(NamedTuple):
     """A `table` of `size` rows with `shard`, `word` and `id`. Ids are below `id_limit`, and some are unused."""
@@ -49,21 +53,50 @@ class Vocabulary(NamedTuple):
         last_id = table.agg(F.max("id")).first()[0]
         return cls(table, size, last_id + 1 if size else first_id, n_shards, shard_words)
 
-    def look_up(self, blocks: DataFrame) -> DataFrame:
+    def look_up(self, blocks: DataFrame, store: Store) -> DataFrame:
         """For each `block` and `shard`, the packed `ids` of the block's words; `ids_of` reads them.
 
-        Every block asks for the most frequent words, so blocks are dealt into lanes with a copy of the table each.
+        A block sends at most `sharded_counts.FAN_OUT` rows. Beyond so many shards, it asks for ranges of them.
+        """
+        depth = next(levels for levels in count(1) if sharded_counts.FAN_OUT**levels >= self.n_shards)
+        fan_out = next(parts for parts in count(1) if parts**depth >= self.n_shards)
+        n_shards, width = self.n_shards, fan_out ** (depth - 1)
+
+        def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block, own in zip(batch["block"], batch["words"]):
+                    yield _requests(block, own.values.to_numpy(), n_shards, width)
+
+        n_blocks, n_lookups = blocks.agg(F.count("*"), F.sum(F.size("n_documents"))).first()
+        n_copies = math.ceil((n_lookups or 1) / (LOOKUPS_PER_WORD * self.shard_words * n_shards))
+        requests = blocks.select("block", "words").mapInArrow(ask, _REQUEST)
+        return self._replies(requests, n_blocks, width, fan_out, n_copies, store)
+
+    def _replies(
+        self, requests: DataFrame, n_blocks: int, width: int, fan_out: int, n_copies: int, store: Store
+    ) -> DataFrame:
+        """Answer requests for ranges of `width` shards. A lane of blocks asks as one, for narrower ranges.
+
+        Every block asks for the most frequent words, so single shards answer in `n_copies` lanes.
         """
-        n_lookups = blocks.agg(F.sum(F.size("n_documents"))).first()[0] or 1
-        n_lanes = math.ceil(n_lookups / (LOOKUPS_PER_WORD * self.shard_words * self.n_shards))
-        requests = (
-            blocks.select("block", "words")
-            .mapInArrow(partial(_ask, n_shards=self.n_shards), "block long, shard long, words array<long>")
-            .withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(n_lanes)))
-        )
-        copies = self.table.selectExpr("*", f"explode(sequence(0L, {n_lanes - 1}L)) AS lane")
-        paired = requests.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
-        return paired.applyInArrow(_answer, "block long, shard long, ids binary")
+        n_shards, n_lanes = self.n_shards, n_copies if width == 1 else math.ceil(n_blocks / fan_out)
+        laned = requests.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(n_lanes)))
+        if width == 1:
+            copies = self.table.selectExpr("*", f"explode(sequence(0L, {n_lanes - 1}L)) AS lane")
+            return laned.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane")).applyInArrow(_answer, _REPLY)
+
+        def ask_jointly(own: pa.Table) -> pa.Table:
+            return pa.table(_requests(own["lane"][0], _distinct_words(own), n_shards, width // fan_out))
+
+        def hand_back(own: pa.Table, joint_replies: pa.Table) -> pa.Table:
+            words = _distinct_words(own)
+            return _answer(own, pa.table({"word": words, "id": ids_of(words, joint_replies, n_shards)}))
+
+        by_lane = store(laned).groupBy("shard", "lane")
+        joint = by_lane.applyInArrow(ask_jointly, _REQUEST)
+        replies = store(self._replies(joint, n_lanes, width // fan_out, fan_out, n_copies, store))
+        by_asker = replies.withColumn("wider", F.expr(f"shard div {fan_out}")).groupBy("wider", "block")
+        return by_lane.cogroup(by_asker).applyInArrow(hand_back, _REPLY)
 
 
 def ids_of(words: np.ndarray, replies: pa.Table, n_shards: int) -> np.ndarray:
@@ -77,15 +110,16 @@ def _by_shard(words: np.ndarray, n_shards: int) -> np.ndarray:
     return np.argsort((words % n_shards).astype(np.min_scalar_type(n_shards)), kind="stable")
 
 
-def _ask(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, own in zip(batch["block"], batch["words"]):
-            words = own.values.to_numpy()
-            words = words[_by_shard(words, n_shards)]
-            shards = words % n_shards
-            firsts = run_starts(shards)
-            asked = lists(words, np.append(firsts, len(words)))
-            yield pa.record_batch({"block": pa.repeat(block, len(firsts)), "shard": shards[firsts], "words": asked})
+def _requests(block: pa.Scalar, words: np.ndarray, n_shards: int, width: int) -> pa.RecordBatch:
+    words = words[_by_shard(words, n_shards)]
+    shards = words % n_shards // width
+    firsts = run_starts(shards)
+    asked = lists(words, np.append(firsts, len(words)))
+    return pa.record_batch({"block": pa.repeat(block, len(firsts)), "shard": shards[firsts], "words": asked})
+
+
+def _distinct_words(requests: pa.Table) -> np.ndarray:
+    return np.unique(requests["words"].combine_chunks().flatten().to_numpy())
 
 
 def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:

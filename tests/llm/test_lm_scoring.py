@@ -9,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from closeline.llm import queries, sharded_counts
+from closeline.llm import lm_scoring, queries, sharded_counts
 from closeline.llm.arrays import offsets_of
 from closeline.llm.lm_scoring import BYTE_KINDS, ModelSettings, score_documents
 from closeline.llm.varints import pack, unpack
+from closeline.llm.vocabulary import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
@@ -64,10 +65,10 @@ def test_packed_integers_come_back(lists):
 
 
 @pytest.mark.parametrize(
-    "order, block_bytes, blocks_per_lane", [(1, 1 << 20, 100), (2, 2000, 100), (3, 2000, 3), (7, 1 << 20, 100)]
+    "order, block_bytes, fan_out", [(1, 1 << 20, 100), (2, 2000, 100), (3, 2000, 3), (7, 1 << 20, 100)]
 )
-def test_scores_are_those_of_counting_by_hand(spark, monkeypatch, order, block_bytes, blocks_per_lane):
-    monkeypatch.setattr(sharded_counts, "BLOCKS_PER_LANE", blocks_per_lane)
+def test_scores_are_those_of_counting_by_hand(spark, monkeypatch, order, block_bytes, fan_out):
+    monkeypatch.setattr(sharded_counts, "FAN_OUT", fan_out)
     rows = [
         *[(n, text, True) for n, text in enumerate(ODD_TEXTS)],
         *[(10 + n, prose(n, 150, "ab" if n % 2 else "abc"), [False, True, None, True][n % 4]) for n in range(20)],
@@ -82,6 +83,24 @@ def test_scores_are_those_of_counting_by_hand(spark, monkeypatch, order, block_b
     assert list(map(tuple, found)) == [pytest.approx(row) for row in scores_by_hand(rows, settings)]
 
 
+def test_a_block_sends_a_bounded_number_of_rows_however_many_shards_the_corpus_needs(spark, monkeypatch):
+    sent, ask_counts, ask_ids = {}, lm_scoring.replies_to, Vocabulary._replies
+
+    def noted(kind: str, requests):
+        sent.setdefault(kind, requests.groupBy("block").count().agg(F.max("count")).first()[0])
+        return requests
+
+    monkeypatch.setattr(sharded_counts, "FAN_OUT", 16)
+    monkeypatch.setattr(lm_scoring, "replies_to", lambda rows, *more: ask_counts(noted("counts", rows), *more))
+    monkeypatch.setattr(Vocabulary, "_replies", lambda own, rows, *more: ask_ids(own, noted("ids", rows), *more))
+    rows, settings = [(n, prose(n, 400, "abc"), n % 2 == 0) for n in range(40)], ModelSettings(min_documents=8)
+    table = documents(spark, rows, ", good boolean")
+    # Blocks this small would call for a thousand shards of counts, and for some eighty of the vocabulary.
+    found = score_documents(table, table.where("good"), settings, block_bytes=64).orderBy("doc_id").collect()
+    assert list(map(tuple, found)) == [pytest.approx(row) for row in scores_by_hand(rows, settings)]
+    assert sent.keys() == {"counts", "ids"} and all(4 < n_rows <= 16 for n_rows in sent.values())
+
+
 @pytest.mark.parametrize("rows, lengths", [([], []), ([(1, None), (2, " ")], [0, 0]), ([(1, "a b")], [3])])
 def test_tables_without_text_or_target_are_scored(spark, rows, lengths):
     assert [row.n_tokens for row in score_documents(documents(spark, rows), documents(spark, [])).collect()] == lengths
