@@ -26,7 +26,14 @@ def align(item: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> Alignment
     return Alignments(scores, ends - lengths, ends)
 
 
-def _best_ends(item: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def scores_of_part(item: np.ndarray, counts: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The best score with each passage if only the item's words that `counts` marks earn anything for a match."""
+    return _best_ends(item, words, offsets, counts)[0]
+
+
+def _best_ends(
+    item: np.ndarray, words: np.ndarray, offsets: np.ndarray, counts: np.ndarray | bool = True
+) -> tuple[np.ndarray, np.ndarray]:
     """Fill the matrices of all passages side by side, one row per item word, keeping only the latest row."""
     words = np.insert(words, offsets[:-1], 0)
     offsets = offsets + np.arange(len(offsets))
@@ -35,8 +42,8 @@ def _best_ends(item: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> tupl
     # A step higher than any score keeps that maximum from running into the next passage.
     slope = -GAP * np.arange(len(words)) + passage * MATCH * len(item)
     row, best = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-    for word in item:
-        diagonal = row[:-1] + np.where(words[1:] == word, MATCH, MISMATCH)
+    for word, gain in zip(item, np.full(len(item), MATCH) * counts):
+        diagonal = row[:-1] + np.where(words[1:] == word, gain, MISMATCH)
         row[1:] = np.maximum(np.maximum(diagonal, row[1:] + GAP), 0)
         row[borders] = 0
         row = np.maximum.accumulate(row + slope) - slope

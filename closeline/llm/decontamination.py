@@ -4,7 +4,8 @@ Rare word n-grams of the items are the seeds. A join on them proposes where in w
 item may lie, and local alignment then scores that passage against the whole item.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closeline.functions.joins import lookup
-from closeline.llm.alignment import GAP, MATCH, align
-from closeline.llm.arrays import gather, gram_hashes, offsets_of, ranges, run_starts
+from closeline.llm.alignment import GAP, MATCH, align, scores_of_part
+from closeline.llm.arrays import GOLDEN, gather, offsets_of, ranges, run_starts
 from closeline.llm.batches import arrow_function, flat, lists, map_texts, struct
 from closeline.llm.hash_filter import HashFilter
 from closeline.llm.rows import Store, attach, origin, scratch_tables, type_of
@@ -30,6 +31,11 @@ _WORD_BYTES = np.array([value > 127 or chr(value).isalnum() for value in range(2
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7f\pL\pN\pM]"
 
+# A gram's words, by their distance from its first. Grams of equal words match whatever their shapes, so
+# these survive when every second or third word is replaced, dropped or added.
+Shape = tuple[int, ...]
+SPACED_SHAPES = ((0, 1, 2, 3), (0, 1, 3, 4), (0, 2, 4, 6))
+
 
 @dataclass(frozen=True)
 class Sensitivity:
@@ -39,12 +45,18 @@ class Sensitivity:
     most `max_chance`, if words fell at random with their frequency in the whole corpus. The frequency
     of the n-gram itself is not used, for an item that leaked widely would hide behind it. The
     `rarest_share` of an item's n-grams are seeds in any case, and so is the rarest within any
-    `min_words` consecutive words, so that no quotation of that length is without a seed.
+    `min_words` consecutive words, so that no quotation of that length is without a seed. Regular edits
+    can break every such seed, so the rare grams of the `SPACED_SHAPES` are seeds too.
 
     An alignment earns 2 per equal word and loses 1 per changed, added or dropped word. Similarity is
     its share of the item's full score: 0.5 is half the item, or all of it with a third replaced.
     A leak reaches `min_similarity`, or the score of `min_words` equal words however long the item is.
     In scripts without spaces each character is a word, so such items may call for more `min_words`.
+
+    Any `template_words` consecutive words that more than `max_sharers` different items have are a template,
+    such as an instruction, and identify none of them. A leak must then also reach one of the two marks with
+    the item's own words alone, if it has any. Likewise a gram of so many items is no rare one, and is a seed
+    only where the item or a quotation has no other.
     """
 
     seed_words: int = 3
@@ -52,6 +64,12 @@ class Sensitivity:
     rarest_share: float = 0.5
     min_similarity: float = 0.5
     min_words: int = 13
+    template_words: int = 8
+    max_sharers: int = 10
+
+    @property
+    def shapes(self) -> list[Shape]:
+        return list(dict.fromkeys([tuple(range(self.seed_words)), *SPACED_SHAPES]))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
@@ -77,63 +95,120 @@ def drop_contaminated(
     return documents.join(leaks, origin() == leaks["origin"], "left_anti")
 
 
+def quoting(documents: DataFrame, benchmark: DataFrame, n_words: int = Sensitivity.min_words) -> DataFrame:
+    """The `origin` of each document that has `n_words` consecutive words of an item. One scan, and no alignment."""
+
+    def grams(batch: pa.RecordBatch) -> dict:
+        return {"seed": _item_grams(lists(*_plain_words(batch["text"])), range(n_words)).flatten()}
+
+    texts = documents.select(origin().alias("origin"), "text")
+    with scratch_tables(documents.sparkSession) as store:
+        quotable = store(map_texts(benchmark.select("text"), grams, "seed long"))
+        probes = store(_suspects(texts, [range(n_words)], quotable).select("origin", F.inline("probes")))
+        return materialize(lookup(probes, quotable.distinct(), "seed", "left_semi").select("origin").distinct())
+
+
 def _leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """`origin` and `leaks` of the contaminated documents."""
     spark = documents.sparkSession
     texts = documents.select(origin().alias("origin"), "text")
     with scratch_tables(spark) as store:
         word_hashes = arrow_function(spark, lambda column: lists(*_plain_words(column)), "array<long>")
-        distinct = benchmark.select("item_id", word_hashes("text").alias("item_words")).distinct()
-        items = store(distinct.withColumn("item", F.xxhash64(F.isnull("item_id"), "item_id", "item_words")))
-        seeds = store(_seeds(texts, items, sensitivity, store))
-        passages = store(_passages(texts, seeds, sensitivity, store))
-        is_similar = F.col("similarity") >= sensitivity.min_similarity
-        is_long = F.col("score") >= MATCH * sensitivity.min_words
-        scored = _align(lookup(passages, items, "item")).where(is_similar | is_long)
+        spelled = benchmark.select(F.struct("item_id").alias("id"), word_hashes("text").alias("item_words"))
+        distinct = spelled.groupBy("item_words").agg(F.collect_set("id").alias("ids"))
+        items = store(distinct.withColumn("item", F.xxhash64("item_words")))
+        words, shared = _item_words(texts, items, sensitivity, store)
+        passages = store(_passages(texts, store(_seeds(words, shared, sensitivity)), sensitivity, store))
+        own = words.groupBy("item").agg(F.expr("sort_array(collect_list(struct(offset, is_own))).is_own AS is_own"))
+        scored = _align(lookup(passages, store(items.join(own, "item")), "item"), sensitivity)
+        scored = scored.select("*", F.inline("ids"))
 
         leak = F.struct("item_id", "similarity", "start", "end").alias("leak")
         best = scored.groupBy("origin", "item_id").agg(F.min(F.struct(-F.col("similarity"), leak)).alias("ranked"))
         return materialize(best.groupBy("origin").agg(F.sort_array(F.collect_list("ranked"))["leak"].alias("leaks")))
 
 
-def _seeds(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity, store: Store) -> DataFrame:
-    """The rare n-grams of each item: `seed`, `item`, the item's `length` and the seed's `offset` in it."""
-    n = sensitivity.seed_words
-    grams = arrow_function(texts.sparkSession, partial(_item_grams, n=n), "array<long>")
+def _item_words(
+    texts: DataFrame, items: DataFrame, sensitivity: Sensitivity, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """A row for each word of each `item`, and the number of `sharers` of each `gram` that too many items have.
+
+    A word has its `offset`, its `frequency` in the corpus, whether it `is_own`, and the grams that begin with it.
+    """
+    names = [f"gram_{number}" for number in range(len(sensitivity.shapes))] + ["phrase"]
+    grams = {
+        name: arrow_function(texts.sparkSession, partial(_item_grams, shape=shape), "array<long>")("item_words")
+        for name, shape in zip(names, [*sensitivity.shapes, range(sensitivity.template_words)])
+    }
+    zipped = f"posexplode(arrays_zip(item_words, {', '.join(names)})) AS (offset, at)"
     words = store(
-        items.withColumn("seeds", grams("item_words"))
-        .selectExpr("item", "size(item_words) AS length", "posexplode(arrays_zip(item_words, seeds)) AS (offset, at)")
-        .selectExpr("item", "length", "offset", "at.item_words AS word", "at.seeds AS seed")
+        items.withColumns(grams)
+        .selectExpr("item", "size(item_words) AS length", zipped)
+        .selectExpr("item", "length", "offset", "at.item_words AS word", *[f"at.{name}" for name in names])
     )
+    held = words.select("item", F.explode(F.array_compact(F.array(*names))).alias("gram")).distinct()
+    sharers = held.groupBy("gram").agg(F.count("*").alias("sharers"))
+    shared = store(sharers.where(F.col("sharers") > sensitivity.max_sharers))
+
     tallies = map_texts(texts.select("text"), partial(_tally, wanted=HashFilter(words, "word")), "word long, n long")
     counts = store(tallies.groupBy("word").agg(F.sum("n").alias("n")))
     corpus_words = counts.where("word IS NULL").agg(F.sum("n")).first()[0] or 0
 
-    frequency = (F.coalesce("n", F.lit(0)) + 1) / (corpus_words + 1)
     item = Window.partitionBy("item")
-    in_order, reach = item.orderBy("offset"), max(sensitivity.min_words - n, 0)
-    opens_quotation = F.col("offset") + sensitivity.min_words <= F.col("length")
+    in_template = F.count("sharers").over(item.orderBy("offset").rowsBetween(1 - sensitivity.template_words, 0)) > 0
+    rated = (
+        lookup(lookup(words, counts, "word", "left"), shared.withColumnRenamed("gram", "phrase"), "phrase", "left")
+        .withColumns({"frequency": (F.zeroifnull("n") + 1) / (corpus_words + 1), "in_template": in_template})
+        .withColumn("is_own", ~F.col("in_template") | F.bool_and("in_template").over(item))
+    )
+    return store(rated.drop("sharers")), shared
+
+
+def _seeds(words: DataFrame, shared: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The rare grams of each item: `seed`, `item`, the item's `length` and the seed's `offset` in it."""
+    in_item = Window.partitionBy("item").orderBy("offset")
+    ahead = in_item.rowsBetween(0, sensitivity.min_words - 1)
+    grams = [
+        F.struct(
+            F.lit(number).alias("shape"),
+            F.col(f"gram_{number}").alias("gram"),
+            math.prod(F.lead("frequency", distance).over(in_item) for distance in shape).alias("chance"),
+            (F.lit(number == 0) & (F.count_if("is_own").over(ahead) == sensitivity.min_words)).alias("opens_quotation"),
+        )
+        for number, shape in enumerate(sensitivity.shapes)
+    ]
+    listed = words.withColumn("grams", F.array(*grams)).select("item", "length", "offset", F.inline("grams"))
+
+    alike = Window.partitionBy("item", "shape")
+    in_order, reach = alike.orderBy("offset"), max(sensitivity.min_words - sensitivity.seed_words, 0)
+    is_rare = (F.col("chance") <= sensitivity.max_chance) | (F.col("rarer") <= sensitivity.rarest_share)
     return (
-        lookup(words, counts, "word", "left")
-        .withColumn("chance", F.product(frequency).over(in_order.rowsBetween(0, n - 1)))
-        .where("seed IS NOT NULL")
-        .withColumn("least", F.when(opens_quotation, F.min("chance").over(in_order.rowsBetween(0, reach))))
-        .withColumn("needed", F.col("chance") == F.max("least").over(in_order.rowsBetween(-reach, 0)))
-        .withColumn("rarer", F.percent_rank().over(item.orderBy("chance")))
-        .where(F.col("needed") | (F.col("chance") <= sensitivity.max_chance) | (F.col("rarer") <= sensitivity.rarest_share))
-        .select("seed", "item", "length", "offset")
+        lookup(listed.where("gram IS NOT NULL"), shared, "gram", "left")
+        .fillna(0, "sharers")
+        # A chance is at most 1, so grams rank by their sharers first.
+        .withColumn("rank", F.col("sharers") + F.col("chance"))
+        .withColumn("least", F.when(F.col("opens_quotation"), F.min("rank").over(in_order.rowsBetween(0, reach))))
+        .withColumn("needed", F.col("rank") == F.max("least").over(in_order.rowsBetween(-reach, 0)))
+        .withColumn("rarer", F.percent_rank().over(alike.orderBy("rank")))
+        .withColumn("identifies", F.col("sharers") == F.min("sharers").over(Window.partitionBy("item")))
+        .where(F.col("needed") | F.col("identifies") & is_rare)
+        .selectExpr("gram AS seed", "item", "length", "offset")
     )
 
 
+def _suspects(texts: DataFrame, shapes: Sequence[Sequence[int]], seeds: DataFrame) -> DataFrame:
+    """The `words` of the documents that may hold a seed, and as `probes` the grams that may be one."""
+    columns = f"origin {type_of(texts, 'origin')}, words array<long>, probes array<struct<seed:long,position:long>>"
+    return map_texts(texts, partial(_probe, shapes=shapes, wanted=HashFilter(seeds, "seed")), columns)
+
+
 def _passages(texts: DataFrame, seeds: DataFrame, sensitivity: Sensitivity, store: Store) -> DataFrame:
     """The `words`, from `start` on, in which an `item` may lie. Stretches for one item that overlap are united.
 
     Only documents that may hold a seed go on from the scan, so clean text is never shuffled.
     The seeds of an item that leaked widely are hot keys, and are salted.
     """
-    kernel = partial(_probe, n=sensitivity.seed_words, wanted=HashFilter(seeds, "seed"))
-    columns = f"origin {type_of(texts, 'origin')}, words array<long>, probes array<struct<seed:long,position:long>>"
-    suspects = store(map_texts(texts, kernel, columns))
+    suspects = store(_suspects(texts, sensitivity.shapes, seeds))
     probes = suspects.select("origin", F.inline("probes"))
     # An alignment that scores enough for a leak cannot afford more added words than this.
     enough = F.least(F.col("length") * sensitivity.min_similarity, F.lit(sensitivity.min_words))
@@ -159,24 +234,30 @@ def _passages(texts: DataFrame, seeds: DataFrame, sensitivity: Sensitivity, stor
     )
 
 
-def _align(pairs: DataFrame) -> DataFrame:
-    """Score passages against their items; the passages of one item that a batch holds are aligned together."""
+def _align(pairs: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The passages that are leaks of their items. Those of one item that a batch holds are aligned together."""
+
+    def is_enough(scores: np.ndarray, n_words: int) -> np.ndarray:
+        return (scores / (MATCH * n_words) >= sensitivity.min_similarity) | (scores >= MATCH * sensitivity.min_words)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_item = np.argsort(batch["item"].to_numpy(), kind="stable")
             words, offsets = flat(batch["words"])
-            results = np.zeros((3, len(batch)), np.int64)
+            results, is_leak = np.zeros((3, len(batch)), np.int64), np.zeros(len(batch), bool)
             for rows in np.split(by_item, run_starts(batch["item"].to_numpy()[by_item])[1:]):
-                item = batch["item_words"][rows[0]].values.to_numpy()
-                results[:, rows] = align(item, *gather(words.to_numpy(), offsets, rows))
+                item, is_own = (batch[name][rows[0]].values.to_numpy(False) for name in ("item_words", "is_own"))
+                passages = gather(words.to_numpy(), offsets, rows)
+                results[:, rows] = align(item, *passages)
+                is_leak[rows] = is_enough(results[0, rows], len(item))
+                if not is_own.all():
+                    is_leak[rows] &= is_enough(scores_of_part(item, is_own, *passages), is_own.sum())
             full_score, base = MATCH * pc.list_value_length(batch["item_words"]).to_numpy(), batch["start"].to_numpy()
             measures = {"similarity": results[0] / full_score, "start": base + results[1], "end": base + results[2]}
-            pair = {"origin": batch["origin"], "item_id": batch["item_id"]}
-            yield pa.record_batch({**pair, "score": results[0], **measures})
+            yield pa.record_batch({"origin": batch["origin"], "ids": batch["ids"], **measures}).filter(is_leak)
 
-    keys = ", ".join(f"{name} {type_of(pairs, name)}" for name in ("origin", "item_id"))
-    return pairs.mapInArrow(score, f"{keys}, score long, similarity double, start long, end long")
+    keys = ", ".join(f"{name} {type_of(pairs, name)}" for name in ("origin", "ids"))
+    return pairs.mapInArrow(score, f"{keys}, similarity double, start long, end long")
 
 
 def _plain_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -188,10 +269,20 @@ def _plain_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.spelled.hashes(), words.offsets
 
 
-def _item_grams(column: pa.Array, n: int) -> pa.Array:
+def _gram_hashes(words: np.ndarray, shape: Sequence[int]) -> np.ndarray:
+    """A hash of the words of each gram of a shape, from every word on that has room for one."""
+    count = max(len(words) - shape[-1], 0)
+    hashes = np.zeros(count, np.uint64)
+    for distance in shape:
+        hashes += words[distance : distance + count].view(np.uint64)
+        hashes *= GOLDEN
+    return hashes.view(np.int64)
+
+
+def _item_grams(column: pa.Array, shape: Sequence[int]) -> pa.Array:
     words, offsets = flat(column)
-    counts = np.maximum(np.diff(offsets) - n + 1, 0)
-    return lists(gram_hashes(words.to_numpy(), n)[ranges(offsets[:-1], counts)], offsets_of(counts))
+    counts = np.maximum(np.diff(offsets) - shape[-1], 0)
+    return lists(_gram_hashes(words.to_numpy(), shape)[ranges(offsets[:-1], counts)], offsets_of(counts))
 
 
 def _tally(batch: pa.RecordBatch, wanted: HashFilter) -> dict:
@@ -201,16 +292,20 @@ def _tally(batch: pa.RecordBatch, wanted: HashFilter) -> dict:
     return {"word": pa.concat_arrays([pa.array(distinct), pa.nulls(1, pa.int64())]), "n": np.append(counts, len(words))}
 
 
-def _probe(batch: pa.RecordBatch, n: int, wanted: HashFilter) -> dict:
+def _probe(batch: pa.RecordBatch, shapes: Sequence[Sequence[int]], wanted: HashFilter) -> dict:
     words, offsets = _plain_words(batch["text"])
-    grams = gram_hashes(words, n)
-    at = np.flatnonzero(wanted.passes(grams))
-    row = np.searchsorted(offsets, at, "right") - 1
-    inside = at + n <= offsets[row + 1]
-    at, row = at[inside], row[inside]
+
+    def hits(shape: Shape) -> np.ndarray:
+        grams = _gram_hashes(words, shape)
+        at = np.flatnonzero(wanted.passes(grams))
+        row = np.searchsorted(offsets, at, "right") - 1
+        return np.stack([row, at, grams[at]])[:, at + shape[-1] < offsets[row + 1]]
+
+    found = np.hstack([hits(shape) for shape in shapes])
+    row, at, grams = found[:, np.argsort(found[0], kind="stable")]
     firsts = run_starts(row)
     return {
         "origin": batch["origin"].take(row[firsts]),
         "words": lists(*gather(words, offsets, row[firsts])),
-        "probes": lists(struct(seed=grams[at], position=at - offsets[row]), np.append(firsts, len(row))),
+        "probes": lists(struct(seed=grams, position=at - offsets[row]), np.append(firsts, len(row))),
     }

@@ -1,12 +1,15 @@
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from closeline.llm import queries
+from closeline.llm import decontamination, queries
 from closeline.llm.alignment import align
 from closeline.llm.arrays import offsets_of
-from closeline.llm.decontamination import HashFilter, drop_contaminated, find_leaks
+from closeline.llm.decontamination import drop_contaminated, find_leaks
+from closeline.llm.hash_filter import HashFilter
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, numbered, prose, with_clashing_columns
 from tests.llm.sample_tables import duck_documents
 
@@ -73,6 +76,53 @@ def test_copies_and_edited_copies_are_found_and_clean_texts_left_alone(either_sp
     )
 
 
+def edited(words: list[str], pattern: str) -> list[str]:
+    """The words with the edits of a repeating pattern: kept, replaced, dropped, or kept with one added."""
+    edits = {"k": "{}", "r": "other", "d": "", "a": "{} more"}
+    return " ".join(edits[pattern[at % len(pattern)]].format(word) for at, word in enumerate(words)).split()
+
+
+def test_regular_and_random_edits_are_found_as_by_aligning_every_pair(spark):
+    generator = random.Random(1)
+    common = prose(50, 12).split()
+
+    def text(seed: int, n_words: int) -> list[str]:
+        words = prose(seed, n_words).split()
+        return [generator.choice(common) if generator.random() < 0.35 else word for word in words]
+
+    items = [text(100 + number, generator.randint(20, 60)) for number in range(20)]
+    regular = ["kkr", "krk", "rkk", "kkd", "ka", "kka", "a", "kr", "kkkr", "kkkd"]
+    uneven = ["".join(generator.choices("krda", [30 / tenths - 3, 1, 1, 1], k=60)) for tenths in [1, 2, 3, 4] * 3]
+    copies = [edited(item, pattern) for pattern in regular + uneven for item in items]
+    texts = [text(1000 + number, 30) + copy + text(5000 + number, 30) for number, copy in enumerate(copies)]
+
+    codes = {word: code for code, word in enumerate(set(sum(items + texts, [])), 1)}
+    corpus, expected = (np.array([codes[word] for word in sum(texts, [])]), offsets_of(list(map(len, texts)))), set()
+    for item_id, item in enumerate(items):
+        scores = align(np.array([codes[word] for word in item]), *corpus).score
+        leaking = np.flatnonzero(scores >= min(len(item), 26))
+        expected |= {(doc_id, item_id, scores[doc_id] / (2 * len(item))) for doc_id in leaking}
+
+    tables = documents(spark, numbered(map(" ".join, texts))), benchmark(spark, numbered(map(" ".join, items)))
+    found = {(row.doc_id, *leak[:2]) for row in find_leaks(*tables).collect() for leak in row.leaks}
+    assert found <= expected and len(found) >= 0.98 * len(expected) > 300
+    assert all(doc_id >= len(regular) * len(items) for doc_id, _, _ in expected - found)
+
+
+def test_an_instruction_that_items_share_is_neither_a_leak_nor_a_reason_to_align(spark, monkeypatch):
+    instruction, questions = prose(60, 16), [prose(200 + number, 12) for number in range(60)]
+    items = numbered([f"{question[:20]} {instruction} {question[20:]}" for question in questions])
+    items += numbered([f"{instruction} {word}" for word in prose(61, 20).split()], 100) + numbered([ITEM] * 30, 200)
+    rows = numbered([f"{prose(400 + number, 9)} {instruction} {prose(500 + number, 9)}" for number in range(50)])
+    rows += [(-1, items[5][1]), (-2, items[63][1]), (-3, ITEM)]
+
+    aligned, real = [], decontamination._align
+    monkeypatch.setattr(decontamination, "_align", lambda *given: aligned.append(given[0].count()) or real(*given))
+    found = find_leaks(documents(spark, rows), benchmark(spark, items)).where("contaminated").collect()
+    leaks = {row.doc_id: [leak.item_id for leak in row.leaks] for row in found}
+    assert leaks == {-1: [5], -2: [103], -3: list(range(200, 230))} and aligned == [3]
+
+
 def test_long_quotations_are_leaks_however_long_the_item_is(spark):
     words = prose(7, 500).split()
     rows = [(n, f"{prose(8, 30)} {' '.join(words[100 : 100 + n])} {prose(9, 30)}") for n in (12, 13, 240)]
