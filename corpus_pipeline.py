@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeline.llm import bpe, language_id
-from closeline.llm.decontamination import drop_contaminated
+from closeline.llm.decontamination import drop_contaminated, quoting
 from closeline.llm.queries import default_tokenizer, table
 from closeline.llm.simhash import drop_near_duplicates
 from closeline.llm.suffix_dedup import remove_shared_passages
@@ -53,8 +53,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Of texts that mostly repeat each other, the lowest id keeps its copy. No cut joins two words, and a document
     that keeps less than `MIN_SHARE_LEFT` goes. Texts without a repeat, null and empty ones included, stay as
     they are, and repeated rows get the same result.
+
+    A benchmark item that leaked twice is a repeat too. Cutting it would hide the leak and keep whatever stands
+    beside it, such as the answer, so documents that quote an item stay whole for the next stage to drop.
     """
-    cut = remove_shared_passages(_packed(docs))
+    cut = remove_shared_passages(_packed(docs), spared=quoting(docs, table(spark, sf_dir, "benchmark")))
     untouched = F.size("spans") == 0
     edited = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
