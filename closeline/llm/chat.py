@@ -6,29 +6,24 @@ so no message can pose as another turn or as an attachment, and the turns can be
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 from urllib.parse import quote, unquote
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from closeline.functions.joins import hot_keys
-from closeline.llm.batches import bound_transfers
+from closeline.functions.ordering import with_neighbors, with_running_sums
+from closeline.llm.batches import map_runs
 from closeline.llm.content_parts import PART_TYPE, Flattener, TokenCosts, part_of, unescape
-from closeline.llm.rows import type_of
 from closeline.workspace import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 
 SEGMENT_CHARS = 1 << 20
-ROWS_PER_BATCH = 1000
 
 SEGMENT_COLUMNS = (
     "segment int, is_last boolean, formatted string, n_turns long, loss_spans array<struct<start:long,end:long>>,"
@@ -58,9 +53,9 @@ def format_conversations(
 
     A row has `conv_id`, the `formatted` text and its `n_turns`; `loss_spans`, the code points of the
     assistant's content; and `attachments`, in order, with the sum of their `attachment_tokens`.
-    Rows are numbered by `segment`, up to the one that `is_last`: a conversation goes on in a new row
-    after the turn that reaches `segment_chars`. One that would fill a task by itself is cut into bands
-    of consecutive turns, which are rendered side by side, at once; each band starts a new row too.
+    Rows are numbered by `segment`, up to the one that `is_last`: a conversation goes on in a new row after
+    each turn that takes its length, before escapes and placeholders, to a further multiple of `segment_chars`.
+    The segments of one that would fill a task by itself are rendered side by side, at once, into the same rows.
 
     Messages go by `turn`, null last, and then by role and parts; a repeated row is a further turn.
     A null role, text, part or list of parts is empty, and null `conv_id`s form one conversation.
@@ -68,28 +63,28 @@ def format_conversations(
     """
 
     def render(rows: Iterator[dict]) -> Iterator[dict]:
-        segment = _Segment(0, costs)
+        segment, slot, length = _Segment(0, costs), 0, 0
         for message in rows:
-            if segment.length >= segment_chars:
+            if length // segment_chars > slot:
                 yield segment.row(is_last=False)
-                segment = _Segment(segment.number + 1, costs)
+                segment, slot = _Segment(segment.number + 1, costs), length // segment_chars
             segment.add_turn(message["role"], message["parts"] or [])
+            length += message["length"]
         yield segment.row(is_last=True)
 
-    def rendered(dealt: DataFrame) -> DataFrame:
-        return _by_conversation(dealt.sortWithinPartitions(*order), render, SEGMENT_COLUMNS)
+    def rendered(rows: DataFrame) -> DataFrame:
+        return map_runs(rows.repartition("conv_id").sortWithinPartitions(*order), ["conv_id"], render, SEGMENT_COLUMNS)
 
     order = ["conv_id", F.asc_nulls_last("turn"), "role", "parts"]
-    messages = messages.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), "parts")
+    said = "aggregate(parts.text, 0L, (so_far, text) -> so_far + coalesce(length(text), 0))"
+    messages = messages.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "parts").withColumn(
+        "length", F.length("role") + F.expr(f"coalesce({said}, 0)") + len(f"{TURN_START}\n{TURN_END}")
+    )
     hot = hot_keys(messages, ["conv_id"])
     if not hot:
-        return rendered(messages.repartition("conv_id"))
-
+        return rendered(messages)
     is_hot = F.xxhash64("conv_id").isin(*hot.shares)
-    # Copies of one message are interchangeable, so the partition that they come from may set them apart.
-    huge = messages.where(is_hot).withColumn("copy", F.spark_partition_id())
-    bands = materialize(rendered(huge.repartitionByRange(*order, "copy")).withColumn("band", F.spark_partition_id()))
-    return rendered(messages.where(~is_hot).repartition("conv_id")).unionByName(_numbered_through(bands))
+    return rendered(messages.where(~is_hot)).union(_side_by_side(messages.where(is_hot), order, costs, segment_chars))
 
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:
@@ -103,6 +98,8 @@ def read_back(segments: DataFrame) -> DataFrame:
     `turns_sha256` covers role, `\n`, content and `\n` of each parsed turn, and `loss_sha256` the
     unescaped text under the mask. Compared with the source, they prove that formatting lost nothing.
     `segments` may come in any order, as from a stored table; a missing or repeated one is an error.
+    A null `conv_id` is a conversation like any other, an empty mask has the digest of no bytes, other
+    columns are ignored, and an empty table gives no rows.
 
     Segments are parsed where they lie. Text is shuffled only for conversations of several segments,
     because a digest has to take its bytes in order.
@@ -121,9 +118,9 @@ def read_back(segments: DataFrame) -> DataFrame:
         turns_digest, loss_digest = (turns.digest(), loss.digest()) if number else (piece["turns"], piece["loss"])
         yield {**totals, "turns_sha256": turns_digest.hex(), "loss_sha256": loss_digest.hex()}
 
-    parsed = _by_conversation(segments, partial(map, _parse_segment), _PARSED_COLUMNS)
+    parsed = map_runs(segments, ["conv_id"], partial(map, _parse_segment), _PARSED_COLUMNS)
     in_order = parsed.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return _by_conversation(in_order, digest, DIGEST_COLUMNS)
+    return map_runs(in_order, ["conv_id"], digest, DIGEST_COLUMNS)
 
 
 def _parse_segment(row: dict) -> dict:
@@ -142,28 +139,30 @@ def _parse_segment(row: dict) -> dict:
     }
 
 
-def _numbered_through(bands: DataFrame) -> DataFrame:
-    """Count the segments of each conversation on from one `band` to the next."""
-    run, across = F.struct("conv_id", "band"), Window.partitionBy("conv_id").orderBy("band")
-    # There are no more runs than bands and hot conversations together.
-    runs = bands.groupBy("conv_id", "band").count()
-    places = runs.select(
-        run.alias("run"),
-        (F.sum("count").over(across) - F.col("count")).cast("int").alias("earlier"),
-        F.isnull(F.lead("band").over(across)).alias("closes"),
-    )
-    return (
-        bands.withColumn("run", run)
-        .join(F.broadcast(places), "run")
-        .withColumns({"segment": F.expr("segment + earlier"), "is_last": F.expr("is_last AND closes")})
-        .drop("run", "band", "earlier", "closes")
-    )
+def _side_by_side(messages: DataFrame, order: list, costs: TokenCosts, segment_chars: int) -> DataFrame:
+    """The segments of huge conversations. A distributed running length tells each message which one it is in."""
+
+    def render(rows: Iterator[dict]) -> Iterator[dict]:
+        segment = _Segment(0, costs)
+        for message in rows:
+            segment.add_turn(message["role"], message["parts"] or [])
+        yield {**segment.row(message["is_last"]), "segment": message["number"] - 1}
+
+    # Copies of one message are interchangeable, so the partition that they come from may set them apart.
+    keyed = messages.withColumns({"conversation": F.struct("conv_id"), "copy": F.spark_partition_id()})
+    summed = with_running_sums(keyed, ["conversation"], [*order, "copy"], {"end": "length"})
+    placed = materialize(summed.withColumn("slot", F.expr(f"(end - length) div {segment_chars}")))
+    slot = ["conversation", "slot"]
+    numbers = with_neighbors(placed.select(slot), ["conversation"], "slot")
+    numbered = placed.join(numbers.selectExpr(*slot, "number", "after IS NULL AS is_last"), slot)
+    dealt = numbered.repartition(*slot).sortWithinPartitions(*slot, "end")
+    return map_runs(dealt, ["conv_id", "slot"], render, SEGMENT_COLUMNS).drop("slot")
 
 
 class _Segment:
     def __init__(self, number: int, costs: TokenCosts):
         self.number, self.output = number, Flattener(costs)
-        self.length, self.n_turns, self.loss_spans = 0, 0, []
+        self.n_turns, self.loss_spans = 0, []
 
     def add_turn(self, role: str, parts: list[dict | None]) -> None:
         header = f"{TURN_START}{quote(role)}\n"
@@ -173,7 +172,7 @@ class _Segment:
         end = self.output.write(TURN_END)
         if role == TRAINED_ROLE and end > start:
             self.loss_spans.append((start, end))
-        self.length, self.n_turns = end + len(TURN_END), self.n_turns + 1
+        self.n_turns += 1
 
     def row(self, is_last: bool) -> dict:
         return {
@@ -185,23 +184,3 @@ class _Segment:
             "attachments": self.output.attachments,
             "attachment_tokens": sum(attachment.n_tokens for attachment in self.output.attachments),
         }
-
-
-def _by_conversation(rows: DataFrame, step: Callable[[Iterator[dict]], Iterator[dict]], returns: str) -> DataFrame:
-    """Stream each run of one `conv_id` through `step`. No conversation is ever held whole."""
-    schema = StructType.fromDDL(f"conv_id {type_of(rows, 'conv_id')}, {returns}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made, chars = [], 0
-        for conv_id, own in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id")):
-            for row in step(own):
-                made.append({"conv_id": conv_id, **row})
-                chars += sum(len(value) for value in row.values() if isinstance(value, (str, bytes)))
-                if len(made) >= ROWS_PER_BATCH or chars >= SEGMENT_CHARS:
-                    yield pa.RecordBatch.from_pylist(made, arrow_schema)
-                    made, chars = [], 0
-        yield pa.RecordBatch.from_pylist(made, arrow_schema)
-
-    bound_transfers(rows.sparkSession)
-    return rows.mapInArrow(apply, schema)
