@@ -1,6 +1,6 @@
 """The text operators with production settings, as functions of a session and a folder of Parquet tables.
 
-All but the search return one row per document. Texts and token ids are reported as lengths and SHA-256
+Most return one row per document. Texts and token ids are reported as lengths and SHA-256
 digests, so that two runs can be compared without storing the corpus twice.
 """
 
@@ -9,13 +9,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeline.llm import bpe, language_id, lexical_search, personal_data, quality
+from closeline.llm import bpe, chat, language_id, lexical_search, personal_data, quality
 from closeline.llm.decontamination import find_leaks
 from closeline.llm.detectors import STANDARD_DETECTORS
 from closeline.llm.lm_scoring import score_documents
 from closeline.llm.simhash import group_near_duplicates
 from closeline.llm.substring_dedup import remove_repeated_words
-from closeline.llm.suffix_dedup import remove_repeated_bytes
+from closeline.llm.suffix_dedup import PASSAGE_BYTES, remove_repeated_bytes
 from closeline.llm.token_counts import count_tokens
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -32,13 +32,17 @@ def default_tokenizer() -> str:
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are cut out."""
-    return remove_repeated_bytes(table(spark, folder, "documents")).select(
+    """What each document loses when all repeated strings of 400 bytes are cut out, and what it would lose at 200.
+
+    A passage of fifty words is often shorter than 400 bytes, so only the second figure shows it.
+    """
+    return remove_repeated_bytes(table(spark, folder, "documents"), shorter_bytes=PASSAGE_BYTES).select(
         "doc_id",
         _n_bytes(),
         _n_removed(),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        _n_removed("shorter_spans").alias(f"n_removed_{PASSAGE_BYTES}"),
     )
 
 
@@ -81,6 +85,11 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
+def chat_digests(messages: DataFrame) -> DataFrame:
+    """For messages of plain `text`: each conversation formatted, and its turns and loss mask read back."""
+    return chat.read_back(chat.format_conversations(messages.withColumn("parts", chat.text_parts("text"))))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's statistics, and whether the fixed and the learned quality rules keep it."""
     documents = table(spark, folder, "documents")
@@ -137,5 +146,5 @@ def _n_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
 
 
-def _n_removed() -> Column:
-    return F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed")
+def _n_removed(spans: str = "spans") -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start) AS n_removed")

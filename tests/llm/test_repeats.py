@@ -7,13 +7,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from closeline.crosscheck import statement
 from closeline.llm import queries
 from closeline.llm.deep_shallow import suffix_ranks
 from closeline.llm.passages import ByteUnits, with_repeated_spans
 from closeline.llm.substring_dedup import ReferenceBlock, factorize, long_factors, remove_repeated_words
-from closeline.llm.suffix_dedup import remove_repeated_bytes, tied_suffixes
+from closeline.llm.suffix_dedup import ordered_ties, remove_repeated_bytes, remove_shared_passages, tied_suffixes
 from closeline.llm.texts import Texts, Words
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, numbered, prose, with_clashing_columns
@@ -35,6 +36,17 @@ def covered(sequences: list, window: int) -> list[list[bool]]:
     return marks
 
 
+def covered_again(sequences: list, window: int) -> list[list[bool]]:
+    """By brute force, which units lie in a window that has occurred before."""
+    seen, marks = set(), [[False] * len(units) for units in sequences]
+    for units, mark in zip(sequences, marks):
+        for at in range(len(units) - window + 1):
+            if units[at : at + window] in seen:
+                mark[at : at + window] = [True] * window
+            seen.add(units[at : at + window])
+    return marks
+
+
 def marked(spans, sequences: list) -> list[list[bool]]:
     marks = [[False] * len(units) for units in sequences]
     for row, start, end in zip(*spans):
@@ -86,6 +98,8 @@ def test_deep_shallow_ranks_are_those_of_a_plain_sort(blocks, first_depth, secon
 def test_tied_suffixes_cover_the_repeated_windows(blocks, window):
     passages = [b"".join(own).ljust(window, b"c") for own in blocks]
     assert marked(tied_suffixes(Texts.of(pa.array(passages)), window), passages) == covered(passages, window)
+    *places, is_later = ordered_ties(Texts.of(pa.array(passages)), window)
+    assert marked([values[is_later] for values in places], passages) == covered_again(passages, window)
 
 
 @settings(deadline=None, max_examples=300)
@@ -131,6 +145,30 @@ def test_repeated_words_are_those_of_brute_force(request, session, max_bucket):
     assert in_any_order(actual) == in_any_order(expected)
 
 
+@pytest.mark.parametrize("session, max_bucket, max_share", [("spark", 512, 0), ("shuffling_spark", 3, 0.7)])
+def test_shared_passages_are_those_of_brute_force(request, session, max_bucket, max_share):
+    table = with_clashing_columns(documents(request.getfixturevalue(session), awkward_rows()))
+    in_order = table.select("doc_id", "text").distinct().orderBy("doc_id", F.xxhash64("text")).collect()
+    texts = [(text or "").encode() for _, text in in_order]
+    expected = {
+        row: runs(every if sum(every) <= max_share * len(every) else later)
+        for row, every, later in zip(in_order, covered(texts, 48), covered_again(texts, 48))
+    }
+    found = remove_shared_passages(table, 48, max_bucket, max_share).collect()
+    assert len(found) == len(awkward_rows())
+    assert all(list(map(tuple, row.spans)) == expected[row.doc_id, row.text] for row in found)
+    assert all(set(row.kept_text.split()) <= set(row.text.split()) for row in found if " " in (row.text or ""))
+
+
+def test_a_search_within_the_spans_of_a_shorter_window_finds_the_same(spark):
+    rows = awkward_rows()
+    texts = [(text or "").encode() for _, text in rows]
+    found = remove_repeated_bytes(documents(spark, rows), 48, shorter_bytes=20).collect()
+    actual = [(row.doc_id, list(map(tuple, row.spans)), list(map(tuple, row.shorter_spans))) for row in found]
+    expected = zip((doc_id for doc_id, _ in rows), map(runs, covered(texts, 48)), map(runs, covered(texts, 20)))
+    assert in_any_order(actual) == in_any_order(expected)
+
+
 def test_no_task_gets_more_than_a_bucket_of_a_passage_that_every_document_has(spark):
     def within_limit(passages, window):
         if len(passages.offsets) - 1 > 20:
@@ -162,7 +200,7 @@ def test_only_the_spans_stay_in_the_shared_folder(spark, tmp_path):
     assert [folder.name.split("-")[0] for folder in tmp_path.glob("closeline/*/*")] == ["step"]
 
 
-@pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_words])
+@pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_shared_passages, remove_repeated_words])
 def test_an_empty_table_gives_no_rows(spark, remove):
     assert remove(documents(spark, [])).collect() == []
 
@@ -176,13 +214,18 @@ def test_the_word_report_matches_sql(spark, data_dir):
 def test_the_byte_report_matches_brute_force(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     ids, texts = zip(*duck_documents(folder).sql("SELECT doc_id, encode(text) FROM documents").fetchall())
-    counts = Counter(text[at : at + 400] for text in texts for at in range(len(text) - 399))
+
+    def marks(window: int) -> list[np.ndarray]:
+        counts = Counter(text[at : at + window] for text in texts for at in range(len(text) - window + 1))
+        found = [np.zeros(len(text), bool) for text in texts]
+        for text, mark in zip(texts, found):
+            for at in range(len(text) - window + 1):
+                if counts[text[at : at + window]] > 1:
+                    mark[at : at + window] = True
+        return found
+
     expected = []
-    for doc_id, text in zip(ids, texts):
-        mark = np.zeros(len(text), bool)
-        for at in range(len(text) - 399):
-            if counts[text[at : at + 400]] > 1:
-                mark[at : at + 400] = True
-        kept = np.frombuffer(text, np.uint8)[~mark].tobytes()
-        expected.append((doc_id, len(text), int(mark.sum()), len(runs(mark)), sha256(kept).hexdigest()))
+    for doc_id, text, mark, shorter in zip(ids, texts, marks(400), marks(200)):
+        kept = sha256(np.frombuffer(text, np.uint8)[~mark].tobytes()).hexdigest()
+        expected.append((doc_id, len(text), int(mark.sum()), len(runs(mark)), kept, int(shorter.sum())))
     assert in_any_order(queries.repeated_bytes(spark, folder).collect()) == in_any_order(expected)
