@@ -6,8 +6,8 @@ from tests.llm.corpus import documents, prose, with_clashing_columns
 
 COLUMNS = ", lang string, source string, n_chars long"
 
-# A made-up test item, and a passage that two documents share.
-ITEM, PASSAGE = prose(1, 30), prose(2, 51)
+# A made-up test item and a passage, each of which two documents share.
+ITEM, PASSAGE = prose(1, 45), prose(2, 51)
 
 TEXTS = {
     1: prose(11, 800),
@@ -19,6 +19,7 @@ TEXTS = {
     7: None,
     8: "",
     9: "12 34 -- 56",
+    11: f"{ITEM} {prose(18, 200)}",
     None: prose(17, 50),
 }
 KEPT_TEXTS = {**TEXTS, 3: TEXTS[3].removesuffix(f" {PASSAGE}"), 4: TEXTS[4].removeprefix(f"{PASSAGE} ")}
@@ -46,7 +47,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns_that_it_is_given(spark, f
         rows = docs.orderBy("doc_id").collect()
         assert docs.dtypes == columns and {value for row in rows for value in row[5:]} == {"extra"}
         kept.append([row.doc_id for row in rows])
-    assert kept == [[None, 1, 1, 2, 3, 4, 5, 6], [None, 1, 3, 4, 5, 6], [None, 1, 3, 4, 5, 6], [None, 1, 3, 4, 6]]
+    assert kept == [[None, 1, 1, 2, 3, 4, 5, 6, 11], *[[None, 1, 3, 4, 5, 6, 11]] * 2, [None, 1, 3, 4, 6]]
     assert all(row.text == KEPT_TEXTS[row.doc_id] and row.n_chars == len(row.text) for row in rows)
 
 
