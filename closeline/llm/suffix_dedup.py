@@ -7,7 +7,6 @@ suffixes that tie to that depth are repeats.
 
 import re
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
