@@ -1,7 +1,6 @@
 import random
 from collections import defaultdict
 from datetime import date
-from decimal import Decimal
 from itertools import combinations, pairwise
 from statistics import median_low
 
