@@ -13,6 +13,7 @@ from closeline.chart import DEFAULT_CHART, Chart
 from closeline.functions.frames import stack
 from closeline.functions.joins import estimated_bytes
 from closeline.sources import schema
+from closeline.sources.footers import incomplete_files
 from closeline.sources.schema import Table
 from closeline.sources.stored import StoredTable
 
@@ -37,15 +38,11 @@ def table_path(spark: SparkSession, folder: str, table: Table) -> str:
 def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """A table's Parquet files with the declared columns, in the declared order, however they are partitioned.
 
-    Spark fills a column that the files lack with nulls, which would pass every control. The first
-    and the last file are therefore checked, and a missing column is an error.
+    A column that any of the files lacks is an error.
     """
     rows = spark.read.schema(table.ddl).parquet(path)
-    listed = rows._jdf.inputFiles()
-    for file in {listed[0], listed[-1]} if listed else ():
-        present = files.parquet_columns(spark, file)
-        if missing := [column for column in table.columns if column not in present]:
-            raise MissingColumns(f"{table.name} lacks {', '.join(missing)} in {file}")
+    for file, missing in incomplete_files(spark, rows.inputFiles(), list(table.columns)):
+        raise MissingColumns(f"{table.name} lacks {', '.join(missing)} in {file}")
     return rows.selectExpr(*table.columns)
 
 
