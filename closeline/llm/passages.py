@@ -111,12 +111,19 @@ def with_spans(documents: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def repeated_spans(
-    texts: DataFrame, units: Units, window: int, matcher: Matcher, max_bucket: int, ordered: bool = False
+    texts: DataFrame,
+    units: Units,
+    window: int,
+    matcher: Matcher,
+    max_bucket: int,
+    ordered: bool = False,
+    block_size: int | None = None,
 ) -> DataFrame:
     """For each `origin` that has any, its `spans`: in order, the longest runs of units that repeated windows cover.
 
     Spans have a `start` and an exclusive `end`, counted from 0. Buckets of more than `max_bucket`
-    passages are split, which bounds a task's memory and does not change the result. The search runs at once.
+    passages are split, which bounds a task's memory and does not change the result. The matcher gets
+    whole buckets, up to `block_size` passages at a time and by default `max_bucket`. The search runs at once.
 
     If `ordered`, rows of one origin count as one, and `later_spans` cover only the windows that have occurred
     before, by origin and position. The matcher gets each bucket in that order and returns `OrderedSpans`.
@@ -136,7 +143,7 @@ def repeated_spans(
             texts = folded.selectExpr("origin", "start AS base", "text")
         else:
             buckets.append(folded)
-        found = stack([_match(stack(buckets), window, matcher, max_bucket, ordered), *copies])
+        found = stack([_match(stack(buckets), window, matcher, block_size or max_bucket, ordered), *copies])
         return materialize(_merge_ordered(found) if ordered else _merge(found, "origin"))
 
 
@@ -230,9 +237,9 @@ def _copied(passages: DataFrame, folded: DataFrame, ordered: bool) -> DataFrame:
     return marked.selectExpr("origin", "start", "end", "is_alone IS NULL AS is_later")
 
 
-def _match(passages: DataFrame, window: int, matcher: Matcher, max_bucket: int, ordered: bool) -> DataFrame:
+def _match(passages: DataFrame, window: int, matcher: Matcher, block_size: int, ordered: bool) -> DataFrame:
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in whole_groups(batches, "anchor", max_bucket):
+        for block in whole_groups(batches, "anchor", block_size):
             found = matcher(Texts.of(block["text"]), window)
             base = block["start"].to_numpy()[found.row]
             spans = {"origin": block["origin"].take(found.row), "start": base + found.start, "end": base + found.end}

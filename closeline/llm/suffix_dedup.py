@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeline.llm.arrays import ranges, run_starts
+from closeline.llm.arrays import GOLDEN, ranges, run_starts
 from closeline.llm.batches import arrow_function
-from closeline.llm.deep_shallow import is_tied, suffix_ranks
+from closeline.llm.deep_shallow import KEY_BYTES, is_tied, suffix_ranks
 from closeline.llm.passages import (
     MAX_BUCKET,
     ByteUnits,
@@ -34,6 +34,9 @@ MIN_BYTES = 400
 # Fifty words of three letters each fill this many bytes, so any longer passage of ordinary prose does.
 PASSAGE_BYTES = 200
 
+# Passages sorted together. Only a few suffixes of each are sorted, so it takes this many to keep numpy busy.
+BLOCK_SIZE = 4096
+
 # A cut gives back the end or the beginning of a word. Longer runs are taken for a script without spaces.
 _LONGEST_WORD = 40
 _WORD_END = re.compile(rb"(?<=\S)\S{1,%d}(?=\s)" % _LONGEST_WORD)
@@ -60,7 +63,7 @@ def remove_repeated_bytes(
     """
     spark, texts = documents.sparkSession, whole_texts(documents)
     if shorter_bytes is None:
-        found = repeated_spans(texts, ByteUnits, min_bytes, tied_suffixes, max_bucket)
+        found = _search(texts, min_bytes, max_bucket)
     else:
         found = _nested_spans(texts, shorter_bytes, min_bytes, max_bucket)
     return with_spans(documents, found).withColumns(
@@ -93,7 +96,7 @@ def remove_shared_passages(
     named like a result, and an empty table gives no rows.
     """
     with shuffles_released(documents.sparkSession):
-        found = repeated_spans(whole_texts(documents), ByteUnits, min_bytes, ordered_ties, max_bucket, ordered=True)
+        found = _search(whole_texts(documents), min_bytes, max_bucket, ordered=True)
     if spared is not None:
         found = found.join(spared, "origin", "left_anti")
     name = unused_name(documents, "found")
@@ -114,7 +117,7 @@ def ordered_ties(passages: Texts, window: int) -> OrderedSpans:
     """`tied_suffixes`, with the stretches of the first suffix of each tie apart from those of the later ones.
 
     A first, sparse sort takes one suffix per passage and follows it to the passage's end. Passages
-    that tie there repeat in full, and the first of each kind stands for them in the sort of all suffixes.
+    that tie there repeat in full, and the first of each kind stands for them when single windows are sorted.
     """
     data, offsets = passages
     lengths = np.diff(offsets)
@@ -122,25 +125,69 @@ def ordered_ties(passages: Texts, window: int) -> OrderedSpans:
     depths, sizes = np.unique(lengths, return_counts=True)
     originals, copies = _first_and_later(by_length, suffix_ranks(data, offsets[by_length], sizes, depths))
     kinds = np.delete(np.arange(len(lengths)), copies)
-
-    starts = ranges(offsets[kinds], lengths[kinds] - window + 1)
-    # As in the original algorithm, a counting sort on two bytes makes the first buckets.
-    heads = data[starts].astype(np.uint16) << 8 | data[starts + min(window - 1, 1)]
-    starts, sizes = starts[np.argsort(heads, kind="stable")], np.bincount(heads)
-    sizes = sizes[sizes > 0]
-    firsts, laters = _first_and_later(starts, suffix_ranks(data, starts, sizes, np.full(len(sizes), window)))
+    firsts, laters = _covering_ties(passages, ranges(offsets[kinds], lengths[kinds] - window + 1), window)
 
     def covered(whole: np.ndarray, tied: np.ndarray, is_later: bool) -> OrderedSpans:
         row = np.searchsorted(offsets, tied, "right") - 1
-        first = run_starts(tied - np.arange(len(tied)) + row)
+        first = np.flatnonzero((np.diff(row, prepend=-1) > 0) | (np.diff(tied, prepend=0) > window))
         start = tied[first] - offsets[row[first]]
-        end = start + np.diff(first, append=len(tied)) + window - 1
+        end = tied[np.roll(first, -1) - 1] - offsets[row[first]] + window
         places = np.r_[whole, row[first]], np.r_[np.zeros_like(whole), start], np.r_[lengths[whole], end]
         return OrderedSpans(*places, np.full(len(whole) + len(first), is_later))
 
     return OrderedSpans(*map(np.concatenate, zip(covered(originals, firsts, False), covered(copies, laters, True))))
 
 
+def _covering_ties(passages: Texts, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Enough of the `_ties` among `starts` to cover what all of them cover, and what the later ones cover.
+
+    Windows that start in one stretch of a window's length overlap, so the outermost tied ones cover those
+    between them. A first sort therefore takes only the outermost that may tie, with their possible partners.
+    Where one of them does not tie as expected, a second sort takes the whole stretch.
+    """
+    data, offsets = passages
+    starts, leader = _grouped_by_ends(data, starts, window)
+    stretch = starts - (starts - offsets[np.searchsorted(offsets, starts, "right") - 1]) % window
+    leads = leader == np.arange(len(starts))
+
+    def outermost(among: np.ndarray) -> np.ndarray:
+        opening = run_starts(stretch[among])
+        return among[np.r_[opening, opening - 1]]
+
+    def sorted_with_partners(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _ties(data, starts[np.isin(leader, leader[chosen], kind="table")], window)
+
+    leading, following = outermost(np.flatnonzero(leads)), outermost(np.flatnonzero(~leads))
+    firsts, laters = sorted_with_partners(np.r_[leading, following])
+    refuted = np.r_[leading[~np.isin(starts[leading], firsts)], following[~np.isin(starts[following], laters)]]
+    more_firsts, more_laters = sorted_with_partners(np.isin(stretch, stretch[refuted], kind="table"))
+    return np.union1d(firsts, more_firsts), np.union1d(laters, more_laters)
+
+
+def _grouped_by_ends(data: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `starts` whose window begins and ends like another one, each with the position of the first such."""
+    width = min(KEY_BYTES, window)
+    keys_at = np.ndarray(len(data), "<u8", np.r_[data, np.zeros(KEY_BYTES, np.uint8)], strides=(1,))
+    mask = np.uint64((1 << 8 * width) - 1)
+    heads = (keys_at[starts] & mask) * GOLDEN
+    ends = ((heads ^ heads >> np.uint64(29)) + (keys_at[starts + window - width] & mask)) * GOLDEN
+    # Most ends are alone in their slot of a counting table, which spares the search for equal ones.
+    may_recur = is_tied((ends >> np.uint64(62 - len(starts).bit_length())).view(np.int64))
+    starts, ends = starts[may_recur], ends[may_recur]
+    _, first, group = np.unique(ends, return_index=True, return_inverse=True)
+    recurs = is_tied(group)
+    return starts[recurs], (np.cumsum(recurs) - 1)[first[group[recurs]]]
+
+
+def _ties(data: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort these suffixes to the depth of `window`: the first start of each tie, and the later ones."""
+    # As in the original algorithm, a counting sort on two bytes makes the first buckets.
+    heads = data[starts].astype(np.uint16) << 8 | data[starts + min(window - 1, 1)]
+    starts, sizes = starts[np.argsort(heads, kind="stable")], np.bincount(heads)
+    sizes = sizes[sizes > 0]
+    return _first_and_later(starts, suffix_ranks(data, starts, sizes, np.full(len(sizes), window)))
+
+
 def _first_and_later(places: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of the `places` that tie in rank, the lowest of each tie and all others, both in ascending order."""
     tied = np.flatnonzero(is_tied(ranks))
@@ -150,14 +197,19 @@ def _first_and_later(places: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray,
     return np.sort(places[tied[is_first]]), np.sort(places[tied[~is_first]])
 
 
+def _search(texts: DataFrame, window: int, max_bucket: int, ordered: bool = False) -> DataFrame:
+    matcher = ordered_ties if ordered else tied_suffixes
+    return repeated_spans(texts, ByteUnits, window, matcher, max_bucket, ordered, BLOCK_SIZE)
+
+
 def _nested_spans(texts: DataFrame, shorter_bytes: int, min_bytes: int, max_bucket: int) -> DataFrame:
     if shorter_bytes > min_bytes:
         raise ValueError("shorter_bytes may not exceed min_bytes")
     with scratch_tables(texts.sparkSession) as store, shuffles_released(texts.sparkSession):
-        shorter = repeated_spans(texts, ByteUnits, shorter_bytes, tied_suffixes, max_bucket)
+        shorter = _search(texts, shorter_bytes, max_bucket)
         covered = texts.join(shorter, "origin").select("origin", "text", F.inline("spans"))
         pieces = store(covered.selectExpr("origin", "start AS base", "substr(text, start + 1, end - start) AS text"))
-        longer = repeated_spans(pieces, ByteUnits, min_bytes, tied_suffixes, max_bucket)
+        longer = _search(pieces, min_bytes, max_bucket)
     return shorter.withColumnRenamed("spans", "shorter_spans").join(longer, "origin", "left")
 
 

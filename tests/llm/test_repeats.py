@@ -102,6 +102,16 @@ def test_tied_suffixes_cover_the_repeated_windows(blocks, window):
     assert marked([values[is_later] for values in places], passages) == covered_again(passages, window)
 
 
+@settings(deadline=None, max_examples=100)
+@given(st.lists(st.tuples(st.integers(0, 30), st.sets(st.integers(0, 119), max_size=4)), min_size=2, max_size=6))
+def test_windows_that_differ_only_between_their_ends_do_not_hide_or_fake_a_repeat(variants):
+    original = prose(1, 60).encode()[:120]
+    edited = [bytes(0 if at in edits else byte for at, byte in enumerate(original))[cut:] for cut, edits in variants]
+    *places, is_later = ordered_ties(Texts.of(pa.array(edited)), 40)
+    assert marked(places, edited) == covered(edited, 40)
+    assert marked([values[is_later] for values in places], edited) == covered_again(edited, 40)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from("aabc"), min_size=6, max_size=25), min_size=1, max_size=6), st.integers(1, 6))
 def test_long_factors_cover_the_repeated_windows(passages, window):
