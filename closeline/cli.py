@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from closeline import reports
-from closeline.periods import DEFAULT_CLOSE, Close
+from closeline.periods import DEFAULT_CLOSE, Close, FiscalCalendar
 from closeline.plans import (
     cash_receipts,
     clean_books,
@@ -66,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     settings = {}
     if "close" in options:
         try:
-            settings["close"] = Close(options.close, options.history_start)
+            settings["close"] = Close(options.close, options.history_start, FiscalCalendar(options.year_starts))
         except ValueError as error:
             parser.error(str(error))
 
@@ -109,5 +109,6 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., DataF
         command.add_argument(
             "--history-start", type=date.fromisoformat, default=DEFAULT_CLOSE.history_start, help="first day on record"
         )
+        command.add_argument("--year-starts", type=int, default=1, metavar="MONTH", help="first fiscal month, 1 to 12")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
     command.add_argument("--master", help="Spark master, if spark-submit does not give one")

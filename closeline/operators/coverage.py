@@ -87,7 +87,8 @@ def _subscriptions(books: Books, close: Close, terms: RenewalTerms) -> DataFrame
         .groupBy("region_id", "renewal_month")
         .agg(total("ending_mrr_usd").alias("mrr"), total("renewed").alias("renewed"))
     )
-    has_renewed = f"renewal_month > {close.month.month} AND renewal_month <= month(month_start)"
+    due, ahead = f"pmod(renewal_month - {close.month.month + 1}, 12)", months_apart(literal(close.month), "month_start")
+    has_renewed = f"renewal_month BETWEEN 1 AND 12 AND {due} < {ahead}"
     return _in_open_months(by_renewal, close).selectExpr(
         "month_start",
         "region_id",

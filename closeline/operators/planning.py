@@ -12,7 +12,7 @@ from closeline.functions.expressions import literal, one_of
 from closeline.functions.frames import shaped
 from closeline.functions.money import to_cents
 from closeline.operators import pnl
-from closeline.periods import Close, calendar_year
+from closeline.periods import CALENDAR_YEARS, Close, FiscalCalendar
 from closeline.sources.books import Books
 
 PLAN_CELL = """plan_version string, month_start date, account_id string, department_id string, region_id string,
@@ -45,9 +45,11 @@ BUDGET_GROWTH = Rates(
 FORECAST_ADJUSTMENT = Rates({chart.SUBSCRIPTION_REVENUE: Decimal("-0.045"), chart.SERVICES_REVENUE: Decimal("-0.08")})
 
 
-def budget(books: Books, year: int, version: str, growth: Rates = BUDGET_GROWTH) -> DataFrame:
-    """A budget for `year`: each cell's actuals of the same month a year before, grown by its rate."""
-    prior_year = _plan_cells(books, books.ledger.where(calendar_year(year - 1).covers()))
+def budget(
+    books: Books, year: int, version: str, growth: Rates = BUDGET_GROWTH, calendar: FiscalCalendar = CALENDAR_YEARS
+) -> DataFrame:
+    """A budget for the fiscal `year`: each cell's actuals of the same month a year before, grown by its rate."""
+    prior_year = _plan_cells(books, books.ledger.where(calendar.year(year - 1).covers()))
     grown = prior_year.withColumns(
         {
             "plan_version": F.lit(version),

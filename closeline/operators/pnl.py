@@ -14,7 +14,7 @@ from closeline import chart
 from closeline.functions.expressions import literal, months_apart, one_of
 from closeline.functions.frames import shaped
 from closeline.functions.money import ratio, total, total_or_null
-from closeline.periods import Close
+from closeline.periods import CALENDAR_YEARS, Close, FiscalCalendar
 from closeline.sources.books import CODES, Books
 from closeline.sources.schema import LEDGER, PLAN, Table
 
@@ -52,12 +52,7 @@ SUBTOTALS = {
     "operating_income_usd": (chart.COST_OF_REVENUE, chart.OPERATING_EXPENSE, chart.NON_CASH),
 }
 
-PERIOD_STARTS = {
-    "Year": "trunc(month_start, 'year')",
-    "Half": "make_date(year(month_start), IF(month(month_start) <= 6, 1, 7), 1)",
-    "Quarter": "trunc(month_start, 'quarter')",
-    "Month": "month_start",
-}
+PERIOD_MONTHS = {"Year": 12, "Half": 6, "Quarter": 3, "Month": 1}
 
 IS_REVENUE = one_of("statement_section", chart.REVENUE)
 
@@ -121,9 +116,10 @@ def scenario_comparison(monthly: DataFrame, since: date) -> DataFrame:
     return monthly.where(f"month_start >= {literal(since)}").orderBy("month_start", "scenario")
 
 
-def period_statement(books: Books) -> DataFrame:
-    """The income statement per scenario and year, half and quarter, with the number of months behind it."""
-    periods = _in_periods(cells(books, scenario_lines(books), "month_start", "scenario"), "Year", "Half", "Quarter")
+def period_statement(books: Books, calendar: FiscalCalendar = CALENDAR_YEARS) -> DataFrame:
+    """The income statement per scenario and fiscal year, half and quarter, with the number of months behind it."""
+    monthly = cells(books, scenario_lines(books), "month_start", "scenario")
+    periods = _in_periods(monthly, calendar, "Year", "Half", "Quarter")
     months_present = F.expr("bit_count(bit_or(shiftleft(1, month(month_start)))) AS months_present")
     return shaped(
         statement(periods, "scenario", "period_type", "period_start", also=(months_present,)),
@@ -131,12 +127,12 @@ def period_statement(books: Books) -> DataFrame:
     )
 
 
-def revenue_mix(books: Books) -> DataFrame:
-    """The subscription and services shares of actual revenue, per month and per year."""
+def revenue_mix(books: Books, calendar: FiscalCalendar = CALENDAR_YEARS) -> DataFrame:
+    """The subscription and services shares of actual revenue, per month and per fiscal year."""
     revenue = cells(books, books.ledger, "month_start").where(IS_REVENUE)
     amounts = ("subscription_revenue_usd", "services_revenue_usd", "total_revenue_usd")
     return (
-        _in_periods(revenue, "Month", "Year")
+        _in_periods(revenue, calendar, "Month", "Year")
         .groupBy("period_type", "period_start")
         .agg(*[measure(name).alias(name) for name in amounts])
         .withColumns(
@@ -165,7 +161,7 @@ def monthly_series(books: Books, close: Close) -> DataFrame:
 def trailing_trends(books: Books, close: Close) -> DataFrame:
     """Year-to-date, trailing-twelve-month and year-on-year actuals for every series and month."""
     series = Window.partitionBy(*CODES).orderBy("month_start")
-    in_year = Window.partitionBy(*CODES, F.year("month_start")).orderBy("month_start")
+    in_year = Window.partitionBy(*CODES, F.expr(close.calendar.start_of(12))).orderBy("month_start")
     trends = monthly_series(books, close).withColumns(
         {
             "ytd_usd": F.sum("amount_usd").over(in_year),
@@ -176,7 +172,7 @@ def trailing_trends(books: Books, close: Close) -> DataFrame:
     return shaped(trends.withColumn("growth_pct", ratio("amount_usd - prior_year_usd", "abs(prior_year_usd)")), TRENDS)
 
 
-def _in_periods(monthly: DataFrame, *period_types: str) -> DataFrame:
+def _in_periods(monthly: DataFrame, calendar: FiscalCalendar, *period_types: str) -> DataFrame:
     """Each row once per period type, with `period_type` and `period_start`."""
-    starts = ", ".join(f"{literal(kind)}, {PERIOD_STARTS[kind]}" for kind in period_types)
+    starts = ", ".join(f"{literal(kind)}, {calendar.start_of(PERIOD_MONTHS[kind])}" for kind in period_types)
     return monthly.selectExpr("*", f"stack({len(period_types)}, {starts}) AS (period_type, period_start)")

@@ -11,7 +11,7 @@ from closeline.chart import UNKNOWN, Chart
 from closeline.functions.expressions import literal, one_of
 from closeline.functions.frames import shaped, stack
 from closeline.functions.money import quotient, ratio, to_cents, total, total_or_null
-from closeline.periods import Close, Period, add_months, calendar_year
+from closeline.periods import Close, Period, add_months
 from closeline.sources.books import Books
 
 STAFFING = """month_start date, department_name string, function_group string, region_name string, fte decimal(18,1),
@@ -31,7 +31,7 @@ PROJECTED_COST = """employee_id string, month_start date, department_id string,
 
 @dataclass(frozen=True)
 class PayPolicy:
-    """The raise given each January, and the employer's loads on base salary."""
+    """The raise given at the start of each fiscal year, and the employer's loads on base salary."""
 
     merit_increase: Decimal = Decimal("0.035")
     benefits: Decimal = Decimal("0.15")
@@ -180,7 +180,7 @@ def cost_bridge(books: Books, period: Period) -> DataFrame:
 
 
 def project_personnel_cost(books: Books, close: Close, policy: PayPolicy = DEFAULT_PAY_POLICY) -> DataFrame:
-    """The loaded monthly cost of the closing roster through the end of next year. Nobody joins or leaves.
+    """The loaded monthly cost of the closing roster through the next fiscal year. Nobody joins or leaves.
 
     Someone listed more than once in the closing month is carried forward on their best-paid row.
     """
@@ -196,8 +196,8 @@ def project_personnel_cost(books: Books, close: Close, policy: PayPolicy = DEFAU
         .withColumn("preference", F.row_number().over(best_paid))
         .where("preference = 1")
     )
-    horizon = Period(add_months(close.month, 1), calendar_year(close.day.year + 1).last)
-    pay_level = f"IF(year(month_start) > {close.day.year}, {literal(1 + policy.merit_increase)}, 1)"
+    horizon = Period(add_months(close.month, 1), close.calendar.year(close.fiscal_year + 1).last)
+    pay_level = f"IF(month_start > {literal(close.plan_year.last)}, {literal(1 + policy.merit_increase)}, 1)"
     projected = (
         roster.selectExpr("*", f"explode(sequence(1, {horizon.months})) AS later")
         .withColumn("month_start", F.expr("add_months(month_start, later)"))

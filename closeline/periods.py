@@ -37,14 +37,43 @@ class Period:
 
 
 @dataclass(frozen=True)
-class Close:
-    """The last day of the latest closed month, and the first month for which books exist.
+class FiscalCalendar:
+    """Years of twelve whole months from `first_month` on, each named after the calendar year in which it ends."""
+
+    first_month: int = 1
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.first_month <= 12:
+            raise ValueError(f"a fiscal year starts in month 1 to 12, not in {self.first_month}")
+
+    def year(self, name: int) -> Period:
+        last = date(name, self.first_month - 1 or 12, 1)
+        return Period(add_months(last, -11), last)
+
+    def year_of(self, day: date) -> int:
+        return add_months(day, 11 - self._months_into_year(day)).year
+
+    def quarter_of(self, day: date) -> int:
+        return self._months_into_year(day) // 3 + 1
+
+    def start_of(self, months: int, column: str = "month_start") -> str:
+        """SQL for the first day of the fiscal year (12), half (6), quarter (3) or month (1) that holds a date."""
+        return f"add_months(trunc({column}, 'month'), -pmod(month({column}) - {self.first_month}, {months}))"
+
+    def _months_into_year(self, day: date) -> int:
+        return (day.month - self.first_month) % 12
 
-    The fiscal year is the calendar year.
-    """
+
+CALENDAR_YEARS = FiscalCalendar()
+
+
+@dataclass(frozen=True)
+class Close:
+    """The last day of the latest closed month, the first month for which books exist, and the fiscal calendar."""
 
     day: date
     history_start: date = date(2023, 1, 1)
+    calendar: FiscalCalendar = CALENDAR_YEARS
 
     def __post_init__(self) -> None:
         if (add_months(self.day, 1) - self.day).days != 1:
@@ -56,9 +85,13 @@ class Close:
     def month(self) -> date:
         return self.day.replace(day=1)
 
+    @property
+    def fiscal_year(self) -> int:
+        return self.calendar.year_of(self.day)
+
     @property
     def plan_year(self) -> Period:
-        return calendar_year(self.day.year)
+        return self.calendar.year(self.fiscal_year)
 
     @property
     def year_to_date(self) -> Period:
@@ -77,8 +110,4 @@ class Close:
         return Period(add_months(self.history_start, skip), self.month)
 
 
-def calendar_year(year: int) -> Period:
-    return Period(date(year, 1, 1), date(year, 12, 1))
-
-
 DEFAULT_CLOSE = Close(date(2026, 6, 30))

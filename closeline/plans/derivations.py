@@ -42,11 +42,12 @@ def build_budget(
 ) -> DataFrame:
     """Store and return a version of the budget in the table `budgets`.
 
-    The year defaults to that of the close and the version to 'FY<year> Budget'.
+    The fiscal year defaults to that of the close and the version to 'FY<year> Budget'.
     """
-    year = year or close.day.year
+    year = year or close.fiscal_year
     version = version or f"FY{year} Budget"
-    return _store_version(planning.budget(Books.open(spark, source), year, version, growth), version, output, "budgets")
+    rows = planning.budget(Books.open(spark, source), year, version, growth, close.calendar)
+    return _store_version(rows, version, output, "budgets")
 
 
 def build_forecast(
@@ -58,7 +59,7 @@ def build_forecast(
     adjustment: Rates = planning.FORECAST_ADJUSTMENT,
 ) -> DataFrame:
     """Store and return a version of the forecast, by default 'Q<quarter> Forecast', in the table `forecasts`."""
-    version = version or f"Q{(close.day.month + 2) // 3} Forecast"
+    version = version or f"Q{close.calendar.quarter_of(close.day)} Forecast"
     rows = planning.forecast(Books.open(spark, source), close, version, adjustment)
     return _store_version(rows, version, output, "forecasts")
 

@@ -272,14 +272,14 @@ def pnl_scenario_comparison(spark: SparkSession, source: str, close: Close = DEF
     return pnl.scenario_comparison(monthly_pnl(spark, source), close.plan_year.first)
 
 
-def report_period_pnl(spark: SparkSession, source: str) -> DataFrame:
-    """The income statement per scenario and year, half and quarter."""
-    return pnl.period_statement(Books.open(spark, source))
+def report_period_pnl(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
+    """The income statement per scenario and fiscal year, half and quarter."""
+    return pnl.period_statement(Books.open(spark, source), close.calendar)
 
 
-def report_revenue_mix(spark: SparkSession, source: str) -> DataFrame:
-    """How actual revenue divides into subscriptions and services, per month and year."""
-    return pnl.revenue_mix(Books.open(spark, source))
+def report_revenue_mix(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
+    """How actual revenue divides into subscriptions and services, per month and fiscal year."""
+    return pnl.revenue_mix(Books.open(spark, source), close.calendar)
 
 
 def pnl_trailing_trends(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
