@@ -48,13 +48,18 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """
     if fits_broadcast(rows):
         return HotKeys(tuple(key), {})
-    partitions = max(_shuffle_partitions(rows), MIN_PARTITIONS)
-    sampled = rows.sample(SAMPLED_SHARE, seed=0).select(F.xxhash64(*key).alias("key"))
+    return counted_hot_keys(rows.sample(SAMPLED_SHARE, seed=0), key, F.lit(1))
+
+
+def counted_hot_keys(counts: DataFrame, key: Sequence[str], row_count: Column) -> HotKeys:
+    """`hot_keys` of rows that are already counted: each row of `counts` stands for `row_count` of them."""
+    partitions = max(_shuffle_partitions(counts), MIN_PARTITIONS)
+    by_hash = counts.select(F.xxhash64(*key).alias("key"), row_count.alias("count")).rollup("key")
     # The rollup's total has the null hash and, being the largest count, is always among those fetched.
-    largest = dict(sampled.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
-    sample_size = largest.pop(None, 0)
-    threshold = max(sample_size / partitions, MIN_SAMPLED_ROWS)
-    return HotKeys(tuple(key), {hashed: count / sample_size for hashed, count in largest.items() if count >= threshold})
+    largest = dict(by_hash.agg(F.sum("count").alias("count")).orderBy(F.desc("count")).take(partitions + 1))
+    all_rows = largest.pop(None, 0)
+    threshold = max(all_rows / partitions, MIN_SAMPLED_ROWS)
+    return HotKeys(tuple(key), {hashed: count / all_rows for hashed, count in largest.items() if count >= threshold})
 
 
 def lookup(

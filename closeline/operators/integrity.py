@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from closeline.functions.expressions import literal, one_of
 from closeline.functions.frames import literal_rows, stack
-from closeline.functions.joins import fits_broadcast, lookup
+from closeline.functions.joins import counted_hot_keys, fits_broadcast, lookup
 from closeline.operators.audit import key_text
 from closeline.sources import schema
 from closeline.sources.books import CODES, Books
@@ -61,14 +61,17 @@ def violations(books: Books) -> DataFrame:
     """One row for each source row and link that it breaks, with the row's key so that it can be fixed.
 
     Dimensions that fit are broadcast. Otherwise a first pass finds the missing ids, which are
-    far fewer, and a second picks out their rows. It shuffles only if those ids do not fit either.
+    far fewer, and a second picks out their rows. It shuffles only if those ids do not fit either,
+    and then spreads the ids that the first pass has shown to be frequent, known ones included.
     """
     used = stack(_ids_in(books, child, f"{key_text(child)} AS row_key") for child in CHILDREN)
     known = _known_ids(books)
     if fits_broadcast(known):
         broken = used.join(F.broadcast(known), ID, "left_anti")
     else:
-        broken = lookup(used, materialize(missing_ids(books).select(*ID).distinct()), ID, "left_semi")
+        counts = materialize(used.groupBy(*ID).count())
+        missing = materialize(counts.join(known, ID, "left_anti").select(*ID))
+        broken = lookup(used, missing, ID, "left_semi", counted_hot_keys(counts, ID, F.col("count")))
     return _with_link_names(broken).selectExpr(
         "child_table", "row_key", "child_column", "parent_table", "id AS missing_value"
     )

@@ -82,10 +82,10 @@ def scans_run(spark, path: str) -> int:
 @pytest.mark.parametrize(
     ("job", "table", "scans"),
     [
-        # Duplicate keys, the column profile, five sample rows, and three passes for links if nothing can be broadcast.
-        (run_source_audit, "fact_gl_actuals", 6),
+        # Duplicate keys, the column profile, five sample rows, and two passes for links if nothing can be broadcast.
+        (run_source_audit, "fact_gl_actuals", 5),
         # The audit, the detail view, and the totals that all statements and tie-outs share.
-        (month_end_review, "fact_gl_actuals", 8),
+        (month_end_review, "fact_gl_actuals", 7),
         (REPORTS["duplicate_posting_suspects"], "fact_gl_actuals", 1),
         (REPORTS["customer_revenue_monthly"], "fact_project_financials", 1),
         # The rows, and a sample of their customer ids.
