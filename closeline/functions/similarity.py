@@ -3,6 +3,8 @@
 Every set is sorted with its rarest tokens first. Two similar sets share so many tokens that the first
 of these lie near the front of both, so only the fronts are joined. Tokens from a small alphabet are all
 common in a large table; the join therefore is on two tokens at once (Wang, Li and Feng, 2012).
+Each set takes a 64-bit digest along, which rules out nearly all chance meetings inside the join,
+before any pair is shuffled or stored (Sandes, Teodoro and Melo, 2020).
 """
 
 from fractions import Fraction
@@ -17,6 +19,11 @@ from closeline.workspace import materialize
 # The pairs in a set's front grow with the square of its size. Larger sets are joined on single tokens.
 MAX_PAIRED_SIZE = 64
 
+# Each token flips one bit. Shared tokens cancel, so two bitmaps differ in no more bits than their sets in tokens.
+_BITMAP = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(xxhash64(token) & 63)))"
+
+_CARRIED = ("id", "size", "bitmap")
+
 
 def similar_pairs(sets: DataFrame, threshold: Fraction, max_paired_size: int = MAX_PAIRED_SIZE) -> DataFrame:
     """Each two of `sets` that share at least `threshold` of the tokens in either: `id`, `other_id`, `similarity`.
@@ -47,7 +54,7 @@ def candidate_pairs(ordered: DataFrame, threshold: Fraction, max_paired_size: in
     # What a set must share with a partner that is no smaller, and with any partner; no partner has fewer tokens.
     of_smaller = 2 * threshold / (1 + threshold)
     with_larger, with_any = _share_of("size", of_smaller), _share_of("size", threshold)
-    sized = ordered.withColumn("size", F.size("tokens").cast("long"))
+    sized = ordered.selectExpr("id", "tokens", "bigint(size(tokens)) AS size", f"{_BITMAP} AS bitmap")
 
     # The smaller set of a pair decides between two tokens and one. The larger has to be ready for both.
     is_paired = F.expr(f"{with_larger} >= 2 AND size <= {max_paired_size}")
@@ -57,11 +64,13 @@ def candidate_pairs(ordered: DataFrame, threshold: Fraction, max_paired_size: in
             _doubles(sized.where(f"{with_any} <= {max_paired_size}"), with_any),
             _singles(sized.where(f"{_share_of(with_any, of_smaller)} < 2 OR size > {max_paired_size}"), with_any),
         ]
-    ).selectExpr("signature", "id AS other_id", "size AS other_size", "room AS other_room")
+    ).selectExpr("signature", *[f"{name} AS other_{name}" for name in (*_CARRIED, "room")])
+    needed = _share_of("size + other_size", threshold / (1 + threshold))
     return (
         lookup(larger, smaller, "signature")
         .where("size < other_size OR size = other_size AND id < other_id")
-        .where(f"least(room, other_room) >= {_share_of('size + other_size', threshold / (1 + threshold))}")
+        .where(f"least(room, other_room) >= {needed}")
+        .where(f"bit_count(bitmap ^ other_bitmap) <= size + other_size - 2 * {needed}")
         .select("id", "other_id")
         .distinct()
     )
@@ -76,16 +85,16 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 def _singles(sets: DataFrame, overlap: str) -> DataFrame:
     """Each token that can be the first of `overlap` shared ones, and the `room` for shared tokens if it is."""
-    fronts = sets.selectExpr("id", "size", f"posexplode(slice(tokens, 1, size - {overlap} + 1)) AS (at, token)")
-    return fronts.selectExpr("id", "size", "xxhash64(token) AS signature", "size - at AS room")
+    fronts = sets.selectExpr(*_CARRIED, f"posexplode(slice(tokens, 1, size - {overlap} + 1)) AS (at, token)")
+    return fronts.selectExpr(*_CARRIED, "xxhash64(token) AS signature", "size - at AS room")
 
 
 def _doubles(sets: DataFrame, overlap: str) -> DataFrame:
     """Each two tokens that can be the first of `overlap` shared ones, and the `room` for shared tokens if they are."""
     return (
         sets.selectExpr("*", f"posexplode(slice(tokens, 1, size - {overlap} + 2)) AS (at, token)")
-        .selectExpr("id", "size", "at", "token", "explode(slice(tokens, 1, at)) AS earlier")
-        .selectExpr("id", "size", "xxhash64(earlier, token) AS signature", "size - at + 1 AS room")
+        .selectExpr(*_CARRIED, "at", "token", "explode(slice(tokens, 1, at)) AS earlier")
+        .selectExpr(*_CARRIED, "xxhash64(earlier, token) AS signature", "size - at + 1 AS room")
     )
 
 

@@ -32,6 +32,15 @@ def test_tokens_that_every_set_has_bring_no_candidates(spark):
     assert candidate_pairs(spark.range(2000).selectExpr("id", f"{own} || {common} AS tokens"), Fraction(3, 4)).isEmpty()
 
 
+def test_sets_from_a_small_alphabet_meet_often_but_hardly_ever_become_candidates(spark):
+    generator = random.Random(3)
+    sets = [sorted(generator.sample(range(40), 16)) for _ in range(1000)]
+    rows = [*enumerate(sets), (-1, sets[0][1:])]
+    candidates = candidate_pairs(spark.createDataFrame(rows, "id long, tokens array<int>"), Fraction(3, 4)).collect()
+    assert sum(one[:2] == other[:2] for one, other in combinations(sets, 2)) > 20_000
+    assert (-1, 0) in candidates and len(candidates) < 2000
+
+
 def test_names_are_grouped_linked_and_traced_to_their_customers(spark, source, tmp_path):
     names = [
         *["Brightwater Mills, Inc.", "  BRIGHTWATER   mills inc", "Brightwater Mills Inc A", "Brightwater Mills Inc B"],
