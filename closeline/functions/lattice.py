@@ -7,14 +7,16 @@ one split, shared out as in a knapsack. Plans therefore climb the cube one level
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closeline.chart import ALL
-from closeline.functions.expressions import let, literal
+from closeline.functions.expressions import let, literal, one_of
 from closeline.functions.money import total
 from closeline.workspace import materialize
 
+OTHER = "Other"
+
 # Plans compare field by field. A cell is its columns' values, with null for a free one.
 _PLAN = "struct<gain: decimal(28,2), squares: decimal(38,4), cells: array<array<string>>>"
 
@@ -29,6 +31,32 @@ def largest_slices(
     and then by the slices' values. A row shows the values that all its leaves share, 'ALL' for the rest,
     its `leaf_count`, and the totals of `measure` and `also`. If every leaf is 0, there are no rows.
     """
+    return _chosen_cells(leaves, by, measure, count, also).drop("cell")
+
+
+def in_largest_slices(rows: DataFrame, by: Sequence[str], measure: str, count: int) -> DataFrame:
+    """Every row with the `slice_rank` of the one of their `largest_slices` that it lies in, and its labels in `by`.
+
+    Rank 1 has the largest absolute total, and equal totals go by their labels. The rows outside all slices
+    rank last and read 'Other'. `rows` may be finer than `by`; they are read twice and should come from files.
+    """
+
+    def place(rank: int, labels: Sequence[str]) -> Column:
+        return F.struct(*[F.lit(value).alias(name) for name, value in zip(["slice_rank", *by], [rank, *labels])])
+
+    def lies_in(cell: Sequence[str | None]) -> Column:
+        fixed = [one_of(column, value) for column, value in zip(by, cell) if value is not None]
+        return F.expr(" AND ".join(["true", *fixed]))
+
+    chosen = _chosen_cells(rows, by, measure, count).orderBy(F.abs(measure).desc(), *by).select("cell", *by).take(count)
+    inside = [F.when(lies_in(cell), place(rank, labels)) for rank, (cell, *labels) in enumerate(chosen, start=1)]
+    found = F.coalesce(*inside, place(len(chosen) + 1, [OTHER] * len(by)))
+    return rows.withColumn("_slice", found).select("_slice.*", *rows.drop(*by).columns)
+
+
+def _chosen_cells(
+    leaves: DataFrame, by: Sequence[str], measure: str, count: int, also: Sequence[str] = ()
+) -> DataFrame:
     if count < 1:
         raise ValueError("count must be positive")
     cells = materialize(_cube(leaves, by, [*also, measure]))
@@ -40,7 +68,7 @@ def largest_slices(
         candidates = _split_plans(plans, count).unionByName(unsplit.where(f"depth = {depth}").drop("depth"))
         plans = candidates.groupBy("cell", F.size("plan.cells")).agg(F.max("plan").alias("plan")).select("cell", "plan")
     chosen = plans.orderBy(F.desc("plan.gain"), F.size("plan.cells")).limit(1).selectExpr("explode(plan.cells) AS cell")
-    return cells.join(F.broadcast(chosen), "cell").drop("cell", "depth")
+    return cells.join(F.broadcast(chosen), "cell").drop("depth")
 
 
 def _cube(leaves: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:

@@ -1,5 +1,5 @@
 -- The actual and budget lines that the year-to-date variance compares.
-SELECT pnl_line, ifnull(business_line, 'Unknown') AS business_line, region_id, department_id, account_id,
+SELECT pnl_line, ifnull(business_line, 'Unknown') AS business_line, region_id, department_id, account_id, month_start,
        if(scenario = 'Actual', amount, 0) AS actual, if(scenario = 'Budget', amount, 0) AS budget,
        if(scenario = 'Actual', profit, -profit) AS favorable
 FROM $coded_lines

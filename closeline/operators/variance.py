@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from closeline import chart
 from closeline.functions.expressions import literal, one_of, or_unknown
 from closeline.functions.frames import shaped, stack
-from closeline.functions.lattice import largest_slices
+from closeline.functions.lattice import in_largest_slices, largest_slices
 from closeline.functions.money import MONEY, quotient, ratio, total
 from closeline.operators import pnl
 from closeline.periods import Close, Period
 from closeline.sources import schema
 from closeline.sources.books import Books
+from closeline.workspace import materialize
 
 VARIANCE = """actual_ytd_usd decimal(18,2), budget_ytd_usd decimal(18,2), favorable_variance_usd decimal(18,2),
     favorable_variance_pct decimal(18,4)"""
@@ -32,6 +33,9 @@ REVENUE_CHANGE = """dimension string, member string, stream string, current_usd
 SEGMENT_GAPS = """region_id string, segment string, stream string, current_usd decimal(18,2), prior_usd decimal(18,2),
     change_usd decimal(18,2), implied_budget_usd decimal(18,2), gap_usd decimal(18,2)"""
 
+CAUSE_MONTH = """month_start date, favorable_variance_usd decimal(18,2), cumulative_variance_usd decimal(18,2),
+    pattern string"""
+
 DRILL_COLUMNS = ("business_line", "region_id", "department_id", "account_id")
 ROOT_CAUSES = 10
 LINE = ("pnl_line", "statement_section")
@@ -112,6 +116,35 @@ def root_causes(books: Books, period: Period, count: int = ROOT_CAUSES, by: Sequ
     return slices.orderBy(F.abs("favorable_variance_usd").desc(), *labels)
 
 
+def cause_trends(
+    books: Books, period: Period, count: int = ROOT_CAUSES, by: Sequence[str] = DRILL_COLUMNS
+) -> DataFrame:
+    """How each of the `root_causes` built up month by month, and whether to expect it again.
+
+    The rest of the business follows as one more cause, 'Other', so the rows of a month add up to its whole
+    variance. A cause has no row for a month without postings or budget. Its `pattern` is 'one_off' if one month
+    has more than two thirds of its absolute monthly variances, else 'recurring' if at least three quarters of
+    the period's months go the way of its total, and else 'mixed'. The facts are read once.
+    """
+    coded = _compared_cells(books, period, "month_start", "business_line").fillna(chart.UNKNOWN, "business_line")
+    leaves = materialize(_with_variance(coded.groupBy("month_start", *LINE, *by).agg(*_sides(books))))
+    labels, gap, of_cause = ["pnl_line", *by], "favorable_variance_usd", "OVER (PARTITION BY cause_rank)"
+    pattern = f"""CASE
+        WHEN 3 * max(abs({gap})) {of_cause} > 2 * sum(abs({gap})) {of_cause} THEN 'one_off'
+        WHEN 4 * count_if(sign({gap}) * direction > 0) {of_cause} >= 3 * {period.months} THEN 'recurring'
+        ELSE 'mixed' END AS pattern"""
+    cumulative = f"sum({gap}) OVER (PARTITION BY cause_rank ORDER BY month_start) AS cumulative_variance_usd"
+    trends = (
+        in_largest_slices(leaves, labels, gap, count)
+        .groupBy(F.col("slice_rank").alias("cause_rank"), *labels, "month_start")
+        .agg(total(gap).alias(gap))
+        .selectExpr("*", f"sign(sum({gap}) {of_cause}) AS direction")
+        .selectExpr("*", cumulative, pattern)
+    )
+    columns = f"cause_rank int, {''.join(f'{label} string, ' for label in labels)}{CAUSE_MONTH}"
+    return shaped(trends, columns).orderBy("cause_rank", "month_start")
+
+
 def full_year_outlook(books: Books, close: Close) -> DataFrame:
     """Forecast against budget for revenue and adjusted EBITDA. Closed months are as the forecast states them."""
     is_forecast = one_of("scenario", books.chart.forecast_scenario)
