@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeline import chart
-from closeline.functions.expressions import literal, one_of
+from closeline.functions.expressions import literal, month_number, one_of
 from closeline.functions.frames import shaped, stack
-from closeline.functions.money import quotient, total
+from closeline.functions.money import MONTHS_PER_YEAR, quotient, to_cents, total
 from closeline.functions.segmentation import LEVEL, level_segments
 from closeline.operators import pnl
 from closeline.sources.books import CODES, Books
 from closeline.workspace import materialize
 
 UTILIZATION = "utilization"
+SERIES = ["metric", "region_id"]
 
 # A new level must explain four typical monthly steps, and hold for two months.
 PENALTY = 4
@@ -23,6 +24,9 @@ MIN_MONTHS = 2
 LEVELS = f"""metric string, region_id string, first_month date, last_month date, months int, level {LEVEL},
     level_change {LEVEL}"""
 
+IMPACTS = f"""{LEVELS}, is_current boolean, regions_shifted int, favorable_impact_usd decimal(18,2),
+    annual_impact_usd decimal(18,2)"""
+
 
 def monthly_ratios(books: Books) -> DataFrame:
     """The `ratio` of each `metric` per month and known region, and for 'ALL' regions together, to six places.
@@ -31,6 +35,57 @@ def monthly_ratios(books: Books) -> DataFrame:
     has ever posted to, each entry once: a cost of subscription per dollar of subscription revenue, any
     other per dollar of all revenue. A month counts if its divisor is positive, also without a cost.
     """
+    return _fractions(books).select(*SERIES, "month_start", "ratio")
+
+
+def levels(ratios: DataFrame, penalty: int | Decimal = PENALTY, min_months: int = MIN_MONTHS) -> DataFrame:
+    """The stretches of months in which each series of `monthly_ratios` held one level, and the step up to each.
+
+    Levels are medians, so a single odd month moves none and starts none. See `level_segments` for the rules.
+    """
+    segments = level_segments(ratios, SERIES, "month_start", "ratio", penalty, min_months)
+    names = {"first": "first_month", "last": "last_month", "length": "months", "change": "level_change"}
+    return shaped(segments.withColumnsRenamed(names), LEVELS)
+
+
+def shift_impacts(books: Books, penalty: int | Decimal = PENALTY, min_months: int = MIN_MONTHS) -> DataFrame:
+    """What each step between two `levels` has done to profit while the new level held, and does in twelve months.
+
+    A cost's step is priced on the revenue that its ratio is taken over. One in utilization is so many of the
+    available hours, at the rate that the region's projects realized in those months; null if they billed none.
+    Since levels are medians, a single odd month adds nothing. `is_current` says that the level still holds.
+    `regions_shifted` counts the regions in which the metric stepped the same way within a month of this step,
+    which tells a company-wide event, such as a new vendor price, from a local one.
+    """
+    fractions = materialize(_fractions(books))
+    steps = levels(fractions, penalty, min_months).where("level_change <> 0")
+    billed = (
+        _also_company_wide(books.project_financials.join(books.regions, "region_id", "left_semi"))
+        .groupBy("region_id", "month_start")
+        .agg(total("revenue_usd").alias("billed_usd"), total("billable_hours").alias("billed_hours"))
+    )
+    while_it_held = "month_start BETWEEN first_month AND last_month"
+    in_dollars = F.when(F.col("metric") == UTILIZATION, quotient("excess * billed_usd", "billed_hours", 2))
+    alike = f"""size(collect_set(nullif(region_id, {literal(chart.ALL)})) OVER (PARTITION BY metric, level_change > 0
+        ORDER BY {month_number("first_month")} RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING)) AS regions_shifted"""
+    impacts = (
+        steps.join(fractions.join(billed, ["region_id", "month_start"], "left"), SERIES)
+        .groupBy(*steps.columns)
+        .agg(
+            *[total(amount, while_it_held).alias(amount) for amount in ("whole", "billed_usd", "billed_hours")],
+            F.expr("max(month_start) = last_month AS is_current"),
+        )
+        # The narrower type keeps the product exact, so that it is rounded only once.
+        .withColumn("excess", to_cents("CAST(level_change AS decimal(19,6)) * whole"))
+        .withColumn("favorable_impact_usd", in_dollars.otherwise(-F.col("excess")))
+        .withColumn("annual_impact_usd", quotient(f"favorable_impact_usd * {MONTHS_PER_YEAR}", "months", 2))
+        .selectExpr("*", alike)
+    )
+    return shaped(impacts, IMPACTS)
+
+
+def _fractions(books: Books) -> DataFrame:
+    """`monthly_ratios` with the `part` and the `whole` behind each."""
     entries = books.ledger.select("entry_id", "month_start", *CODES, "amount_usd").distinct()
     posted = materialize(
         _also_company_wide(pnl.cells(books, entries, "month_start"))
@@ -62,18 +117,7 @@ def monthly_ratios(books: Books) -> DataFrame:
     )
     # Dividing the remainder apart keeps the ratio exact even over a revenue of a few cents.
     ratio = F.expr("part div whole") + quotient("part % whole", "whole", 6)
-    months = stack([cost_months, hours]).where("whole > 0")
-    return months.select("metric", "region_id", "month_start", ratio.cast(LEVEL).alias("ratio"))
-
-
-def levels(ratios: DataFrame, penalty: int | Decimal = PENALTY, min_months: int = MIN_MONTHS) -> DataFrame:
-    """The stretches of months in which each series of `monthly_ratios` held one level, and the step up to each.
-
-    Levels are medians, so a single odd month moves none and starts none. See `level_segments` for the rules.
-    """
-    segments = level_segments(ratios, ["metric", "region_id"], "month_start", "ratio", penalty, min_months)
-    names = {"first": "first_month", "last": "last_month", "length": "months", "change": "level_change"}
-    return shaped(segments.withColumnsRenamed(names), LEVELS)
+    return stack([cost_months, hours]).where("whole > 0").withColumn("ratio", ratio.cast(LEVEL))
 
 
 def _also_company_wide(rows: DataFrame) -> DataFrame:

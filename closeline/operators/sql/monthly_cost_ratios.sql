@@ -1,20 +1,5 @@
-WITH entries AS (
-    SELECT *, unnest([region_id, 'ALL']) AS area FROM $coded_entries
-), fractions AS (
-    SELECT cost.account_id AS metric, area, month_start,
-           sum(if(entries.account_id = cost.account_id, amount, 0)) AS part,
-           sum(if(if(cost.pnl_line = 'Cost of Subscription', entries.pnl_line = 'Subscription Revenue',
-                     statement_section = 'Revenue'), amount, 0)) AS whole
-    FROM (SELECT DISTINCT area, account_id, pnl_line FROM entries WHERE statement_section <> 'Revenue') AS cost
-    JOIN entries USING (area)
-    GROUP BY 1, 2, 3
-    UNION ALL
-    SELECT 'utilization', area, month_start, sum(ifnull(billable_hours, 0)), sum(available_hours)
-    FROM (SELECT *, unnest([region_id, 'ALL']) AS area FROM fact_utilization_monthly JOIN dim_region USING (region_id))
-    GROUP BY 2, 3
-)
 SELECT metric, area AS region_id, month_start,
        (sign(part) * ((abs(part) * 200000000 + whole * 100)::HUGEINT // (whole * 200)::HUGEINT))::DECIMAL(28, 0)
            * 0.000001 AS ratio
-FROM fractions
+FROM $monthly_cost_fractions
 WHERE whole > 0
