@@ -17,13 +17,15 @@ from itertools import combinations
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from closeline.functions.frames import stack
+from closeline.functions.expressions import literal
+from closeline.functions.frames import shaped, stack
 from closeline.functions.joins import lookup
+from closeline.operators.audit import key_text
 from closeline.sources import schema
 from closeline.sources.books import Books
 from closeline.sources.schema import Table
@@ -39,6 +41,11 @@ FREE_TEXT = ("memo",)
 
 DEPENDENCIES = "table_name string, determinant string, dependent string, violating_rows bigint, table_rows bigint"
 
+EXCEPTIONS = """table_name string, row_key string, determinant string, dependent string, found_value string,
+    expected_value string, supporting_rows bigint"""
+
+_READING = "struct<determinant: string, dependent: string, given: array<string>, found_value: string>"
+
 
 class Rule(NamedTuple):
     """In `table`, rows that agree on the `determinant` agree on the `dependent`. Null equals only null."""
@@ -110,12 +117,47 @@ def violations(rows: DataFrame, determinant: Sequence[str], dependent: str) -> D
 
     That is the commonest value of the dependent, and the lowest of several.
     """
-    keyed = rows.distinct().withColumn("_group", F.struct(F.lit(0), *determinant))
+    return _outvoted(rows.distinct(), determinant, dependent).drop("supporting_rows")
+
+
+def exceptions(books: Books, rules: DataFrame) -> DataFrame:
+    """A worklist of the source rows that break the `rules` of `in_books`: as many per rule as its `violating_rows`.
+
+    Each has its key, the value that it holds, and the one that `supporting_rows` others with the same determinant
+    hold instead. Of equally common values the lowest text is expected, null first. A row that stands against
+    many is likely miscoded; one against one may be chance. All rules of a table are tested in one scan of it.
+    """
+    broken = rules.where("violating_rows > 0").collect()
+
+    def reading(rule: Row) -> str:
+        given = ", ".join(f"string({column})" for column in rule.determinant.split(",") if column)
+        return f"struct({literal(rule.determinant)}, {literal(rule.dependent)}, array({given}), {rule.dependent})"
+
+    def readings(table: Table) -> DataFrame:
+        own = ", ".join(f"CAST({reading(rule)} AS {_READING})" for rule in broken if rule.table_name == table.name)
+        named = [f"{literal(table.name)} AS table_name", f"{key_text(table)} AS row_key"]
+        return books.table(table).distinct().selectExpr(*named, f"array({own}) AS readings")
+
+    tables = [table for table in schema.TABLES if any(rule.table_name == table.name for rule in broken)]
+    if not tables:
+        return _table(books.spark, [], EXCEPTIONS)
+    tested = materialize(stack(map(readings, tables))).select("table_name", "row_key", F.inline("readings"))
+    outvoted = _outvoted(tested, ["table_name", "determinant", "dependent", "given"], "found_value")
+    return shaped(outvoted.withColumnRenamed("expected", "expected_value"), EXCEPTIONS)
+
+
+def _outvoted(rows: DataFrame, determinant: Sequence[str], dependent: str) -> DataFrame:
+    """The rows that lack the value `expected` in their group. Only groups that disagree are joined back."""
+    keyed = rows.withColumn("_group", F.struct(F.lit(0), *determinant))
     commonest = (
         keyed.groupBy("_group", F.col(dependent).alias("expected"))
         .agg(F.count("*").alias("votes"))
         .groupBy("_group")
-        .agg(F.expr("min(struct(-votes, expected)).expected AS expected"), F.count("*").alias("_values"))
+        .agg(
+            F.expr("min(struct(-votes, expected)).expected AS expected"),
+            F.max("votes").alias("supporting_rows"),
+            F.count("*").alias("_values"),
+        )
     )
     contested = materialize(commonest.where("_values > 1").drop("_values"))
     return lookup(keyed, contested, "_group").where(f"NOT {dependent} <=> expected").drop("_group")
