@@ -105,6 +105,12 @@ def discovered_dependencies(spark: SparkSession, source: str) -> DataFrame:
     return dependencies.in_books(Books.open(spark, source))
 
 
+def dependency_exceptions(spark: SparkSession, source: str) -> DataFrame:
+    """The source rows that break a discovered dependency, each with the value that its peers hold."""
+    books = Books.open(spark, source)
+    return dependencies.exceptions(books, dependencies.in_books(books))
+
+
 # Row-level validation
 
 
@@ -312,6 +318,11 @@ def variance_root_causes(spark: SparkSession, source: str, close: Close = DEFAUL
     return variance.root_causes(Books.open(spark, source), close.year_to_date)
 
 
+def variance_cause_trends(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
+    """The root causes and the rest of the variance month by month, each marked as one-off, recurring or mixed."""
+    return variance.cause_trends(Books.open(spark, source), close.year_to_date)
+
+
 def report_full_year_outlook(spark: SparkSession, source: str, close: Close = DEFAULT_CLOSE) -> DataFrame:
     """The full-year forecast of revenue and adjusted EBITDA against budget."""
     return variance.full_year_outlook(Books.open(spark, source), close)
@@ -375,6 +386,11 @@ def cost_change_points(spark: SparkSession, source: str) -> DataFrame:
     return change_points.levels(change_points.monthly_ratios(Books.open(spark, source)))
 
 
+def cost_shift_impacts(spark: SparkSession, source: str) -> DataFrame:
+    """What each shift in a cost ratio or in utilization has cost or earned, and how many regions it reached."""
+    return change_points.shift_impacts(Books.open(spark, source))
+
+
 # Recurring revenue
 
 

@@ -75,6 +75,29 @@ def test_a_lasting_step_is_dated_and_a_lone_spike_is_not(spark, source):
     ]
 
 
+def test_shifts_are_priced_on_the_months_in_which_they_held(spark, source):
+    months = [add_months(date(2025, 1, 1), month) for month in range(9)]
+    hosting = {"R10": [100] * 3 + [140] * 3 + [120] * 3, "R20": [100] * 4 + [110] * 5}
+    ledger = [
+        {"month_start": month, "region_id": region, "account_id": account, "amount_usd": amount}
+        for region, costs in hosting.items()
+        for month, cost in zip(months, costs)
+        for account, amount in (("A4000", 1000), ("A5110", cost))
+    ]
+    hours = [{"month_start": month, "billable_hours": billed} for month, billed in zip(months, [80] * 7 + [60] * 2)]
+    folder = source(
+        ledger=ledger,
+        utilization=[{**row, "available_hours": 100} for row in hours],
+        project_financials=[{**row, "revenue_usd": 150 * row["billable_hours"]} for row in hours],
+    )
+    impacts = reports.cost_shift_impacts(spark, folder).where("region_id = 'R10'")
+    assert unordered(impacts, "metric", "first_month", *impacts.columns[-4:]) == [
+        ("A5110", "2025-04-01", False, 2, -120, -480),
+        ("A5110", "2025-07-01", True, 1, 60, 240),
+        ("utilization", "2025-08-01", True, 1, -40 * 150, -240 * 150),
+    ]
+
+
 def test_ratios_match_their_statement_even_over_a_cent_of_revenue(shuffling_spark, source):
     tables = awkward_rows(seed=3)
     tables["ledger"] += [

@@ -5,7 +5,7 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
-from closeline import reports
+from closeline import Books, reports
 from closeline.operators import dependencies
 from closeline.sources import schema
 from tests.awkward_books import awkward_rows
@@ -62,3 +62,13 @@ def test_the_violating_rows_are_listed_with_the_value_that_was_expected(spark):
     rows = spark.createDataFrame(given, "id int, account string, line string")
     assert unordered(dependencies.violations(rows, ["account"], "line")) == [(3, "A", None, "x"), (4, None, "q", "p")]
     assert unordered(dependencies.violations(rows, [], "account"), "id") == [4, 5, 6]
+
+
+def test_a_miscoded_row_is_listed_with_its_key_and_the_value_of_its_peers(either_spark, source):
+    ledger = [{"entry_id": n, "project_id": f"P{n % 2}", "region_id": f"R{n % 2 + 1}0"} for n in range(200)]
+    stray = {"entry_id": 900, "project_id": "P0", "region_id": None}
+    books = Books.open(either_spark, source(ledger=[*ledger, stray, stray]))
+    rules = dependencies.discover({schema.LEDGER.name: (books.ledger, ["project_id", "region_id"])}, max_determinant=1)
+    assert unordered(dependencies.exceptions(books, rules)) == [
+        ("fact_gl_actuals", "900", "project_id", "region_id", None, "R10", 100)
+    ]

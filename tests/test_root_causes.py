@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from decimal import Decimal
 from functools import cache
 from itertools import product
@@ -6,11 +7,11 @@ from itertools import product
 import pytest
 
 from closeline import crosscheck, reports
-from closeline.functions.lattice import largest_slices
+from closeline.functions.lattice import in_largest_slices, largest_slices
 from closeline.operators import variance
 from closeline.periods import DEFAULT_CLOSE
 from closeline.workspace import concurrently
-from tests.comparing import duck, plain
+from tests.comparing import duck, plain, unordered
 
 
 def splits(leaves: frozenset) -> list[list[frozenset]]:
@@ -103,7 +104,7 @@ def test_a_column_with_thousands_of_values_is_searched_in_full(spark):
 def test_the_report_equals_plain_recursion_on_realistic_books(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     lines = crosscheck.statement("year_to_date_lines")
-    finest = f"SELECT * EXCLUDE (actual, budget, favorable), sum(favorable) FROM ({lines}) GROUP BY ALL"
+    finest = f"SELECT * EXCLUDE (month_start, actual, budget, favorable), sum(favorable) FROM ({lines}) GROUP BY ALL"
     leaves, found = duck(folder).sql(finest).fetchall(), reports.variance_root_causes(spark, folder).collect()
     best = max(map(merit, best_by_size(frozenset(leaves), 10).values()))
     assert merit([row.favorable_variance_usd for row in found]) == best
@@ -111,5 +112,49 @@ def test_the_report_equals_plain_recursion_on_realistic_books(spark, data_dir):
     assert_disjoint_slices(found, leaves, "favorable_variance_usd")
 
 
+def test_rows_find_their_slice_even_where_a_value_reads_like_a_total(spark):
+    given = [("ALL", "x", 50), ("ALL", "x", 40), ("b", "x", -30), ("b", "y", -30), ("c", "x", 1)]
+    rows = spark.createDataFrame(given, "one string, two string, gap int")
+    assert unordered(in_largest_slices(rows, ["one", "two"], "gap", 2)) == [
+        (1, "ALL", "x", 40),
+        (1, "ALL", "x", 50),
+        *[(2, "b", "ALL", -30)] * 2,
+        (3, "Other", "Other", 1),
+    ]
+
+
+def test_causes_are_told_apart_by_how_they_built_up(books):
+    overspent = {"A7010": [10] * 5, "A7210": [-1, -1, -90, -1], "A7410": [30, -30, 30, -30, 20], "A5110": [0, -2]}
+    ledger = [
+        {"account_id": account, "month_start": f"2026-0{month}-01", "amount_usd": amount}
+        for account, amounts in overspent.items()
+        for month, amount in enumerate(amounts, start=1)
+    ]
+    trends = variance.cause_trends(books(ledger=ledger), DEFAULT_CLOSE.year_to_date, 3)
+    rows = plain(trends, "cause_rank", "account_id", "month_start", "cumulative_variance_usd", "pattern")
+    assert len(rows) == len(ledger)
+    assert list({row[0]: row for row in rows}.values()) == [
+        (1, "A7210", "2026-04-01", 93, "one_off"),
+        (2, "A7010", "2026-05-01", -50, "recurring"),
+        (3, "A7410", "2026-05-01", -20, "mixed"),
+        (4, "Other", "2026-02-01", 2, "one_off"),
+    ]
+
+
+def test_the_trends_share_out_every_line_of_realistic_books(shuffling_spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    trends = reports.variance_cause_trends(shuffling_spark, folder).collect()
+    causes = [row[:5] for row in reports.variance_root_causes(shuffling_spark, folder).collect()]
+    lines = duck(folder).sql(crosscheck.statement("year_to_date_lines"))
+    expected = Counter()
+    for *leaf, month, gap in lines.select("pnl_line", *variance.DRILL_COLUMNS, "month_start", "favorable").fetchall():
+        inside = [cause for cause in causes if all(label in ("ALL", value) for label, value in zip(cause, leaf))]
+        (cause,) = inside or [("Other",) * 5]
+        expected[(*cause, month)] += gap
+    assert {row[1:7]: row.favorable_variance_usd for row in trends} == dict(expected)
+    assert list(dict.fromkeys(row[1:6] for row in trends))[:-1] == causes
+
+
 def test_books_on_budget_have_no_causes(spark, source):
     assert reports.variance_root_causes(spark, source(ledger=[{"amount_usd": 5}], plan=[{"amount_usd": 5}])).isEmpty()
+    assert reports.variance_cause_trends(spark, source()).isEmpty()
