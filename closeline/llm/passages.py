@@ -222,7 +222,7 @@ def _anchor_runs(values: np.ndarray, window: int, gram: int) -> tuple[np.ndarray
 
 def _fold_copies(passages: DataFrame, units: Units) -> DataFrame:
     """Each different passage once, at its first place. The aggregate combines copies before the shuffle."""
-    place = F.struct("origin", "start")
+    place = F.struct("origin", "start", "end")
     return (
         passages.groupBy("anchor", units.canonical(F.col("text")).alias("text"))
         .agg(F.count("*").alias("copies"), F.min(place).alias("place"), F.max(place).alias("last_place"))
@@ -231,10 +231,10 @@ def _fold_copies(passages: DataFrame, units: Units) -> DataFrame:
 
 
 def _copied(passages: DataFrame, folded: DataFrame, ordered: bool) -> DataFrame:
-    """The spans of the passages that folding has shown to be repeated in full."""
-    firsts = folded.selectExpr("origin", "start", f"{'has_one_place' if ordered else 'copies = 1'} AS is_alone")
-    marked = passages.join(firsts, ["origin", "start"], "left").where("is_alone IS NOT true")
-    return marked.selectExpr("origin", "start", "end", "is_alone IS NULL AS is_later")
+    """The spans of the passages that folding has shown to be repeated in full: the firsts, and those folded away."""
+    place = ["origin", "start", "end"]
+    firsts = folded.where("NOT has_one_place" if ordered else "copies > 1").selectExpr(*place, "false AS is_later")
+    return stack([firsts, passages.join(folded, place, "left_anti").selectExpr(*place, "true AS is_later")])
 
 
 def _match(passages: DataFrame, window: int, matcher: Matcher, block_size: int, ordered: bool) -> DataFrame:
