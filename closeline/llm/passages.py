@@ -231,10 +231,14 @@ def _fold_copies(passages: DataFrame, units: Units) -> DataFrame:
 
 
 def _copied(passages: DataFrame, folded: DataFrame, ordered: bool) -> DataFrame:
-    """The spans of the passages that folding has shown to be repeated in full: the firsts, and those folded away."""
+    """The spans of the passages that folding has shown to be repeated in full, each place once.
+
+    An aggregate marks them, so that the places of a row that is repeated very often combine before the shuffle.
+    """
     place = ["origin", "start", "end"]
-    firsts = folded.where("NOT has_one_place" if ordered else "copies > 1").selectExpr(*place, "false AS is_later")
-    return stack([firsts, passages.join(folded, place, "left_anti").selectExpr(*place, "true AS is_later")])
+    firsts = folded.selectExpr(*place, f"{'has_one_place' if ordered else 'copies = 1'} AS is_alone")
+    marked = stack([passages.select(place), firsts]).groupBy(place).agg(F.max("is_alone").alias("is_alone"))
+    return marked.where("is_alone IS NOT true").selectExpr(*place, "is_alone IS NULL AS is_later")
 
 
 def _match(passages: DataFrame, window: int, matcher: Matcher, block_size: int, ordered: bool) -> DataFrame:
