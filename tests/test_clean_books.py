@@ -1,10 +1,13 @@
+import pytest
+
 from closeline import Books, reports
+from closeline.functions import repeats
 from closeline.operators import cleaning
 from closeline.plans.clean_books import rebuild_clean_books
 from closeline.sources import schema
 from closeline.sources.stored import StoredTable
 from tests.awkward_books import awkward_rows
-from tests.comparing import assert_same_rows, unordered
+from tests.comparing import assert_same_rows, physical_plan, unordered
 
 
 def test_each_source_row_gets_the_first_outcome_that_applies(books, monkeypatch):
@@ -64,3 +67,21 @@ def test_the_outputs_account_for_the_source_and_cleaning_them_changes_nothing(sp
     for table in schema.FACTS:
         assert stored(f"clean/{table.name}").dtypes == raw.table(table).dtypes
         assert_same_rows(stored(f"clean/{table.name}").collect(), once[table])
+
+
+@pytest.mark.parametrize("bitmap_words", [repeats.BITMAP_WORDS, 1])
+def test_sound_single_rows_are_kept_unshuffled_and_a_crowded_bitmap_changes_nothing(books, monkeypatch, bitmap_words):
+    monkeypatch.setattr(repeats, "BITMAP_WORDS", bitmap_words)
+    table, sound = schema.HEADCOUNT, [{"employee_id": f"E{n}"} for n in range(300)]
+    damaged = [{"employee_id": name, "region_id": code} for name, code in [("E99", "r10"), ("F", " R10"), ("G", None)]]
+    judged = cleaning.judge(books(headcount=[*sound, *sound[:40], *damaged]), table)
+    assert unordered(cleaning.outcomes(judged, table), "outcome", "row_count") == [
+        ("copy", 41),
+        ("kept", 300),
+        ("quarantined", 1),
+        ("repaired", 1),
+    ]
+    clean = cleaning.clean_rows(judged, table)
+    assert "Exchange hashpartitioning" not in physical_plan(clean)
+    assert sorted(unordered(clean, "employee_id")) == sorted(["F", *(row["employee_id"] for row in sound)])
+    assert judged.where("spellings IS NULL").count() >= (250 if bitmap_words > 1 else 50)
