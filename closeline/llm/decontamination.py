@@ -95,19 +95,6 @@ def drop_contaminated(
     return documents.join(leaks, origin() == leaks["origin"], "left_anti")
 
 
-def quoting(documents: DataFrame, benchmark: DataFrame, n_words: int = Sensitivity.min_words) -> DataFrame:
-    """The `origin` of each document that has `n_words` consecutive words of an item. One scan, and no alignment."""
-
-    def grams(batch: pa.RecordBatch) -> dict:
-        return {"seed": _item_grams(lists(*_plain_words(batch["text"])), range(n_words)).flatten()}
-
-    texts = documents.select(origin().alias("origin"), "text")
-    with scratch_tables(documents.sparkSession) as store:
-        quotable = store(map_texts(benchmark.select("text"), grams, "seed long"))
-        probes = store(_suspects(texts, [range(n_words)], quotable).select("origin", F.inline("probes")))
-        return materialize(lookup(probes, quotable.distinct(), "seed", "left_semi").select("origin").distinct())
-
-
 def _leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """`origin` and `leaks` of the contaminated documents."""
     spark = documents.sparkSession

@@ -75,21 +75,17 @@ def remove_repeated_bytes(
 
 
 def remove_shared_passages(
-    documents: DataFrame,
-    min_bytes: int = PASSAGE_BYTES,
-    max_bucket: int = MAX_BUCKET,
-    max_share: float = 0.5,
-    spared: DataFrame | None = None,
+    documents: DataFrame, min_bytes: int = PASSAGE_BYTES, max_bucket: int = MAX_BUCKET, max_share: float = 0.5
 ) -> DataFrame:
     """Cut out repeated `min_bytes` strings, without erasing every copy of a text and without breaking words.
 
     Repeats that make up at most `max_share` of a document are boilerplate, and all go. A document with more
     is a near copy of something, and loses only what has occurred before: in a lower `doc_id`, null first,
     or further up in the same text. Texts that share an id go by their hash. At 0, every first occurrence stays.
-    Documents whose `origin` is in `spared` count as occurrences, but stay whole themselves.
 
     Adds the removed `spans` as `remove_repeated_bytes` does, and `kept_text`. There a cut spares the words
-    that it would go through, and what is left on either side is parted by a line break.
+    that it would go through, and what is left on either side is parted by a line break. Also adds
+    `has_repeats`, which holds even where the repeats stay as first occurrences.
 
     A null text counts as empty, and a text without spans stays as it is. Repeated rows are one document
     and get the same result. Texts of any length are searched in full. Other columns pass through unless
@@ -97,15 +93,14 @@ def remove_shared_passages(
     """
     with shuffles_released(documents.sparkSession):
         found = _search(whole_texts(documents), min_bytes, max_bucket, ordered=True)
-    if spared is not None:
-        found = found.join(spared, "origin", "left_anti")
     name = unused_name(documents, "found")
     marked = attach(documents, found.select("origin", F.struct("spans", "later_spans").alias(name)), name)
     repeated = F.aggregate(F.col(name)["spans"], F.lit(0.0), lambda total, span: total + span["end"] - span["start"])
     is_boilerplate = repeated <= max_share * F.octet_length("text")
     spans = F.coalesce(F.when(is_boilerplate, F.col(name)["spans"]), F.col(name)["later_spans"], F.array())
     kept_words = arrow_function(documents.sparkSession, _kept_words, "string")
-    return marked.withColumn("spans", spans).drop(name).withColumn("kept_text", kept_words("text", "spans"))
+    cut = marked.withColumn("spans", spans).withColumn("kept_text", kept_words("text", "spans"))
+    return cut.withColumn("has_repeats", F.isnotnull(name)).drop(name)
 
 
 def tied_suffixes(passages: Texts, window: int) -> Spans:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeline.llm import bpe, language_id
-from closeline.llm.decontamination import drop_contaminated, quoting
+from closeline.llm.decontamination import drop_contaminated
 from closeline.llm.queries import default_tokenizer, table
+from closeline.llm.rows import shuffles_released
 from closeline.llm.simhash import drop_near_duplicates
 from closeline.llm.suffix_dedup import remove_shared_passages
 from closeline.session import build_session
@@ -55,16 +56,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     they are, and repeated rows get the same result.
 
     A benchmark item that leaked twice is a repeat too. Cutting it would hide the leak and keep whatever stands
-    beside it, such as the answer, so documents that quote an item stay whole for the next stage to drop.
+    beside it, such as the answer, so a document with repeats is searched uncut, and goes whole if it has a leak.
     """
-    cut = remove_shared_passages(_packed(docs), spared=quoting(docs, table(spark, sf_dir, "benchmark")))
+    cut = remove_shared_passages(_packed(docs))
+    with shuffles_released(spark):
+        repeating = materialize(cut.where("has_repeats").select("row", "spans", "kept_text"))
+    clean = drop_benchmark_leaks(spark, repeating.select("row.doc_id", "row.text", "*"), sf_dir)
     untouched = F.size("spans") == 0
     edited = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         edited = edited.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     is_enough = F.length("kept_text") >= MIN_SHARE_LEFT * F.length("text")
     kept = F.when(untouched, F.array("row")).when(is_enough, F.array(edited))
-    return cut.select(F.inline(kept))
+    return clean.select(F.inline(kept)).union(cut.where("NOT has_repeats").select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ COLUMNS = ", lang string, source string, n_chars long"
 # A made-up test item and a passage, each of which two documents share.
 ITEM, PASSAGE = prose(1, 45), prose(2, 51)
 
+# A made-up test item that only one document has.
+LONE_ITEM = prose(3, 45)
+
 TEXTS = {
     1: prose(11, 800),
     2: f"{prose(11, 800)} again",
@@ -20,6 +23,7 @@ TEXTS = {
     8: "",
     9: "12 34 -- 56",
     11: f"{ITEM} {prose(18, 200)}",
+    12: f"{prose(19, 200)} {LONE_ITEM}",
     None: prose(17, 50),
 }
 KEPT_TEXTS = {**TEXTS, 3: TEXTS[3].removesuffix(f" {PASSAGE}"), 4: TEXTS[4].removeprefix(f"{PASSAGE} ")}
@@ -32,7 +36,8 @@ def table(spark, texts):
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("corpus")
-    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    items = spark.createDataFrame([(1, ITEM), (2, LONE_ITEM)], "item_id long, text string")
+    items.write.parquet(f"{path}/benchmark.parquet")
     foreign = documents(spark, [(10, "日本語の文章", None, None, 6)], COLUMNS)
     table(spark, [*TEXTS.items(), (1, TEXTS[1])]).union(foreign).write.parquet(f"{path}/documents.parquet")
     return str(path)
@@ -47,7 +52,12 @@ def test_each_stage_takes_effect_and_keeps_the_columns_that_it_is_given(spark, f
         rows = docs.orderBy("doc_id").collect()
         assert docs.dtypes == columns and {value for row in rows for value in row[5:]} == {"extra"}
         kept.append([row.doc_id for row in rows])
-    assert kept == [[None, 1, 1, 2, 3, 4, 5, 6, 11], *[[None, 1, 3, 4, 5, 6, 11]] * 2, [None, 1, 3, 4, 6]]
+    assert kept == [
+        [None, 1, 1, 2, 3, 4, 5, 6, 11, 12],
+        [None, 1, 3, 4, 5, 6, 11, 12],
+        [None, 1, 3, 4, 6, 12],
+        [None, 1, 3, 4, 6],
+    ]
     assert all(row.text == KEPT_TEXTS[row.doc_id] and row.n_chars == len(row.text) for row in rows)
 
 
@@ -69,6 +79,17 @@ def test_one_copy_of_a_missed_near_duplicate_survives_and_no_words_are_glued(spa
     }
 
 
+def test_quoting_an_item_keeps_no_repeated_passage_in_the_corpus(spark, tmp_path):
+    # Made-up items that all begin with one instruction, which is no leak by itself.
+    instruction = prose(30, 16)
+    items = [(number, f"{instruction} {prose(100 + number, 55)}") for number in range(12)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    first, second = f"{instruction} {prose(31, 200)}1", f"2{prose(32, 200)}"
+    texts = [f"{first} {PASSAGE}", f"{PASSAGE} {second}", *(f"{prose(seed, 200)} {items[0][1]}" for seed in (33, 34))]
+    left = corpus_pipeline.cut_repeated_passages(spark, table(spark, enumerate(texts)), str(tmp_path))
+    assert sorted(left.select("doc_id", "text").collect()) == [(0, first), (1, second)]
+
+
 def test_a_missing_language_is_filled_in_and_a_corpus_without_labels_is_not_emptied(spark, folder):
     rows = [(1, prose(1, 300), "xx"), (2, prose(2, 30), None), (3, "日本語の文章", None), (4, "12 34", None)]
     docs = documents(spark, rows, ", lang string")
