@@ -21,6 +21,9 @@ from closeline.workspace import concurrently, rows_per_file
 
 MANIFEST = "manifest.json"
 
+# About what a number, a date or a time takes when it is written out.
+VALUE_BYTES = 12
+
 # What a whole field must look like, by type. Times are ISO 8601 without a zone, to the microsecond.
 _DAY = r"\d{4}-\d\d-\d\d"
 FIELD_PATTERNS = {
@@ -49,13 +52,17 @@ class IncompleteDelivery(ValueError):
 
 
 def write_delivery(books: Books, folder: str, tables: Sequence[Table] = TABLES) -> None:
-    """Export tables as a delivery in a new folder. The manifest comes last and marks it as complete."""
+    """Export tables as a delivery in a new folder. The manifest comes last and marks it as complete.
+
+    One task reads a whole file, so the files have a bounded size, reckoned from the mean width of the rows.
+    """
 
     def export(table: Table) -> int:
         rows = books.table(table)
-        row_count = rows.count()
+        row_count, row_bytes = rows.agg(F.count("*"), F.avg(_row_bytes(rows))).first()
+        file_rows = rows_per_file(books.spark, row_count, row_bytes or 1)
         writer = rows.write.options(**CSV_DIALECT, timestampNTZFormat=MOMENT_PATTERN)
-        writer.option("maxRecordsPerFile", rows_per_file(books.spark, row_count)).csv(f"{folder}/{table.name}.csv")
+        writer.option("maxRecordsPerFile", file_rows).csv(f"{folder}/{table.name}.csv")
         return row_count
 
     counts = dict(zip((table.name for table in tables), concurrently(books.spark, export, tables)))
@@ -93,6 +100,12 @@ def load_delivery(spark: SparkSession, delivery: str, output: str, tables: Seque
     return Books.open(spark, output)
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """Roughly the length of a row's record."""
+    widths = [f"ifnull(octet_length({name}), 0)" if kind == TEXT else str(VALUE_BYTES) for name, kind in rows.dtypes]
+    return F.expr(" + ".join([f"{len(widths)}L", *widths]))
+
+
 def _parsed(table: Table, column: str, kind: str) -> Column:
     if decimal := re.fullmatch(r"decimal\(\d+,(\d+)\)", kind):
         pattern = rf"[+-]?(?=\.?\d)\d*(\.\d{{0,{decimal[1]}}}0*)?"

@@ -17,6 +17,8 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 MIN_ROWS_PER_FILE = 25_000
+MAX_FILE_BYTES = 32 << 20
+TYPICAL_ROW_BYTES = 128
 
 _materialized: list[str] = []
 
@@ -57,10 +59,13 @@ def discard_materialized(spark: SparkSession) -> None:
         files.remove(spark, _materialized.pop())
 
 
-def rows_per_file(spark: SparkSession, row_count: int) -> int:
-    """A `maxRecordsPerFile` that lets every core read a file of its own, unless the files would be tiny."""
+def rows_per_file(spark: SparkSession, row_count: int, row_bytes: float = TYPICAL_ROW_BYTES) -> int:
+    """A `maxRecordsPerFile` that lets every core read a file of its own, unless the files would be tiny.
+
+    Beyond `MAX_FILE_BYTES` a file, at `row_bytes` a row before compression, more rows make more files.
+    """
     file_count = min(max(row_count // MIN_ROWS_PER_FILE, 1), spark.sparkContext.defaultParallelism)
-    return math.ceil(row_count / file_count)
+    return math.ceil(min(row_count / file_count, MAX_FILE_BYTES / row_bytes))
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

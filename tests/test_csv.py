@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from closeline import files, reports
+from closeline import files, reports, workspace
 from closeline.plans.publishing import export_extracts
 from closeline.plans.typed_load import load_csv_delivery
 from closeline.sources import schema
@@ -59,6 +59,16 @@ def test_a_round_trip_changes_nothing_but_empty_strings(spark, books, tmp_path):
     assert found["amount_usd"][2] == sum(row.amount_usd or 0 for row in ledger)
 
 
+@pytest.mark.parametrize(("row_count", "width"), [(500, 10), (2000, 10), (200, 2000)])
+def test_more_or_wider_rows_make_more_files_and_not_larger_ones(spark, books, tmp_path, monkeypatch, row_count, width):
+    monkeypatch.setattr(workspace, "MAX_FILE_BYTES", 20_000)
+    original = books(ledger=[{"entry_id": n, "memo": "m" * width} for n in range(row_count)])
+    write_delivery(original, f"{tmp_path}/delivery", [schema.LEDGER])
+    assert max(part.stat().st_size for part in tmp_path.rglob("part-*.csv")) < 25_000
+    loaded = load_delivery(spark, f"{tmp_path}/delivery", f"{tmp_path}/loaded", [schema.LEDGER])
+    assert unordered(loaded.ledger) == unordered(original.ledger)
+
+
 def test_files_from_other_tools_are_read(spark, tmp_path):
     path = tmp_path / "regions.csv"
     path.write_bytes(f'\ufeff{REGION_HEADER}R1,"North, East","",,USD,1.05,1\n'.replace("\n", "\r\n").encode())
