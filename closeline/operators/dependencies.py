@@ -4,15 +4,21 @@ A rule's violating rows are the fewest that must go for it to hold: in each grou
 determinant, all but those with the commonest dependent value. Spark counts them, for all tables and all
 open rules of a level in one pass. Only the counts come back, one row per rule, to plan the next level.
 
-Three things spare most of the counting, and none changes the result:
+Four things spare most of the work, and none changes the result:
 
 - a rule is not tried if it holds for a part of its determinant;
 - columns that are known to be unique determine everything;
-- rows can only add violations, so a rule that a slice of the rows already breaks too often is refuted.
+- rows can only add violations, so a rule that is broken too often within blocks of rows is refuted unshuffled;
+- rules whose determinants share a column are counted after one shuffle by it. Rows in which that column has
+  a frequent value are added up by aggregates instead, so that no task has to hold them.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import replace
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 from typing import NamedTuple
 
@@ -22,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from closeline.functions import majorities
 from closeline.functions.expressions import literal
 from closeline.functions.frames import shaped, stack
 from closeline.functions.joins import lookup
@@ -34,8 +41,9 @@ from closeline.workspace import materialize
 MAX_DETERMINANT = 2
 TOLERANCE = Fraction(1, 100)
 
-# Rules are first tried on one in so many rows.
-SCREENING_STEP = 10
+# A value of more rows than this is frequent. A determinant with no more values than this needs no shuffle of rows.
+FREQUENT_ROWS = 100_000
+FEW_GROUPS = 2_000
 
 FREE_TEXT = ("memo",)
 
@@ -54,15 +62,63 @@ class Rule(NamedTuple):
     determinant: tuple[str, ...]
     dependent: str
 
-    @property
-    def columns(self) -> tuple[str, ...]:
-        return tuple(sorted([*self.determinant, self.dependent]))
 
+class _Profile(NamedTuple):
+    """A column's rows with a value that is not frequent, its values, its rows, and those with its commonest value."""
 
-class _Tally(NamedTuple):
+    rare_rows: int
+    values: int
     rows: int
-    violating_rows: int
-    combinations: int
+    commonest: int
+
+
+class Cells:
+    """The given columns of each named table's distinct rows, stored as text in one shape, and their value counts."""
+
+    def __init__(self, tables: Mapping[str, tuple[DataFrame, Sequence[str]]]):
+        self.columns = {name: list(columns) for name, (_, columns) in tables.items()}
+        self.names = [f"cell_{place}" for place in range(max(1, *map(len, self.columns.values())))]
+        self.rows = materialize(stack(self._as_text(name, rows) for name, (rows, _) in tables.items()))
+        self.spark = self.rows.sparkSession
+
+        counts = materialize(self._value_counts())
+        self.frequent = counts.where("key IS NOT NULL").select("key")
+        measures = ["sum(IF(key IS NULL, n, 0))", "sum(different)", "sum(n)", "max(commonest)"]
+        profiles = counts.groupBy("table_no", "place").agg(*map(F.expr, measures)).collect()
+        named = list(self.columns.items())
+        self.profiles = {(named[no][0], named[no][1][place]): _Profile(*found) for no, place, *found in profiles}
+        self.sizes = {table: profile.rows for (table, _), profile in self.profiles.items()}
+
+    def table_no(self, table: str) -> int:
+        return list(self.columns).index(table)
+
+    def places(self, table: str, columns: Sequence[str]) -> list[int]:
+        return [self.columns[table].index(column) for column in columns]
+
+    def cells(self, table: str, columns: Sequence[str]) -> tuple[str, ...]:
+        return tuple(self.names[place] for place in self.places(table, columns))
+
+    def _as_text(self, table: str, rows: DataFrame) -> DataFrame:
+        values = [*map(F.col, self.columns[table]), *[F.lit(None)] * len(self.names)]
+        cells = [value.cast("string").alias(name) for name, value in zip(self.names, values)]
+        return rows.distinct().select(F.lit(self.table_no(table)).alias("table_no"), *cells)
+
+    def _value_counts(self) -> DataFrame:
+        """Per column, a row for each frequent value with its hash as `key`, and one for all other values."""
+
+        def values(place: int, name: str) -> DataFrame:
+            having = [number for number, columns in enumerate(self.columns.values()) if place < len(columns)]
+            rows = self.rows.where(F.col("table_no").isin(having))
+            return rows.selectExpr("table_no", f"{place} AS place", f"{name} AS value")
+
+        return (
+            stack(values(place, name) for place, name in enumerate(self.names))
+            .groupBy("table_no", "place", "value")
+            .agg(F.count("*").alias("n"))
+            .withColumn("key", F.when(F.col("n") > FREQUENT_ROWS, F.xxhash64("table_no", "place", "value")))
+            .groupBy("table_no", "place", "key")
+            .agg(F.sum("n").alias("n"), F.count("*").alias("different"), F.max("n").alias("commonest"))
+        )
 
 
 def candidate_columns(table: Table) -> list[str]:
@@ -71,14 +127,20 @@ def candidate_columns(table: Table) -> list[str]:
     return [name for name, kind in table.columns.items() if not kind.startswith(measured) and name not in FREE_TEXT]
 
 
-def in_books(books: Books, max_determinant: int = MAX_DETERMINANT, tolerance: Fraction = TOLERANCE) -> DataFrame:
-    """What `discover` finds among the `candidate_columns` of the twelve source tables."""
-    tables = {table.name: (books.table(table), candidate_columns(table)) for table in schema.TABLES}
-    return discover(tables, max_determinant, tolerance)
+def candidate_cells(books: Books) -> Cells:
+    """The `candidate_columns` of the twelve source tables, stored once for both `in_books` and `exceptions`."""
+    return Cells({table.name: (books.table(table), candidate_columns(table)) for table in schema.TABLES})
+
+
+def in_books(
+    books: Books, max_determinant: int = MAX_DETERMINANT, tolerance: Fraction = TOLERANCE, cells: Cells | None = None
+) -> DataFrame:
+    """What `discover` finds among the books' `candidate_cells`, which may be passed if they are already stored."""
+    return discover(cells or candidate_cells(books), max_determinant, tolerance)
 
 
 def discover(
-    tables: Mapping[str, tuple[DataFrame, Sequence[str]]],
+    tables: Mapping[str, tuple[DataFrame, Sequence[str]]] | Cells,
     max_determinant: int = MAX_DETERMINANT,
     tolerance: Fraction = TOLERANCE,
 ) -> DataFrame:
@@ -89,27 +151,21 @@ def discover(
     `max_determinant` columns and is written with commas; an empty one means a constant. An empty table
     has no rules. The search runs at once.
     """
-    columns = {name: list(candidates) for name, (_, candidates) in tables.items()}
-    rows = materialize(stack(_as_text(name, table, columns[name]) for name, (table, _) in tables.items()))
+    cells = tables if isinstance(tables, Cells) else Cells(tables)
+    unique = {column for column, profile in cells.profiles.items() if profile.values == profile.rows}
 
-    holding, unique, sizes = {}, set(), {}
+    holding, sizes = {}, cells.sizes
     for size in range(max_determinant + 1):
-        rules = [rule for name in sizes or columns for rule in _open_rules(name, columns[name], size, holding)]
-        holding |= {rule: 0 for rule in rules if (rule.table, tuple(sorted(rule.determinant))) in unique}
-        rules = [rule for rule in rules if rule not in holding]
-        if sizes:
-            screened = _tallies(rows.where("is_screened"), columns, rules)
-            refuted = {rule for rule, tally in screened.items() if tally.violating_rows > tolerance * sizes[rule.table]}
-            rules = [rule for rule in rules if rule not in refuted]
-        for rule, tally in _tallies(rows, columns, rules).items():
-            sizes[rule.table] = tally.rows
-            if tally.combinations == tally.rows:
-                unique.add((rule.table, rule.columns))
-            if tally.violating_rows <= tolerance * tally.rows:
-                holding[rule] = tally.violating_rows
+        rules = [rule for name in sizes for rule in _open_rules(name, cells.columns[name], size, holding)]
+        holding |= {rule: 0 for rule in rules if (rule.table, *rule.determinant) in unique}
+        tolerated = dict.fromkeys(rule for rule in rules if rule not in holding)
+        for count in (partial(_lower_bounds, tolerance=tolerance), _exact_counts) if size else (_constant_counts,):
+            tallies = _tallies(count, cells, list(tolerated))
+            tolerated = {rule: n for rule, n in tallies.items() if n <= tolerance * sizes[rule.table]}
+        holding |= tolerated
 
     found = [(table, ",".join(by), dependent, count, sizes[table]) for (table, by, dependent), count in holding.items()]
-    return _table(rows.sparkSession, sorted(found), DEPENDENCIES)
+    return _table(cells.spark, sorted(found), DEPENDENCIES)
 
 
 def violations(rows: DataFrame, determinant: Sequence[str], dependent: str) -> DataFrame:
@@ -146,6 +202,69 @@ def exceptions(books: Books, rules: DataFrame) -> DataFrame:
     return shaped(outvoted.withColumnRenamed("expected", "expected_value"), EXCEPTIONS)
 
 
+class _Lots:
+    """Rules sorted into lots by their table and lead, the column of the determinant that spreads the rows best.
+
+    Each lot gets its table's rows once, with only the cells that it uses. Rows that agree on a determinant agree
+    on its lead, so they are either all `gathered` or all `crowded`.
+    """
+
+    def __init__(self, cells: Cells, rules: Sequence[Rule]):
+        self.cells = cells
+        members = defaultdict(dict)
+        for number, rule in enumerate(rules):
+            members[rule.table, self._lead(rule)][number] = rule
+        self.ballots = [{number: _ballot(cells, rule) for number, rule in own.items()} for own in members.values()]
+        self.group = ["rule", *(f"given_{slot}" for slot in range(max(len(rule.determinant) for rule in rules)))]
+        self._rare_rows = sum(cells.profiles[table, lead].rare_rows for table, lead in members if lead is not None)
+
+        self._lots, self._picks = [], []
+        for lot, ((table, lead), own) in enumerate(members.items()):
+            picks = {number: cells.places(table, [rule.dependent, *rule.determinant]) for number, rule in own.items()}
+            used = [any(place in places for places in picks.values()) for place in range(len(cells.names))]
+            lead_place = None if lead is None else cells.columns[table].index(lead)
+            self._lots.append((cells.table_no(table), lot, lead_place, used))
+            self._picks += [(lot, number, places) for number, places in picks.items()]
+
+    def gathered(self, *carried: str) -> DataFrame:
+        """The rows whose lead has a value that is not frequent, side by side with all others of that value."""
+        rare = lookup(self._dealt(True, carried), self.cells.frequent, "key", "left_anti")
+        return majorities.gathered(rare, self._rare_rows)
+
+    def crowded(self, *carried: str) -> DataFrame:
+        """The rows whose lead has a frequent value, and all those of the lots without a lead."""
+        frequent = lookup(self._dealt(True, carried), self.cells.frequent, "key", "left_semi")
+        return stack([frequent, self._dealt(False, carried)])
+
+    def votes(self) -> DataFrame:
+        """The `readings` of the crowded rows. Equal rows are added up first, and read once with their `_weight`."""
+        counted = self.crowded().groupBy("lot", *self.cells.names).agg(F.count("*").alias("_weight"))
+        return self.readings(counted, "_weight")
+
+    def readings(self, rows: DataFrame, carried: str) -> DataFrame:
+        """For each row and each rule of its lot, its `group` and the `found_value` of the dependent."""
+        picks = _table(self.cells.spark, self._picks, "lot int, rule int, picks array<int>")
+        names = ["found_value", *self.group[1:]]
+        values = [f"{self._cell_at(f'get(picks, {slot})')} AS {name}" for slot, name in enumerate(names)]
+        return rows.join(F.broadcast(picks), "lot").selectExpr("rule", *values, carried)
+
+    def _lead(self, rule: Rule) -> str | None:
+        profiles = {column: self.cells.profiles[rule.table, column] for column in rule.determinant}
+        has_many_groups = math.prod(profile.values for profile in profiles.values()) > FEW_GROUPS
+        return max(profiles, key=profiles.get, default=None) if has_many_groups else None
+
+    def _dealt(self, with_lead: bool, carried: Sequence[str]) -> DataFrame:
+        own = [lot for lot in self._lots if (lot[2] is not None) == with_lead]
+        lots = _table(self.cells.spark, own, "table_no int, lot int, place int, used array<boolean>")
+        rows = self.cells.rows.where(F.col("table_no").isin(sorted({table_no for table_no, *_ in own})))
+        used = [f"IF(used[{place}], {name}, NULL) AS {name}" for place, name in enumerate(self.cells.names)]
+        key = f"xxhash64(table_no, place, {self._cell_at('place')}) AS key"
+        return rows.join(F.broadcast(lots), "table_no").selectExpr("lot", key, *used, *carried)
+
+    def _cell_at(self, place: str) -> str:
+        return f"CASE {place} {' '.join(f'WHEN {at} THEN {name}' for at, name in enumerate(self.cells.names))} END"
+
+
 def _outvoted(rows: DataFrame, determinant: Sequence[str], dependent: str) -> DataFrame:
     """The rows that lack the value `expected` in their group. Only groups that disagree are joined back."""
     keyed = rows.withColumn("_group", F.struct(F.lit(0), *determinant))
@@ -163,15 +282,6 @@ def _outvoted(rows: DataFrame, determinant: Sequence[str], dependent: str) -> Da
     return lookup(keyed, contested, "_group").where(f"NOT {dependent} <=> expected").drop("_group")
 
 
-def _as_text(name: str, rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
-    """Each distinct row with its candidate `cells` in one shape for all tables."""
-    return rows.distinct().select(
-        F.lit(name).alias("table_name"),
-        F.array(*[F.col(column).cast("string") for column in candidates]).alias("cells"),
-        (F.pmod(F.xxhash64(*rows.columns), F.lit(SCREENING_STEP)) == 0).alias("is_screened"),
-    )
-
-
 def _open_rules(table: str, columns: Sequence[str], size: int, holding: Mapping[Rule, int]) -> Iterator[Rule]:
     for determinant in combinations(columns, size):
         parts = [part for length in range(size) for part in combinations(determinant, length)]
@@ -180,34 +290,41 @@ def _open_rules(table: str, columns: Sequence[str], size: int, holding: Mapping[
                 yield Rule(table, determinant, dependent)
 
 
-def _tallies(rows: DataFrame, columns: Mapping[str, list[str]], rules: Sequence[Rule]) -> dict[Rule, _Tally]:
-    """The counts of rules of one size, where there are rows. Rules over the same columns share their first grouping."""
-    if not rules:
-        return {}
-    spark, slots = rows.sparkSession, range(len(rules[0].columns))
-    numbers = {grouped: number for number, grouped in enumerate(sorted({(r.table, r.columns) for r in rules}))}
-    # Both tables follow from the declared columns, whatever the number of rows.
-    groupings = _table(
-        spark,
-        [(table, number, [columns[table].index(name) for name in names]) for (table, names), number in numbers.items()],
-        "table_name string, grouping int, picks array<int>",
-    )
-    uses = _table(
-        spark,
-        [(numbers[rule.table, rule.columns], at, rule.columns.index(rule.dependent)) for at, rule in enumerate(rules)],
-        "grouping int, rule int, dependent int",
-    )
-    tallies = (
-        rows.join(F.broadcast(groupings), "table_name")
-        .groupBy("grouping", *[F.expr(f"cells[picks[{slot}]] AS value_{slot}") for slot in slots])
-        .agg(F.count("*").alias("n"))
-        .join(F.broadcast(uses), "grouping")
-        .groupBy("rule", *[F.expr(f"IF(dependent = {slot}, NULL, value_{slot})") for slot in slots])
-        .agg(F.sum("n").alias("n"), F.max("n").alias("commonest"), F.count("*").alias("combinations"))
-        .groupBy("rule")
-        .agg(F.sum("n"), F.expr("sum(n - commonest)"), F.sum("combinations"))
+def _tallies(count: Callable[[Cells, list[Rule]], DataFrame], cells: Cells, rules: list[Rule]) -> dict[Rule, int]:
+    """The rows that `count` finds `outvoted`, added up per rule."""
+    totals = count(cells, rules).groupBy("rule").sum("outvoted").collect() if rules else []
+    return {rules[number]: outvoted for number, outvoted in totals}
+
+
+def _constant_counts(cells: Cells, rules: Sequence[Rule]) -> DataFrame:
+    profiles = [cells.profiles[rule.table, rule.dependent] for rule in rules]
+    counts = [profile.rows - profile.commonest for profile in profiles]
+    return _table(cells.spark, list(enumerate(counts)), "rule int, outvoted bigint")
+
+
+def _lower_bounds(cells: Cells, rules: Sequence[Rule], tolerance: Fraction) -> DataFrame:
+    """Violations within blocks of rows as they lie. Twice the tolerance leaves room for tasks that find fewer."""
+    ballots = [
+        {number: _ballot(cells, rule) for number, rule in enumerate(rules) if rule.table == table}
+        for table in cells.columns
+    ]
+    return majorities.count_outvoted(cells.rows.withColumnRenamed("table_no", "lot"), ballots, float(2 * tolerance))
+
+
+def _exact_counts(cells: Cells, rules: Sequence[Rule]) -> DataFrame:
+    lots = _Lots(cells, rules)
+    in_crowds = (
+        lots.votes()
+        .groupBy(*lots.group, "found_value")
+        .agg(F.sum("_weight").alias("n"))
+        .groupBy(*lots.group)
+        .agg(F.expr("sum(n) - max(n) AS outvoted"))
     )
-    return {rules[number]: _Tally(*counts) for number, *counts in tallies.collect()}
+    return stack([majorities.count_outvoted(lots.gathered(), lots.ballots), in_crowds.select("rule", "outvoted")])
+
+
+def _ballot(cells: Cells, rule: Rule) -> tuple[tuple[str, ...], str]:
+    return cells.cells(rule.table, rule.determinant), *cells.cells(rule.table, [rule.dependent])
 
 
 def _table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Comparing Spark's results with expected rows and with DuckDB."""
 
 import math
+import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 from decimal import Decimal
@@ -54,3 +55,18 @@ def _same(ours, theirs) -> bool:
 
 def _sort_key(row: Sequence) -> list:
     return [(False, 0) if value is None else (True, value) for value in row]
+
+
+def shuffled_rows(spark, action) -> tuple:
+    """What `action` returns, and how many rows its jobs wrote to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        result = action()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = inner.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    return result, sum(inner.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

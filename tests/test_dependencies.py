@@ -5,11 +5,12 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
-from closeline import Books, reports
+from closeline import Books, crosscheck, reports
+from closeline.functions import majorities
 from closeline.operators import dependencies
 from closeline.sources import schema
 from tests.awkward_books import awkward_rows
-from tests.comparing import assert_same_rows, unordered
+from tests.comparing import assert_same_rows, duck, shuffled_rows, unordered
 
 
 def every_minimal_rule(name: str, records: list[dict], columns: list[str], size: int, tolerance: Fraction) -> list:
@@ -72,3 +73,42 @@ def test_a_miscoded_row_is_listed_with_its_key_and_the_value_of_its_peers(either
     assert unordered(dependencies.exceptions(books, rules)) == [
         ("fact_gl_actuals", "900", "project_id", "region_id", None, "R10", 100)
     ]
+
+
+def test_the_rows_are_not_shuffled_once_per_rule(spark):
+    # Every rule about a sparse column fails narrowly, in 3% of the rows.
+    dense = [f"pmod(hash(id, {n}), 50) AS dense_{n}" for n in range(6)]
+    sparse = [f"IF(pmod(hash(id, {n}), 100) < 3, id, NULL) AS sparse_{n}" for n in range(6, 10)]
+    rows = spark.range(20_000, numPartitions=1).selectExpr(*dense, *sparse)
+    found, shuffled = shuffled_rows(spark, lambda: dependencies.discover({"t": (rows, rows.columns)}).collect())
+    assert found == [] and shuffled < 3 * 20_000
+
+
+@pytest.fixture
+def small_blocks(spark, monkeypatch):
+    """A session in which a few hundred rows have frequent and rare values, and fill many blocks."""
+    monkeypatch.setattr(dependencies, "FREQUENT_ROWS", 20)
+    monkeypatch.setattr(dependencies, "FEW_GROUPS", 6)
+    monkeypatch.setattr(majorities, "BLOCK_ROWS", 30)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    return session
+
+
+def miscoded_ledger() -> list[dict]:
+    """Regions follow customers, but for a stray row of a frequent, a null and a rare customer, and two ties."""
+    customers = [*["C0"] * 150, *[None] * 150, *(f"K{n % 100}" for n in range(500))]
+    usual = [(customer, f"R{sum(map(ord, customer or '')) % 3}") for customer in customers]
+    strays = [("C0", None), (None, "R9"), ("K7", ""), ("T1", "é"), ("T1", "z"), ("T2", ""), ("T2", None)]
+    return [
+        {"entry_id": n, "customer_id": customer, "region_id": region, "account_id": f"A{n % 2}", "entry_type": kind}
+        for n, (customer, region) in enumerate(usual + strays)
+        for kind in ["Odd" if n == 5 else f"T{n % 2}"] * (1 + (n % 50 == 0))
+    ]
+
+
+def test_rules_are_exact_over_frequent_and_rare_values_and_across_blocks(small_blocks, source):
+    rows, columns = Books.open(small_blocks, source(ledger=miscoded_ledger())).ledger, list(miscoded_ledger()[0])
+    expected = every_minimal_rule("t", rows.toArrow().to_pylist(), columns, 2, Fraction(1, 100))
+    assert ("t", "customer_id", "region_id", 5, 807) in expected
+    assert_same_rows(dependencies.discover({"t": (rows, columns)}).collect(), expected)
