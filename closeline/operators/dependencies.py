@@ -23,13 +23,12 @@ from itertools import combinations
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from closeline.functions import majorities
-from closeline.functions.expressions import literal
 from closeline.functions.frames import shaped, stack
 from closeline.functions.joins import lookup
 from closeline.operators.audit import key_text
@@ -52,8 +51,6 @@ DEPENDENCIES = "table_name string, determinant string, dependent string, violati
 EXCEPTIONS = """table_name string, row_key string, determinant string, dependent string, found_value string,
     expected_value string, supporting_rows bigint"""
 
-_READING = "struct<determinant: string, dependent: string, given: array<string>, found_value: string>"
-
 
 class Rule(NamedTuple):
     """In `table`, rows that agree on the `determinant` agree on the `dependent`. Null equals only null."""
@@ -173,33 +170,48 @@ def violations(rows: DataFrame, determinant: Sequence[str], dependent: str) -> D
 
     That is the commonest value of the dependent, and the lowest of several.
     """
-    return _outvoted(rows.distinct(), determinant, dependent).drop("supporting_rows")
+    distinct = rows.distinct()
+    return _outvoted(distinct, distinct.withColumn("_weight", F.lit(1)), determinant, dependent).drop("supporting_rows")
 
 
-def exceptions(books: Books, rules: DataFrame) -> DataFrame:
+def exceptions(books: Books, rules: DataFrame, cells: Cells | None = None) -> DataFrame:
     """A worklist of the source rows that break the `rules` of `in_books`: as many per rule as its `violating_rows`.
 
     Each has its key, the value that it holds, and the one that `supporting_rows` others with the same determinant
     hold instead. Of equally common values the lowest text is expected, null first. A row that stands against
-    many is likely miscoded; one against one may be chance. All rules of a table are tested in one scan of it.
+    many is likely miscoded; one against one may be chance. Passing the books' `candidate_cells` saves storing them.
     """
-    broken = rules.where("violating_rows > 0").collect()
-
-    def reading(rule: Row) -> str:
-        given = ", ".join(f"string({column})" for column in rule.determinant.split(",") if column)
-        return f"struct({literal(rule.determinant)}, {literal(rule.dependent)}, array({given}), {rule.dependent})"
+    broken = [
+        Rule(row.table_name, tuple(filter(None, row.determinant.split(","))), row.dependent)
+        for row in rules.where("violating_rows > 0").collect()
+        if any(row.table_name == table.name for table in schema.TABLES)
+    ]
+    tables = [table for table in schema.TABLES if any(rule.table == table.name for rule in broken)]
 
-    def readings(table: Table) -> DataFrame:
-        own = ", ".join(f"CAST({reading(rule)} AS {_READING})" for rule in broken if rule.table_name == table.name)
-        named = [f"{literal(table.name)} AS table_name", f"{key_text(table)} AS row_key"]
-        return books.table(table).distinct().selectExpr(*named, f"array({own}) AS readings")
+    def needed(table: Table) -> list[str]:
+        own = [rule for rule in broken if rule.table == table.name]
+        return sorted({*table.key, *(column for rule in own for column in (*rule.determinant, rule.dependent))})
 
-    tables = [table for table in schema.TABLES if any(rule.table_name == table.name for rule in broken)]
-    if not tables:
+    if tables:
+        cells = cells or Cells({table.name: (books.table(table), needed(table)) for table in tables})
+        broken = [rule for rule in broken if rule.table in cells.sizes]
+    if not broken:
         return _table(books.spark, [], EXCEPTIONS)
-    tested = materialize(stack(map(readings, tables))).select("table_name", "row_key", F.inline("readings"))
-    outvoted = _outvoted(tested, ["table_name", "determinant", "dependent", "given"], "found_value")
-    return shaped(outvoted.withColumnRenamed("expected", "expected_value"), EXCEPTIONS)
+
+    keys = " ".join(
+        f"WHEN {cells.table_no(table.name)} THEN {key_text(replace(table, key=cells.cells(table.name, table.key)))}"
+        for table in tables
+    )
+    lots, row_key = _Lots(cells, broken), f"CASE table_no {keys} END AS row_key"
+    in_crowds = _outvoted(lots.readings(lots.crowded(row_key), "row_key"), lots.votes(), lots.group, "found_value")
+    outvoted = stack([majorities.list_outvoted(lots.gathered(row_key), lots.ballots), in_crowds])
+    names = _table(
+        books.spark,
+        [(number, table, ",".join(by), dependent) for number, (table, by, dependent) in enumerate(broken)],
+        "rule int, table_name string, determinant string, dependent string",
+    )
+    listed = outvoted.join(F.broadcast(names), "rule").withColumnRenamed("expected", "expected_value")
+    return materialize(shaped(listed, EXCEPTIONS))
 
 
 class _Lots:
@@ -265,12 +277,15 @@ class _Lots:
         return f"CASE {place} {' '.join(f'WHEN {at} THEN {name}' for at, name in enumerate(self.cells.names))} END"
 
 
-def _outvoted(rows: DataFrame, determinant: Sequence[str], dependent: str) -> DataFrame:
-    """The rows that lack the value `expected` in their group. Only groups that disagree are joined back."""
-    keyed = rows.withColumn("_group", F.struct(F.lit(0), *determinant))
+def _outvoted(rows: DataFrame, votes: DataFrame, determinant: Sequence[str], dependent: str) -> DataFrame:
+    """The rows that lack the value `expected` in their group. Only groups that disagree are joined back.
+
+    Each row of `votes` stands for `_weight` of the rows.
+    """
+    group = F.struct(F.lit(0), *determinant).alias("_group")
     commonest = (
-        keyed.groupBy("_group", F.col(dependent).alias("expected"))
-        .agg(F.count("*").alias("votes"))
+        votes.groupBy(group, F.col(dependent).alias("expected"))
+        .agg(F.sum("_weight").alias("votes"))
         .groupBy("_group")
         .agg(
             F.expr("min(struct(-votes, expected)).expected AS expected"),
@@ -279,7 +294,7 @@ def _outvoted(rows: DataFrame, determinant: Sequence[str], dependent: str) -> Da
         )
     )
     contested = materialize(commonest.where("_values > 1").drop("_values"))
-    return lookup(keyed, contested, "_group").where(f"NOT {dependent} <=> expected").drop("_group")
+    return lookup(rows.select("*", group), contested, "_group").where(f"NOT {dependent} <=> expected").drop("_group")
 
 
 def _open_rules(table: str, columns: Sequence[str], size: int, holding: Mapping[Rule, int]) -> Iterator[Rule]:

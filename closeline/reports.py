@@ -108,7 +108,8 @@ def discovered_dependencies(spark: SparkSession, source: str) -> DataFrame:
 def dependency_exceptions(spark: SparkSession, source: str) -> DataFrame:
     """The source rows that break a discovered dependency, each with the value that its peers hold."""
     books = Books.open(spark, source)
-    return dependencies.exceptions(books, dependencies.in_books(books))
+    cells = dependencies.candidate_cells(books)
+    return dependencies.exceptions(books, dependencies.in_books(books, cells=cells), cells)
 
 
 # Row-level validation

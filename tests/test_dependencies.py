@@ -112,3 +112,21 @@ def test_rules_are_exact_over_frequent_and_rare_values_and_across_blocks(small_b
     expected = every_minimal_rule("t", rows.toArrow().to_pylist(), columns, 2, Fraction(1, 100))
     assert ("t", "customer_id", "region_id", 5, 807) in expected
     assert_same_rows(dependencies.discover({"t": (rows, columns)}).collect(), expected)
+
+
+def test_exceptions_are_exact_over_frequent_and_rare_values_and_across_blocks(small_blocks, source):
+    folder = source(ledger=miscoded_ledger())
+    expected = duck(folder).sql(crosscheck.statement("dependency_exceptions")).fetchall()
+    assert len(expected) > 5
+    assert_same_rows(reports.dependency_exceptions(small_blocks, folder).collect(), expected)
+
+
+def test_exceptions_to_rules_with_a_common_column_share_one_shuffle(spark):
+    dependents = ["account_id", "department_id", "region_id", "business_line", "project_id", "entry_type"]
+    values = [f"int(id = {n}) AS {name}" for n, name in enumerate(dependents)]
+    ledger = spark.range(20_000, numPartitions=1).selectExpr("id AS entry_id", "id % 10000 AS customer_id", *values)
+    listed = [(schema.LEDGER.name, "customer_id", name, 1, 20_000) for name in dependents]
+    books = Books.of(spark, {schema.LEDGER.name: ledger})
+    rules = spark.createDataFrame(listed, dependencies.DEPENDENCIES)
+    found, shuffled = shuffled_rows(spark, lambda: unordered(dependencies.exceptions(books, rules), "row_key"))
+    assert found == list("012345") and shuffled < 4 * 20_000
